@@ -1,4 +1,4 @@
-"""Testing the movie and user model as it would be used: fitted on the past, scored on what followed."""
+"""Testing the two-effect model as it would be used: fitted on the past, scored on what followed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

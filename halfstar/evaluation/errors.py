@@ -96,7 +96,7 @@ def error_by_support(
 
 
 def like_confusion(scored: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
-    """Judge predictions as answers to whether the score will be above ``threshold``."""
+    """Treat predictions as answers to whether the score will be above ``threshold``."""
     liked, predicted = F.col("rating") > threshold, F.col("predicted")
     answers = scored.withColumn("predicted", comparable("prediction") > threshold)
     hits = F.count_if(liked & predicted)

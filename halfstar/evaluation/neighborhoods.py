@@ -48,7 +48,7 @@ class Audience(NamedTuple):
     def of_newcomers(cls, training_cells: DataFrame, newcomer_ratings: DataFrame) -> "Audience":
         """New users, known only by their ratings of the training movies."""
         movies = materialize(training_cells.select("movie_id").distinct())
-        known = rating_cells(look_up(newcomer_ratings, movies, "movie_id", how="left_semi"))
+        known = rating_cells(look_up(newcomer_ratings, movies, "movie_id", how="semi"))
         return cls.of(training_cells, known)
 
     def predictor(self, estimator: NeighborhoodEstimator) -> Predictor:
@@ -59,7 +59,7 @@ class Audience(NamedTuple):
         """Store the cells of ``holdout`` that pair an active user with a training movie."""
         movies = materialize(self.training.cells.select("movie_id").distinct())
         members = [Lookup(self.known.means, ["user_id"]), Lookup(movies, ["movie_id"])]
-        return materialize(rating_cells(look_up_all(holdout, members, "left_semi")))
+        return materialize(rating_cells(look_up_all(holdout, members, "semi")))
 
 
 def hidden_predictions(
@@ -69,7 +69,7 @@ def hidden_predictions(
 
     A pair that the user is already known to have rated is not predicted.
     """
-    asked = hidden.join(audience.known.cells, list(ID_COLUMNS), "left_anti")
+    asked = hidden.join(audience.known.cells, list(ID_COLUMNS), "anti")
 
     def of_method(method: str) -> DataFrame:
         predictor = audience.predictor(METHODS[method](k=max(sizes[method])))

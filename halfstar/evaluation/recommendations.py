@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import LIKE_THRESHOLD
-from halfstar.operators.joins import look_up
 from halfstar.operators.recommend import LIST_LENGTH
 from halfstar.session import map_concurrently
 from halfstar.sources.schemas import ID_COLUMNS
@@ -32,7 +31,7 @@ def list_quality(
     pair = list(ID_COLUMNS)
     high = holdout.where(F.col("rating") > threshold).select(*pair).distinct()
     rated = ratings.select(*pair).distinct()
-    liked = materialize(high.join(rated, pair, "left_anti").withColumn("is_hit", F.lit(True)))
+    liked = materialize(high.join(rated, pair, "anti").withColumn("is_hit", F.lit(True)))
     users, totals = materialize_with_totals(
         liked.groupBy("user_id")
         .agg(F.count("*").alias("n_liked"))

@@ -50,7 +50,7 @@ def fit_and_save(
 def tune_and_save(
     train: DataFrame, test: DataFrame, validation: DataFrame, model_path: str
 ) -> DataFrame:
-    """Tune the five-effect model, refit it on both sets, save it and return its validation error."""
+    """Tune the five-effect model, refit it on both sets and save it; return its final error."""
     penalty = best_penalty(sweep_penalty(train, test))
     validated = refit_and_validate(train.unionByName(test), validation, penalty)
     if validated.model:

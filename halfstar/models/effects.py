@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, look_up_all
+from halfstar.operators.skew import cluster_by
 from halfstar.sources.schemas import ID_COLUMNS
 from halfstar.sources.scratch import materialize, release
 
@@ -22,6 +23,8 @@ TWO_FACTORS = ("movie_id", "user_id")
 FIVE_FACTORS = ("movie_id", "user_id", "genres", "rating_period", "week")
 DEFAULT_PENALTY = 4.8
 
+# Up to this many sums per user take no more room in a shuffle than a rating does.
+_NARROW_SLOTS = 3
 _FACTOR_NAMES = {"movie_id": "movie", "user_id": "user", "rating_period": "period"}
 
 
@@ -120,7 +123,9 @@ def fit_variants(
         }
         distinct = list(dict.fromkeys(formulas.values()))
         effects = F.expr(f"array({', '.join(distinct)})").alias(_effects(factor))
-        levels = _attach(rows, unapplied, by).groupBy(*by, factor)
+        is_wide = factor == "user_id" and len(distinct) > _NARROW_SLOTS
+        source = cluster_by(rows, factor) if is_wide else rows
+        levels = _attach(source, unapplied, by).groupBy(*by, factor)
         tables[factor] = unapplied[factor] = materialize(levels.agg(F.sum("n").alias("n"), effects))
         for variant, formula in formulas.items():
             slots[variant][factor] = distinct.index(formula)
@@ -157,7 +162,7 @@ def _roll_up(
 
 
 def _attach(rows: DataFrame, tables: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    lookups = [Lookup(table.drop("n"), [*by, factor]) for factor, table in tables.items()]
+    lookups = [Lookup(table.drop("n"), [factor, *by]) for factor, table in tables.items()]
     return look_up_all(rows, lookups)
 
 

@@ -22,6 +22,7 @@ from halfstar.models.persistence import TableModel
 from halfstar.operators import kernels
 from halfstar.operators.joins import Lookup, look_up, look_up_all
 from halfstar.operators.sampling import DEFAULT_SEED, MAX_TICKET, ticket
+from halfstar.operators.skew import cluster_by
 from halfstar.sources.schemas import AXES, ID_COLUMNS
 from halfstar.sources.scratch import materialize, release
 
@@ -70,7 +71,8 @@ class MatrixFactorization(
         if min(self.getRank(), self.getMaxIter(), self.getRegParam()) <= 0:
             raise ValueError("rank, maxIter and regParam must be positive.")
         start = fit_effects(dataset, ["movie_id"])
-        ratings = dataset.select(*ID_COLUMNS, (F.col("rating") - F.lit(start.mean)).alias("target"))
+        target = (F.col("rating") - F.lit(start.mean)).alias("target")
+        ratings = materialize(cluster_by(dataset.select(*ID_COLUMNS, target), "user_id"))
         noise = [
             ticket(self.getSeed(), f"taste {i}", "movie_id") / MAX_TICKET - 0.5
             for i in range(self.getRank())
@@ -86,6 +88,7 @@ class MatrixFactorization(
                 if axis in tables:
                     release(tables[axis])
                 tables[axis] = solved
+        release(ratings)
         return self._copyValues(MatrixFactorizationModel(tables, mean=start.mean))
 
     def _solve(self, ratings: DataFrame, key: str) -> DataFrame:

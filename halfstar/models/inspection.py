@@ -65,5 +65,5 @@ def recommend(
 
     effects = model.tables["user_id"].select("user_id", "effect")
     if users is not None:
-        effects = effects.join(users, "user_id", "left_semi")
+        effects = effects.join(users, "user_id", "semi")
     return best_additive_unrated(effects, scores, ratings, threshold, length)

@@ -19,6 +19,7 @@ from halfstar.functions.metrics import error
 from halfstar.models.additive import AdditiveEffectsModel
 from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.operators.least_squares import conjugate_gradients
+from halfstar.operators.skew import cluster_by
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, release
 
@@ -138,6 +139,8 @@ class _Problem:
 
         direct = [factor for factor in factors if factor not in self.properties]
         equations = _equations(ratings, direct, 1.0, F.col("rating") - F.lit(mean))
+        if "user_id" in factors:
+            equations = cluster_by(equations, "user_id")
         if self.properties:
             self.penalties["movie_id"] = 0.0
             ties = _equations(self.levels["movie_id"], self._parts("movie_id"), penalty, F.lit(0.0))

@@ -23,6 +23,7 @@ from halfstar.models.persistence import TableModel
 from halfstar.operators.joins import look_up
 from halfstar.operators.matrix import center, user_means
 from halfstar.operators.similarity import as_vectors, nearest_neighbors
+from halfstar.operators.skew import cluster_by, spread
 from halfstar.sources.schemas import ID_COLUMNS
 from halfstar.sources.scratch import materialize
 
@@ -63,7 +64,7 @@ class Predictor(ABC):
     def predict_unrated(self) -> DataFrame:
         """Predict each movie that a user has no cell for and some neighbour speaks for."""
         predictions = self._combine(self._all_votes(), [self.k]).drop("size")
-        return predictions.join(self.known.cells, list(ID_COLUMNS), "left_anti")
+        return predictions.join(self.known.cells, list(ID_COLUMNS), "anti")
 
     def predict(self, pairs: DataFrame, sizes: Sequence[int] | None = None) -> DataFrame:
         """Predict distinct ``pairs`` at each neighbourhood ``size``, all from the one ranking.
@@ -73,7 +74,7 @@ class Predictor(ABC):
         sizes = sizes or [self.k]
         if max(sizes) > self.k:
             raise ValueError(f"The model has only {self.k} neighbours, not {max(sizes)}.")
-        return self._combine(self._votes_for(pairs.select(*ID_COLUMNS)), sizes)
+        return self._combine(self._votes_for(spread(pairs.select(*ID_COLUMNS), *ID_COLUMNS)), sizes)
 
     @abstractmethod
     def _all_votes(self) -> DataFrame:
@@ -110,7 +111,8 @@ class _UserBasedPredictor(Predictor):
     training: Profiles
 
     def _all_votes(self) -> DataFrame:
-        return look_up(self._voters(), self._opinions(), "neighbor_id", how="inner")
+        voters = spread(self._voters(), "user_id")
+        return look_up(voters, self._opinions(), "neighbor_id", how="inner")
 
     def _votes_for(self, pairs: DataFrame) -> DataFrame:
         asked = look_up(pairs, self._voters(), "user_id", how="inner")
@@ -122,7 +124,8 @@ class _UserBasedPredictor(Predictor):
 
 class _ItemBasedPredictor(Predictor):
     def _all_votes(self) -> DataFrame:
-        return look_up(self._opinions(), self._voters(), "neighbor_id", how="inner")
+        opinions = cluster_by(self._opinions(), "user_id")
+        return look_up(opinions, self._voters(), "neighbor_id", how="inner")
 
     def _votes_for(self, pairs: DataFrame) -> DataFrame:
         # A pair starts from the shorter list: the user's cells or the movie's neighbours.
@@ -148,7 +151,7 @@ class _HasK(Params):
 class NeighborhoodModel(TableModel, _HasK):
     """A fitted model. ``transform`` scores rows of training users; ``for_users`` serves others.
 
-    ``transform`` adds ``n_neighbors`` and ``prediction``, which is null if no neighbour contributes.
+    ``transform`` adds ``n_neighbors`` and ``prediction``, null if no neighbour contributes.
     """
 
     @property
@@ -163,7 +166,7 @@ class NeighborhoodModel(TableModel, _HasK):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         pairs = materialize(dataset.select(*ID_COLUMNS).distinct())
         means = materialize(self.training.means.join(pairs.select("user_id").distinct(), "user_id"))
-        cells = materialize(look_up(self.training.cells, means, "user_id", how="left_semi"))
+        cells = materialize(look_up(self.training.cells, means, "user_id", how="semi"))
         predictions = materialize(self.for_users(Profiles(cells, means)).predict(pairs))
         return look_up(dataset, predictions.drop("size"), *ID_COLUMNS).select(
             *dataset.columns, F.zeroifnull("n_neighbors").alias("n_neighbors"), "prediction"

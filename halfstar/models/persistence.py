@@ -1,20 +1,14 @@
 """Saving and loading models that consist of a few numbers and a few tables."""
 
+import json
 from typing import Any
 
 from pyspark.ml import Model
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from halfstar.sources.tables import write_tables
+from halfstar.sources.tables import literal_table, write_tables
 
 
 class TableModel(Model, MLWritable, MLReadable):
@@ -39,15 +33,20 @@ class _Writer(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        tables = self.model.tables
-        if tables:
-            write_tables(tables, path)
-        # The metadata goes last, so a model that was only partly saved cannot be loaded.
-        contents = {
-            "constants": self.model.constants,
-            "schemas": {name: table.schema.jsonValue() for name, table in tables.items()},
+        model, spark = self.model, self.sparkSession
+        if model.tables:
+            write_tables(model.tables, path)
+        metadata = {
+            "class": _class_name(type(model)),
+            "uid": model.uid,
+            "sparkVersion": spark.version,
+            "paramMap": {param.name: value for param, value in model.extractParamMap().items()},
+            "defaultParamMap": {},
+            "constants": model.constants,
+            "schemas": {name: table.schema.jsonValue() for name, table in model.tables.items()},
         }
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, contents)
+        # The metadata goes last, so a model that was only partly saved cannot be loaded.
+        literal_table(spark, [[json.dumps(metadata)]], "json STRING").write.text(f"{path}/metadata")
 
 
 class _Reader(MLReader):
@@ -57,8 +56,7 @@ class _Reader(MLReader):
 
     def load(self, path: str) -> TableModel:
         spark = self.sparkSession
-        class_name = f"{self.model_class.__module__}.{self.model_class.__name__}"
-        metadata = DefaultParamsReader.loadMetadata(path, spark, class_name)
+        metadata = DefaultParamsReader.loadMetadata(path, spark, _class_name(self.model_class))
         tables = {
             name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{name}")
             for name, schema in metadata["schemas"].items()
@@ -66,3 +64,7 @@ class _Reader(MLReader):
         model = self.model_class(tables, **metadata["constants"])._resetUid(metadata["uid"])
         DefaultParamsReader.getAndSetParams(model, metadata)
         return model
+
+
+def _class_name(model_class: type) -> str:
+    return f"{model_class.__module__}.{model_class.__name__}"

@@ -48,7 +48,7 @@ class RefreshableModel:
         delivered = events.where(is_on_scale()).select(*_COLUMNS).distinct()
         applied = self._ratings(self._folder.versions()).dropna(subset="event_id")
         fresh, totals = materialize_with_totals(
-            delivered.join(applied, "event_id", "left_anti"), events=F.count("*")
+            delivered.join(applied, "event_id", "anti"), events=F.count("*")
         )
         if totals["events"]:
             self._add(fresh, old.getRegParam())

@@ -1,18 +1,14 @@
 """Joining rating rows to per-key tables, at any table size and under any skew."""
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.skew import find_hot_keys
 from halfstar.sources.schemas import ID_COLUMNS
-
-# A key is hot from this share of the rows on. Adaptive execution evens out milder skew.
-HOT_SHARE = 0.01
-# Hot keys are looked for in this share of the rows. The sample only steers the partitioning.
-PROBED_SHARE = 0.05
+from halfstar.sources.sizes import fits_broadcast
 
 
 class Lookup(NamedTuple):
@@ -34,62 +30,22 @@ def look_up_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -
     sides are shuffled, and each hot key of ``rows`` is salted over as many partitions as its
     share calls for. Shuffled joins go first, while the rows are still narrow. The tables should
     be stored ones, or projections of them, so that their size is measured and not guessed.
+
+    ``how`` is 'left', 'inner', 'semi' or 'anti'.
     """
     small, large = [], []
     for lookup in lookups:
         (small if fits_broadcast(lookup.table) else large).append(lookup)
-    for (table, keys), spread in zip(large, _hot_keys(rows, [lookup.keys for lookup in large])):
-        rows = _salted_join(rows, table, keys, how, spread)
+    for (table, keys), hot in zip(large, find_hot_keys(rows, [lookup.keys for lookup in large])):
+        if hot.salts:
+            rows = rows.withColumn("_salt", hot.row_salt())
+            table, keys = table.withColumn("_salt", hot.every_salt()), [*keys, "_salt"]
+        rows = _join(rows, table, keys, how).drop("_salt")
     for table, keys in small:
         rows = _join(rows, F.broadcast(table), keys, how)
     return rows
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size statistics of ``table`` are within the session's broadcast threshold."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
-    """For each key set, the hashes of its hot keys and the number of salts each one needs."""
-    # A micro-batch is already bounded by its trigger, and a small table cannot overload a task.
-    if not key_sets or rows.isStreaming or fits_broadcast(rows):
-        return [{} for _ in key_sets]
-    hashes = rows.sample(PROBED_SHARE, seed=0).select(
-        *(F.xxhash64(*keys).alias(f"key_{i}") for i, keys in enumerate(key_sets))
-    )
-    most = math.ceil(1 / HOT_SHARE)
-    sketches = [F.expr(f"approx_top_k({key}, {most}, {10 * most})") for key in hashes.columns]
-    total, *frequent = hashes.agg(F.count("*"), *sketches).first()
-    partitions = shuffle_partitions(rows)
-    return [
-        {key: 1 + math.ceil(2 * partitions * n / total) for key, n in top if n >= HOT_SHARE * total}
-        for top in frequent
-    ]
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread: dict[int, int]
-) -> DataFrame:
-    if not spread:
-        return _join(rows, table, keys, how)
-    # Equal keys of different types hash differently, so both sides hash the type of the rows.
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
-    salts_by_hash = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in spread.items())})")
-    salts = F.coalesce(F.try_element_at(salts_by_hash, key_hash), F.lit(1))
-    # The source partition separates even exact copies, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(salted, copies, [*keys, "_salt"], how).drop("_salt")
-
-
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     matches = [_matches(key, other) for key, other in renamed.items()]
@@ -98,4 +54,5 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
 
 def _matches(key: str, other: str) -> Column:
     # Ids are never null, and plain equality lets Spark use its faster table for integer keys.
-    return F.col(key) == F.col(other) if key in ID_COLUMNS else F.col(key).eqNullSafe(F.col(other))
+    is_id = key in (*ID_COLUMNS, "id", "neighbor_id")
+    return F.col(key) == F.col(other) if is_id else F.col(key).eqNullSafe(F.col(other))

@@ -67,7 +67,8 @@ def _tricube_weights(
     )
     top, bottom = as_fraction(span).as_integer_ratio()
     distance = F.abs("offset")
-    ranked = placed.where("n >= 2").withColumn("nearest", F.row_number().over(fit.orderBy(distance)))
+    nearest = F.row_number().over(fit.orderBy(distance))
+    ranked = placed.where("n >= 2").withColumn("nearest", nearest)
     bandwidth = F.max(F.when(F.expr(f"nearest = n * {top} div {bottom}"), distance)).over(fit)
     scaled = ranked.withColumn("u", F.try_divide("offset", bandwidth))
     tricube = F.when(F.abs("u") < 1, (1 - F.abs("u") ** 3) ** 3)

@@ -80,7 +80,7 @@ def dense_core(cells: DataFrame, quantile: float = CORE_QUANTILE) -> DataFrame:
         return Lookup(counts.where(F.col("n") > threshold).select(AXES[axis]), [AXES[axis]])
 
     busiest_ids = map_concurrently(cells.sparkSession, busiest, AXES)
-    core = materialize(look_up_all(cells, busiest_ids, "left_semi"))
+    core = materialize(look_up_all(cells, busiest_ids, "semi"))
     release(cells)
     return core
 
@@ -100,7 +100,7 @@ def iterated_core(
     for step in count(1):
         axis = "user" if step % 2 else "movie"
         others = [ids for other, ids in survivors.items() if other != axis]
-        counts = activity(look_up_all(cells, others, "left_semi"), axis)
+        counts = activity(look_up_all(cells, others, "semi"), axis)
         kept, totals = materialize_with_totals(
             counts.where(F.col("n") >= minimum[axis]).drop("n"), size=F.count("*")
         )
@@ -112,7 +112,7 @@ def iterated_core(
             break
         sizes[axis] = totals["size"]
     logger.info("%d users and %d movies remain after %d steps.", *sizes.values(), step)
-    return look_up_all(cells, list(survivors.values()), "left_semi")
+    return look_up_all(cells, list(survivors.values()), "semi")
 
 
 def user_means(cells: DataFrame) -> DataFrame:

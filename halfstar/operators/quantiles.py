@@ -12,8 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from halfstar.sources.tables import literal_table
-
 BINS = 4096
 
 
@@ -87,16 +85,21 @@ def order_statistics(
 def _narrow(values: DataFrame, searches: list[Row]) -> list[Row]:
     if not searches:
         return []
-    kind = dict(values.dtypes)["value"]
-    ranges = literal_table(
-        values.sparkSession,
-        [(s.group, s.target, s.rank, s.low, s.high) for s in searches],
-        f"group INT, target INT, rank BIGINT, start {kind}, stop {kind}",
+    ranges = [
+        F.struct(
+            F.lit(search.group).alias("searched"),
+            F.lit(search.target).alias("target"),
+            F.lit(search.rank).alias("rank"),
+            F.lit(search.low).alias("start"),
+            F.lit(search.high).alias("stop"),
+        )
+        for search in searches
+    ]
+    inside = values.select("*", F.inline(F.array(*ranges))).where(
+        "group = searched AND value BETWEEN start AND stop"
     )
-    start, stop = F.col("start"), F.col("stop")
-    # One row per group and requested rank.
-    inside = values.join(F.broadcast(ranges), "group").where(F.col("value").between(start, stop))
-    return _bins_holding_rank(_histograms(inside, ["group", "target", "rank"], start, stop))
+    bins = _histograms(inside, ["group", "target", "rank"], F.col("start"), F.col("stop"))
+    return _bins_holding_rank(bins)
 
 
 def _histograms(values: DataFrame, keys: list[str], start: Column, stop: Column) -> DataFrame:

@@ -10,8 +10,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import shuffle_partitions
 from halfstar.operators.quantiles import as_fraction, order_statistics
+from halfstar.operators.skew import spread
 
 DEFAULT_SEED = 1
 ROW_KEY = "_row_key"
@@ -31,11 +31,9 @@ def with_row_keys(rows: DataFrame) -> DataFrame:
     copies, first, chunk = F.col("_copies"), F.col("_first"), F.lit(COPIES_PER_CHUNK)
     counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
     few = counted.where(copies <= chunk).withColumn("_first", F.lit(1))
-    many = (
-        counted.where(copies > chunk)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, chunk)))
-        .repartition(shuffle_partitions(rows), *columns, "_first")
-    )
+    chunk_starts = F.explode(F.sequence(F.lit(1), copies, chunk))
+    many = counted.where(copies > chunk).withColumn("_first", chunk_starts)
+    many = spread(many, *columns, "_first")
     numbered = few.unionByName(many).withColumn(
         "_copy", F.explode(F.sequence(first, F.least(first + chunk - 1, copies)))
     )

@@ -115,11 +115,11 @@ def nearest_neighbors(
             finished.append(best)
             break
         settled = best.where((F.col("rank") == k) & (F.col("similarity") == 1)).select("id")
-        finished.append(best.join(settled, "id", "left_semi"))
-        carried = [best.join(settled, "id", "left_anti")]
+        finished.append(best.join(settled, "id", "semi"))
+        carried = [best.join(settled, "id", "anti")]
         candidates = candidates.where(~in_wave)
         queries, pending = materialize_with_totals(
-            look_up(queries, settled, "id", how="left_anti"), entries=F.count("*")
+            look_up(queries, settled, "id", how="anti"), entries=F.count("*")
         )
         if not pending["entries"]:
             break

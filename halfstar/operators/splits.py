@@ -146,7 +146,7 @@ def warm_rows(holdout: DataFrame, train: DataFrame) -> DataFrame:
 def repair_holdout(train: DataFrame, holdout: DataFrame) -> DataFrame:
     """All rows with their ``split``: 'test' for warm held-out rows, 'train' for all others.
 
-    Rows are judged against ``train`` as it was given, so all rows of an unseen user move.
+    Rows are checked against ``train`` as it was given, so all rows of an unseen user move.
     """
     split = F.when(F.col("new_user") | F.col("new_movie"), "train").otherwise("test")
     held = mark_unseen(holdout, train).select(*holdout.columns, split.alias("split"))

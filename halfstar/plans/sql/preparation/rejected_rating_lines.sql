@@ -1 +1 @@
-SELECT line_no, line, reason FROM ({{judged_rating_lines}}) WHERE reason IS NOT NULL
+SELECT line_no, line, reason FROM ({{checked_rating_lines}}) WHERE reason IS NOT NULL

@@ -1,4 +1,5 @@
--- Given points(series, px, y), fits each series at 80 positions from central moments.
+-- Given points(series, px, y), fits each series at 80 positions: first a straight line to both y
+-- and the square term, then what is left of the one to what is left of the other.
 placed AS (
   SELECT *, low + (high - low) * (position - 1) / 79 AS x,
          79 * (px - low) - (high - low) * (position - 1) AS gap
@@ -20,17 +21,20 @@ centred AS (
   FROM (SELECT *, CASE WHEN abs(u) < 1 THEN (1 - abs(u) ** 3) ** 3 END AS w FROM scaled)
   WINDOW fit AS (PARTITION BY series, position)
 ),
-moments AS (
-  SELECT series, position, min(x) AS x, count(w) AS weighted, -min(centre) AS v0,
-         sum(w * v ** 2) / sum(w) AS m2, sum(w * v ** 3) / sum(w) AS m3,
-         sum(w * v ** 4) / sum(w) AS m4, sum(w * y) / sum(w) AS t0,
-         sum(w * v * y) / sum(w) AS t1, sum(w * v ** 2 * y) / sum(w) AS t2
-  FROM centred GROUP BY series, position
+lines AS (
+  SELECT *, sum(w * y) OVER fit / sum(w) OVER fit AS y_level,
+         sum(w * v ** 2) OVER fit / sum(w) OVER fit AS square_level,
+         sum(w * v * y) OVER fit / sum(w * v ** 2) OVER fit AS y_slope,
+         sum(w * v ** 3) OVER fit / sum(w * v ** 2) OVER fit AS square_slope,
+         y - y_level - y_slope * v AS y_left,
+         v ** 2 - square_level - square_slope * v AS square_left
+  FROM centred WINDOW fit AS (PARTITION BY series, position)
 ),
 trends AS (
-  SELECT series, CAST(position AS INTEGER) AS position, x,
-         CASE WHEN weighted >= 3
-              THEN t0 + t1 / m2 * v0 + (v0 ** 2 - m3 / m2 * v0 - m2)
-                   * (t2 - m3 / m2 * t1 - m2 * t0) / (m4 - m3 ** 2 / m2 - m2 ** 2) END AS trend
-  FROM moments
+  SELECT series, CAST(position AS INTEGER) AS position, min(x) AS x,
+         CASE WHEN count(w) >= 3
+              THEN min(y_level - y_slope * centre)
+                   + min(centre ** 2 - square_level + square_slope * centre)
+                   * sum(w * square_left * y_left) / sum(w * square_left ** 2) END AS trend
+  FROM lines GROUP BY series, position
 )

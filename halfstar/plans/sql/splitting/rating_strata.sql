@@ -1,5 +1,7 @@
 WITH counted AS ({{valid_ratings}}),
-cuts AS (SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS cut FROM counted),
+cuts AS (
+  SELECT DISTINCT unnest(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1])) AS cut FROM counted
+),
 bounds AS (
   SELECT cut AS lower_cut, coalesce(lead(cut) OVER (ORDER BY cut), cut) AS upper_cut,
          cut = min(cut) OVER () AS is_first

@@ -25,7 +25,8 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
     decisive = ["event_id", "rating", "epoch_s"]
     others = [column for column in rows.columns if column not in (*ID_COLUMNS, *decisive)]
     winner = F.max(F.struct(known_time().alias("time"), *decisive, *others)).alias("winner")
-    return rows.groupBy(*ID_COLUMNS).agg(winner).select(*ID_COLUMNS, "winner.*").select(*rows.columns)
+    winners = rows.groupBy(*ID_COLUMNS).agg(winner).select(*ID_COLUMNS, "winner.*")
+    return winners.select(*rows.columns)
 
 
 class RatingStore:
@@ -40,6 +41,10 @@ class RatingStore:
         self._folder = VersionedFolder(spark, path)
         self._max_deltas = max_deltas
 
+    def exists(self) -> bool:
+        """Whether anything has been stored here."""
+        return bool(self._folder.versions())
+
     def read(self) -> DataFrame:
         """One row per pair, with the ``event_id`` it came from, if any."""
         versions = self._live_versions()

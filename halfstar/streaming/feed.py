@@ -26,8 +26,8 @@ def read_feed(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_B
 def counted_events(feed: DataFrame) -> DataFrame:
     """The events whose score is on the scale, each ``event_id`` once.
 
-    A copy may be delivered after any delay, so there is no watermark, and the state holds one id per
-    event. :func:`halfstar.session.build_session` keeps that state on disk.
+    A copy may be delivered after any delay, so there is no watermark, and the state holds one id
+    per event. :func:`halfstar.session.build_session` keeps that state on disk.
     """
     return feed.where(is_on_scale()).dropDuplicates(["event_id"])
 

@@ -50,7 +50,7 @@ class LineIngest(StreamJob):
 
 
 class CurrentRatings(StreamJob):
-    """Upserts events into a :class:`RatingStore`. Repeats are harmless there, so no state is kept."""
+    """Upserts events into a :class:`RatingStore`. Repeats do no harm, so no state is kept."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)

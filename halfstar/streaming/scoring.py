@@ -44,7 +44,7 @@ class EventPredictions(StreamJob):
 
 
 class ErrorMonitor(SummaryJob):
-    """The model's error and its unseen users and movies per day of receipt, to tell when to refit."""
+    """The error and the unseen users and movies per day of receipt, to tell when to refit."""
 
     schema = (
         "day DATE, n BIGINT, n_cold BIGINT, mean_rating DOUBLE, mean_prediction DOUBLE, rmse DOUBLE"

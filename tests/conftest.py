@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from halfstar.session import build_session
+from tests import folders
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,13 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return folders.write(tmp_path_factory.mktemp("awkward"), folders.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return folders.write(tmp_path_factory.mktemp("empty"), {})

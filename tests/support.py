@@ -5,13 +5,33 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.sources.schemas import TABLES
+from halfstar.plans.definitions import definition
+from halfstar.sources.schemas import RATINGS, TABLES
+from halfstar.sources.tables import literal_table
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table with the given rows."""
+    return literal_table(spark, rows, schema)
+
+
+def rating_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table of user, movie and score, with a null time unless one is given."""
+    return frame(spark, RATINGS, [(*row, None)[:4] for row in rows])
+
+
+def defined(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of an SQL definition on a data folder."""
+    return database(data_dir).sql(definition(name)).df()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of the data folder."""
     connection = duckdb.connect()
@@ -20,12 +40,10 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The result has the statement's column names, types and rows."""
-    expected = connection.sql(sql)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result, expected.fetchall())
+def sql_types(relation: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """The columns of a DuckDB result, with their types as Spark names them."""
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+    return list(zip(relation.columns, types))
 
 
 def assert_same_rows(
