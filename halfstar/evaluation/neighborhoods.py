@@ -106,7 +106,7 @@ def accuracy(
 def compare_with_baselines(
     audience: Audience, hidden: DataFrame, additive: AdditiveEffectsModel
 ) -> DataFrame:
-    """Score both methods, the user's mean and an additive model on the cells both methods predict."""
+    """Score both methods, the user's mean and an additive model on the cells both predict."""
     by_method = hidden_predictions(audience, hidden, STANDARD_SIZES).groupBy(*ID_COLUMNS, "value")
     side_by_side = by_method.agg(
         *(F.max(F.when(F.col("method") == m, F.col("prediction"))).alias(m) for m in METHODS)

@@ -132,21 +132,26 @@ def cross_validate_penalty(
     factors: Sequence[str] = FIVE_FACTORS,
     penalties: Sequence[float] = CROSS_VALIDATION_GRID,
     folds: int = FOLDS,
+    shared_mean: bool = True,
 ) -> DataFrame:
     """Find each fold's best penalty; their mean is ``chosen_reg_param``.
 
-    ``folded`` has the ``fold`` and ``is_scored`` of :func:`halfstar.operators.splits
-    .stratified_folds`. All folds and penalties are fitted in the same passes, around ``mu``, the
-    mean of all ratings.
+    ``folded`` has the ``fold`` and ``is_scored`` columns of a stratified folding. All folds and
+    penalties are fitted in the same passes. The effects deviate from ``mu``: the mean of all
+    ratings, or without ``shared_mean`` the mean of the fold's own training rows.
     """
-    n, mean = folded.agg(F.count("*"), F.avg("rating")).first()
     numbers = list(range(1, folds + 1))
     held_out_in = F.when(F.col("is_scored"), F.col("fold")).otherwise(0)
     training = folded.withColumn("fold", F.explode(F.array_remove(F.lit(numbers), held_out_in)))
+    counts_in = [F.lit(shared_mean) | (held_out_in != fold) for fold in numbers]
+    averages = [F.avg(F.when(counts, F.col("rating"))) for counts in counts_in]
+    n, *means = folded.agg(F.count("*"), *averages).first()
+    mu = F.element_at(F.lit(means).cast("array<double>"), F.col("fold"))
+    centered = {"rating": F.col("rating") - mu}
 
     grid = penalty_grid(factors, penalties)
-    fitted = fit_variants(training, grid, by=["fold"], mean=mean)
-    errors = error_curves(fitted, folded.where("is_scored"), {"sweep": grid})
+    fitted = fit_variants(training.withColumns(centered), grid, by=["fold"], mean=0.0)
+    errors = error_curves(fitted, folded.where("is_scored").withColumns(centered), {"sweep": grid})
     release(*fitted.tables.values())
 
     # A fold without scored rows still gets its rows.
@@ -157,7 +162,7 @@ def cross_validate_penalty(
     )
     curves = points.join(errors.drop("reg_param"), ["fold", "step"], "left").select(
         *points.columns,
-        F.lit(mean).cast("double").alias("mu"),
+        mu.alias("mu"),
         (n - F.zeroifnull("n_eval")).alias("n_fit"),
         F.zeroifnull("n_eval").alias("n_eval"),
         "rmse",

@@ -1,5 +1,6 @@
-"""Arithmetic on short array columns."""
+"""Arithmetic on array columns."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +8,9 @@ from pyspark.sql import functions as F
 def dot(left: str, right: str, length: int) -> Column:
     """The inner product, spelled out term by term because array lambdas are not compiled."""
     return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)) or "0D")
+
+
+def plus_multiple(vector: str, factor: Column, constant: list[float]) -> Column:
+    """The vector plus ``factor`` times a constant vector."""
+    others = F.lit(np.array(constant, dtype=float))
+    return F.zip_with(vector, others, lambda own, other: own + factor * other)

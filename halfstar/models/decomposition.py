@@ -1,43 +1,24 @@
-"""Principal components and truncated SVD of a matrix with many users and few movies.
-
-Spark reduces the users to the movie-by-movie matrix of inner products, whose size does not depend
-on their number. Only that matrix is collected and decomposed, after its size has been checked.
-Centring and imputation are applied to it algebraically, so the cells stay sparse throughout.
-"""
+"""Principal components and truncated SVD of a table of cells."""
 
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.vectors import dot
-from halfstar.operators import kernels
-from halfstar.operators.joins import Lookup, look_up, look_up_all
-from halfstar.operators.similarity import MIN_SQUARE, as_vectors, pack, shared_sums
-from halfstar.sources.schemas import ID_COLUMNS
-from halfstar.sources.scratch import materialize, materialize_with_totals
+from halfstar.operators.joins import look_up
+from halfstar.operators.low_rank import Factors, ShiftedMatrix
+from halfstar.operators.similarity import MIN_SQUARE
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import literal_table
 
-# The inner products of this many movies take 0.8 GB.
-MAX_MOVIES = 10_000
 EXPLAINED_SHARE = 0.9
 SVD_RANK = 10
 
-
-class Factors(NamedTuple):
-    """A matrix as the product of each user's ``scores`` and each movie's ``loadings``."""
-
-    users: DataFrame
-    movies: DataFrame
-    rank: int
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """The entries of the product for those ``pairs`` whose user and movie are in the matrix."""
-        lookups = [Lookup(materialize(self.users), ["user_id"]), Lookup(self.movies, ["movie_id"])]
-        entry = dot("scores", "loadings", self.rank).alias("prediction")
-        return look_up_all(pairs, lookups, "inner").select(*pairs.columns, entry)
+# Up to this many movies, their inner products are collected: 0.2 GB for an SVD and 1.8 GB for
+# principal components, which need so many directions that iterating for them is slow.
+SVD_COLLECTED_MOVIES = 5_000
+PCA_COLLECTED_MOVIES = 15_000
 
 
 class PrincipalComponents(NamedTuple):
@@ -48,85 +29,37 @@ class PrincipalComponents(NamedTuple):
 
 
 def principal_components(
-    cells: DataFrame, explained_share: float = EXPLAINED_SHARE, max_movies: int = MAX_MOVIES
+    cells: DataFrame,
+    explained_share: float = EXPLAINED_SHARE,
+    max_collected_movies: int = PCA_COLLECTED_MOVIES,
 ) -> PrincipalComponents:
     """Keep the leading components until they explain ``explained_share`` of the variance.
 
-    Absent cells are 0. Columns are centred but not scaled.
+    Users are the observations and absent cells are 0. Movies are centred but not scaled.
     """
-    matrix = _TallMatrix(cells.withColumnRenamed("value", "z"), max_movies)
-    means = matrix.column_sums / max(matrix.users, 1)
-    scatter = matrix.inner_products() - matrix.users * np.outer(means, means)
-    variances, directions = _leading_eigenpairs(scatter / max(matrix.users - 1, 1))
-
-    kept, rows = 0, []
-    if matrix.users > 1 and variances.sum() >= MIN_SQUARE:
-        shares = variances / variances.sum()
-        cumulative = np.cumsum(shares)
-        kept = min(1 + int(np.searchsorted(cumulative, explained_share)), len(shares))
-        rows = zip(range(1, kept + 1), variances.tolist(), shares.tolist(), cumulative.tolist())
-    explained = literal_table(
-        cells.sparkSession,
-        rows,
-        "component INT, variance DOUBLE, share DOUBLE, cumulative_share DOUBLE",
-    )
-    return PrincipalComponents(explained, matrix.factors(directions[:, :kept], shift=-means))
-
-
-def imputed_svd(cells: DataFrame, rank: int = SVD_RANK, max_movies: int = MAX_MOVIES) -> Factors:
+    matrix = ShiftedMatrix(cells.withColumnRenamed("value", "z"), F.expr("-sum / users"))
+    total, degrees_of_freedom = matrix.sum_of_squares, matrix.users - 1
+
+    def enough(squares: np.ndarray) -> int:
+        if degrees_of_freedom < 1 or total < MIN_SQUARE * degrees_of_freedom:
+            return 0
+        return 1 + int(np.searchsorted(np.cumsum(squares) / total, explained_share))
+
+    factors = matrix.factorize(enough, max_collected_movies)
+    squares = factors.squares
+    rows = [
+        (number, square / degrees_of_freedom, square / total, so_far / total)
+        for number, (square, so_far) in enumerate(zip(squares, np.cumsum(squares)), start=1)
+    ]
+    schema = "component INT, variance DOUBLE, share DOUBLE, cumulative_share DOUBLE"
+    return PrincipalComponents(literal_table(cells.sparkSession, rows, schema), factors)
+
+
+def imputed_svd(
+    cells: DataFrame, rank: int = SVD_RANK, max_collected_movies: int = SVD_COLLECTED_MOVIES
+) -> Factors:
     """The best approximation of that rank to the matrix whose gaps hold the movie's mean."""
-    movie_means = materialize(cells.groupBy("movie_id").agg(F.avg("value").alias("mean")))
-    deviations = look_up(cells, movie_means, "movie_id").withColumn("z", F.expr("value - mean"))
-    matrix = _TallMatrix(deviations, max_movies)
-    means = movie_means.toArrow().sort_by("movie_id")["mean"].to_numpy()
-    # A row is the means plus sparse deviations. These sum to 0 per movie, so no mixed term remains.
-    products = matrix.inner_products() + matrix.users * np.outer(means, means)
-    _, directions = _leading_eigenpairs(products)
-    return matrix.factors(directions[:, :rank], shift=means)
-
-
-class _TallMatrix:
-    """A stored sparse matrix whose columns, the movies in order of id, have been counted."""
-
-    def __init__(self, cells: DataFrame, max_movies: int) -> None:
-        self.cells = materialize(cells.select(*ID_COLUMNS, "z"))
-        per_movie, totals = materialize_with_totals(
-            self.cells.groupBy("movie_id").agg(
-                F.sum("z").alias("sum"), F.sum(F.col("z") ** 2).alias("squares")
-            ),
-            movies=F.count("*"),
-        )
-        if totals["movies"] > max_movies:
-            raise ValueError(
-                f"The matrix has {totals['movies']} movies, but at most {max_movies} can be "
-                "decomposed. Pass a denser core, or raise max_movies and the application's memory."
-            )
-        columns = per_movie.toArrow().sort_by("movie_id")
-        self.movie_ids, self.column_sums, self._squares = (c.to_numpy() for c in columns.columns)
-        self.users = self.cells.select("user_id").distinct().count()
-
-    def inner_products(self) -> np.ndarray:
-        """The inner product of every two columns."""
-        sums = shared_sums(as_vectors(self.cells, "movie_id", "user_id"))
-        upper = pack(as_vectors(sums.withColumnRenamed("dot", "z"), "id", "neighbor_id")).toArrow()
-        products = np.diag(self._squares)
-        for movie_id, entries in zip(upper["id"].to_numpy(), upper["entries"]):
-            others, values = (field.to_numpy() for field in entries.values.flatten())
-            row, columns = (np.searchsorted(self.movie_ids, ids) for ids in (movie_id, others))
-            products[row, columns] = products[columns, row] = values
-        return products
-
-    def factors(self, directions: np.ndarray, shift: np.ndarray) -> Factors:
-        """Project every user's row, with the dense row ``shift`` added, onto ``directions``."""
-        spark = self.cells.sparkSession
-        basis = spark.sparkContext.broadcast((self.movie_ids, directions, shift @ directions))
-        rows = pack(as_vectors(self.cells, "user_id", "movie_id"))
-        users = rows.mapInArrow(kernels.project(basis), "id BIGINT, scores ARRAY<DOUBLE>")
-        loadings = pa.array(list(directions), pa.list_(pa.float64()))
-        movies = spark.createDataFrame(pa.table({"movie_id": self.movie_ids, "loadings": loadings}))
-        return Factors(users.withColumnRenamed("id", "user_id"), movies, directions.shape[1])
-
-
-def _leading_eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values, vectors = np.linalg.eigh(symmetric)
-    return np.maximum(values[::-1], 0), vectors[:, ::-1]
+    means = materialize(cells.groupBy("movie_id").agg(F.avg("value").alias("mean")))
+    deviations = look_up(cells, means, "movie_id").withColumn("z", F.expr("value - mean"))
+    matrix = ShiftedMatrix(deviations, F.col("mean"), means)
+    return matrix.factorize(lambda _: rank, max_collected_movies)

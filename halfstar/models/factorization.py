@@ -21,7 +21,7 @@ from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.models.persistence import TableModel
 from halfstar.operators import kernels
 from halfstar.operators.joins import Lookup, look_up, look_up_all
-from halfstar.operators.sampling import DEFAULT_SEED, MAX_TICKET, ticket
+from halfstar.operators.sampling import DEFAULT_SEED, noise_vector
 from halfstar.operators.skew import cluster_by
 from halfstar.sources.schemas import AXES, ID_COLUMNS
 from halfstar.sources.scratch import materialize, release
@@ -73,13 +73,10 @@ class MatrixFactorization(
         start = fit_effects(dataset, ["movie_id"])
         target = (F.col("rating") - F.lit(start.mean)).alias("target")
         ratings = materialize(cluster_by(dataset.select(*ID_COLUMNS, target), "user_id"))
-        noise = [
-            ticket(self.getSeed(), f"taste {i}", "movie_id") / MAX_TICKET - 0.5
-            for i in range(self.getRank())
-        ]
+        noise = noise_vector(self.getSeed(), "taste", "movie_id", self.getRank())
         tables = {
             "movie": start.tables["movie_id"].select(
-                "movie_id", F.col("effect").alias("offset"), F.array(*noise).alias("vector")
+                "movie_id", F.col("effect").alias("offset"), noise.alias("vector")
             )
         }
         for _ in range(self.getMaxIter()):

@@ -116,7 +116,7 @@ class _UserBasedPredictor(Predictor):
 
     def _votes_for(self, pairs: DataFrame) -> DataFrame:
         asked = look_up(pairs, self._voters(), "user_id", how="inner")
-        return asked.join(self._opinions(), ["neighbor_id", "movie_id"])
+        return look_up(asked, self._opinions(), "neighbor_id", "movie_id", how="inner")
 
     def _opinions(self) -> DataFrame:
         return self.training.cells.withColumnRenamed("user_id", "neighbor_id")
@@ -131,11 +131,12 @@ class _ItemBasedPredictor(Predictor):
         # A pair starts from the shorter list: the user's cells or the movie's neighbours.
         prolific = self.known.means.where(F.col("n_cells") > self.k).select("user_id")
         short, long = (look_up(pairs, prolific, "user_id", how=how) for how in ("anti", "semi"))
-        from_cells = look_up(short, self._opinions(), "user_id", how="inner")
-        from_neighbors = look_up(long, self._voters(), "movie_id", how="inner")
-        return from_cells.join(self._voters(), ["movie_id", "neighbor_id"]).unionByName(
-            from_neighbors.join(self._opinions(), ["user_id", "neighbor_id"])
-        )
+        opinions, voters = self._opinions(), self._voters()
+        from_cells = look_up(short, opinions, "user_id", how="inner")
+        from_cells = look_up(from_cells, voters, "movie_id", "neighbor_id", how="inner")
+        from_neighbors = look_up(long, voters, "movie_id", how="inner")
+        from_neighbors = look_up(from_neighbors, opinions, "user_id", "neighbor_id", how="inner")
+        return from_cells.unionByName(from_neighbors)
 
     def _opinions(self) -> DataFrame:
         return self.known.cells.withColumnRenamed("movie_id", "neighbor_id")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.skew import find_hot_keys
-from halfstar.sources.schemas import ID_COLUMNS
+from halfstar.sources.schemas import NEVER_NULL_KEYS
 from halfstar.sources.sizes import fits_broadcast
 
 
@@ -37,7 +37,7 @@ def look_up_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -
     for lookup in lookups:
         (small if fits_broadcast(lookup.table) else large).append(lookup)
     for (table, keys), hot in zip(large, find_hot_keys(rows, [lookup.keys for lookup in large])):
-        if hot.salts:
+        if hot:
             rows = rows.withColumn("_salt", hot.row_salt())
             table, keys = table.withColumn("_salt", hot.every_salt()), [*keys, "_salt"]
         rows = _join(rows, table, keys, how).drop("_salt")
@@ -53,6 +53,7 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
 
 
 def _matches(key: str, other: str) -> Column:
-    # Ids are never null, and plain equality lets Spark use its faster table for integer keys.
-    is_id = key in (*ID_COLUMNS, "id", "neighbor_id")
-    return F.col(key) == F.col(other) if is_id else F.col(key).eqNullSafe(F.col(other))
+    # Plain equality, where it is enough, lets Spark use its faster table for integer keys.
+    if key in NEVER_NULL_KEYS:
+        return F.col(key) == F.col(other)
+    return F.col(key).eqNullSafe(F.col(other))

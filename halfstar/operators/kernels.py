@@ -69,11 +69,30 @@ def project(basis) -> Callable[[Batches], Batches]:
             ids, bounds, features, z = _unpack(pa.Table.from_batches([batch]))
             rows = np.searchsorted(known_features, features)
             scores = [offset + z[a:b] @ matrix[rows[a:b]] for a, b in zip(bounds, bounds[1:])]
-            yield pa.record_batch({"id": ids, "scores": pa.array(scores, pa.list_(pa.float64()))})
+            yield pa.record_batch({"id": ids, "scores": _as_lists(np.array(scores))})
 
     return run
 
 
+def times_matrix(matrix: np.ndarray) -> Callable[[Batches], Batches]:
+    """Multiply each row's dense ``vector``, its last column, by a small matrix."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            product = _as_lists(_as_matrix(batch["vector"]) @ matrix)
+            yield batch.drop_columns("vector").append_column("vector", product)
+
+    return run
+
+
+def gram(batches: Batches) -> Batches:
+    """A partition's share of the inner products of the columns that its dense vectors form."""
+    total = sum(block.T @ block for block in (_as_matrix(batch["vector"]) for batch in batches))
+    if np.ndim(total):
+        rows = np.arange(len(total), dtype=np.int32)
+        yield pa.record_batch({"row": rows, "vector": _as_lists(total)})
+
+
 def solve_ridge(penalties: list[float]) -> Callable[[Batches], Batches]:
     """Solve each row's normal equations: ``gram``, an upper triangle by rows, and ``moments``."""
     size = len(penalties)
@@ -81,14 +100,11 @@ def solve_ridge(penalties: list[float]) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            triangle = batch["gram"].flatten().to_numpy().reshape(-1, len(upper))
-            moments = batch["moments"].flatten().to_numpy().reshape(-1, size, 1)
-            gram = np.empty((len(batch), size, size))
-            gram[:, upper, lower] = gram[:, lower, upper] = triangle
-            solution = np.linalg.solve(gram + np.diag(penalties), moments).ravel()
-            bounds = np.arange(0, solution.size + 1, size, dtype=np.int32)
-            weights = pa.ListArray.from_arrays(bounds, solution)
-            yield pa.record_batch({"id": batch["id"], "weights": weights})
+            left = np.empty((len(batch), size, size))
+            left[:, upper, lower] = left[:, lower, upper] = _as_matrix(batch["gram"])
+            right = _as_matrix(batch["moments"])[:, :, np.newaxis]
+            weights = np.linalg.solve(left + np.diag(penalties), right)[:, :, 0]
+            yield pa.record_batch({"id": batch["id"], "weights": _as_lists(weights)})
 
     return run
 
@@ -133,6 +149,15 @@ def _unpack(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return vectors["id"].to_numpy(), bounds, features, z
 
 
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel())
+
+
 def _batched(pieces: Iterable[Columns]) -> Batches:
     waiting: list[Columns] = []
     rows = 0

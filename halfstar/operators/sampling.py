@@ -47,6 +47,12 @@ def ticket(seed: int, purpose: str, *keys: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *keys), 1)
 
 
+def noise_vector(seed: int, purpose: str, key: str, length: int) -> Column:
+    """An array of uniform numbers from -0.5 to 0.5 for the key, to start an iteration from."""
+    places = F.array_repeat(ticket(seed, purpose, key), length)
+    return F.transform(places, lambda drawn, place: F.xxhash64(drawn, place) / 2.0**64)
+
+
 def deal(
     rows: DataFrame,
     tickets: Column,

@@ -7,31 +7,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.sources.sizes import reads_little
+from halfstar.sources.schemas import NEVER_NULL_KEYS
+from halfstar.sources.sizes import broadcast_threshold, largest_input_bytes
 
-# Hot keys are looked for in this share of the rows. The sample only steers the partitioning.
-PROBED_SHARE = 0.05
 MAX_HOT_KEYS = 10_000
 
+# Hot keys are looked for in a sample of this many input bytes per key that could be hot, or in
+# this share of an input of unknown size. The sample only steers the partitioning.
+PROBED_BYTES_PER_KEY = 10_000
+PROBED_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that fill at least half a shuffle partition each.
+    """The keys that fill more than half a shuffle partition each.
 
     Attributes:
         key_hash: The hash of the key columns.
+        row_hash: A hash that differs among the rows of one key.
         salts: By hash, the number of partitions a hot key is spread over, most frequent key first.
     """
 
     key_hash: Column
+    row_hash: Column
     salts: dict[int, int]
 
     def row_salt(self) -> Column:
-        """One of the key's salts, and 0 for a key that is not hot.
-
-        The source partition separates even exact copies, and is the same when a task is retried.
-        """
-        return F.spark_partition_id() % self._salt_count()
+        """One of the key's salts, and 0 for a key that is not hot."""
+        return F.pmod(self.row_hash, self._salt_count()).cast("int")
 
     def every_salt(self) -> Column:
         """Repeats a row once for each of its key's salts."""
@@ -42,25 +45,33 @@ class HotKeys:
         return F.when(self.key_hash.isin(*self.salts), counts[self.key_hash]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys]:
-    """Find the hot keys of several sets of key columns in one pass, without a shuffle."""
+def find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys | None]:
+    """Find the hot keys, if any, of several sets of key columns in one pass over a sample."""
+    # A micro-batch is already bounded by its trigger, and a small input cannot overload a task.
+    if not key_sets or rows.isStreaming:
+        return [None] * len(key_sets)
+    size = largest_input_bytes(rows)
+    if size is not None and size <= max(broadcast_threshold(rows), 0):
+        return [None] * len(key_sets)
+
     # Equal keys of different types hash differently, so other tables hash the type of these rows.
     types = dict(rows.dtypes)
     hashes = [F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)) for keys in key_sets]
-    # A micro-batch is already bounded by its trigger, and a small input cannot overload a task.
-    if not key_sets or rows.isStreaming or reads_little(rows):
-        return [HotKeys(key_hash, {}) for key_hash in hashes]
-
+    names = [f"key_{i}" for i in range(len(hashes))]
     halves = 2 * shuffle_partitions(rows)
     most = min(halves, MAX_HOT_KEYS)
-    names = [f"key_{i}" for i in range(len(hashes))]
-    probe = rows.sample(PROBED_SHARE, seed=0).select(*hashes).toDF(*names)
+    share = min(1.0, most * PROBED_BYTES_PER_KEY / size) if size else PROBED_SHARE
+    probe = rows.sample(share, seed=0).select(*hashes).toDF(*names)
     sketches = [F.expr(f"approx_top_k({name}, {most}, {1000 + 10 * most})") for name in names]
     total, *frequent = probe.agg(F.count("*"), *sketches).first()
-    return [
-        HotKeys(key_hash, {k: math.ceil(n * halves / total) for k, n in top if n * halves > total})
-        for key_hash, top in zip(hashes, frequent)
-    ]
+
+    # The source partition separates even exact copies, and is the same when a task is retried.
+    row_hash = F.xxhash64(F.spark_partition_id(), *(key for key in NEVER_NULL_KEYS if key in types))
+    found = []
+    for key_hash, top in zip(hashes, frequent):
+        salts = {key: math.ceil(n * halves / total) for key, n in top if n * halves > total}
+        found.append(HotKeys(key_hash, row_hash, salts) if salts else None)
+    return found
 
 
 def cluster_by(rows: DataFrame, key: str) -> DataFrame:
@@ -70,7 +81,7 @@ def cluster_by(rows: DataFrame, key: str) -> DataFrame:
     hardly be fewer than the rows, and much wider.
     """
     (hot,) = find_hot_keys(rows, [[key]])
-    if not hot.salts:
+    if not hot:
         return spread(rows, key)
     return spread(rows.withColumn("_salt", hot.row_salt()), key, "_salt").drop("_salt")
 

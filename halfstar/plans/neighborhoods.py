@@ -13,7 +13,11 @@ from halfstar.evaluation.neighborhoods import (
     validate_on_whole_matrix,
 )
 from halfstar.evaluation.tuning import mark_best
-from halfstar.jobs.collaborative import evaluate_neighborhoods, tune_neighborhoods
+from halfstar.jobs.collaborative import (
+    cross_validate_neighborhoods,
+    evaluate_neighborhoods,
+    tune_neighborhoods,
+)
 from halfstar.models.additive import fit_effects
 from halfstar.models.effects import TWO_FACTORS
 from halfstar.models.neighborhood import USER_NEIGHBORS, ItemKNN, ItemKNNModel, Profiles, UserKNN
@@ -44,7 +48,7 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That cosine, estimated from a sample of the shared users wherever there are plenty."""
+    """The cosine of every two core movies, from a sample of their users where they share many."""
     movies = Profiles.of(DataFolder(spark, data_dir).core()).movie_vectors()
     return sampled_similarities(movies).withColumnsRenamed(_MOVIE_PAIR)
 
@@ -100,12 +104,18 @@ def neighborhood_model_evaluation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def neighborhood_size_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That error at each neighbourhood size, with each method's best size marked."""
+    """The errors on hidden core cells at each neighbourhood size, with the best sizes marked."""
     ratings = DataFolder(spark, data_dir).ratings()
     curves = tune_neighborhoods(ratings, scratch_folder(spark, "neighborhoods"))
     return curves.drop("core_users", "core_movies", "mse", "mae")
 
 
+def neighborhood_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of both methods with each of the four folds of core users tested in turn."""
+    ratings = DataFolder(spark, data_dir).ratings()
+    return cross_validate_neighborhoods(ratings, scratch_folder(spark, "neighborhoods"))
+
+
 def ubcf_full_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warm holdout ratings, predicted from 80 exact user neighbours in the whole matrix."""
     data = DataFolder(spark, data_dir)

@@ -21,6 +21,9 @@ TABLES = {
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "epoch_s")
 
-# The two axes of the rating matrix and their id columns, which are never null.
+# The two axes of the rating matrix and their id columns.
 AXES = {"user": "user_id", "movie": "movie_id"}
 ID_COLUMNS = tuple(AXES.values())
+
+# The names under which user and movie ids occur anywhere in the library.
+NEVER_NULL_KEYS = (*ID_COLUMNS, "id", "neighbor_id", "feature")

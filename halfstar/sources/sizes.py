@@ -5,14 +5,19 @@ from pyspark.sql import DataFrame
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's broadcast threshold."""
-    return _bytes(_plan(table)) <= _broadcast_threshold(table)
+    return _bytes(_plan(table)) <= broadcast_threshold(table)
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` is computed from is within that threshold."""
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def largest_input_bytes(rows: DataFrame) -> int | None:
+    """The size of the largest table that ``rows`` is computed from; None if it is not known."""
     sources = _plan(rows).collectLeaves()
     largest = max(_bytes(sources.apply(i)) for i in range(sources.size()))
-    return largest <= _broadcast_threshold(rows)
+    return largest if largest < rows.sparkSession._jconf.defaultSizeInBytes() else None
 
 
 def _plan(rows: DataFrame):
@@ -21,7 +26,3 @@ def _plan(rows: DataFrame):
 
 def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

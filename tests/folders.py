@@ -34,7 +34,7 @@ ODD_TITLES = [
     "Digits (１９９９)",
     '"Quoted" $1 \\ 🎬 (0001)',
 ]
-GENRES = [None, "", "Drama", "drama", "Drama ", "Comedy|Drama", "Féerie", "Féerie", "￮", "🎭"]
+GENRES = [None, "", "Drama", "drama", "Drama ", "Comedy|Drama", "Féerie", "\uffee", "🎭"]
 ODD_RATING_LINES = [
     "",
     " \t\r",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.evaluation.errors import check_predictions
 from halfstar.evaluation.leaderboard import select_model
-from halfstar.evaluation.tuning import mark_best
+from halfstar.evaluation.tuning import cross_validate_penalty, mark_best
 from halfstar.jobs.train import cross_validate
 from halfstar.models.additive import AdditiveEffects, fit_effects
 from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS, factor_name
@@ -139,6 +139,15 @@ def test_cross_validation_equals_a_separate_fit_per_fold_and_penalty(spark, awkw
     assert curves.chosen_reg_param.to_numpy() == pytest.approx(winners.reg_param.mean())
 
 
+def test_each_fold_can_have_the_mean_of_its_own_training_rows(spark):
+    folded = model_input(spark, [*TRAIN, (1, 4, 1.0, FIRST)]).selectExpr(
+        "*", "user_id = 1 AND movie_id = 4 AS is_scored", "if(is_scored, 1, 2) AS fold"
+    )
+    curves = cross_validate_penalty(folded, penalties=[5], folds=2, shared_mean=False)
+    expected = [(1, 3.5, 3.655325 - 1), (2, 36 / 11, None)]
+    assert_same_rows(curves.select("fold", "mu", "rmse"), expected, tolerance=1e-6)
+
+
 @pytest.mark.parametrize(
     ("query", "factors", "tolerance"),
     [

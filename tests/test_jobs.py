@@ -21,6 +21,7 @@ ROWS_WITHOUT_RATINGS = {
     "archive_to_leaderboard": 5,
     "cross_validate_lambda": 144,
     "full_report": 5,
+    "neighborhood_cross_validation": 8,
     "neighborhood_model_evaluation": 2,
     "neighborhood_size_tuning": 22,
     "rmse_bootstrap_interval": 1,

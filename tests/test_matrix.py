@@ -4,6 +4,7 @@ import pytest
 from halfstar.jobs.latent import factorize_and_score, residual_components
 from halfstar.models.decomposition import imputed_svd, principal_components
 from halfstar.models.factorization import MatrixFactorizationModel
+from halfstar.operators import low_rank
 from halfstar.operators.matrix import assign_roles, dense_core, iterated_core
 from halfstar.plans import matrices
 from halfstar.plans.inputs import DataFolder
@@ -93,9 +94,19 @@ def test_one_user_or_no_variance_give_no_components(spark, users):
     assert principal_components(cells).explained.isEmpty()
 
 
-def test_too_many_movies_are_refused_before_anything_is_collected(spark):
-    with pytest.raises(ValueError, match="3 movies"):
-        imputed_svd(frame(spark, CELLS, [(1, movie, 1.0) for movie in range(3)]), max_movies=2)
+def test_matrices_too_wide_to_collect_give_the_same_factors(spark, monkeypatch):
+    monkeypatch.setattr(low_rank, "FIRST_WIDTH", 3)
+    monkeypatch.setattr(low_rank, "PRODUCTS_PER_FETCH", 100)
+    draw = np.random.default_rng(4)
+    matrix = draw.normal(size=(30, 4)) @ draw.normal(size=(4, 20)) + draw.normal(0, 1e-3, (30, 20))
+    everything = frame(spark, CELLS, [(*pair, value) for pair, value in np.ndenumerate(matrix)])
+    cells = everything.where("user_id > 0 OR movie_id > 2")
+
+    collected, iterated = (principal_components(cells, 0.95, limit) for limit in (20, 19))
+    assert collected.explained.count() == 4
+    assert_same_rows(iterated.explained, collected.explained)
+    collected, iterated = (imputed_svd(cells, 3, limit).predict(everything) for limit in (20, 19))
+    assert_same_rows(iterated, collected, tolerance=1e-5)
 
 
 def test_factorization_beats_the_additive_model_on_held_out_ratings(spark, medium_dir, tmp_path):

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from halfstar.evaluation.neighborhoods import Audience
-from halfstar.jobs.collaborative import tune_neighborhoods
+from halfstar.jobs.collaborative import cross_validate_neighborhoods, tune_neighborhoods
 from halfstar.models.neighborhood import ItemKNN, ItemKNNModel, UserKNN
 from halfstar.plans import neighborhoods
 from halfstar.plans.definitions import expand
@@ -90,3 +90,14 @@ def test_the_written_roles_fix_every_figure(spark, medium_dir, tmp_path, caplog)
 
     standard = curves.where("size IN (80, 700)").drop("is_best")
     assert_same_rows(neighborhoods.neighborhood_model_evaluation(spark, medium_dir), standard)
+
+
+def test_cross_validation_tests_each_fold_against_the_others(spark, small_dir, tmp_path):
+    errors = cross_validate_neighborhoods(read_valid_ratings(spark, small_dir), str(tmp_path))
+    connection = duckdb.connect()
+    for fold in range(1, 5):
+        files = f"{tmp_path}/roles_by_test_fold/test_fold={fold}/*.parquet"
+        roles = connection.read_parquet(files).create_view("roles").df()
+        assert (roles.role == "train").equals(roles.fold != fold) and "unknown" in set(roles.role)
+        expected = connection.sql(expand(ERRORS_GIVEN_ROLES)).filter("size IN (80, 700)").fetchall()
+        assert_same_rows(errors.where(f"fold = {fold}"), [(fold, *row[:-1]) for row in expected])

@@ -47,6 +47,12 @@ def test_a_shuffled_join_spreads_hot_keys(spark, rows, table):
         assert largest_share_of_a_hot_key(look_up(rows, table, "key")) <= 0.5
 
 
+def test_a_hot_key_in_a_single_file_is_spread_by_the_other_id(spark, table):
+    whole = spark.range(0, ROWS, 1, 1).selectExpr("if(id % 3 = 0, 7, id) AS key", "id AS user_id")
+    with settings(spark, AS_IF_LARGE):
+        assert largest_share_of_a_hot_key(look_up(whole, table, "key")) <= 0.5
+
+
 def test_clustering_spreads_hot_keys_and_gathers_the_others(spark, rows):
     with settings(spark, AS_IF_LARGE):
         assert largest_share_of_a_hot_key(cluster_by(rows, "key")) <= 0.5
