@@ -107,8 +107,8 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("fit", "--data", "--output", "--penalty")
 def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit the five-effect model at a given penalty and save it."""
-    data, path = DataFolder(spark, args.data), f"{args.output}/model"
-    return train.fit_and_save(data.ratings(), data.movies(), path, args.penalty).effects()
+    data = DataFolder(spark, args.data)
+    return train.fit_and_save(data.ratings(), data.movies(), args.output, args.penalty).effects()
 
 
 @_command("cross-validate", "--data", "--output", "--seed")
@@ -130,7 +130,7 @@ def _neighborhoods(spark: SparkSession, args: Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the result of a named query."""
     result = named_queries()[args.name](spark, args.data)
-    return write_table(result, f"{args.output}/{args.name}")
+    return write_table(result, args.output, args.name)
 
 
 @_command("merge", "--data", "--events", "--output")
@@ -154,7 +154,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("stream-lines", "--movies", *_STREAM_JOB)
 def _stream_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn arriving text files of rating lines into model input."""
-    movies = read_catalogue(spark, args.movies, f"{args.output}/rejected_movies")
+    movies = read_catalogue(spark, args.movies, args.output)
     job = LineIngest(spark, args.output, movies)
     return _follow(job, read_line_stream(spark, args.inbox), args.every)
 

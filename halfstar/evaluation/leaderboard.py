@@ -46,6 +46,8 @@ def refit_and_validate(dev: DataFrame, validation: DataFrame, penalty: float | N
     If tuning found no penalty, the row counts are still reported, but no model and no RMSE.
     """
     is_tuned = penalty is not None
+    if not is_tuned:
+        logger.warning("No penalty could be chosen, so this run has no final model.")
     model = fit_effects(dev, FIVE_FACTORS, penalty if is_tuned else 0.0)
     scored = model.transform(validation).dropna(subset=["movie_effect", "user_effect"])
     summary = scored.agg(

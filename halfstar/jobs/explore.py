@@ -30,7 +30,7 @@ def explore(ratings: DataFrame, movies: DataFrame, output_dir: str) -> DataFrame
     written: dict[str, DataFrame] = {}
 
     def write(name: str, table: DataFrame) -> DataFrame:
-        written[name] = write_table(table, f"{output_dir}/{name}")
+        written[name] = write_table(table, output_dir, name)
         return written[name]
 
     def genres() -> None:

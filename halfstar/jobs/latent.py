@@ -33,8 +33,8 @@ def residual_components(
     return write_tables(tables, output_dir)["explained_variance"]
 
 
-def factorize_and_score(ratings: DataFrame, holdout: DataFrame, model_path: str) -> DataFrame:
+def factorize_and_score(ratings: DataFrame, holdout: DataFrame, output_dir: str) -> DataFrame:
     """Learn and save user and movie vectors, and predict the held-out rows that have both."""
     model = MatrixFactorization().fit(ratings)
-    model.write().overwrite().save(model_path)
+    model.save_in(output_dir)
     return model.transform(holdout).dropna(subset="prediction")

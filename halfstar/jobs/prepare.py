@@ -46,18 +46,18 @@ def prepare_archive(
     """
     ratings, movies = concurrently(
         spark,
-        lambda: read_ratings(spark, ratings_path, f"{output_dir}/rejected_ratings"),
-        lambda: read_catalogue(spark, movies_path, f"{output_dir}/rejected_movies"),
+        lambda: read_ratings(spark, ratings_path, output_dir),
+        lambda: read_catalogue(spark, movies_path, output_dir),
     )
     # The features are added after the split, so that its shuffles move four numbers per row.
     labelled = with_features(splitter(ratings, seed=seed), movies)
-    prepared = Prepared(write_splits(labelled, f"{output_dir}/ratings"), movies)
+    prepared = Prepared(write_splits(labelled, output_dir), movies)
 
     sets = {name: prepared.subset(name) for name in ("dev", "validation")}
     _, sizes = concurrently(
         spark,
-        lambda: write_table(check_titles(sets["dev"], movies), f"{output_dir}/faulty_titles"),
-        lambda: write_table(profile(sets), f"{output_dir}/profile").collect(),
+        lambda: write_table(check_titles(sets["dev"], movies), output_dir, "faulty_titles"),
+        lambda: write_table(profile(sets), output_dir, "profile").collect(),
     )
     for size in sizes:
         logger.info(
@@ -67,7 +67,7 @@ def prepare_archive(
     return prepared
 
 
-def write_splits(labelled: DataFrame, path: str) -> DataFrame:
-    """Write ratings to one folder per ``split``, so that each set can be read alone."""
+def write_splits(labelled: DataFrame, output_dir: str) -> DataFrame:
+    """Write ``ratings`` with one folder per ``split``, so that each set can be read alone."""
     columns = [column for column in labelled.columns if column != "split"]
-    return write_table(labelled.select(*columns, "split"), path, partition_by=["split"])
+    return write_table(labelled.select(*columns, "split"), output_dir, "ratings", ["split"])

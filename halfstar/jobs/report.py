@@ -43,11 +43,11 @@ def full_report(
         lambda: _inspect(train, prepared.movies, f"{output_dir}/inspection"),
     )
     results = _results(selection.leaderboard, folds, neighborhoods)
-    return write_table(results, f"{output_dir}/results")
+    return write_table(results, output_dir, "results")
 
 
 def _inspect(train: DataFrame, movies: DataFrame, output_dir: str) -> None:
-    effects = write_table(movie_effects(train, movies), f"{output_dir}/movie_effects")
+    effects = write_table(movie_effects(train, movies), output_dir, "movie_effects")
     lists = {
         "raw_extremes": extremes(effects, "raw_effect"),
         "regularized_extremes": extremes(effects, "reg_effect"),

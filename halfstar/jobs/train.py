@@ -29,7 +29,7 @@ def train_on_splits(prepared: Prepared, output_dir: str) -> ModelSelection:
     """Select and validate the model; write it with both tuning curves and the leaderboard."""
     selection = select_model(*map(prepared.subset, ("train", "test", "validation")))
     if selection.model:
-        selection.model.write().overwrite().save(f"{output_dir}/model")
+        selection.model.save_in(output_dir)
     tables = {
         "two_effect_curve": selection.two_effect_curve,
         "five_effect_curve": selection.five_effect_curve,
@@ -39,22 +39,22 @@ def train_on_splits(prepared: Prepared, output_dir: str) -> ModelSelection:
 
 
 def fit_and_save(
-    ratings: DataFrame, movies: DataFrame, model_path: str, penalty: float = DEFAULT_PENALTY
+    ratings: DataFrame, movies: DataFrame, output_dir: str, penalty: float = DEFAULT_PENALTY
 ) -> AdditiveEffectsModel:
     """Fit the five-effect model at a known penalty and save it."""
     model = fit_effects(with_features(ratings, movies), penalty=penalty)
-    model.write().overwrite().save(model_path)
+    model.save_in(output_dir)
     return model
 
 
 def tune_and_save(
-    train: DataFrame, test: DataFrame, validation: DataFrame, model_path: str
+    train: DataFrame, test: DataFrame, validation: DataFrame, output_dir: str
 ) -> DataFrame:
     """Tune the five-effect model, refit it on both sets and save it; return its final error."""
     penalty = best_penalty(sweep_penalty(train, test))
     validated = refit_and_validate(train.unionByName(test), validation, penalty)
     if validated.model:
-        validated.model.write().overwrite().save(model_path)
+        validated.model.save_in(output_dir)
     return validated.summary
 
 
@@ -62,6 +62,6 @@ def cross_validate(
     ratings: DataFrame, movies: DataFrame, output_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write each rating's fold to ``folds``, and every fold's curve to ``cross_validation``."""
-    folded = write_table(stratified_folds(ratings, seed=seed), f"{output_dir}/folds")
+    folded = write_table(stratified_folds(ratings, seed=seed), output_dir, "folds")
     curves = cross_validate_penalty(with_features(folded, movies))
-    return write_table(curves, f"{output_dir}/cross_validation")
+    return write_table(curves, output_dir, "cross_validation")

@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 from halfstar.sources.tables import literal_table, write_tables
 
 
+def model_path(output_dir: str) -> str:
+    """Where a job's output folder holds its model."""
+    return f"{output_dir}/model"
+
+
 class TableModel(Model, MLWritable, MLReadable):
     """A model that is saved as Spark ML metadata plus one Parquet folder per table."""
 
@@ -19,6 +24,10 @@ class TableModel(Model, MLWritable, MLReadable):
         self.tables = tables
         self.constants = constants
 
+    def save_in(self, output_dir: str) -> None:
+        """Save to :func:`model_path`, in place of the model of an earlier run."""
+        self.write().overwrite().save(model_path(output_dir))
+
     def write(self) -> MLWriter:
         return _Writer(self)
 

@@ -62,7 +62,7 @@ class RefreshableModel:
     def _add(self, ratings: DataFrame, penalty: float) -> None:
         earlier = self._folder.versions()
         with self._folder.new_version() as version:
-            write_table(ratings.where(is_on_scale()).select(*_COLUMNS), f"{version}/ratings")
+            write_table(ratings.where(is_on_scale()).select(*_COLUMNS), version, "ratings")
             everything = self._ratings([*earlier, version])
             fit_effects(everything, TWO_FACTORS, penalty).save(f"{version}/model")
 

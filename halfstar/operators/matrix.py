@@ -142,12 +142,9 @@ def assign_roles(
     """
     if not 1 <= test_fold <= folds:
         raise ValueError(f"The test fold must be one of 1 to {folds}, not {test_fold}.")
-    users = deal(
-        materialize(activity(cells, "user")),
-        ticket(seed, "user fold", "user_id"),
-        equal_cuts(folds),
-        "fold",
-    )
+    users, totals = materialize_with_totals(activity(cells, "user"), n=F.count("*"))
+    tickets = ticket(seed, "user fold", "user_id")
+    users = deal(users, tickets, equal_cuts(folds), "fold", totals["n"])
     # The movie breaks ties between tickets, so exactly ``hidden`` cells are up to the last one.
     draw = F.struct(ticket(seed, "hidden", *ID_COLUMNS).alias("ticket"), "movie_id")
     folded = look_up(cells, users, "user_id").withColumn("draw", draw)

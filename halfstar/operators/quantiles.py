@@ -1,8 +1,8 @@
 """Exact order statistics and quantiles that neither sort nor shuffle the values.
 
 A pass counts the values into equal-width bins and finds the bin that holds the wanted rank; the
-next pass looks only inside that bin. The search ends when the bin holds one distinct value, which
-takes one pass for scores and about four for a trillion random numbers.
+next pass looks only inside that bin. The search ends when the bin holds one distinct value. Given
+a good guess of where to look, that takes one pass for scores and two for a trillion random numbers.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 BINS = 4096
 
 
+class Target(NamedTuple):
+    """A value to search for.
+
+    Attributes:
+        rank: Its rank from 1, as an SQL expression of the group's size ``n``.
+        span: Where it is expected. A wrong guess only costs further passes.
+    """
+
+    rank: str
+    span: tuple[float, float]
+
+
 class OrderStatistics(NamedTuple):
     """The size of a group and its values at the requested ranks."""
 
@@ -43,7 +55,7 @@ def quantiles(
     ratios = [as_fraction(share) for share in shares]
     floors = [f"1 + (n - 1) * {p.numerator} div {p.denominator}" for p in ratios]
     nexts = [f"least(n, 1 + {rank})" for rank in floors]
-    found = order_statistics(rows, value, floors + nexts, span)
+    found = order_statistics(rows, value, [Target(rank, span) for rank in floors + nexts])
     if not found:
         return []
     n, values = found[0]
@@ -54,27 +66,18 @@ def quantiles(
 
 
 def order_statistics(
-    rows: DataFrame,
-    value: str,
-    ranks: Sequence[str],
-    span: tuple[float, float],
-    by: str | None = None,
+    rows: DataFrame, value: str, targets: Sequence[Target], by: str | None = None
 ) -> dict[int, OrderStatistics]:
-    """Find the values at given 1-based ranks, in each of a few groups.
+    """Find the values at given ranks, in each of a few groups.
 
     Args:
         value: The numeric column to order by. Nulls are ignored.
-        ranks: SQL expressions of the group's size ``n``.
-        span: Where most values are expected. Values outside it only cost further passes.
         by: An integer column with a handful of values. Without it, all rows form group 0.
     """
     group = F.col(by) if by else F.lit(0)
     values = rows.select(group.alias("group"), F.col(value).alias("value")).dropna()
-    bins = _histograms(values, ["group"], F.lit(span[0]), F.lit(span[1]))
-    wanted = F.posexplode(F.expr(f"array({', '.join(ranks)})")).alias("target", "rank")
-    searches = _bins_holding_rank(bins.select("*", wanted))
-
-    found = {search.group: OrderStatistics(search.n, [None] * len(ranks)) for search in searches}
+    searches = _first_pass(values, targets)
+    found = {search.group: OrderStatistics(search.n, [None] * len(targets)) for search in searches}
     while searches:
         for search in searches:
             found[search.group].values[search.target] = search.low
@@ -82,28 +85,39 @@ def order_statistics(
     return found
 
 
+def _first_pass(values: DataFrame, targets: Sequence[Target]) -> list[Row]:
+    """Targets with the same span share a histogram."""
+    spans = list(dict.fromkeys(target.span for target in targets))
+    numbered = [(number, *span) for number, span in enumerate(spans)]
+    bins = _histograms(_once_for_each(values, numbered, "span", "start", "stop"), "group", "span")
+    wanted = [(i, F.expr(rank), spans.index(span)) for i, (rank, span) in enumerate(targets)]
+    bins = _once_for_each(bins, wanted, "target", "rank", "guess")
+    return _bins_holding_rank(bins.where("span = guess"))
+
+
 def _narrow(values: DataFrame, searches: list[Row]) -> list[Row]:
     if not searches:
         return []
-    ranges = [
-        F.struct(
-            F.lit(search.group).alias("searched"),
-            F.lit(search.target).alias("target"),
-            F.lit(search.rank).alias("rank"),
-            F.lit(search.low).alias("start"),
-            F.lit(search.high).alias("stop"),
-        )
-        for search in searches
+    ranges = [(s.group, s.target, s.rank, s.low, s.high) for s in searches]
+    values = _once_for_each(values, ranges, "searched", "target", "rank", "start", "stop")
+    inside = values.where("group = searched AND value BETWEEN start AND stop")
+    return _bins_holding_rank(_histograms(inside, "group", "target", "rank"))
+
+
+def _once_for_each(rows: DataFrame, settings: Sequence[tuple], *names: str) -> DataFrame:
+    structs = [
+        F.struct(*(F.lit(field).alias(name) for field, name in zip(setting, names)))
+        for setting in settings
     ]
-    inside = values.select("*", F.inline(F.array(*ranges))).where(
-        "group = searched AND value BETWEEN start AND stop"
-    )
-    bins = _histograms(inside, ["group", "target", "rank"], F.col("start"), F.col("stop"))
-    return _bins_holding_rank(bins)
+    return rows.select("*", F.inline(F.array(*structs)))
+
 
+def _histograms(values: DataFrame, *keys: str) -> DataFrame:
+    """Bins with their extreme values, their size, the rows before them and the total ``n``.
 
-def _histograms(values: DataFrame, keys: list[str], start: Column, stop: Column) -> DataFrame:
-    """Bins with their extreme values, their size, the rows before them and the total ``n``."""
+    The bins divide ``start`` to ``stop`` evenly, and one more on each side takes what lies beyond.
+    """
+    start, stop = F.col("start"), F.col("stop")
     scaled = F.try_divide(_distance(start, F.col("value")), _distance(start, stop)) * BINS
     number = F.floor(F.least(F.greatest(scaled, F.lit(-1.0)), F.lit(float(BINS))))
     bins = values.groupBy(*keys, number.alias("bin")).agg(

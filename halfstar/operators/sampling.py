@@ -4,13 +4,14 @@ Chance comes from hashes instead of a random generator, so a draw is the same un
 any partitioning and any retry of a task.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.quantiles import as_fraction, order_statistics
+from halfstar.operators.quantiles import Target, as_fraction, order_statistics
 from halfstar.operators.skew import spread
 
 DEFAULT_SEED = 1
@@ -58,21 +59,23 @@ def deal(
     tickets: Column,
     cuts: Sequence[float | Fraction],
     name: str,
+    typical_size: int,
     by: str | None = None,
 ) -> DataFrame:
-    """Divide the rows into parts numbered from 1, in the order of their tickets.
+    """Divide the rows of each ``by`` group into parts numbered from 1, in order of their tickets.
 
     ``cuts`` are cumulative shares: in a group of n rows, the first ``ceil(n * cuts[0])`` form part
     1, those up to ``ceil(n * cuts[1])`` part 2, and so on. Only the ticket at each cut is searched
-    for; the rows are neither ranked nor shuffled. They are read several times, so should be stored.
+    for; the rows are neither ranked nor shuffled. They are read again, so should be stored. The
+    ``typical_size`` of a group shortens the search and has no influence on its result.
     """
     ratios = [as_fraction(cut) for cut in cuts]
     if not ratios or min(ratios) == 0:
         raise ValueError("A draw needs at least two parts, and a share above 0 for the first.")
-    ranks = [f"(n * {p.numerator} + {p.denominator - 1}) div {p.denominator}" for p in ratios]
+    targets = [Target(share_of_n_sql(p), _likely_tickets(p, typical_size)) for p in ratios]
     drawn = rows.withColumn("_ticket", tickets)
     part = F.lit(None).cast("int")
-    for group, found in order_statistics(drawn, "_ticket", ranks, (0, MAX_TICKET), by).items():
+    for group, found in order_statistics(drawn, "_ticket", targets, by).items():
         in_group = 1 + sum((F.col("_ticket") > last).cast("int") for last in found.values)
         part = F.when(F.col(by) == group, in_group).otherwise(part) if by else in_group
     return drawn.withColumn(name, part).drop("_ticket")
@@ -81,3 +84,15 @@ def deal(
 def equal_cuts(parts: int) -> list[Fraction]:
     """The cuts for :func:`deal` that give parts whose sizes differ by one at most."""
     return [Fraction(part, parts) for part in range(1, parts)]
+
+
+def share_of_n_sql(share: float | Fraction) -> str:
+    """SQL for that share of the count ``n``, rounded up in exact integer arithmetic."""
+    top, bottom = as_fraction(share).as_integer_ratio()
+    return f"(n * {top} + {bottom - 1}) div {bottom}"
+
+
+def _likely_tickets(cut: Fraction, size: int) -> tuple[int, int]:
+    """Tickets are uniform, so the one at a cut lies within ten standard errors of that share."""
+    margin = Fraction(5, math.isqrt(size) + 1)
+    return int(max(cut - margin, 0) * MAX_TICKET), int(min(cut + margin, 1) * MAX_TICKET)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import COMPARED_DECIMALS, comparable
 from halfstar.operators import kernels
 from halfstar.operators.joins import look_up
-from halfstar.operators.quantiles import order_statistics
+from halfstar.operators.quantiles import Target, order_statistics
 from halfstar.operators.ranking import top_per_group
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, materialize_with_totals
@@ -213,7 +213,8 @@ def _wave_ends(candidates: DataFrame, ids: int, first_wave: int) -> list[int]:
     distinct, span = materialize_with_totals(
         candidates.select("id").distinct(), low=F.min("id"), high=F.max("id")
     )
-    return order_statistics(distinct, "id", ranks, (span["low"], span["high"]))[0].values
+    targets = [Target(rank, (span["low"], span["high"])) for rank in ranks]
+    return order_statistics(distinct, "id", targets)[0].values
 
 
 def _hashed(key: str, pieces: int) -> Column:

@@ -1,5 +1,7 @@
 """Splits and folds that are stratified on the score and hold out only rows a model can score."""
 
+from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,18 +9,19 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scores import MAX_SCORE, MIN_SCORE
 from halfstar.operators.joins import Lookup, look_up_all
-from halfstar.operators.quantiles import as_fraction, quantiles
+from halfstar.operators.quantiles import quantiles
 from halfstar.operators.sampling import (
     DEFAULT_SEED,
     ROW_KEY,
     deal,
     equal_cuts,
+    share_of_n_sql,
     ticket,
     with_row_keys,
 )
 from halfstar.session import map_concurrently
 from halfstar.sources.schemas import AXES
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize, materialize_with_totals, release
 from halfstar.sources.tables import literal_table
 
 # The quantiles that bound the strata, the share of all ratings kept for validation, the share of
@@ -58,8 +61,7 @@ def stratum_sizes(ratings: DataFrame, **draws: float) -> DataFrame:
     )
     sizes = ratings.groupBy(_stratum(strata).alias("stratum")).agg(F.count("*").alias("n"))
     for name, share in draws.items():
-        top, bottom = as_fraction(share).as_integer_ratio()
-        sizes = sizes.withColumn(name, F.expr(f"(n * {top} + {bottom - 1}) div {bottom}"))
+        sizes = sizes.withColumn(name, F.expr(share_of_n_sql(share)))
     return bounds.join(sizes, "stratum")
 
 
@@ -67,8 +69,7 @@ def stratified_sample(
     ratings: DataFrame, share: float = VALIDATION_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``stratum``, and ``picked`` for exactly ``share`` of each stratum, rounded up."""
-    keyed = materialize(with_row_keys(ratings))
-    dealt = _deal_within_strata(keyed, [share], seed, "validation")
+    dealt = _Pool.of(ratings, seed).deal([share], "validation")
     return dealt.select(*ratings.columns, "stratum", (F.col("_part") == 1).alias("picked"))
 
 
@@ -79,7 +80,7 @@ def hold_out_validation(
 
     A sampled row stays in dev unless its user and its movie both occur outside the sample.
     """
-    return _dev_or_validation(materialize(with_row_keys(ratings)), share, seed).drop(ROW_KEY)
+    return _dev_or_validation(_Pool.of(ratings, seed), share).drop(ROW_KEY)
 
 
 def three_way_split(
@@ -93,10 +94,10 @@ def three_way_split(
     The second draw has its own strata. A row it leaves over is trained on unless its user and its
     movie both occur among the rows drawn for training.
     """
-    keyed = materialize(with_row_keys(ratings))
-    labelled = materialize(_dev_or_validation(keyed, validation_share, seed))
-    release(keyed)
-    dev = _deal_within_strata(labelled.where("split = 'dev'"), [train_share], seed, "train")
+    pool = _Pool.of(ratings, seed)
+    labelled = materialize(_dev_or_validation(pool, validation_share))
+    release(pool.rows)
+    dev = pool._replace(rows=labelled.where("split = 'dev'")).deal([train_share], "train")
     is_test = (F.col("_part") == 2) & F.col("_seen_elsewhere")
     dev = _with_seen_elsewhere(dev).select(
         *ratings.columns, F.when(is_test, "test").otherwise("train").alias("split")
@@ -110,8 +111,7 @@ def stratified_folds(ratings: DataFrame, folds: int = FOLDS, seed: int = DEFAULT
     A row is scored when its fold is held out only if its user and its movie both occur in other
     folds. Otherwise it always stays in training.
     """
-    keyed = materialize(with_row_keys(ratings))
-    dealt = _with_seen_elsewhere(_deal_within_strata(keyed, equal_cuts(folds), seed, "fold"))
+    dealt = _with_seen_elsewhere(_Pool.of(ratings, seed).deal(equal_cuts(folds), "fold"))
     return dealt.select(
         *ratings.columns,
         "stratum",
@@ -158,16 +158,30 @@ def _stratum(strata: list[Stratum]) -> Column:
     return sum(cuts_passed, F.lit(1))
 
 
-def _deal_within_strata(keyed: DataFrame, cuts: list, seed: int, purpose: str) -> DataFrame:
-    stratified = keyed.withColumn("stratum", _stratum(score_strata(keyed)))
-    return deal(stratified, ticket(seed, purpose, ROW_KEY), cuts, "_part", by="stratum")
+class _Pool(NamedTuple):
+    """Stored ratings with a key for each row, to draw from."""
 
+    rows: DataFrame
+    stratum_size: int
+    seed: int
 
-def _dev_or_validation(keyed: DataFrame, share: float, seed: int) -> DataFrame:
-    dealt = _with_seen_elsewhere(_deal_within_strata(keyed, [share], seed, "validation"))
+    @classmethod
+    def of(cls, ratings: DataFrame, seed: int) -> "_Pool":
+        rows, totals = materialize_with_totals(with_row_keys(ratings), n=F.count("*"))
+        return cls(rows, totals["n"] // (len(STRATUM_QUANTILES) - 1), seed)
+
+    def deal(self, cuts: Sequence[float | Fraction], purpose: str) -> DataFrame:
+        """Add each row's ``stratum``, and the ``_part`` of it that the row is dealt to."""
+        stratified = self.rows.withColumn("stratum", _stratum(score_strata(self.rows)))
+        tickets = ticket(self.seed, purpose, ROW_KEY)
+        return deal(stratified, tickets, cuts, "_part", self.stratum_size, by="stratum")
+
+
+def _dev_or_validation(pool: _Pool, share: float) -> DataFrame:
+    dealt = _with_seen_elsewhere(pool.deal([share], "validation"))
     is_held = (F.col("_part") == 1) & F.col("_seen_elsewhere")
     split = F.when(is_held, "validation").otherwise("dev")
-    return dealt.select(*keyed.columns, split.alias("split"))
+    return dealt.select(*pool.rows.columns, split.alias("split"))
 
 
 def _with_seen_elsewhere(dealt: DataFrame) -> DataFrame:

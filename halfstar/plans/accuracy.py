@@ -47,7 +47,7 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of the tuned model, refitted on training and tuning ratings and saved."""
     sets = DataFolder(spark, data_dir).train_test_validation()
-    return train.tune_and_save(*sets, f"{scratch_folder(spark, 'refitted')}/model")
+    return train.tune_and_save(*sets, scratch_folder(spark, "refitted"))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.evaluation.neighborhoods import Audience
 from halfstar.jobs.train import fit_and_save
+from halfstar.models.persistence import model_path
 from halfstar.operators.features import with_features
 from halfstar.operators.matrix import dense_core, rating_cells
 from halfstar.sources.scratch import scratch_folder
@@ -55,6 +56,6 @@ class DataFolder:
 
     def saved_model(self) -> str:
         """Fit and save the five-effect model of the ratings, and return where it is."""
-        path = f"{scratch_folder(self.spark, 'five-effects')}/model"
-        fit_and_save(self.ratings(), self.movies(), path)
-        return path
+        output_dir = scratch_folder(self.spark, "five-effects")
+        fit_and_save(self.ratings(), self.movies(), output_dir)
+        return model_path(output_dir)

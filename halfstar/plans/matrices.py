@@ -67,5 +67,5 @@ def svd_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warm holdout ratings, predicted from saved user and movie vectors."""
     data = DataFolder(spark, data_dir)
-    model_path = f"{scratch_folder(spark, 'factorization')}/model"
-    return factorize_and_score(data.ratings(), data.ratings("holdout_ratings"), model_path)
+    output_dir = scratch_folder(spark, "factorization")
+    return factorize_and_score(data.ratings(), data.ratings("holdout_ratings"), output_dir)

@@ -21,6 +21,7 @@ from halfstar.jobs.collaborative import (
 from halfstar.models.additive import fit_effects
 from halfstar.models.effects import TWO_FACTORS
 from halfstar.models.neighborhood import USER_NEIGHBORS, ItemKNN, ItemKNNModel, Profiles, UserKNN
+from halfstar.models.persistence import model_path
 from halfstar.operators.approximate_similarity import approximate_neighbors, sampled_similarities
 from halfstar.operators.similarity import similarities
 from halfstar.plans.inputs import DataFolder
@@ -55,7 +56,7 @@ def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved item-based model: each core movie's 700 most similar movies."""
-    path = f"{scratch_folder(spark, 'item-neighbors')}/model"
+    path = model_path(scratch_folder(spark, "item-neighbors"))
     ItemKNN().fit(DataFolder(spark, data_dir).core()).save(path)
     return ItemKNNModel.load(path).neighbors
 

@@ -17,7 +17,7 @@ from halfstar.sources.tables import stack, write_table
 def recommend_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored lists of up to ten unrated movies per user that the final model puts above 3.5."""
     lists = _additive_lists(DataFolder(spark, data_dir))
-    return write_table(lists, f"{scratch_folder(spark, 'recommendations')}/lists")
+    return write_table(lists, scratch_folder(spark, "recommendations"), "lists")
 
 
 def popular_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

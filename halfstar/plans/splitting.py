@@ -26,7 +26,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings, stored as train, test and validation sets that hold out nothing unseen."""
     labelled = splits.three_way_split(DataFolder(spark, data_dir).ratings())
-    return write_splits(labelled, f"{scratch_folder(spark, 'splits')}/ratings")
+    return write_splits(labelled, scratch_folder(spark, "splits"))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,32 +34,32 @@ class Parsed(NamedTuple):
     rejected: DataFrame
 
 
-def read_ratings(spark: SparkSession, path: str, rejected_path: str) -> DataFrame:
-    """Read rating lines into typed ratings and write the malformed lines to ``rejected_path``.
+def read_ratings(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Read rating lines into typed ratings; malformed lines are written to ``rejected_ratings``.
 
     ``path`` names UTF-8 text files, or a ``.parquet`` table of ``line_no`` and ``line``.
     """
     lines = _line_table(spark, path) if _is_table(path) else text_lines(spark.read, path)
     parsed = divide_rating_lines(materialize(parse_rating_lines(lines)))
-    write_table(parsed.rejected, rejected_path)
+    write_table(parsed.rejected, output_dir, "rejected_ratings")
     return parsed.accepted
 
 
-def read_movies(spark: SparkSession, path: str, rejected_path: str) -> DataFrame:
-    """Read catalogue lines with their ``line_no``, and set lines without a usable id aside.
+def read_movies(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Read catalogue lines with their ``line_no``; those without an id go to ``rejected_movies``.
 
     ``path`` is as in :func:`read_ratings`. Repeated ids all stay.
     """
     lines = _line_table(spark, path) if _is_table(path) else numbered_text_lines(spark, path)
     parsed = parse_movie_lines(lines)
-    write_table(parsed.rejected, rejected_path)
+    write_table(parsed.rejected, output_dir, "rejected_movies")
     return parsed.accepted
 
 
-def read_catalogue(spark: SparkSession, path: str, rejected_path: str) -> DataFrame:
+def read_catalogue(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     """Like :func:`read_movies`, with one stored row per movie: an id's earliest line counts."""
     earliest = F.min_by(F.struct("title", "genres"), "line_no").alias("entry")
-    entries = read_movies(spark, path, rejected_path)
+    entries = read_movies(spark, path, output_dir)
     return materialize(entries.groupBy("movie_id").agg(earliest).select("movie_id", "entry.*"))
 
 

@@ -1,7 +1,7 @@
 """Reading and writing Parquet tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.functions.scores import is_on_scale
-from halfstar.session import map_concurrently
+from halfstar.session import concurrently
 from halfstar.sources import schemas
 
 
@@ -28,8 +28,16 @@ def read_valid_ratings(spark: SparkSession, data_dir: str, name: str = "ratings"
     return read_table(spark, data_dir, name).where(is_on_scale())
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a result table in place of an earlier run's, and return what was written."""
+def write_table(
+    rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write a result to the subfolder ``name`` and return what was written.
+
+    It takes the place of an earlier result of that name; the rest of ``output_dir`` is untouched.
+    """
+    if not name.isidentifier():
+        raise ValueError(f"{name!r} is not a plain table name.")
+    path = f"{output_dir}/{name}"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -38,10 +46,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_tables(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Write several tables at once, each to the subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession
-    written = map_concurrently(
-        spark, lambda name: write_table(tables[name], f"{output_dir}/{name}"), tables
-    )
-    return dict(zip(tables, written))
+    steps = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(spark, *steps)))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

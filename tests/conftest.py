@@ -2,10 +2,11 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from halfstar.session import build_session
 from tests import folders
+from tests.support import assert_plan_scales
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # Jobs on a few rows are over before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC, so that any result that depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -24,6 +27,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def every_written_plan_scales() -> Iterator[None]:
+    """Check the plan of each table that any test makes the library write."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        assert_plan_scales(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

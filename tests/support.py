@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -73,8 +74,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def physical_plan(result: DataFrame) -> str:
-    """The plan as text; after an action, the one that adaptive execution settled on."""
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    """The operators that Spark plans for the result, as text."""
+    return result._jdf.queryExecution().sparkPlan().toString()
+
+
+def assert_plan_scales(result: DataFrame) -> None:
+    """The plan has no cross join, no window over a whole table and no row-at-a-time Python."""
+    plan = physical_plan(result)
+    unpartitioned = r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC))"
+    assert not re.search(f"CartesianProduct|NestedLoop|BatchEvalPython|{unpartitioned}", plan), plan
 
 
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:

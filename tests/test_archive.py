@@ -34,10 +34,10 @@ def test_rating_files_are_typed_and_bad_lines_set_aside_unchanged(spark, tmp_pat
     (tmp_path / "in/plain.txt").write_bytes("\n".join(lines[:10]).encode())
     (tmp_path / "in/packed.txt.gz").write_bytes(gzip.compress("\n".join(lines[10:]).encode()))
 
-    ratings = archive.read_ratings(spark, f"{tmp_path}/in", f"{tmp_path}/rejected")
+    ratings = archive.read_ratings(spark, f"{tmp_path}/in", str(tmp_path))
 
     assert_same_rows(ratings, list(accepted.values()) * 2)
-    set_aside = spark.read.parquet(f"{tmp_path}/rejected")
+    set_aside = spark.read.parquet(f"{tmp_path}/rejected_ratings")
     assert_same_rows(set_aside.select("line", "reason"), list(rejected.items()) * 2)
     assert set_aside.select("file").distinct().count() == 2
 
@@ -46,7 +46,7 @@ def test_catalogue_lines_keep_quotes_and_the_whole_remainder(spark, tmp_path):
     lines = ['1::"Quoted" Tale (1998)::Féerie', "2::A (2000)::X::Y", " 03 ::Short", "x::B::C", "1"]
     (tmp_path / "movies.txt").write_text("\n".join(lines), encoding="utf-8")
 
-    entries = archive.read_movies(spark, f"{tmp_path}/movies.txt", f"{tmp_path}/rejected")
+    entries = archive.read_movies(spark, f"{tmp_path}/movies.txt", str(tmp_path))
 
     expected = [
         (1, '"Quoted" Tale (1998)', "Féerie", 1),
@@ -55,7 +55,8 @@ def test_catalogue_lines_keep_quotes_and_the_whole_remainder(spark, tmp_path):
         (1, "", "", 5),
     ]
     assert_same_rows(entries, expected)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected"), [(4, "x::B::C", "movie_id")])
+    set_aside = spark.read.parquet(f"{tmp_path}/rejected_movies")
+    assert_same_rows(set_aside, [(4, "x::B::C", "movie_id")])
 
 
 def test_the_earliest_line_of_a_movie_counts_across_files_and_splits(spark, tmp_path):
@@ -65,7 +66,7 @@ def test_the_earliest_line_of_a_movie_counts_across_files_and_splits(spark, tmp_
     (tmp_path / "in/b.txt").write_text("\n".join(lines[200:]))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        movies = archive.read_catalogue(spark, f"{tmp_path}/in", f"{tmp_path}/rejected")
+        movies = archive.read_catalogue(spark, f"{tmp_path}/in", str(tmp_path))
 
     assert_same_rows(movies, [(movie, f"line {7 * movie}", "") for movie in range(40)])
 
@@ -73,6 +74,6 @@ def test_the_earliest_line_of_a_movie_counts_across_files_and_splits(spark, tmp_
 def test_line_tables_are_read_like_text(spark, awkward_dir, tmp_path):
     readers = {"rating_lines": archive.read_ratings, "movie_lines": archive.read_movies}
     for table, reader in readers.items():
-        rows = reader(spark, table_path(awkward_dir, table), f"{tmp_path}/{table}")
+        rows = reader(spark, table_path(awkward_dir, table), str(tmp_path))
         expected = database(awkward_dir).sql(definition(f"accepted_{table}"))
         assert_same_rows(rows, expected.fetchall())

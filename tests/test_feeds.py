@@ -111,7 +111,7 @@ def test_a_failed_batch_is_done_again_on_restart(spark, awkward_dir, deliveries,
 
 def test_arriving_lines_are_ingested_or_set_aside_once(spark, awkward_dir, tmp_path):
     lines = [line for _, line in folders.awkward_tables()["rating_lines"]]
-    movies = read_catalogue(spark, table_path(awkward_dir, "movie_lines"), f"{tmp_path}/rejected")
+    movies = read_catalogue(spark, table_path(awkward_dir, "movie_lines"), str(tmp_path))
     job = LineIngest(spark, f"{tmp_path}/out", movies)
     (tmp_path / "inbox").mkdir()
 

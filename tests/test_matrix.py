@@ -112,7 +112,7 @@ def test_matrices_too_wide_to_collect_give_the_same_factors(spark, monkeypatch):
 def test_factorization_beats_the_additive_model_on_held_out_ratings(spark, medium_dir, tmp_path):
     data = DataFolder(spark, medium_dir)
     holdout = data.ratings("holdout_ratings")
-    scored = factorize_and_score(data.ratings(), holdout, f"{tmp_path}/model")
+    scored = factorize_and_score(data.ratings(), holdout, str(tmp_path))
 
     rows, additive = scored.toPandas(), defined(medium_dir, "scored_holdout").query("is_warm")
     assert len(rows) == len(additive) and rows.user_id.max() > 2**32

@@ -96,7 +96,7 @@ def test_cross_validation_tests_each_fold_against_the_others(spark, small_dir, t
     errors = cross_validate_neighborhoods(read_valid_ratings(spark, small_dir), str(tmp_path))
     connection = duckdb.connect()
     for fold in range(1, 5):
-        files = f"{tmp_path}/roles_by_test_fold/test_fold={fold}/*.parquet"
+        files = f"{tmp_path}/fold_{fold}/roles/*.parquet"
         roles = connection.read_parquet(files).create_view("roles").df()
         assert (roles.role == "train").equals(roles.fold != fold) and "unknown" in set(roles.role)
         expected = connection.sql(expand(ERRORS_GIVEN_ROLES)).filter("size IN (80, 700)").fetchall()

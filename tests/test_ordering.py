@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.operators.histogram import log_histogram
-from halfstar.operators.quantiles import order_statistics, quantiles
+from halfstar.operators.quantiles import Target, order_statistics, quantiles
 from halfstar.operators.ranking import with_position
 from tests.support import assert_same_rows, frame, settings
 
@@ -36,8 +36,8 @@ def test_quantiles_match_numpy_whatever_the_expected_span(spark, values):
 
 def test_order_statistics_tell_neighbouring_64_bit_integers_apart(spark):
     values = [-(2**63), -1, 5, 2**62, 2**62 + 1, 2**62 + 1, 2**63 - 2, 2**63 - 1]
-    ranks = [str(rank) for rank in range(1, len(values) + 1)]
-    found = order_statistics(frame(spark, "x BIGINT", zip(values)), "x", ranks, (0, 10))
+    targets = [Target(str(rank), (0, 10)) for rank in range(1, len(values) + 1)]
+    found = order_statistics(frame(spark, "x BIGINT", zip(values)), "x", targets)
     assert found == {0: (len(values), values)}
 
 

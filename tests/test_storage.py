@@ -32,7 +32,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_only_own_intermediate_tables_are_released(spark, tmp_path):
-    own, other = scratch.materialize(spark.range(3)), write_table(spark.range(3), f"{tmp_path}/t")
+    own = scratch.materialize(spark.range(3))
+    other = write_table(spark.range(3), str(tmp_path), "result")
     folders = folder_of(own), folder_of(other)
     scratch.release(own, other)
     assert [folder.exists() for folder in folders] == [False, True]
@@ -49,7 +50,13 @@ def test_an_existing_folder_cannot_be_claimed_or_removed(spark, tmp_path):
 def test_a_rewritten_table_keeps_no_partition_of_the_earlier_run(spark, tmp_path):
     for rows in [(1, "train"), (2, "test")], [(3, "train")], []:
         table = frame(spark, "id INT, split STRING", rows)
-        assert_same_rows(write_table(table, f"{tmp_path}/sets", ["split"]), rows)
+        assert_same_rows(write_table(table, str(tmp_path), "sets", ["split"]), rows)
+
+
+@pytest.mark.parametrize("name", ["", ".", "../elsewhere"])
+def test_a_table_cannot_replace_the_output_folder_or_anything_outside_it(spark, tmp_path, name):
+    with pytest.raises(ValueError):
+        write_table(spark.range(1), str(tmp_path), name)
 
 
 def test_a_failed_publication_leaves_the_earlier_snapshot(spark, tmp_path):
