@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.skew import find_hot_keys
 from halfstar.sources.schemas import NEVER_NULL_KEYS
-from halfstar.sources.sizes import fits_broadcast
+from halfstar.sources.sizes import broadcast_threshold, table_bytes
 
 
 class Lookup(NamedTuple):
-    """A table, and the columns it shares with the rows that are joined to it."""
+    """A table, and the columns it shares with the rows that are joined to it.
+
+    Attributes:
+        size: Its counted bytes. Only a filtered table needs this, since Spark's statistics give
+            that the size of the whole.
+    """
 
     table: DataFrame
     keys: Sequence[str]
+    size: int | None = None
+
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within the session's broadcast threshold."""
+        size = table_bytes(self.table) if self.size is None else self.size
+        return size <= broadcast_threshold(self.table)
 
 
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -35,13 +46,14 @@ def look_up_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -
     """
     small, large = [], []
     for lookup in lookups:
-        (small if fits_broadcast(lookup.table) else large).append(lookup)
-    for (table, keys), hot in zip(large, find_hot_keys(rows, [lookup.keys for lookup in large])):
+        (small if lookup.fits_broadcast() else large).append(lookup)
+    hot_keys = find_hot_keys(rows, [lookup.keys for lookup in large])
+    for (table, keys, _), hot in zip(large, hot_keys):
         if hot:
             rows = rows.withColumn("_salt", hot.row_salt())
             table, keys = table.withColumn("_salt", hot.every_salt()), [*keys, "_salt"]
         rows = _join(rows, table, keys, how).drop("_salt")
-    for table, keys in small:
+    for table, keys, _ in small:
         rows = _join(rows, F.broadcast(table), keys, how)
     return rows
 

@@ -5,14 +5,16 @@ equations and unknowns stay in tables; an iteration is one pass over the equatio
 few totals are collected.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, look_up_all
-from halfstar.sources.scratch import materialize, materialize_with_totals, release
+from halfstar.sources.scratch import materialize_with_totals, release
+
+_BYTES_PER_UNKNOWN = 16
 
 
 class Iterate(NamedTuple):
@@ -41,16 +43,17 @@ def conjugate_gradients(equations: DataFrame, penalties: Mapping[str, float]) ->
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
     curvature = F.col("pull") + penalty * direction
 
-    stored = materialize(
+    stored, counts = materialize_with_totals(
         _per_unknown(equations, blocks, F.col("weight"), F.expr("weight * target AS moment"))
         .groupBy("block", "key")
-        .agg((F.sum("weight") + penalty).alias("diagonal"), F.sum("moment").alias("residual"))
+        .agg((F.sum("weight") + penalty).alias("diagonal"), F.sum("moment").alias("residual")),
+        **{block: F.count_if(F.col("block") == i) for i, block in enumerate(blocks)},
     )
     state = stored.withColumns({"value": F.lit(0.0), "direction": residual / diagonal})
     while True:
         previous = stored
         stored, total = materialize_with_totals(
-            _with_pull(state, equations, blocks),
+            _with_pull(state, equations, {block: counts[block] for block in blocks}),
             residual_norm=F.sum(residual * residual / diagonal),
             curvature_norm=F.sum(curvature * curvature / diagonal),
             overlap=F.sum(residual * curvature / diagonal),
@@ -79,14 +82,15 @@ def _step_and_momentum(total: dict) -> tuple[float, float]:
     return step, max(1 - decrease / total["residual_norm"], 0.0)
 
 
-def _with_pull(state: DataFrame, equations: DataFrame, blocks: list[str]) -> DataFrame:
+def _with_pull(state: DataFrame, equations: DataFrame, blocks: dict[str, int]) -> DataFrame:
     """Add ``pull``: how far a move along ``direction`` shifts the equations of each unknown."""
     lookups = [
         Lookup(
             state.where(F.col("block") == i).selectExpr(f"key AS {block}", f"direction AS d{i}"),
             [block],
+            size=unknowns * _BYTES_PER_UNKNOWN,
         )
-        for i, block in enumerate(blocks)
+        for i, (block, unknowns) in enumerate(blocks.items())
     ]
     shift = " + ".join(f"coalesce(d{i}, 0)" for i in range(len(blocks)))
     pull = F.expr(f"weight * ({shift}) AS pull")
@@ -100,6 +104,6 @@ def _with_pull(state: DataFrame, equations: DataFrame, blocks: list[str]) -> Dat
     )
 
 
-def _per_unknown(equations: DataFrame, blocks: list[str], *values: Column) -> DataFrame:
+def _per_unknown(equations: DataFrame, blocks: Iterable[str], *values: Column) -> DataFrame:
     unknowns = F.posexplode(F.array(*blocks)).alias("block", "key")
     return equations.select(unknowns, *values).where(F.isnotnull("key"))

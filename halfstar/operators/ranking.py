@@ -35,7 +35,7 @@ def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame
 def top_per_group(rows: DataFrame, k: int, group: str, *order: Column | str) -> DataFrame:
     """Keep each group's first ``k`` rows, with their ``rank`` from 1.
 
-    Spark applies the limit within each partition before it shuffles.
+    For ``k`` up to 1,000, Spark applies the limit within each partition before it shuffles.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -20,6 +20,7 @@ from halfstar.operators import kernels
 from halfstar.operators.joins import look_up
 from halfstar.operators.quantiles import Target, order_statistics
 from halfstar.operators.ranking import top_per_group
+from halfstar.operators.skew import spread
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, materialize_with_totals
 from halfstar.sources.tables import stack
@@ -63,7 +64,7 @@ def as_vectors(cells: DataFrame, id_col: str, feature_col: str) -> DataFrame:
     return cells.select(F.col(id_col).alias("id"), F.col(feature_col).alias("feature"), "z")
 
 
-def pack(vectors: DataFrame, *keys: Column) -> DataFrame:
+def pack(vectors: DataFrame, *keys: str) -> DataFrame:
     """One row per vector, with its ``entries``. The caller must have bounded their number."""
     entries = F.collect_list(F.struct("feature", "z")).alias("entries")
     return vectors.groupBy("id", *keys).agg(entries)
@@ -192,7 +193,8 @@ class _Tiling:
         return both.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(kernel, schema)
 
     def _copies(self, vectors: DataFrame, row: Column, column: Column) -> DataFrame:
-        packed = pack(vectors, _hashed("feature", self.shards).alias("shard"))
+        sharded = vectors.withColumn("shard", _hashed("feature", self.shards))
+        packed = pack(spread(sharded, "id", "shard"), "shard")
         tile = f"int((shard * {self.query_blocks} + row) * {self.candidate_blocks} + col) AS tile"
         placed = packed.withColumn("row", row).withColumn("col", column)
         return placed.selectExpr(tile, "id", "entries")

@@ -11,6 +11,7 @@ from halfstar.sources.schemas import NEVER_NULL_KEYS
 from halfstar.sources.sizes import broadcast_threshold, largest_input_bytes
 
 MAX_HOT_KEYS = 10_000
+MIN_PARTITION_BYTES = 1024**2
 
 # Hot keys are looked for in a sample of this many input bytes per key that could be hot, or in
 # this share of an input of unknown size. The sample only steers the partitioning.
@@ -58,7 +59,7 @@ def find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Ho
     types = dict(rows.dtypes)
     hashes = [F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)) for keys in key_sets]
     names = [f"key_{i}" for i in range(len(hashes))]
-    halves = 2 * shuffle_partitions(rows)
+    halves = 2 * _shuffle_partitions(rows)
     most = min(halves, MAX_HOT_KEYS)
     share = min(1.0, most * PROBED_BYTES_PER_KEY / size) if size else PROBED_SHARE
     probe = rows.sample(share, seed=0).select(*hashes).toDF(*names)
@@ -89,11 +90,14 @@ def cluster_by(rows: DataFrame, key: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys of bounded frequency, before a step that does much work per row.
 
-    The partitions are not merged for being small in bytes.
+    Even a small input gets a partition per core, where adaptive execution would merge them.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    partitions, size = _shuffle_partitions(rows), largest_input_bytes(rows)
+    if size is not None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        partitions = min(partitions, max(cores, size // MIN_PARTITION_BYTES))
+    return rows.repartition(partitions, *keys)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions the session shuffles into."""
+def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's broadcast threshold."""
-    return _bytes(_plan(table)) <= broadcast_threshold(table)
+def table_bytes(table: DataFrame) -> int:
+    """The size of a stored table's selected columns. Filters and aggregations do not lower it."""
+    return _bytes(_plan(table))
 
 
 def broadcast_threshold(rows: DataFrame) -> int:

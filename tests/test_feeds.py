@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from halfstar.models.refresh import RefreshableModel
+from halfstar.plans import feeds
 from halfstar.plans.definitions import definition
 from halfstar.plans.inputs import DataFolder
 from halfstar.sources.archive import read_catalogue
@@ -77,6 +78,13 @@ def test_a_restarted_stream_counts_each_event_once(
     assert_same_rows(run(), expected(awkward_dir, name))
 
 
+def test_a_feed_table_may_be_a_folder_of_files(spark, awkward_dir, deliveries, tmp_path):
+    for number, events in enumerate(deliveries):
+        folders.write_rows(tmp_path / f"rating_feed.parquet/part-{number}.parquet", events, FEED)
+    table = feeds.stream_weekly_means(spark, str(tmp_path))
+    assert_same_rows(table, expected(awkward_dir, "stream_weekly_means"))
+
+
 def test_a_summary_can_be_read_while_its_stream_runs(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = MovieEffects(spark, f"{tmp_path}/out", penalty=1)
