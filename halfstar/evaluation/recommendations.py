@@ -35,10 +35,9 @@ def list_quality(
     users, totals = materialize_with_totals(
         liked.groupBy("user_id")
         .agg(F.count("*").alias("n_liked"))
-        .join(ratings.select("user_id").distinct(), "user_id"),
-        users=F.count("*"),
+        .join(ratings.select("user_id").distinct(), "user_id")
     )
-    n_users = F.lit(totals["users"]).cast("bigint")
+    n_users = F.lit(totals["rows"]).cast("bigint")
 
     def measure(method: str) -> DataFrame:
         lists = recommenders[method](users.select("user_id"))

@@ -47,10 +47,8 @@ class RefreshableModel:
         old = self.load()
         delivered = events.where(is_on_scale()).select(*_COLUMNS).distinct()
         applied = self._ratings(self._folder.versions()).dropna(subset="event_id")
-        fresh, totals = materialize_with_totals(
-            delivered.join(applied, "event_id", "anti"), events=F.count("*")
-        )
-        if totals["events"]:
+        fresh, totals = materialize_with_totals(delivered.join(applied, "event_id", "anti"))
+        if totals["rows"]:
             self._add(fresh, old.getRegParam())
         release(fresh)
 

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.skew import find_hot_keys
 from halfstar.sources.schemas import NEVER_NULL_KEYS
-from halfstar.sources.sizes import broadcast_threshold, table_bytes
+from halfstar.sources.sizes import broadcast_threshold, table_bytes, table_rows
+
+# Parquet can pack millions of rows into a small file, so a row counts as at least this many bytes.
+MIN_ROW_BYTES = 8
 
 
 class Lookup(NamedTuple):
     """A table, and the columns it shares with the rows that are joined to it.
 
     Attributes:
-        size: Its counted bytes. Only a filtered table needs this, since Spark's statistics give
-            that the size of the whole.
+        size: Its bytes, if the caller has counted them. A filtered table otherwise gets the size
+            of the whole.
     """
 
     table: DataFrame
@@ -24,9 +27,11 @@ class Lookup(NamedTuple):
     size: int | None = None
 
     def fits_broadcast(self) -> bool:
-        """Whether the table is within the session's broadcast threshold."""
-        size = table_bytes(self.table) if self.size is None else self.size
-        return size <= broadcast_threshold(self.table)
+        """Whether the table is within the session's broadcast threshold, by bytes and by rows."""
+        limit = broadcast_threshold(self.table)
+        if self.size is not None:
+            return self.size <= limit
+        return table_bytes(self.table) <= limit and table_rows(self.table) * MIN_ROW_BYTES <= limit
 
 
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -49,6 +54,8 @@ def look_up_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -
         (small if lookup.fits_broadcast() else large).append(lookup)
     hot_keys = find_hot_keys(rows, [lookup.keys for lookup in large])
     for (table, keys, _), hot in zip(large, hot_keys):
+        if table_bytes(table) <= broadcast_threshold(table):
+            table = table.hint("merge")  # Spark would go by the bytes alone and broadcast it.
         if hot:
             rows = rows.withColumn("_salt", hot.row_salt())
             table, keys = table.withColumn("_salt", hot.every_salt()), [*keys, "_salt"]

@@ -74,10 +74,9 @@ class ShiftedMatrix:
             columns = columns.join(per_movie, "movie_id")
         self.columns, totals = materialize_with_totals(
             columns.withColumn("users", F.lit(self.users)).withColumn("shift", shift),
-            movies=F.count("*"),
             squares=F.expr("sum(squares + 2 * sum * shift + users * shift * shift)"),
         )
-        self.movies: int = totals["movies"]
+        self.movies: int = totals["rows"]
         self.sum_of_squares: float = totals["squares"] or 0.0
 
     def factorize(self, rank_rule: RankRule, max_collected_movies: int) -> Factors:

@@ -101,16 +101,14 @@ def iterated_core(
         axis = "user" if step % 2 else "movie"
         others = [ids for other, ids in survivors.items() if other != axis]
         counts = activity(look_up_all(cells, others, "semi"), axis)
-        kept, totals = materialize_with_totals(
-            counts.where(F.col("n") >= minimum[axis]).drop("n"), size=F.count("*")
-        )
+        kept, totals = materialize_with_totals(counts.where(F.col("n") >= minimum[axis]).drop("n"))
         if axis in survivors:
             release(survivors[axis].table)
         survivors[axis] = Lookup(kept, [AXES[axis]])
         # The sets only ever shrink, so one that kept its size is unchanged.
-        if sizes.get(axis) == totals["size"]:
+        if sizes.get(axis) == totals["rows"]:
             break
-        sizes[axis] = totals["size"]
+        sizes[axis] = totals["rows"]
     logger.info("%d users and %d movies remain after %d steps.", *sizes.values(), step)
     return look_up_all(cells, list(survivors.values()), "semi")
 
@@ -142,9 +140,9 @@ def assign_roles(
     """
     if not 1 <= test_fold <= folds:
         raise ValueError(f"The test fold must be one of 1 to {folds}, not {test_fold}.")
-    users, totals = materialize_with_totals(activity(cells, "user"), n=F.count("*"))
+    users, totals = materialize_with_totals(activity(cells, "user"))
     tickets = ticket(seed, "user fold", "user_id")
-    users = deal(users, tickets, equal_cuts(folds), "fold", totals["n"])
+    users = deal(users, tickets, equal_cuts(folds), "fold", totals["rows"])
     # The movie breaks ties between tickets, so exactly ``hidden`` cells are up to the last one.
     draw = F.struct(ticket(seed, "hidden", *ID_COLUMNS).alias("ticket"), "movie_id")
     folded = look_up(cells, users, "user_id").withColumn("draw", draw)

@@ -28,12 +28,11 @@ def check_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         rated.join(listed, "movie_id", "left")
         .where(~has_year())
         .select("movie_id", "title", reason.alias("reason"), "n_ratings"),
-        movies=F.count("*"),
         ratings=F.sum("n_ratings"),
     )
-    if totals["movies"]:
+    if totals["rows"]:
         logger.warning(
-            "%(movies)d movies with %(ratings)d ratings have no title of the form TITLE (YEAR).",
+            "%(rows)d movies with %(ratings)d ratings have no title of the form TITLE (YEAR).",
             totals,
         )
     return faulty

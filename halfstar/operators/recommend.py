@@ -63,9 +63,9 @@ def _first_unrated(
 ) -> DataFrame:
     """Pair each user with unrated movies that include the ``wanted`` highest by ``score``."""
     ranking, totals = materialize_with_totals(
-        with_position(movies, "place", F.desc(score), "movie_id"), places=F.count("*")
+        with_position(movies, "place", F.desc(score), "movie_id")
     )
-    places, place, first = F.lit(totals["places"]), F.col("place"), F.col("first")
+    places, place, first = F.lit(totals["rows"]), F.col("place"), F.col("first")
     taken = materialize(
         look_up(ratings.select(*ID_COLUMNS), ranking, "movie_id", how="inner")
         .groupBy("user_id", (place - (place - 1) % PAGE).alias("first"))

@@ -119,10 +119,8 @@ def nearest_neighbors(
         finished.append(best.join(settled, "id", "semi"))
         carried = [best.join(settled, "id", "anti")]
         candidates = candidates.where(~in_wave)
-        queries, pending = materialize_with_totals(
-            look_up(queries, settled, "id", how="anti"), entries=F.count("*")
-        )
-        if not pending["entries"]:
+        queries, pending = materialize_with_totals(look_up(queries, settled, "id", how="anti"))
+        if not pending["rows"]:
             break
     return materialize(stack(finished))
 

@@ -167,8 +167,8 @@ class _Pool(NamedTuple):
 
     @classmethod
     def of(cls, ratings: DataFrame, seed: int) -> "_Pool":
-        rows, totals = materialize_with_totals(with_row_keys(ratings), n=F.count("*"))
-        return cls(rows, totals["n"] // (len(STRATUM_QUANTILES) - 1), seed)
+        rows, totals = materialize_with_totals(with_row_keys(ratings))
+        return cls(rows, totals["rows"] // (len(STRATUM_QUANTILES) - 1), seed)
 
     def deal(self, cuts: Sequence[float | Fraction], purpose: str) -> DataFrame:
         """Add each row's ``stratum``, and the ``_part`` of it that the row is dealt to."""

@@ -9,10 +9,12 @@ import shutil
 import tempfile
 import threading
 import uuid
+from pathlib import PurePosixPath
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.sources.filesystem import OwnFolders
 
@@ -22,6 +24,7 @@ _lock = threading.Lock()
 _own_folders = OwnFolders()
 _run_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_row_counts: dict[str, int] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -36,19 +39,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them and return the stored table."""
-    spark = rows.sparkSession
+    return materialize_with_totals(rows)[0]
+
+
+def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a table, and in the same pass count its ``rows`` and compute the named aggregates."""
+    spark, observation = rows.sparkSession, Observation()
+    named = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
     folder = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
+    rows.observe(observation, *named).write.mode("append").parquet(folder)
+    stored, found = spark.read.schema(rows.schema).parquet(folder), observation.get
     _table_folders[stored] = folder
-    return stored
+    _row_counts[PurePosixPath(folder).name] = found["rows"]
+    return stored, found
 
 
-def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Store ``rows`` and compute the named aggregates over them in the same pass."""
-    observation = Observation()
-    named = [total.alias(name) for name, total in totals.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def stored_rows(table: DataFrame) -> int | None:
+    """The rows of the intermediate table that ``table`` reads; None if it reads anything else."""
+    folders = {PurePosixPath(file).parent.name for file in table.inputFiles()}
+    return _row_counts.get(folders.pop()) if len(folders) == 1 else None
 
 
 def release(*tables: DataFrame) -> None:

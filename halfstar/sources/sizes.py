@@ -1,13 +1,24 @@
-"""What Spark's plan statistics say about the size of a table."""
+"""How large a table is, by Spark's plan statistics and by its counted rows."""
 
 from pyspark.sql import DataFrame
 
+from halfstar.sources.scratch import stored_rows
+
 
 def table_bytes(table: DataFrame) -> int:
-    """The size of a stored table's selected columns. Filters and aggregations do not lower it."""
+    """The stored size of a table's selected columns. Filters and aggregations do not lower it."""
     return _bytes(_plan(table))
 
 
+def table_rows(table: DataFrame) -> int:
+    """The most rows that a projection or filter of a stored table has.
+
+    Intermediate tables were counted when they were written. Others are counted now.
+    """
+    rows = stored_rows(table)
+    return table.count() if rows is None else rows
+
+
 def broadcast_threshold(rows: DataFrame) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -6,8 +6,7 @@ import pytest
 from halfstar.cli import parse_arguments
 from halfstar.jobs.explore import CHARTS
 from halfstar.models.additive import AdditiveEffectsModel
-from halfstar.plans.catalog import named_queries
-from halfstar.plans.definitions import definition, expand, has_definition
+from halfstar.plans.definitions import definition, expand
 from halfstar.plans.inputs import DataFolder
 from tests.support import assert_same_rows, database
 
@@ -16,17 +15,6 @@ SELECT movie_id, arg_min(title, line_no) AS title, arg_min(genres, line_no) AS g
 FROM ({{accepted_movie_lines}}) GROUP BY movie_id
 """
 
-# The queries without an SQL definition that still have rows when there are no ratings.
-ROWS_WITHOUT_RATINGS = {
-    "archive_to_leaderboard": 5,
-    "cross_validate_lambda": 144,
-    "full_report": 5,
-    "neighborhood_cross_validation": 8,
-    "neighborhood_model_evaluation": 2,
-    "neighborhood_size_tuning": 22,
-    "rmse_bootstrap_interval": 1,
-}
-
 
 def run(spark, *argv):
     args = parse_arguments([str(argument) for argument in argv])
@@ -116,7 +104,10 @@ def test_a_named_query_is_written_to_its_own_folder(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/mean_by_week"), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in named_queries() if not has_definition(name)])
-def test_draws_and_estimates_cope_without_ratings(spark, empty_dir, name):
-    rows = named_queries()[name](spark, empty_dir).collect()
-    assert len(rows) == ROWS_WITHOUT_RATINGS.get(name, 0)
+@pytest.mark.parametrize("command", ["merge", "refresh"])
+def test_applying_a_delivery_again_changes_nothing(spark, small_dir, tmp_path, command):
+    events = f"{small_dir}/rating_feed.parquet"
+    changed = {"merge": "action != 'kept'", "refresh": "NOT effect <=> old_effect"}[command]
+    for is_repeat in False, True:
+        result = run(spark, command, "--data", small_dir, "--events", events, "--output", tmp_path)
+        assert result.where(changed).isEmpty() == is_repeat

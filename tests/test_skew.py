@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import look_up
 from halfstar.operators.skew import cluster_by
 from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import write_table
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, settings
 
 ROWS = 12_000
@@ -42,6 +43,16 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark, rows, table):
         assert "Broadcast" not in physical_plan(look_up(rows, table, "key"))
 
 
+@pytest.mark.parametrize("is_intermediate", [True, False])
+def test_many_rows_in_a_small_file_are_not_broadcast(spark, rows, tmp_path, is_intermediate):
+    repetitive = spark.range(0, 50_000, 1, 1).selectExpr("id % 2 AS key")
+    stored = materialize(repetitive)
+    table = stored if is_intermediate else write_table(stored, str(tmp_path), "keys")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        assert "Broadcast" in physical_plan(rows.join(table, "key", "left"))
+        assert "Broadcast" not in physical_plan(look_up(rows, table, "key"))
+
+
 def test_a_shuffled_join_spreads_hot_keys(spark, rows, table):
     with settings(spark, AS_IF_LARGE):
         assert largest_share_of_a_hot_key(look_up(rows, table, "key")) <= 0.5
