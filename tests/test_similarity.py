@@ -85,7 +85,7 @@ def test_approximate_user_neighbors_hold_most_of_the_similarity(spark, medium_di
 
 def test_a_search_that_fails_its_audit_ends_exact(spark, monkeypatch):
     monkeypatch.setattr(approximate_similarity, "SEARCH_EFFORTS", [(1, 1)])
-    monkeypatch.setattr(approximate_similarity, "PROBES_PER_TASK", 4)
+    monkeypatch.setattr(approximate_similarity, "PROBING_ENTRIES_PER_TASK", 30)
     matrix = np.vstack([MATRIX, np.zeros(30)])
     lists = approximate_neighbors(vectors_of(spark, matrix), 3, min_quality=0.99).collect()
     assert found_share(lists, list(range(len(matrix))), matrix, 3) == pytest.approx(1)
