@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "8g",
         # Jobs on a few rows are over before the optimizing compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Far from UTC, so that any result that depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
