@@ -106,6 +106,11 @@ def nearest_neighbors(
     if not ends:
         return materialize(tiling.nearest(k))
 
+    # A query without direction has no neighbours, so it would stay unsettled through every wave.
+    squares = queries.groupBy("id").agg(F.expr("sum(z * z) AS square"))
+    directed = materialize(squares.where(F.col("square") >= MIN_SQUARE).select("id"))
+    queries = look_up(queries, directed, "id", how="semi")
+
     finished: list[DataFrame] = []
     carried: list[DataFrame] = []
     for end in [*ends, None]:

@@ -54,8 +54,8 @@ def found_share(lists, ids: list[int], matrix: np.ndarray, k: int) -> float:
     return sum(sum(row[2]) for row in lists) / np.sort(cosines)[:, -k:].sum()
 
 
-# Feature 0 is in every vector; the others get ever rarer.
-MATRIX = random_matrix(150, 30, 1 / np.arange(1, 31) ** 0.6)
+# Feature 0 is in every vector and the others get ever rarer. The last vector has no direction.
+MATRIX = np.vstack([random_matrix(150, 30, 1 / np.arange(1, 31) ** 0.6), np.zeros(30)])
 
 
 @pytest.mark.parametrize("tiling", TILINGS)
@@ -86,9 +86,8 @@ def test_approximate_user_neighbors_hold_most_of_the_similarity(spark, medium_di
 def test_a_search_that_fails_its_audit_ends_exact(spark, monkeypatch):
     monkeypatch.setattr(approximate_similarity, "SEARCH_EFFORTS", [(1, 1)])
     monkeypatch.setattr(approximate_similarity, "PROBING_ENTRIES_PER_TASK", 30)
-    matrix = np.vstack([MATRIX, np.zeros(30)])
-    lists = approximate_neighbors(vectors_of(spark, matrix), 3, min_quality=0.99).collect()
-    assert found_share(lists, list(range(len(matrix))), matrix, 3) == pytest.approx(1)
+    lists = approximate_neighbors(vectors_of(spark, MATRIX), 3, min_quality=0.99).collect()
+    assert found_share(lists, list(range(len(MATRIX))), MATRIX, 3) == pytest.approx(1)
 
 
 def test_pairs_with_plenty_in_common_are_sampled_and_the_others_exact(spark):
