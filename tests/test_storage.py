@@ -19,7 +19,7 @@ def folder_of(table) -> Path:
 
 def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     stored, totals = scratch.materialize_with_totals(spark.range(5), total=F.sum("id"))
-    assert totals == {"total": 10}
+    assert totals == {"rows": 5, "total": 10}
     assert folder_of(stored).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
