@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -52,7 +53,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """
     inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inherit_job_properties(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit_job_properties(step)) for step in steps]
         return [step.result() for step in running]
 
 

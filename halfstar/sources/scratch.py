@@ -9,6 +9,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextvars import ContextVar
+from functools import cache, wraps
 from pathlib import PurePosixPath
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -25,6 +28,7 @@ _own_folders = OwnFolders()
 _run_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _row_counts: dict[str, int] = {}
+_made_in_call: ContextVar[dict[str, SparkSession]] = ContextVar("made_in_call")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -47,6 +51,7 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     spark, observation = rows.sparkSession, Observation()
     named = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
     folder = scratch_folder(spark, "table")
+    _made_in_call.get({})[folder] = spark
     rows.observe(observation, *named).write.mode("append").parquet(folder)
     stored, found = spark.read.schema(rows.schema).parquet(folder), observation.get
     _table_folders[stored] = folder
@@ -56,7 +61,7 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
 
 def stored_rows(table: DataFrame) -> int | None:
     """The rows of the intermediate table that ``table`` reads; None if it reads anything else."""
-    folders = {PurePosixPath(file).parent.name for file in table.inputFiles()}
+    folders = _folders_read(table)
     return _row_counts.get(folders.pop()) if len(folders) == 1 else None
 
 
@@ -64,7 +69,39 @@ def release(*tables: DataFrame) -> None:
     """Free the storage of tables returned by :func:`materialize` that nothing reads any more."""
     for table in tables:
         if table in _table_folders:
-            _own_folders.remove(table.sparkSession, _table_folders.pop(table))
+            release_folder(table.sparkSession, _table_folders.pop(table))
+
+
+def release_folder(spark: SparkSession, folder: str) -> None:
+    """Free a folder that :func:`scratch_folder` returned. Any other is left alone."""
+    _own_folders.remove(spark, folder)
+
+
+def tidy[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make ``job`` free the intermediate tables it stores, except those that its result reads.
+
+    The result may be a DataFrame, or hold some in its items or attributes.
+    """
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        made: dict[str, SparkSession] = {}
+        needed: set[str] = set()
+        outer = _made_in_call.set(made)
+        try:
+            result = job(*args, **kwargs)
+            for table in _tables_in(result) if made else ():
+                needed |= _folders_read(table)
+            return result
+        finally:
+            _made_in_call.reset(outer)
+            for folder, spark in made.items():
+                if PurePosixPath(folder).name in needed:
+                    _made_in_call.get({})[folder] = spark
+                else:
+                    release_folder(spark, folder)
+
+    return run
 
 
 def clear_scratch(spark: SparkSession) -> None:
@@ -75,14 +112,31 @@ def clear_scratch(spark: SparkSession) -> None:
             _own_folders.remove(spark, run_folder)
 
 
+def _folders_read(table: DataFrame) -> set[str]:
+    return {PurePosixPath(file).parent.name for file in table.inputFiles()}
+
+
+def _tables_in(value: object, depth: int = 4) -> Iterator[DataFrame]:
+    if isinstance(value, DataFrame):
+        yield value
+    elif depth and not isinstance(value, SparkSession | Column):
+        parts = value if isinstance(value, Mapping | list | tuple) else getattr(value, "__dict__", ())
+        for part in parts.values() if isinstance(parts, Mapping) else parts:
+            yield from _tables_in(part, depth - 1)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
     folder = tempfile.mkdtemp(prefix="halfstar-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return f"file://{folder}"
