@@ -1,6 +1,7 @@
 """Run the jobs and named queries from the command line."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -18,7 +19,7 @@ from halfstar.sources import schemas
 from halfstar.sources.archive import read_catalogue
 from halfstar.sources.rating_store import RatingStore
 from halfstar.sources.scratch import clear_scratch
-from halfstar.sources.tables import write_table
+from halfstar.sources.tables import literal_table, write_table
 from halfstar.streaming.feed import StreamJob, read_feed
 from halfstar.streaming.ingest import CurrentRatings, LineIngest, read_line_stream
 from halfstar.streaming.scoring import ErrorMonitor, EventPredictions
@@ -128,8 +129,10 @@ def _neighborhoods(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("query", "name", "--data", "--output")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the result of a named query."""
-    result = named_queries()[args.name](spark, args.data)
+    """Write the result of a named query, beside any models and tables that it saves."""
+    query = named_queries()[args.name]
+    saves = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, args.data, args.output) if saves else query(spark, args.data)
     return write_table(result, args.output, args.name)
 
 
@@ -142,6 +145,13 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.merge(_delivery(spark, args)).groupBy("action").count()
 
 
+@_command("superseded", "--output")
+def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the versions of the current ratings that are no longer read and may be deleted."""
+    folders = zip(RatingStore(spark, args.output).superseded())
+    return write_table(literal_table(spark, folders, "folder STRING"), args.output, "superseded")
+
+
 @_command("refresh", "--data", "--events", "--output", "--penalty")
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add events to a saved movie and user model, which is first fitted on the data folder."""

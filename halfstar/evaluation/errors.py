@@ -79,7 +79,7 @@ def error_by_support(
     variants = {"rmse_raw": Variant(TWO_FACTORS), "rmse_reg": Variant(TWO_FACTORS, penalty)}
     fitted = fit_variants(train, list(variants.values()))
     lookups = [
-        Lookup(fitted.tables[key].withColumnRenamed("n", f"{axis}_support"), [key])
+        fitted.lookup(key)._replace(table=fitted.tables[key].withColumnRenamed("n", f"{axis}_support"))
         for axis, key in AXES.items()
     ]
     bands = [

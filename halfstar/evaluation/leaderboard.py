@@ -11,8 +11,7 @@ from halfstar.evaluation.tuning import PENALTY_GRID, best_penalty, compare_varia
 from halfstar.functions.metrics import error, published, strict_rmse
 from halfstar.models.additive import AdditiveEffectsModel, fit_effects
 from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS, Variant
-from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import literal_table
+from halfstar.sources.tables import collected, literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -85,8 +84,9 @@ def select_model(
     penalty = best_penalty(five_effects)
     validated = refit_and_validate(train.unionByName(test), validation, penalty)
 
-    board = materialize(_published_steps(errors, list(curves), validated.summary))
-    best = board.dropna(subset="rmse").orderBy("rmse", "step").first()
+    board, rows = collected(_published_steps(errors, list(curves), validated.summary))
+    scored = (row for row in rows if row.rmse is not None)
+    best = min(scored, key=lambda row: (row.rmse, row.step), default=None)
     if best:
         logger.info("Best model: %s. Final penalty: %s. RMSE: %s.", best.model, penalty, best.rmse)
     else:

@@ -127,13 +127,14 @@ def compare_with_baselines(
 
 
 def validate_on_whole_matrix(
-    estimator: NeighborhoodEstimator, ratings: DataFrame, holdout: DataFrame
+    estimator: NeighborhoodEstimator, cells: DataFrame, holdout: DataFrame
 ) -> DataFrame:
-    """Fit on all cells, not only a dense core, and predict the warm rows of ``holdout``."""
+    """Fit on all ``cells``, not only a dense core, and predict the warm rows of ``holdout``."""
+    cells = materialize(cells)
     model, warm = concurrently(
-        ratings.sparkSession,
-        lambda: estimator.fit(materialize(rating_cells(ratings))),
-        lambda: materialize(warm_rows(holdout, ratings)),
+        cells.sparkSession,
+        lambda: estimator.fit(cells),
+        lambda: materialize(warm_rows(holdout, cells)),
     )
     scored, totals = materialize_with_totals(
         model.transform(warm),

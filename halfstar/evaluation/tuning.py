@@ -6,6 +6,7 @@ has another level that a model needs and lacks, such as a new week, that model's
 
 import logging
 from collections.abc import Mapping, Sequence
+from statistics import fmean
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from halfstar.models.effects import (
     fit_variants,
 )
 from halfstar.operators.splits import FOLDS
-from halfstar.sources.scratch import materialize_with_totals, release
-from halfstar.sources.tables import literal_table
+from halfstar.sources.scratch import tidy
+from halfstar.sources.tables import collected, literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ def error_curves(
 ) -> DataFrame:
     """Score all variants in one pass, and warn if any prediction is missing.
 
-    Returns a stored table with a row per variant and value of the fit's ``by`` columns: the curve's
+    Returns a finished table with a row per variant and value of the fit's ``by`` columns: the curve's
     name as ``model``, the variant's ``step`` on it, ``reg_param``, ``n_eval``, ``n_missing`` and
     ``rmse``.
     """
@@ -68,14 +69,13 @@ def error_curves(
         "point INT, model STRING, step INT, reg_param DOUBLE",
     )
     rmse = F.when(F.col("measure.n_missing") == 0, F.sqrt("measure.mse")).alias("rmse")
-    errors, totals = materialize_with_totals(
-        measured.join(labels, "point").select(
+    errors, rows = collected(
+        measured.join(F.broadcast(labels), "point").select(
             *fitted.by, "model", "step", "reg_param", "n_eval", "measure.n_missing", rmse
-        ),
-        missing=F.max("n_missing"),
+        )
     )
-    if totals["missing"]:
-        logger.warning("Up to %(missing)d predictions are missing; those RMSEs are null.", totals)
+    if missing := max((row.n_missing for row in rows), default=0):
+        logger.warning("Up to %d predictions are missing; those RMSEs are null.", missing)
     return errors
 
 
@@ -85,13 +85,13 @@ def mark_best(errors: DataFrame, by: str, order: str) -> DataFrame:
     return errors.withColumn("is_best", (F.row_number().over(ranking) == 1) & F.isnotnull("rmse"))
 
 
+@tidy
 def compare_variants(
     train: DataFrame, test: DataFrame, curves: Mapping[str, Sequence[Variant]]
 ) -> DataFrame:
     """Fit all curves together and return their :func:`error_curves`, ``n_fit`` and ``is_best``."""
     fitted = fit_variants(train, [variant for curve in curves.values() for variant in curve])
     errors = error_curves(fitted, test, curves)
-    release(*fitted.tables.values())
     return mark_best(errors, "model", "step").withColumn("n_fit", F.lit(fitted.n).cast("bigint"))
 
 
@@ -127,6 +127,7 @@ def ablation(
     return errors.select(F.col("model").alias("left_out"), "n_eval", "rmse")
 
 
+@tidy
 def cross_validate_penalty(
     folded: DataFrame,
     factors: Sequence[str] = FIVE_FACTORS,
@@ -142,7 +143,7 @@ def cross_validate_penalty(
     """
     numbers = list(range(1, folds + 1))
     held_out_in = F.when(F.col("is_scored"), F.col("fold")).otherwise(0)
-    training = folded.withColumn("fold", F.explode(F.array_remove(F.lit(numbers), held_out_in)))
+    training = folded.withColumn("fold", F.array_remove(F.lit(numbers), held_out_in))
     counts_in = [F.lit(shared_mean) | (held_out_in != fold) for fold in numbers]
     averages = [F.avg(F.when(counts, F.col("rating"))) for counts in counts_in]
     n, *means = folded.agg(F.count("*"), *averages).first()
@@ -150,9 +151,8 @@ def cross_validate_penalty(
     centered = {"rating": F.col("rating") - mu}
 
     grid = penalty_grid(factors, penalties)
-    fitted = fit_variants(training.withColumns(centered), grid, by=["fold"], mean=0.0)
+    fitted = fit_variants(training.withColumns(centered), grid, by="fold", mean=0.0)
     errors = error_curves(fitted, folded.where("is_scored").withColumns(centered), {"sweep": grid})
-    release(*fitted.tables.values())
 
     # A fold without scored rows still gets its rows.
     points = literal_table(
@@ -167,8 +167,8 @@ def cross_validate_penalty(
         F.zeroifnull("n_eval").alias("n_eval"),
         "rmse",
     )
-    marked, totals = materialize_with_totals(
-        mark_best(curves, "fold", "step"), chosen=F.avg(F.expr("if(is_best, reg_param, NULL)"))
-    )
-    logger.info("Cross-validation chose the penalty %(chosen)s.", totals)
-    return marked.withColumn("chosen_reg_param", F.lit(totals["chosen"]).cast("double"))
+    marked, rows = collected(mark_best(curves, "fold", "step"))
+    winners = [row.reg_param for row in rows if row.is_best]
+    chosen = fmean(winners) if winners else None
+    logger.info("Cross-validation chose the penalty %s.", chosen)
+    return marked.withColumn("chosen_reg_param", F.lit(chosen).cast("double"))

@@ -1,5 +1,7 @@
 """Looking for structure in the ratings that additive effects cannot express."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,13 @@ from halfstar.models.additive import fit_effects
 from halfstar.models.decomposition import EXPLAINED_SHARE, principal_components
 from halfstar.models.effects import TWO_FACTORS
 from halfstar.models.factorization import MatrixFactorization
-from halfstar.operators.matrix import dense_core
+from halfstar.operators.joins import look_up
+from halfstar.operators.matrix import dense_core, mean_cells
 from halfstar.session import concurrently
 from halfstar.sources.schemas import ID_COLUMNS
-from halfstar.sources.tables import write_tables
+from halfstar.sources.tables import write_table, write_tables
+
+logger = logging.getLogger(__name__)
 
 
 def residual_components(
@@ -21,11 +26,10 @@ def residual_components(
 
     Writes the movies' ``loadings``, the users' ``scores`` and the returned ``explained_variance``.
     """
-    mean_cells = ratings.groupBy(*ID_COLUMNS).agg(F.avg("rating").alias("rating"))
     model, core = concurrently(
         ratings.sparkSession,
         lambda: fit_effects(ratings, TWO_FACTORS),
-        lambda: dense_core(mean_cells),
+        lambda: dense_core(mean_cells(ratings)).withColumnRenamed("value", "rating"),
     )
     residuals = model.transform(core).select(*ID_COLUMNS, (-error()).alias("value"))
     explained, factors = principal_components(residuals, explained_share)
@@ -38,3 +42,14 @@ def factorize_and_score(ratings: DataFrame, holdout: DataFrame, output_dir: str)
     model = MatrixFactorization().fit(ratings)
     model.save_in(output_dir)
     return model.transform(holdout).dropna(subset="prediction")
+
+
+def factorize_and_recommend(ratings: DataFrame, holdout: DataFrame, output_dir: str) -> DataFrame:
+    """Learn and save the vectors, write ``recommendations``, and report how they fared."""
+    model = MatrixFactorization().fit(ratings)
+    model.save_in(output_dir)
+    lists = write_table(model.recommend(ratings), output_dir, "recommendations")
+    followed = look_up(holdout, lists, *ID_COLUMNS, how="semi")
+    n, mean = followed.agg(F.count("*"), F.avg("rating")).first()
+    logger.info("%d held-out ratings are of recommended movies; their mean score is %s.", n, mean)
+    return lists

@@ -7,9 +7,10 @@ threshold are opened (Li, Yu and Koudas, "LES3: Learning-based Exact Set Similar
 1. The coarsest bound takes all other sets as one group. A set with too many tokens of its own
    cannot link, which disposes of most of a corpus.
 2. The rest vote for an anchor among the sets they share min-hashes with, and are grouped by anchor
-   in groups of bounded size. Those that link with their anchor are a family. It is connected
-   however many groups it fills, so its groups are never compared with each other.
-3. The matrix of tokens by groups tells which groups can qualify for the members of which others.
+   in groups of bounded size. Those that links there connect to their anchor are a family. It is
+   one component however many groups it fills, so these are never compared with each other.
+3. The matrix of tokens by groups is probed with each member's rarest tokens, which tells the
+   groups of other families that can qualify for it.
 4. Each query is bounded against those groups' unions, and compared with the members if it passes.
 
 Grouping affects only the cost. Every step that discards a pair rests on an upper bound.
@@ -31,16 +32,11 @@ from halfstar.llm.shingle_sets import (
     open_groups,
     pack_postings,
     profile,
+    split_pieces,
     whole_sets,
 )
 from halfstar.operators.joins import look_up
-from halfstar.sources.scratch import (
-    materialize,
-    materialize_with_totals,
-    release,
-    stored_rows,
-    tidy,
-)
+from halfstar.sources.scratch import materialize, materialize_with_totals, stored_rows, tidy
 
 # The sieve looks at this many times the share of tokens that a linked set can have to itself.
 SIEVE_MARGIN = 1.5
@@ -54,6 +50,8 @@ MIN_SET_WEIGHT = 256
 # The bitmap of the texts that pass the sieve has 32 bits for each, up to 128 MB.
 MAX_BITMAP_BITS = 1 << 30
 
+_CONTENTS = "nodes ARRAY<BIGINT>, sets ARRAY<ARRAY<BIGINT>>, union ARRAY<BIGINT>"
+
 
 @tidy
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -151,9 +149,9 @@ def _sieve(texts: DataFrame, shingle_words: int, percent: int) -> tuple[DataFram
 def _form_groups(
     texts: DataFrame, members: DataFrame, linkable: DataFrame, shingle_words: int, percent: int
 ) -> DataFrame:
-    """One row per ``group``: its ``family``, its ``members`` and the ``union`` of their tokens.
+    """One row per ``group``: its ``family``, its members' ``sets`` and the ``union`` of those.
 
-    A member's ``node`` is its anchor if the two link, and otherwise its own set.
+    Members that are known to be connected have the same entry in ``nodes``.
     """
     wanted = members.join(linkable, "set_id", "left_semi").groupBy("set_id")
     wanted = wanted.agg(F.min("text_id").alias("text_id"))
@@ -163,8 +161,8 @@ def _form_groups(
         .join(linkable, "set_id")
     )
     anchored = materialize(_choose_anchors(sets))
-    pieces = F.ceil(F.sum(F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT))) / GROUP_TOKENS)
-    anchors = materialize(anchored.groupBy("anchor").agg(F.least(pieces, F.count("*")).alias("n")))
+    needed = F.ceil(F.sum(F.greatest("n_shingles", F.lit(MIN_SET_WEIGHT))) / GROUP_TOKENS)
+    anchors = materialize(anchored.groupBy("anchor").agg(F.least(needed, F.count("*")).alias("n")))
     placed = look_up(anchored, anchors, "anchor")
     placed = placed.select("set_id", "anchor", F.pmod("set_id", "n").alias("piece"))
     anchor_sets = anchors.join(sets, F.col("anchor") == F.col("set_id")).select(
@@ -173,23 +171,15 @@ def _form_groups(
         F.col("tokens").alias("anchor_tokens"),
     )
 
-    overlap = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("long")
-    both = F.col("n_shingles") + F.size("anchor_tokens")
-    linked, group = F.col("linked"), F.xxhash64("anchor", "piece", "linked")
-    node = F.when(linked, F.col("anchor")).otherwise(F.col("set_id"))
-    return materialize(
-        sets.join(placed, "set_id")
-        .join(anchor_sets, ["anchor", "piece"])
-        .withColumn("linked", (100 + percent) * overlap >= percent * both)
-        .groupBy("anchor", "piece", "linked")
-        .agg(F.collect_list(F.struct("set_id", node.alias("node"), "tokens")).alias("members"))
-        .select(
-            group.alias("group"),
-            F.when(linked, F.col("anchor")).otherwise(group).alias("family"),
-            "members",
-            F.sort_array(F.array_distinct(F.flatten("members.tokens"))).alias("union"),
-        )
+    pieces = sets.join(placed, "set_id").groupBy("anchor", "piece")
+    pieces = pieces.agg(F.collect_list(F.struct("set_id", "tokens")).alias("members"))
+    groups = pieces.join(anchor_sets, ["anchor", "piece"]).mapInArrow(
+        partial(split_pieces, percent),
+        f"anchor BIGINT, piece BIGINT, linked BOOLEAN, set_ids ARRAY<BIGINT>, {_CONTENTS}",
     )
+    group = F.xxhash64("anchor", "piece", "linked")
+    family = F.when(F.col("linked"), F.col("anchor")).otherwise(group)
+    return materialize(groups.withColumns({"group": group, "family": family}))
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, n_wanted: int, shingle_words: int) -> DataFrame:
@@ -232,20 +222,18 @@ def _choose_anchors(sets: DataFrame) -> DataFrame:
 
 def _find_links(groups: DataFrame, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` between sets, which connect them exactly as all links would."""
-    pairs = _qualifying_pairs(groups, percent)
-    askers = groups.select(F.col("group").alias("asker"), F.col("members").alias("queries"))
-    across = pairs.join(askers, "asker").join(groups, "group")
-    within = groups.where((F.col("group") == F.col("family")) & (F.size("members") > 1))
-    opened = across.select("queries", "members", "union").unionByName(
-        within.select(F.col("members").alias("queries"), "members", "union")
+    contenders = _contenders(groups, percent)
+    askers = contenders.select("group", "nodes", "sets").toDF("asker", "query_nodes", "queries")
+    opened = _qualifying_pairs(contenders).join(askers, "asker").join(contenders, "group")
+    across = opened.select("query_nodes", "queries", "nodes", "sets", "union").mapInArrow(
+        partial(open_groups, percent), "a BIGINT, b BIGINT"
     )
-    to_anchors = groups.select(F.inline(F.arrays_zip("members.set_id", "members.node")))
-    return opened.mapInArrow(partial(open_groups, percent), "a BIGINT, b BIGINT").union(to_anchors)
+    return across.union(groups.select(F.inline(F.arrays_zip("set_ids", "nodes"))))
 
 
 @tidy
-def _qualifying_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """Each ``asker`` with every ``group`` of another family that holds one of its probes."""
+def _contenders(groups: DataFrame, percent: int) -> DataFrame:
+    """The groups with only the members whose tokens other families hold enough of."""
     matrix = groups.select("group", "family", F.explode("union").alias("token"))
     contested = materialize(
         matrix.groupBy("token")
@@ -253,27 +241,30 @@ def _qualifying_pairs(groups: DataFrame, percent: int) -> DataFrame:
         .where("several")
         .drop("several")
     )
-    matrix = materialize(matrix.join(contested, "token"))
-    release(contested)
-
     rarest_first = F.sort_array(F.collect_list(F.struct("n_groups", "token")))["token"]
-    probes = (
-        matrix.groupBy("group")
+    return materialize(
+        matrix.join(contested, "token")
+        .groupBy("group")
         .agg(rarest_first.alias("shared"))
-        .join(groups.drop("union"), "group")
-        .mapInArrow(partial(choose_probes, percent), "group BIGINT, family BIGINT, probes ARRAY<BIGINT>")
-        .select(
-            F.col("group").alias("asker"),
-            F.col("family").alias("own_family"),
-            F.explode("probes").alias("token"),
+        .join(groups.select("group", "family", "nodes", "sets"), "group")
+        .mapInArrow(
+            partial(choose_probes, percent),
+            f"group BIGINT, family BIGINT, probes ARRAY<BIGINT>, {_CONTENTS}",
         )
     )
+
+
+def _qualifying_pairs(contenders: DataFrame) -> DataFrame:
+    """Groups of different families with a probe in common. The smaller one is the ``asker``."""
+    sized = F.struct(F.size("nodes").alias("size"), "group")
+    probes = contenders.select(F.explode("probes").alias("token"), "family", sized.alias("one"))
     # Going by way of the families keeps the groups of a large one from meeting each other.
-    families = matrix.select("token", "family").distinct()
-    return materialize(
-        probes.join(families, "token")
-        .where(F.col("family") != F.col("own_family"))
-        .join(matrix.drop("n_groups"), ["token", "family"])
-        .select("asker", "group")
+    others = probes.toDF("token", "other_family", "other")
+    return (
+        probes.join(others.drop("other").distinct(), "token")
+        .where(F.col("family") < F.col("other_family"))
+        .join(others, ["token", "other_family"])
+        .select(F.least("one", "other")["group"], F.greatest("one", "other")["group"])
+        .toDF("asker", "group")
         .distinct()
     )

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -107,9 +108,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just the end token, and a long one is scored whole. Every row is scored
     on its own, whether its id is null or repeated. Other columns are ignored.
     """
-    common = model.vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = common.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
-    common = docs.sparkSession.sparkContext.broadcast(common)
+    common = docs.sparkSession.sparkContext.broadcast(_common_words(model.vocabulary))
     scored = docs.select("doc_id", "text").mapInArrow(
         partial(_score, common, model.counters, model.parameters),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes BIGINT, bits DOUBLE, "
@@ -140,6 +139,16 @@ def _summed(partial_counts: DataFrame, key: str) -> DataFrame:
     return partial_counts.groupBy(key).agg(F.sum("n").alias("n"))
 
 
+def _common_words(vocabulary: DataFrame) -> pa.Table:
+    """As many of the top frequency classes, four to each doubling, as fit into ``COMMON_WORDS``."""
+    short = vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+    frequency_class = F.floor(4 * F.log2("n"))
+    sizes = sorted(short.groupBy(frequency_class).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [number for (number, _), total in zip(sizes, totals) if total <= COMMON_WORDS]
+    return short.where(frequency_class.isin(fitting)).toArrow().combine_chunks()
+
+
 def _fill_counters(shares: DataFrame) -> np.ndarray:
     def count_bits(share: pa.Table) -> pa.Table:
         bits = bits_of(share["window"].to_numpy())

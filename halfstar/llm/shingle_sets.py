@@ -4,6 +4,7 @@ A set is a sorted array of 64-bit shingle hashes, its tokens.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -107,57 +108,108 @@ def count_private(bucket: pa.Table) -> pa.Table:
     return pa.table({"set_id": sets, "n_private": counts})
 
 
+def split_pieces(percent: int, batches: Batches) -> Batches:
+    """Make up to two groups of each piece of an anchor's followers.
+
+    Those that links within the piece connect to the anchor are ``linked``, and take it as their
+    node. The others take one set of their own connected part.
+    """
+
+    def groups(anchor: int, piece: int, leader: np.ndarray, members: pa.StructArray) -> Iterator[dict]:
+        ids, sets = members.field("set_id").to_numpy(), _as_arrays(members.field("tokens"))
+        group, nodes = _Group(sets, _distinct(np.concatenate(sets))), ids.copy()
+        nodes[group.linked_with(leader, percent)] = anchor
+        for member, tokens in enumerate(sets):
+            if nodes[member] != anchor:
+                reached = nodes[group.linked_with(tokens, percent)]
+                nodes[np.isin(nodes, reached)] = anchor if anchor in reached else nodes[member]
+        for linked in True, False:
+            if len(part := np.flatnonzero((nodes == anchor) == linked)):
+                key = {"anchor": anchor, "piece": piece, "linked": linked, "set_ids": ids[part]}
+                yield key | _contents(nodes[part], [sets[member] for member in part])
+
+    for batch in batches:
+        rows = zip(
+            batch["anchor"].to_numpy(),
+            batch["piece"].to_numpy(),
+            _as_arrays(batch["anchor_tokens"]),
+            (cell.values for cell in batch["members"]),
+        )
+        yield from _as_batch([group for row in rows for group in groups(*row)])
+
+
 def choose_probes(percent: int, batches: Batches) -> Batches:
-    """For each group, tokens of which another group must hold one to qualify for any member.
+    """Cut each group down to the members that other families could match, and give it ``probes``.
 
-    ``shared`` lists the group's tokens that others hold too, rarest first. If a member needs an
-    overlap of k, a qualifying group cannot lack all but the last k - 1 of its shared tokens.
+    ``shared`` lists the group's tokens that those hold too, in one order for all groups. If a
+    member needs an overlap of k, the first token that it has in common with a match is not among
+    the last k - 1 of its shared ones. So two groups with a link have a probe in common.
     """
     for batch in batches:
-        probes = []
-        for members, shared in zip(batch["members"], batch["shared"]):
-            sets = members.values.field("tokens")
+        contenders = []
+        for row, shared in enumerate(batch["shared"]):
+            sets = batch["sets"][row].values
             ranks = pc.index_in(sets.flatten(), shared.values).fill_null(-1).to_numpy()
-            chosen = np.zeros(len(shared), bool)
-            for own in np.split(ranks, np.cumsum(np.diff(sets.offsets))[:-1]):
+            chosen, viable = np.zeros(len(shared), bool), []
+            for member, own in enumerate(np.split(ranks, np.cumsum(np.diff(sets.offsets))[:-1])):
                 spare = np.count_nonzero(own >= 0) - _least_overlap(len(own), percent)
-                chosen[np.sort(own[own >= 0])[: max(spare + 1, 0)]] = True
-            probes.append(shared.values.to_numpy()[chosen])
-        yield batch.select(["group", "family"]).append_column("probes", pa.array(probes, TOKENS))
+                if spare >= 0:
+                    chosen[np.sort(own[own >= 0])[: spare + 1]] = True
+                    viable.append(member)
+            if viable:
+                key = {name: batch[name][row].as_py() for name in ("group", "family")}
+                nodes = batch["nodes"][row].values.to_numpy()[viable]
+                probes = {"probes": shared.values.to_numpy()[chosen]}
+                contenders.append(key | probes | _contents(nodes, _as_arrays(sets.take(viable))))
+        yield from _as_batch(contenders)
 
 
 def open_groups(percent: int, batches: Batches) -> Batches:
-    """Links ``a``, ``b`` that connect the ``queries`` and ``members`` of each row as all would."""
+    """Links ``a``, ``b`` that connect each row's ``queries`` and group just as all links would."""
     for batch in batches:
-        links = [
-            link
-            for row in zip(batch["queries"], batch["members"], batch["union"])
-            for link in _spanning_links(*(cell.values for cell in row), percent)
-        ]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
-
-
-def _spanning_links(
-    queries: pa.StructArray, members: pa.StructArray, union: pa.Array, percent: int
-) -> Iterator[tuple[int, int]]:
-    union, sets = union.to_numpy(), members.field("tokens")
-    sizes = np.diff(sets.offsets).astype(np.int64)
-    columns, starts = union.searchsorted(sets.flatten().to_numpy()), np.cumsum(sizes) - sizes
-    joined_to = members.field("node").to_numpy().copy()
-    for node, tokens in zip(queries.field("node").to_numpy(), queries.field("tokens")):
-        tokens = tokens.values.to_numpy()
-        places = np.minimum(union.searchsorted(tokens), len(union) - 1)
-        hits = places[union[places] == tokens]
+        links = []
+        for row in range(batch.num_rows):
+            cell = {name: batch[name][row].values for name in batch.column_names}
+            group = _Group(_as_arrays(cell["sets"]), cell["union"].to_numpy())
+            joined_to = cell["nodes"].to_numpy().copy()
+            for node, tokens in zip(cell["query_nodes"].to_numpy(), _as_arrays(cell["queries"])):
+                for other in set(joined_to[group.linked_with(tokens, percent)]) - {node}:
+                    links.append({"a": node, "b": other})
+                    joined_to[joined_to == other] = node
+        yield from _as_batch(links)
+
+
+class _Group:
+    """Some sets and the union of their tokens, which bounds a query's overlap with any of them."""
+
+    def __init__(self, sets: list[np.ndarray], union: np.ndarray) -> None:
+        self._union, self._sizes = union, np.fromiter(map(len, sets), np.int64)
+        self._columns = union.searchsorted(np.concatenate(sets))
+
+    def linked_with(self, tokens: np.ndarray, percent: int) -> np.ndarray:
+        """Which members link with a query. They are only looked at if the bound allows it."""
+        places = np.minimum(self._union.searchsorted(tokens), len(self._union) - 1)
+        hits = places[self._union[places] == tokens]
         if len(hits) < _least_overlap(len(tokens), percent):
-            continue
-        held = np.zeros(len(union), np.int64)
+            return np.zeros(len(self._sizes), bool)
+        held = np.zeros(len(self._union), np.int64)
         held[hits] = 1
-        overlaps = np.add.reduceat(held[columns], starts)
-        linked = 100 * overlaps >= percent * (sizes + len(tokens) - overlaps)
-        reached = np.unique(joined_to[linked])
-        yield from ((node, other) for other in reached if other != node)
-        joined_to[np.isin(joined_to, reached)] = node
+        overlaps = np.add.reduceat(held[self._columns], np.cumsum(self._sizes) - self._sizes)
+        return 100 * overlaps >= percent * (self._sizes + len(tokens) - overlaps)
+
+
+def _contents(nodes: np.ndarray, sets: list[np.ndarray]) -> dict:
+    return {"nodes": nodes, "sets": sets, "union": _distinct(np.concatenate(sets))}
+
+
+def _as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
+    values = lists.values.to_numpy()
+    return [values[start:end] for start, end in pairwise(lists.offsets.to_pylist())]
+
+
+def _as_batch(rows: list[dict]) -> Batches:
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _least_overlap(size: int, percent: int) -> int:

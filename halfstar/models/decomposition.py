@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import look_up
 from halfstar.operators.low_rank import Factors, ShiftedMatrix
 from halfstar.operators.similarity import MIN_SQUARE
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, tidy
 from halfstar.sources.tables import literal_table
 
 EXPLAINED_SHARE = 0.9
 SVD_RANK = 10
 
-# Up to this many movies, their inner products are collected: 0.2 GB for an SVD and 1.8 GB for
-# principal components, which need so many directions that iterating for them is slow.
-SVD_COLLECTED_MOVIES = 5_000
-PCA_COLLECTED_MOVIES = 15_000
-
 
 class PrincipalComponents(NamedTuple):
     """The kept components with their share of the variance, and the matrix reduced to them."""
@@ -28,14 +23,14 @@ class PrincipalComponents(NamedTuple):
     factors: Factors
 
 
+@tidy
 def principal_components(
-    cells: DataFrame,
-    explained_share: float = EXPLAINED_SHARE,
-    max_collected_movies: int = PCA_COLLECTED_MOVIES,
+    cells: DataFrame, explained_share: float = EXPLAINED_SHARE
 ) -> PrincipalComponents:
     """Keep the leading components until they explain ``explained_share`` of the variance.
 
-    Users are the observations and absent cells are 0. Movies are centred but not scaled.
+    Users are the observations and absent cells are 0. Movies are centred but not scaled. The
+    covariances of the movies are collected, so more than about 16,000 of them raise an error.
     """
     matrix = ShiftedMatrix(cells.withColumnRenamed("value", "z"), F.expr("-sum / users"))
     total, degrees_of_freedom = matrix.sum_of_squares, matrix.users - 1
@@ -45,7 +40,7 @@ def principal_components(
             return 0
         return 1 + int(np.searchsorted(np.cumsum(squares) / total, explained_share))
 
-    factors = matrix.factorize(enough, max_collected_movies)
+    factors = matrix.factors_by_spectrum(enough)
     squares = factors.squares
     rows = [
         (number, square / degrees_of_freedom, square / total, so_far / total)
@@ -55,11 +50,9 @@ def principal_components(
     return PrincipalComponents(literal_table(cells.sparkSession, rows, schema), factors)
 
 
-def imputed_svd(
-    cells: DataFrame, rank: int = SVD_RANK, max_collected_movies: int = SVD_COLLECTED_MOVIES
-) -> Factors:
+@tidy
+def imputed_svd(cells: DataFrame, rank: int = SVD_RANK) -> Factors:
     """The best approximation of that rank to the matrix whose gaps hold the movie's mean."""
     means = materialize(cells.groupBy("movie_id").agg(F.avg("value").alias("mean")))
     deviations = look_up(cells, means, "movie_id").withColumn("z", F.expr("value - mean"))
-    matrix = ShiftedMatrix(deviations, F.col("mean"), means)
-    return matrix.factorize(lambda _: rank, max_collected_movies)
+    return ShiftedMatrix(deviations, F.col("mean"), means).leading_factors(rank)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import Lookup, look_up_all
 from halfstar.operators.skew import cluster_by
+from halfstar.session import concurrently
 from halfstar.sources.schemas import ID_COLUMNS
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize, materialize_with_totals, stored_rows, tidy
 
 # The factor columns of the two standard models in fitting order, and the standard penalty.
 TWO_FACTORS = ("movie_id", "user_id")
@@ -25,6 +26,8 @@ DEFAULT_PENALTY = 4.8
 
 # Up to this many sums per user take no more room in a shuffle than a rating does.
 _NARROW_SLOTS = 3
+# What a level counts towards the size of its table if it is a string, such as the genres.
+_TEXT_KEY_BYTES = 256
 _FACTOR_NAMES = {"movie_id": "movie", "user_id": "user", "rating_period": "period"}
 
 
@@ -45,12 +48,13 @@ class Variant:
             raise ValueError(f"The penalty must not be negative, but is {self.penalty}.")
 
 
-@dataclass(frozen=True)
+@dataclass
 class FittedVariants:
     """The stored effects of several variants.
 
     Attributes:
         tables: Per factor, a table of the ``by`` columns, the level, ``n`` and an array of effects.
+        sizes: Per factor, the bytes of that table.
         slots: Per variant and factor, the position of the variant's effect in that array.
     """
 
@@ -58,11 +62,16 @@ class FittedVariants:
     n: int
     by: tuple[str, ...]
     tables: dict[str, DataFrame]
+    sizes: dict[str, int]
     slots: dict[Variant, dict[str, int]]
 
+    def lookup(self, factor: str) -> Lookup:
+        """A factor's effects, to be joined on its level and the ``by`` columns."""
+        return Lookup(self.tables[factor].drop("n"), [factor, *self.by], self.sizes[factor])
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Join every factor's effects to ``rows``, as the other methods' columns require."""
-        return _attach(rows, self.tables, self.by)
+        return look_up_all(rows, [self.lookup(factor) for factor in self.tables])
 
     def knows(self, factor: str) -> Column:
         """Whether the row's level of ``factor`` occurred in the fitted rows."""
@@ -86,53 +95,161 @@ class FittedVariants:
         }
 
 
+@tidy
 def fit_variants(
     ratings: DataFrame,
     variants: Sequence[Variant],
-    by: Sequence[str] = (),
+    by: str | None = None,
     mean: float | None = None,
 ) -> FittedVariants:
     """Fit all ``variants`` to ``ratings``. They must agree on the order of shared factors.
 
     Args:
-        by: Columns, such as a fold number, for each value of which separate effects are fitted.
+        by: An array column, such as fold numbers. Separate effects are fitted for each value, from
+            the rows that list it. In the result, the column holds that one value.
         mean: The level the effects deviate from; by default the mean of ``ratings``.
     """
-    n, own_mean = ratings.agg(F.count("*"), F.avg("rating")).first()
-    mean = own_mean if mean is None else mean
     order = _fitting_order(variants)
-    deviation = F.col("rating") - F.lit(mean)
-    rows = ratings.select(*by, *order, F.lit(1).alias("n"), deviation.alias("residual"))
-
-    # What each variant leaves unexplained, as SQL over ``rows`` joined to the ``unapplied`` tables.
-    # Variants that agree so far have the same SQL, and so share their sums and their slots.
-    residuals = dict.fromkeys(variants, "residual")
-    unapplied: dict[str, DataFrame] = {}
-    tables: dict[str, DataFrame] = {}
-    slots: dict[Variant, dict[str, int]] = {variant: {} for variant in variants}
-
-    for position, factor in enumerate(order):
-        if position == _roll_up_position(order):
-            keys = [*by, *order[position:]]
-            rows, residuals = _roll_up(_attach(rows, unapplied, by), keys, residuals)
-            unapplied = {}
+    # Once users and movies are fitted, several coarse factors need no pass over the ratings each.
+    n_fine = max((i + 1 for i, factor in enumerate(order) if factor in ID_COLUMNS), default=1)
+    coarse = order[n_fine:] if len(order) - n_fine > 1 else []
+    ratings = ratings.select(*filter(None, [by]), *order, "rating")
+
+    def fit_fine() -> tuple[_Fitting, DataFrame | None]:
+        fitting = _Fitting(ratings, variants, by, mean, order[:1])
+        for factor in order[1 : len(order) - len(coarse)]:
+            fitting.add_from_ratings(factor)
+        return fitting, fitting.margins(coarse) if coarse else None
+
+    if not coarse:
+        return fit_fine()[0].fitted
+    counts = ratings.groupBy(*filter(None, [by]), *coarse).agg(F.count("*").alias("n"))
+    (fitting, margins), counts = concurrently(
+        ratings.sparkSession, fit_fine, lambda: materialize(counts)
+    )
+    for position, factor in enumerate(coarse):
+        fitting.add_from_margins(factor, margins, counts, coarse[:position])
+    return fitting.fitted
+
+
+class _Fitting:
+    """A fit in progress. It starts from the totals of the ``first`` factor, which give the mean."""
+
+    def __init__(
+        self,
+        ratings: DataFrame,
+        variants: Sequence[Variant],
+        by: str | None,
+        mean: float | None,
+        first: Sequence[str],
+    ) -> None:
+        self.ratings, self.by = ratings, [by] if by else []
+        self.fitted = FittedVariants(mean, 0, tuple(self.by), {}, {}, {v: {} for v in variants})
+        sums = F.count("*").alias("n"), F.sum("rating").alias("total")
+        totals, found = materialize_with_totals(
+            self._attached(ratings, []).groupBy(*self.by, *first).agg(*sums),
+            n=F.sum("n"),
+            mean=F.try_divide(F.sum("total"), F.sum("n")),
+        )
+        self.fitted.n = found["n"] or 0
+        self.fitted.mean = found["mean"] if mean is None else mean
+        self._mean = F.lit(self.fitted.mean).cast("double")
+        for factor in first:
+            levels = totals.withColumn("residual", F.col("total") - F.col("n") * self._mean)
+            self._add(factor, levels, found["rows"], dict.fromkeys(variants, "residual"))
+
+    def add_from_ratings(self, factor: str) -> None:
+        """Fit the next factor in a pass over the ratings."""
+        residuals = {v: sql for v, sql in self._residuals().items() if factor in v.factors}
+        is_wide = factor == "user_id" and len({*residuals.values()}) > _NARROW_SLOTS
+        rows = self._explained(cluster_by(self.ratings, factor) if is_wide else self.ratings)
+        sums, names = _sums(residuals)
+        levels = rows.groupBy(*self.by, factor).agg(F.count("*").alias("n"), *sums)
+        levels, found = materialize_with_totals(levels)
+        self._add(factor, levels, found["rows"], names)
+
+    def margins(self, factors: Sequence[str]) -> DataFrame:
+        """In one pass, what is unexplained so far per level of each factor, named in ``margin``."""
+        sums, _ = _sums(self._residuals())
+        margin = F.coalesce(*(F.when(F.grouping(f) == 0, f) for f in factors)).alias("margin")
+        sets = [[*self.by, factor] for factor in factors]
+        levels = self._explained(self.ratings).groupingSets(sets, *self.by, *factors)
+        return materialize(levels.agg(margin, F.count("*").alias("n"), *sums))
+
+    def add_from_margins(
+        self, factor: str, margins: DataFrame, counts: DataFrame, since: Sequence[str]
+    ) -> None:
+        """Fit the next factor from its margin, less what the factors fitted ``since`` explain.
+
+        That follows from the ``counts`` of rows per combination of levels.
+        """
+        _, names = _sums(self._residuals(without=since))
+        own = margins.where(F.col("margin") == factor)
+        if not since:
+            self._add(factor, own, stored_rows(margins), names)
+            return
+        pairs = {
+            variant: (name, f"-n * ({self._effects_sql(variant, since)})")
+            for variant, name in names.items()
+            if factor in variant.factors
+        }
+        terms = {pair: f"term_{i}" for i, pair in enumerate(dict.fromkeys(pairs.values()))}
+        keys = [*self.by, factor]
+        unexplained = own.selectExpr(*keys, "n", *(f"{a} AS {term}" for (a, _), term in terms.items()))
+        explained = self._attached(counts, since).selectExpr(*keys, "0L", *(b for _, b in terms))
+        sums, names = _sums({variant: terms[pair] for variant, pair in pairs.items()})
+        levels = unexplained.union(explained).groupBy(*keys).agg(F.sum("n").alias("n"), *sums)
+        levels, found = materialize_with_totals(levels)
+        self._add(factor, levels, found["rows"], names)
+
+    def _add(self, factor: str, levels: DataFrame, n_levels: int, sums: dict[Variant, str]) -> None:
+        """Shrink each variant's sums into effects. Variants that agree so far share a slot."""
         formulas = {
-            variant: f"sum({residual}) / (sum(n) + {float(variant.penalty)!r}D)"
-            for variant, residual in residuals.items()
+            variant: f"{total} / (n + {float(variant.penalty)!r}D)"
+            for variant, total in sums.items()
             if factor in variant.factors
         }
         distinct = list(dict.fromkeys(formulas.values()))
         effects = F.expr(f"array({', '.join(distinct)})").alias(_effects(factor))
-        is_wide = factor == "user_id" and len(distinct) > _NARROW_SLOTS
-        source = cluster_by(rows, factor) if is_wide else rows
-        levels = _attach(source, unapplied, by).groupBy(*by, factor)
-        tables[factor] = unapplied[factor] = materialize(levels.agg(F.sum("n").alias("n"), effects))
+        self.fitted.tables[factor] = levels.select(*self.by, factor, "n", effects)
+        key_bytes = _TEXT_KEY_BYTES if dict(levels.dtypes)[factor] == "string" else 8
+        self.fitted.sizes[factor] = n_levels * (key_bytes + 8 * len(distinct))
         for variant, formula in formulas.items():
-            slots[variant][factor] = distinct.index(formula)
-            residuals[variant] += f" - n * {_effect_sql(factor, slots[variant][factor])}"
-
-    release(rows)
-    return FittedVariants(mean, n, tuple(by), tables, slots)
+            self.fitted.slots[variant][factor] = distinct.index(formula)
+
+    def _effects_sql(self, variant: Variant, factors: Sequence[str]) -> str:
+        slots = self.fitted.slots[variant].items()
+        return " + ".join(_effect_sql(*slot) for slot in slots if slot[0] in factors) or "0D"
+
+    def _residuals(self, without: Sequence[str] = ()) -> dict[Variant, str]:
+        """SQL over :meth:`_explained` rows for what each variant leaves unexplained."""
+        factors = [factor for factor in self.fitted.tables if factor not in without]
+        return {v: f"deviation - ({self._effects_sql(v, factors)})" for v in self.fitted.slots}
+
+    def _explained(self, ratings: DataFrame) -> DataFrame:
+        rows = ratings.withColumn("deviation", F.col("rating") - self._mean)
+        return self._attached(rows, list(self.fitted.tables))
+
+    def _attached(self, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
+        """Repeat each row for the fits that it lists, and join their effects of ``factors``."""
+        lookups = {factor: self.fitted.lookup(factor) for factor in factors}
+        for by in self.by:
+            if "user_id" in lookups:
+                # The join itself repeats the row, so it is shuffled to its user only once.
+                table, _, size = lookups.pop("user_id")
+                rows = rows.withColumnRenamed(by, "_listed")
+                rows = look_up_all(rows, [Lookup(table, ["user_id"], size)], "inner")
+                rows = rows.where(F.array_contains("_listed", F.col(by)))
+            else:
+                rows = rows.withColumn(by, F.explode(by))
+        return look_up_all(rows, list(lookups.values()))
+
+
+def _sums(terms: dict[Variant, str]) -> tuple[list[Column], dict[Variant, str]]:
+    """One sum for each distinct SQL term, and the name of each variant's."""
+    names = {sql: f"sum_{i}" for i, sql in enumerate(dict.fromkeys(terms.values()))}
+    sums = [F.expr(f"sum({sql}) AS {name}") for sql, name in names.items()]
+    return sums, {variant: names[sql] for variant, sql in terms.items()}
 
 
 def _fitting_order(variants: Sequence[Variant]) -> list[str]:
@@ -143,29 +260,6 @@ def _fitting_order(variants: Sequence[Variant]) -> list[str]:
     return list(sorter.static_order())
 
 
-def _roll_up_position(order: list[str]) -> int | None:
-    """Where to stop reading ratings and go on with their totals per combination of levels.
-
-    That pays once users and movies are fitted, if several coarse factors are still to come.
-    """
-    position = max((i + 1 for i, factor in enumerate(order) if factor in ID_COLUMNS), default=0)
-    return position if len(order) - position > 1 else None
-
-
-def _roll_up(
-    rows: DataFrame, keys: list[str], residuals: dict[Variant, str]
-) -> tuple[DataFrame, dict[Variant, str]]:
-    names = {sql: f"residual_{i}" for i, sql in enumerate(dict.fromkeys(residuals.values()))}
-    sums = [F.expr(f"sum({sql}) AS {name}") for sql, name in names.items()]
-    totals = materialize(rows.groupBy(*keys).agg(F.sum("n").alias("n"), *sums))
-    return totals, {variant: names[sql] for variant, sql in residuals.items()}
-
-
-def _attach(rows: DataFrame, tables: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    lookups = [Lookup(table.drop("n"), [factor, *by]) for factor, table in tables.items()]
-    return look_up_all(rows, lookups)
-
-
 def _effects(factor: str) -> str:
     return f"{factor}_effects"
 

@@ -12,7 +12,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasMaxIter, HasRegParam, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import dot
@@ -21,6 +21,7 @@ from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.models.persistence import TableModel
 from halfstar.operators import kernels
 from halfstar.operators.joins import Lookup, look_up, look_up_all
+from halfstar.operators.recommend import best_unrated_by_taste
 from halfstar.operators.sampling import DEFAULT_SEED, noise_vector
 from halfstar.operators.skew import cluster_by
 from halfstar.sources.schemas import AXES, ID_COLUMNS
@@ -111,6 +112,18 @@ class MatrixFactorizationModel(TableModel, _FactorizationParams):
     ``transform`` adds ``prediction``, which is null for an unseen user or movie.
     """
 
+    def recommend(self, ratings: DataFrame) -> DataFrame:
+        """For each user, up to ten movies not in ``ratings`` that they are predicted to like."""
+
+        # With a 1 opposite each offset, the whole prediction is one inner product.
+        def extended(axis: str, *ends: Column) -> DataFrame:
+            vector = F.concat("vector", F.array(*ends)).alias("vector")
+            return self.tables[axis].select(AXES[axis], vector)
+
+        one, offset = F.lit(1.0), F.col("offset")
+        users = extended("user", offset + F.lit(self.constants["mean"]), one)
+        return best_unrated_by_taste(users, extended("movie", one, offset), ratings)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         lookups = [
             Lookup(self.tables[axis].toDF(key, f"{axis}_offset", f"{axis}_vector"), [key])

@@ -56,6 +56,12 @@ class JointFit(NamedTuple):
     objective: float
     converged: bool
 
+    def converged_model(self) -> AdditiveEffectsModel:
+        """The model, for callers that must not go on with an unfinished one."""
+        if not self.converged:
+            raise ArithmeticError(f"The fit has not converged in {self.iterations} iterations.")
+        return self.model
+
 
 def fit_jointly(
     ratings: DataFrame,

@@ -15,22 +15,28 @@ from typing import NamedTuple
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import comparable
 from halfstar.models.persistence import TableModel
+from halfstar.operators.approximate_similarity import bucketed_neighbors
 from halfstar.operators.joins import look_up
 from halfstar.operators.matrix import center, user_means
 from halfstar.operators.similarity import as_vectors, nearest_neighbors
 from halfstar.operators.skew import cluster_by, spread
 from halfstar.sources.schemas import ID_COLUMNS
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, tidy
 
 # The standard neighbourhood sizes.
 USER_NEIGHBORS = 80
 ITEM_NEIGHBORS = 700
 
+# For sparse users: the shared movies at which a similarity counts half, and the share of the best
+# possible neighbours' similarity that the search must find.
+SPARSE_SHRINKAGE = 25
+SPARSE_SEARCH_QUALITY = 0.6
+
 
 class Profiles(NamedTuple):
     """What is known about some users: their cells with the deviation ``z``, and their means."""
@@ -84,6 +90,9 @@ class Predictor(ABC):
     def _votes_for(self, pairs: DataFrame) -> DataFrame:
         """The rows of :meth:`_all_votes` for ``pairs``, with at most ``k`` lookups for each."""
 
+    def _deviation(self) -> Column:
+        return F.col("pull") / F.col("weight")
+
     def _voters(self) -> DataFrame:
         return self.neighbors.where("similarity != 0").drop("n_shared")
 
@@ -97,7 +106,7 @@ class Predictor(ABC):
             for size in sizes
         )
         totals = votes.groupBy(*ID_COLUMNS).agg(F.expr(f"array({per_size}) AS sizes"))
-        prediction = comparable(F.col("user_mean") + F.col("pull") / F.col("weight"))
+        prediction = comparable(F.col("user_mean") + self._deviation())
         return (
             totals.join(self.known.means, "user_id")
             .select(*ID_COLUMNS, "user_mean", F.inline("sizes"))
@@ -116,12 +125,18 @@ class _UserBasedPredictor(Predictor):
 
     def _votes_for(self, pairs: DataFrame) -> DataFrame:
         asked = look_up(pairs, self._voters(), "user_id", how="inner")
-        return look_up(asked, self._opinions(), "neighbor_id", "movie_id", how="inner")
+        return look_up(asked, self._opinions(), "neighbor_id", "movie_id", how="inner", salt=False)
 
     def _opinions(self) -> DataFrame:
         return self.training.cells.withColumnRenamed("user_id", "neighbor_id")
 
 
+class _SparseUserPredictor(_UserBasedPredictor):
+    def _deviation(self) -> Column:
+        # The user's own mean gets one vote, so a lone neighbour cannot decide the prediction.
+        return super()._deviation() * F.col("n_neighbors") / (F.col("n_neighbors") + 1)
+
+
 class _ItemBasedPredictor(Predictor):
     def _all_votes(self) -> DataFrame:
         opinions = cluster_by(self._opinions(), "user_id")
@@ -133,10 +148,10 @@ class _ItemBasedPredictor(Predictor):
         short, long = (look_up(pairs, prolific, "user_id", how=how) for how in ("anti", "semi"))
         opinions, voters = self._opinions(), self._voters()
         from_cells = look_up(short, opinions, "user_id", how="inner")
-        from_cells = look_up(from_cells, voters, "movie_id", "neighbor_id", how="inner")
-        from_neighbors = look_up(long, voters, "movie_id", how="inner")
-        from_neighbors = look_up(from_neighbors, opinions, "user_id", "neighbor_id", how="inner")
-        return from_cells.unionByName(from_neighbors)
+        from_cells = look_up(from_cells, voters, "movie_id", "neighbor_id", how="inner", salt=False)
+        listed = look_up(long, voters, "movie_id", how="inner")
+        from_lists = look_up(listed, opinions, "user_id", "neighbor_id", how="inner", salt=False)
+        return from_cells.unionByName(from_lists)
 
     def _opinions(self) -> DataFrame:
         return self.known.cells.withColumnRenamed("movie_id", "neighbor_id")
@@ -164,6 +179,7 @@ class NeighborhoodModel(TableModel, _HasK):
     def for_users(self, known: Profiles) -> Predictor:
         """Prepare predictions for the users in ``known``. They do not influence each other."""
 
+    @tidy
     def _transform(self, dataset: DataFrame) -> DataFrame:
         pairs = materialize(dataset.select(*ID_COLUMNS).distinct())
         means = materialize(self.training.means.join(pairs.select("user_id").distinct(), "user_id"))
@@ -183,6 +199,21 @@ class UserKNNModel(NeighborhoodModel):
         return _UserBasedPredictor(known, neighbors.withColumnRenamed("id", "user_id"), k, training)
 
 
+class SparseUserKNNModel(NeighborhoodModel):
+    """Predicts from like-minded users that a bucket search finds; see :class:`SparseUserKNN`."""
+
+    def for_users(self, known: Profiles) -> Predictor:
+        training, k = self.training, self.getK()
+        found = bucketed_neighbors(
+            training.user_vectors(),
+            k,
+            SPARSE_SEARCH_QUALITY,
+            SPARSE_SHRINKAGE,
+            queries=known.user_vectors(),
+        )
+        return _SparseUserPredictor(known, found.withColumnRenamed("id", "user_id"), k, training)
+
+
 class ItemKNNModel(NeighborhoodModel):
     """Predicts from the user's own ratings of the movies that are most similar to the movie."""
 
@@ -220,6 +251,18 @@ class UserKNN(NeighborhoodEstimator):
         return self._copyValues(UserKNNModel(training._asdict()))
 
 
+class SparseUserKNN(UserKNN):
+    """User-based collaborative filtering for a whole matrix, where most users rate few movies.
+
+    Over shared cells alone, one movie in common would make a perfect neighbour. Here similarity is
+    the cosine of whole vectors, shrunk when few movies are shared (Herlocker et al., 1999), and only
+    positive neighbours count. Each user is compared with a bounded number of others.
+    """
+
+    def fit_profiles(self, training: Profiles) -> SparseUserKNNModel:
+        return self._copyValues(SparseUserKNNModel(training._asdict()))
+
+
 class ItemKNN(NeighborhoodEstimator):
     """Item-based collaborative filtering. Fitting finds each movie's neighbours."""
 

@@ -34,12 +34,16 @@ class Lookup(NamedTuple):
         return table_bytes(self.table) <= limit and table_rows(self.table) * MIN_ROW_BYTES <= limit
 
 
-def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", salt: bool = True
+) -> DataFrame:
     """Join ``rows`` to one per-key table; see :func:`look_up_all`."""
-    return look_up_all(rows, [Lookup(table, keys)], how)
+    return look_up_all(rows, [Lookup(table, keys)], how, salt)
 
 
-def look_up_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
+def look_up_all(
+    rows: DataFrame, lookups: Sequence[Lookup], how: str = "left", salt: bool = True
+) -> DataFrame:
     """Join ``rows`` to each table on keys that ``rows`` has. A null key matches a null key.
 
     A table is broadcast if its size is within the session's broadcast threshold. Otherwise both
@@ -47,12 +51,16 @@ def look_up_all(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -
     share calls for. Shuffled joins go first, while the rows are still narrow. The tables should
     be stored ones, or projections of them, so that their size is measured and not guessed.
 
-    ``how`` is 'left', 'inner', 'semi' or 'anti'.
+    Args:
+        how: 'left', 'inner', 'semi' or 'anti'.
+        salt: Finding hot keys takes a sampling pass over ``rows``. Switch it off where they are
+            the unstored output of a large join. Adaptive execution then splits hot partitions.
     """
     small, large = [], []
     for lookup in lookups:
         (small if lookup.fits_broadcast() else large).append(lookup)
-    hot_keys = find_hot_keys(rows, [lookup.keys for lookup in large])
+    key_sets = [lookup.keys for lookup in large]
+    hot_keys = find_hot_keys(rows, key_sets) if salt else [None] * len(large)
     for (table, keys, _), hot in zip(large, hot_keys):
         if table_bytes(table) <= broadcast_threshold(table):
             table = table.hint("merge")  # Spark would go by the bytes alone and broadcast it.

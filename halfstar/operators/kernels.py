@@ -28,23 +28,28 @@ def pair_sums(ascending_only: bool) -> Callable[[Batches], Batches]:
     return run
 
 
-def nearest(k: int, min_square: float | None, decimals: int) -> Callable[[Batches], Batches]:
+def nearest(
+    k: int, min_square: float | None, decimals: int, shrinkage: float = 0
+) -> Callable[[Batches], Batches]:
     """For one tile: each query's ``k`` most similar candidates, ties going to the smaller id.
 
     Similarity is the cosine over shared features, and needs both sums of squares to reach
-    ``min_square``. If that is None, the vectors have unit length and it is their inner product.
+    ``min_square``. If that is None, the vectors have unit length and it is their inner product,
+    times n / (n + ``shrinkage``) for n shared features. It must exceed the query's ``floor``.
     """
 
     def best(sums: Columns) -> Columns:
         if min_square is None:
-            rows, similarity = np.arange(len(sums["dot"])), sums["dot"]
+            trust = sums["n_shared"] / (sums["n_shared"] + shrinkage)
+            rows, similarity = np.arange(len(trust)), sums["dot"] * trust
         else:
             rows = np.flatnonzero(np.minimum(sums["own"], sums["other"]) >= min_square)
             similarity = sums["dot"][rows] / np.sqrt(sums["own"][rows] * sums["other"][rows])
         similarity = similarity.round(decimals) + 0.0
+        in_reach = similarity > sums["floor"][0]
         if len(rows) > k:
-            in_reach = similarity >= np.partition(similarity, -k)[-k]
-            rows, similarity = rows[in_reach], similarity[in_reach]
+            in_reach &= similarity >= np.partition(similarity, -k)[-k]
+        rows, similarity = rows[in_reach], similarity[in_reach]
         order = np.argsort(-similarity, kind="stable")[:k]
         return {
             "id": sums["id"][rows[order]],
@@ -74,23 +79,60 @@ def project(basis) -> Callable[[Batches], Batches]:
     return run
 
 
-def times_matrix(matrix: np.ndarray) -> Callable[[Batches], Batches]:
-    """Multiply each row's dense ``vector``, its last column, by a small matrix."""
+def project_back(basis) -> Callable[[Batches], Batches]:
+    """A partition's share of the transposed vectors times their :func:`project` scores.
+
+    Yields a ``vector`` for each feature's ``row``, and in one more row the sum of the scores.
+    """
 
     def run(batches: Batches) -> Batches:
+        known_features, matrix, offset = basis.value
+        total = np.zeros((len(matrix) + 1, matrix.shape[1]))
         for batch in batches:
-            product = _as_lists(_as_matrix(batch["vector"]) @ matrix)
-            yield batch.drop_columns("vector").append_column("vector", product)
+            _, bounds, features, z = _unpack(pa.Table.from_batches([batch]))
+            rows = np.searchsorted(known_features, features)
+            for column, start, sums in zip(matrix.T, offset, total.T):
+                scores = start + np.add.reduceat(z * column[rows], bounds[:-1])
+                sums[:-1] += np.bincount(rows, z * np.repeat(scores, np.diff(bounds)), len(matrix))
+                sums[-1] += scores.sum()
+        yield pa.record_batch({"row": np.arange(len(total)), "vector": _as_lists(total)})
 
     return run
 
 
-def gram(batches: Batches) -> Batches:
-    """A partition's share of the inner products of the columns that its dense vectors form."""
-    total = sum(block.T @ block for block in (_as_matrix(batch["vector"]) for batch in batches))
-    if np.ndim(total):
-        rows = np.arange(len(total), dtype=np.int32)
-        yield pa.record_batch({"row": rows, "vector": _as_lists(total)})
+def best_products(movies, k: int, threshold: float, decimals: int) -> Callable[[Batches], Batches]:
+    """Each user's ``k`` largest products above ``threshold`` with a broadcast table of vectors.
+
+    The table is sorted by ``movie_id``. The movies that a user has ``rated`` are passed over.
+    """
+
+    def lists(ids: np.ndarray, vectors: np.ndarray, users: pa.RecordBatch) -> Iterator[Columns]:
+        tastes = _as_matrix(users["vector"])
+        for user_id, taste, rated in zip(users["user_id"].to_numpy(), tastes, users["rated"]):
+            products = taste @ vectors
+            if rated.is_valid:
+                places = np.searchsorted(ids, rated.values) % len(ids)
+                products[places[ids[places] == rated.values.to_numpy()]] = -np.inf
+            # Rounding can only bring in products that are this close to the last place.
+            last = np.partition(products, -k)[-k] if len(ids) > k else threshold
+            near = np.flatnonzero(products >= max(last, threshold) - 2 * 10.0**-decimals)
+            rounded = products[near].round(decimals)
+            order = np.argsort(-rounded, kind="stable")[:k]
+            order = order[rounded[order] > threshold]
+            yield {
+                "user_id": np.full(len(order), user_id),
+                "movie_id": ids[near[order]],
+                "prediction": rounded[order],
+            }
+
+    def run(batches: Batches) -> Batches:
+        ids = movies.value["movie_id"].to_numpy()
+        for users in batches:
+            if len(ids):
+                vectors = _as_matrix(movies.value["vector"].combine_chunks()).T.copy()
+                yield from _batched(lists(ids, vectors, users))
+
+    return run
 
 
 def solve_ridge(penalties: list[float]) -> Callable[[Batches], Batches]:
@@ -114,6 +156,7 @@ def _sums_per_query(tile: Batches, is_partner: np.ufunc) -> Iterator[Columns]:
     vectors = pa.Table.from_batches(tile)
     is_query = vectors["is_query"].to_numpy()
     query_ids, query_bounds, query_features, query_z = _unpack(vectors.filter(is_query))
+    floors = vectors["floor"].to_numpy()[is_query]
     ids, bounds, features, z = _unpack(vectors.filter(~is_query).sort_by("id"))
 
     # An inverted index: the candidates' entries by feature, and each query entry's run within it.
@@ -123,7 +166,7 @@ def _sums_per_query(tile: Batches, is_partner: np.ufunc) -> Iterator[Columns]:
     run_starts = np.searchsorted(features, query_features, side="left")
     run_sizes = np.searchsorted(features, query_features, side="right") - run_starts
 
-    for query_id, first, last in zip(query_ids, query_bounds, query_bounds[1:]):
+    for query_id, floor, first, last in zip(query_ids, floors, query_bounds, query_bounds[1:]):
         sizes = run_sizes[first:last]
         ends = np.cumsum(sizes)
         hits = np.arange(ends[-1]) + np.repeat(run_starts[first:last] - (ends - sizes), sizes)
@@ -132,12 +175,13 @@ def _sums_per_query(tile: Batches, is_partner: np.ufunc) -> Iterator[Columns]:
         partners = np.flatnonzero((shared > 0) & is_partner(ids, query_id))
         if len(partners):
             yield {
-                "id": np.broadcast_to(query_id, len(partners)),
+                "id": np.full(len(partners), query_id),
                 "neighbor_id": ids[partners],
                 "n_shared": shared[partners],
                 "dot": np.bincount(owner, own * other)[partners],
                 "own": np.bincount(owner, own * own)[partners],
                 "other": np.bincount(owner, other * other)[partners],
+                "floor": np.full(len(partners), floor),
             }
 
 

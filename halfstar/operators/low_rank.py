@@ -1,41 +1,46 @@
 """The leading singular directions of a user-by-movie matrix, which stays sparse throughout.
 
-There are two routes, chosen by the counted number of movies. Up to a limit, Spark reduces the users
-to the movie-by-movie matrix of inner products, whose size does not depend on their number, and only
-that is collected and decomposed. Beyond it, subspace iteration keeps the directions in a table and
-collects nothing but their few inner products with each other.
+Spark sums over the users, and what is collected has one row per movie. A few directions are found
+by iteration, at one pass over the users per step. The whole spectrum takes the movies' inner
+products. Either is refused beforehand if the catalogue is too large for it.
 """
 
 import logging
 import math
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import dot, plus_multiple
 from halfstar.operators import kernels
 from halfstar.operators.joins import Lookup, look_up, look_up_all
-from halfstar.operators.sampling import DEFAULT_SEED, noise_vector
-from halfstar.operators.similarity import as_vectors, pack, shared_sums
+from halfstar.operators.sampling import DEFAULT_SEED
+from halfstar.operators.similarity import as_vectors, pack_shards, shared_sums
 from halfstar.sources.schemas import ID_COLUMNS
-from halfstar.sources.scratch import materialize, materialize_with_totals, release
+from halfstar.sources.scratch import materialize, materialize_with_totals, tidy
 
 logger = logging.getLogger(__name__)
 
+# The largest array that is gathered in the calling process, which needs about five times as much.
+COLLECTED_BYTES = 2 * 1024**3
+# Directions up to this size are broadcast. Larger ones are joined to the cells as a table.
+BROADCAST_BYTES = 64 * 1024**2
 PRODUCTS_PER_FETCH = 20_000_000
-FIRST_WIDTH = 32
+
+# Each step adds this many directions beyond the rank, and the basis holds this many steps.
+SPARE_DIRECTIONS = 22
+STEPS_PER_RESTART = 16
 MAX_ITERATIONS = 300
 # A direction has converged when its residual is this share of its eigenvalue.
-TOLERANCE = 1e-6
-# An eigenvalue below this share of the largest is rounding noise.
-NEGLIGIBLE = 1e-12
-
-# Given the leading eigenvalues, how many to keep. It may ask for more than it was shown.
-RankRule = Callable[[np.ndarray], int]
+TOLERANCE = 1e-9
+# Anything below this share of the largest eigenvalue is rounding noise.
+NEGLIGIBLE = 1e-13
 
 
 class Factors(NamedTuple):
@@ -72,133 +77,146 @@ class ShiftedMatrix:
         )
         if per_movie is not None:
             columns = columns.join(per_movie, "movie_id")
-        self.columns, totals = materialize_with_totals(
+        columns, totals = materialize_with_totals(
             columns.withColumn("users", F.lit(self.users)).withColumn("shift", shift),
             squares=F.expr("sum(squares + 2 * sum * shift + users * shift * shift)"),
         )
         self.movies: int = totals["rows"]
         self.sum_of_squares: float = totals["squares"] or 0.0
 
-    def factorize(self, rank_rule: RankRule, max_collected_movies: int) -> Factors:
-        """The best approximation of the rank that ``rank_rule`` chooses."""
-        if self.movies <= max_collected_movies:
-            return self._from_inner_products(rank_rule)
-        return self._by_subspace_iteration(rank_rule)
-
-    def _from_inner_products(self, rank_rule: RankRule) -> Factors:
-        spark = self.cells.sparkSession
-        columns = self.columns.select("movie_id", "sum", "squares", "shift").toArrow()
-        ids, sums, squares, shift = (c.to_numpy() for c in columns.sort_by("movie_id").columns)
-        products = self._sparse_products(ids, squares)
-        products += np.outer(sums, shift) + np.outer(shift, sums + self.users * shift)
-        values, directions = _eigenpairs(products)
-        rank = rank_rule(values)
-        directions = directions[:, :rank]
+        self._require_room(4)
+        columns = columns.select("movie_id", "sum", "squares", "shift").toArrow()
+        self._ids, self._sums, self._squares, self._shift = (
+            column.to_numpy() for column in columns.sort_by("movie_id").columns
+        )
 
-        basis = spark.sparkContext.broadcast((ids, directions, shift @ directions))
-        rows = pack(as_vectors(self.cells, "user_id", "movie_id"))
-        users = rows.mapInArrow(kernels.project(basis), "id BIGINT, scores ARRAY<DOUBLE>")
-        loadings = pa.array(list(directions), pa.list_(pa.float64()))
-        movies = spark.createDataFrame(pa.table({"movie_id": ids, "loadings": loadings}))
-        return Factors(users.withColumnRenamed("id", "user_id"), movies, values[:rank])
+    def leading_factors(self, rank: int) -> Factors:
+        """The best approximation of a small ``rank``, by restarted block Lanczos iteration.
 
-    def _sparse_products(self, ids: np.ndarray, squares: np.ndarray) -> np.ndarray:
+        Raises:
+            ArithmeticError: The directions have not converged after ``MAX_ITERATIONS`` steps.
+        """
+        width = rank + SPARE_DIRECTIONS
+        self._require_room(width * STEPS_PER_RESTART)
+        basis = images = np.empty((self.movies, 0))
+        if not self.movies:
+            return self._factors(basis, np.empty(0))
+
+        block = np.random.default_rng(DEFAULT_SEED).normal(size=(self.movies, width))
+        for iteration in range(1, MAX_ITERATIONS + 1):
+            block = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
+            basis, images = np.hstack([basis, block]), np.hstack([images, self._gram_times(block)])
+            values, rotation = _eigenpairs(basis.T @ images)
+            values, directions = values[:width], basis @ rotation[:, :width]
+            block = images @ rotation[:, :width] - directions * values
+            settled = np.linalg.norm(block, axis=0) <= TOLERANCE * values + NEGLIGIBLE * values[0]
+            if settled[:rank].all():
+                logger.info("%d directions converged after %d iterations.", rank, iteration)
+                return self._factors(directions[:, :rank], values[:rank])
+            if basis.shape[1] >= width * STEPS_PER_RESTART:
+                basis, images = directions, images @ rotation[:, :width]
+        raise ArithmeticError(f"The directions have not converged in {MAX_ITERATIONS} iterations.")
+
+    def factors_by_spectrum(self, rank_rule: Callable[[np.ndarray], int]) -> Factors:
+        """The best approximation of the rank that ``rank_rule`` picks from all the eigenvalues."""
+        self._require_room(self.movies)
+        products = self._sparse_products()
+        products += np.outer(self._sums, self._shift)
+        products += np.outer(self._shift, self._sums + self.users * self._shift)
+        values, directions = _eigenpairs(products)
+        rank = rank_rule(values)
+        return self._factors(directions[:, :rank], values[:rank])
+
+    def _require_room(self, numbers_per_movie: int) -> None:
+        needed = 8 * self.movies * numbers_per_movie
+        if needed > COLLECTED_BYTES:
+            raise MemoryError(
+                f"Decomposing {self.movies} movies collects {needed} bytes, and the limit "
+                f"COLLECTED_BYTES is {COLLECTED_BYTES}. Raise it, or keep fewer movies."
+            )
+
+    @cached_property
+    def _rows(self) -> DataFrame:
+        """Each user's cells in one row. The checked number of movies bounds them."""
+        return materialize(pack_shards(as_vectors(self.cells, "user_id", "movie_id"), shards=1))
+
+    def _sparse_products(self) -> np.ndarray:
         sums = shared_sums(as_vectors(self.cells, "movie_id", "user_id"))
-        upper = pack(as_vectors(sums.withColumnRenamed("dot", "z"), "id", "neighbor_id"))
-        fetches = math.ceil(len(ids) ** 2 / 2 / PRODUCTS_PER_FETCH)
+        upper = pack_shards(as_vectors(sums.withColumnRenamed("dot", "z"), "id", "neighbor_id"), 1)
+        fetches = math.ceil(self.movies**2 / 2 / PRODUCTS_PER_FETCH)
         if fetches > 1:
             upper = materialize(upper)
-        products = np.diag(squares)
+        products = np.diag(self._squares)
         for fetch in range(fetches):
             rows = upper.where(F.pmod(F.xxhash64("id"), F.lit(fetches)) == fetch).toArrow()
-            for row, entries in zip(np.searchsorted(ids, rows["id"]), rows["entries"]):
+            for row, entries in zip(np.searchsorted(self._ids, rows["id"]), rows["entries"]):
                 others, values = (field.to_numpy() for field in entries.values.flatten())
-                columns = np.searchsorted(ids, others)
+                columns = np.searchsorted(self._ids, others)
                 products[row, columns] = products[columns, row] = values
         return products
 
-    def _by_subspace_iteration(self, rank_rule: RankRule) -> Factors:
-        start = noise_vector(DEFAULT_SEED, "basis", "movie_id", FIRST_WIDTH)
-        basis = materialize(self.columns.select("movie_id", start.alias("vector")))
-        for iteration in range(1, MAX_ITERATIONS + 1):
-            scores = materialize(self._times(basis))
-            image = self._transposed_times(scores).withColumnRenamed("vector", "image")
-            paired = basis.join(image, "movie_id")
-            paired = materialize(paired.selectExpr("movie_id", "concat(vector, image) AS vector"))
-            release(basis, scores)
-
-            values, mix, lengths = _ritz_pairs(_inner_products(paired))
-            is_exhausted = values.sum() >= self.sum_of_squares * (1 - NEGLIGIBLE)
-            rank = min(rank_rule(values), len(values)) if is_exhausted else rank_rule(values)
-            settled = lengths**2 - values**2 <= (TOLERANCE * values) ** 2
-            if is_exhausted or (rank <= len(values) and settled[:rank].all()):
-                break
-            if iteration == MAX_ITERATIONS:
-                logger.warning("The directions had not converged after %d iterations.", iteration)
-                break
-            # Directions converge fast only when the basis reaches well past the last one kept.
-            added = max(0, 2 * rank - len(values))
-            fresh = noise_vector(DEFAULT_SEED, f"basis {iteration}", "movie_id", added)
-            images = _mixed(paired, np.vstack([0 * mix, mix / lengths]))
-            basis = materialize(images.withColumn("vector", F.concat("vector", fresh)))
-            release(paired)
-
-        basis = materialize(_mixed(paired, np.vstack([mix, 0 * mix])[:, :rank]))
-        users = self._times(basis).withColumnRenamed("vector", "scores")
-        return Factors(users, basis.withColumnRenamed("vector", "loadings"), values[:rank])
-
-    def _times(self, basis: DataFrame) -> DataFrame:
-        """The matrix times a vector per movie, which gives a vector per user."""
-        shared = _total(self.columns.join(basis, "movie_id"), F.col("shift"))
-        own = _weighted_sums(look_up(self.cells, basis, "movie_id"), F.col("z"), "user_id")
-        return own.withColumn("vector", plus_multiple("vector", F.lit(1.0), shared))
-
-    def _transposed_times(self, scores: DataFrame) -> DataFrame:
-        """The transposed matrix times a vector per user, which gives a vector per movie."""
-        total = _total(scores, F.lit(1.0))
-        own = _weighted_sums(look_up(self.cells, scores, "user_id"), F.col("z"), "movie_id")
-        shifted = plus_multiple("vector", F.col("shift"), total).alias("vector")
-        return own.join(self.columns, "movie_id").select("movie_id", shifted)
-
-
-def _weighted_sums(rows: DataFrame, weight: Column, *keys: str) -> DataFrame:
+    def _factors(self, directions: np.ndarray, squares: np.ndarray) -> Factors:
+        loadings = self._as_table(directions).select("movie_id", F.col("vector").alias("loadings"))
+        return Factors(self._times(directions).toDF("user_id", "scores"), loadings, squares)
+
+    def _times(self, directions: np.ndarray) -> DataFrame:
+        """The matrix times the directions: a ``vector`` per user."""
+        if directions.nbytes <= BROADCAST_BYTES:
+            kernel = kernels.project(self._broadcast(directions))
+            scores = self._rows.mapInArrow(kernel, "id BIGINT, scores ARRAY<DOUBLE>")
+            return scores.toDF("user_id", "vector")
+        cells = look_up(self.cells, self._as_table(directions), "movie_id")
+        shifted = plus_multiple("vector", F.lit(1.0), (self._shift @ directions).tolist())
+        return _weighted_sums(cells, F.col("z"), "user_id").withColumn("vector", shifted)
+
+    def _gram_times(self, directions: np.ndarray) -> np.ndarray:
+        """The transposed matrix times the matrix times the directions."""
+        if directions.nbytes <= BROADCAST_BYTES:
+            shared = self._broadcast(directions)
+            kernel = kernels.project_back(shared)
+            sums = _collected_sums(self._rows.mapInArrow(kernel, "row BIGINT, vector ARRAY<DOUBLE>"))
+            shared.destroy()
+        else:
+            sums = self._joined_products(directions)
+        return sums[:-1] + np.outer(self._shift, sums[-1])
+
+    @tidy
+    def _joined_products(self, directions: np.ndarray) -> np.ndarray:
+        """What :func:`kernels.project_back` adds up to, without a broadcast of the directions."""
+        scores = materialize(self._times(directions))
+        rows = look_up(self.cells, self._as_table(directions[:, :0]).drop("vector"), "movie_id")
+        everyone = scores.withColumns({"row": F.lit(self.movies), "z": F.lit(1.0)})
+        terms = look_up(rows.drop("movie_id"), scores, "user_id").unionByName(everyone)
+        return _collected_sums(terms, F.col("z"))
+
+    def _broadcast(self, directions: np.ndarray) -> Broadcast:
+        context = self.cells.sparkSession.sparkContext
+        return context.broadcast((self._ids, directions, self._shift @ directions))
+
+    def _as_table(self, directions: np.ndarray) -> DataFrame:
+        vectors = pa.array(list(directions), pa.list_(pa.float64()))
+        table = pa.table({"movie_id": self._ids, "row": np.arange(self.movies), "vector": vectors})
+        return materialize(self.cells.sparkSession.createDataFrame(table))
+
+
+def _weighted_sums(rows: DataFrame, weight: Column, key: str) -> DataFrame:
     """Per key, the sum of ``weight`` times ``vector``, added up element by element."""
-    elements = rows.select(*keys, weight.alias("weight"), F.posexplode("vector"))
-    sums = elements.groupBy(*keys, "pos").agg(F.expr("sum(weight * col) AS total"))
+    elements = rows.select(key, weight.alias("weight"), F.posexplode("vector"))
+    sums = elements.groupBy(key, "pos").agg(F.expr("sum(weight * col) AS total"))
     ordered = F.sort_array(F.collect_list(F.struct("pos", "total")))
-    return sums.groupBy(*keys).agg(ordered["total"].alias("vector"))
-
-
-def _total(rows: DataFrame, weight: Column) -> list[float]:
-    return _weighted_sums(rows, weight).first().vector
-
-
-def _inner_products(rows: DataFrame) -> np.ndarray:
-    """The inner products of the columns that the rows' vectors form."""
-    partial = rows.select("vector").mapInArrow(kernels.gram, "row INT, vector ARRAY<DOUBLE>")
-    sums = _weighted_sums(partial, F.lit(1.0), "row")
-    return np.array([vector for _, vector in sorted(sums.collect())])
+    return sums.groupBy(key).agg(ordered["total"].alias("vector"))
 
 
-def _mixed(rows: DataFrame, mix: np.ndarray) -> DataFrame:
-    return rows.mapInArrow(kernels.times_matrix(mix), rows.schema)
-
-
-def _ritz_pairs(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best eigenpairs within a basis, from the inner products of the basis and its image.
-
-    Returns the eigenvalues, each eigenvector as a mix of the basis, and the length of its image.
-    """
-    (basis, mixed), (_, image) = (np.hsplit(half, 2) for half in np.vsplit(products, 2))
-    spreads, axes = _eigenpairs(basis, significant_only=True)
-    orthonormal = axes / np.sqrt(spreads)
-    values, rotation = _eigenpairs(orthonormal.T @ mixed @ orthonormal, significant_only=True)
-    mix = orthonormal @ rotation
-    return values, mix, np.sqrt(np.maximum(np.sum(mix * (image @ mix), axis=0), values**2))
+def _collected_sums(terms: DataFrame, weight: Column | float = 1.0) -> np.ndarray:
+    """The matrix whose every ``row`` is the sum of ``weight`` times ``vector`` over its terms."""
+    elements = terms.select("row", F.lit(weight).alias("weight"), F.posexplode("vector"))
+    sums = elements.groupBy("row", "pos").agg(F.expr("sum(weight * col)")).toArrow()
+    rows, columns, totals = (column.to_numpy() for column in sums.columns)
+    matrix = np.zeros((rows.max() + 1, columns.max() + 1))
+    matrix[rows, columns] = totals
+    return matrix
 
 
-def _eigenpairs(symmetric: np.ndarray, significant_only: bool = False) -> tuple[np.ndarray, ...]:
+def _eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh(symmetric)
-    values, vectors = np.maximum(values[::-1], 0), vectors[:, ::-1]
-    kept = np.count_nonzero(values > NEGLIGIBLE * values[0]) if significant_only else len(values)
-    return values[:kept], vectors[:, :kept]
+    return np.maximum(values[::-1], 0), vectors[:, ::-1]

@@ -29,6 +29,11 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*ID_COLUMNS).agg(F.sum("rating").alias("value"))
 
 
+def mean_cells(ratings: DataFrame) -> DataFrame:
+    """One row per rated pair. Its ``value`` is the mean of the pair's ratings."""
+    return ratings.groupBy(*ID_COLUMNS).agg(F.avg("rating").alias("value"))
+
+
 def indexed_cells(ratings: DataFrame) -> DataFrame:
     """The cells with dense row and column numbers from 1, and the number of ratings in each."""
 

@@ -1,22 +1,30 @@
-"""Each user's best unrated movies, without scoring every user against every movie.
+"""Each user's best unrated movies, without a row for every user and movie.
 
 Where all users agree on the order of the movies, a user's list is the first few places of that one
-ranking that the user has not rated. The work is linear in the number of ratings.
+ranking that the user has not rated. The work is linear in the number of ratings. Where tastes
+differ, each user is multiplied with blocks of the catalogue in place, and only the best leave.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import COMPARED_DECIMALS, comparable
 from halfstar.functions.scores import LIKE_THRESHOLD
+from halfstar.operators import kernels
 from halfstar.operators.joins import look_up
 from halfstar.operators.ranking import top_per_group, with_position
+from halfstar.operators.skew import spread
 from halfstar.sources.schemas import ID_COLUMNS
 from halfstar.sources.scratch import materialize, materialize_with_totals
+from halfstar.sources.tables import stack
 
 LIST_LENGTH = 10
 # The ranking is searched in pages of this many places, which bounds what is held per user.
 PAGE = 4096
+# The numbers in a block of movie vectors, which is broadcast: 32 MB.
+BLOCK_NUMBERS = 4_000_000
 
 
 def most_popular_unrated(
@@ -46,6 +54,33 @@ def best_additive_unrated(
     return best_predictions(predictions, threshold, length)
 
 
+def best_unrated_by_taste(
+    users: DataFrame,
+    movies: DataFrame,
+    ratings: DataFrame,
+    threshold: float = LIKE_THRESHOLD,
+    length: int = LIST_LENGTH,
+) -> DataFrame:
+    """For each user, the unrated movies with the highest ``prediction`` above ``threshold``.
+
+    The prediction is the inner product of the ``vector`` in ``users`` and that in ``movies``.
+    """
+    n_blocks = math.ceil((movies.agg(F.sum(F.size("vector"))).first()[0] or 1) / BLOCK_NUMBERS)
+    block_of_movie = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks))
+
+    def best_in(block: int) -> DataFrame:
+        offered = movies.where(block_of_movie == block).toArrow().sort_by("movie_id")
+        shared = users.sparkSession.sparkContext.broadcast(offered)
+        rated = ratings.where(block_of_movie == block).groupBy("user_id")
+        rated = rated.agg(F.collect_set("movie_id").alias("rated"))
+        return spread(users, "user_id").join(rated, "user_id", "left").mapInArrow(
+            kernels.best_products(shared, length, threshold, COMPARED_DECIMALS),
+            "user_id BIGINT, movie_id BIGINT, prediction DOUBLE",
+        )
+
+    return _best(stack(map(best_in, range(n_blocks))), "prediction", length)
+
+
 def best_predictions(
     predictions: DataFrame, threshold: float = LIKE_THRESHOLD, length: int = LIST_LENGTH
 ) -> DataFrame:

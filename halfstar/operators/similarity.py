@@ -7,6 +7,7 @@ is bounded whatever the skew, adds up its pairs in place, and passes on only eac
 candidates. Only vectors too long for one shard have their per-pair sums merged by a shuffle.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,21 +18,25 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import COMPARED_DECIMALS, comparable
 from halfstar.operators import kernels
-from halfstar.operators.joins import look_up
 from halfstar.operators.quantiles import Target, order_statistics
 from halfstar.operators.ranking import top_per_group
 from halfstar.operators.skew import spread
 from halfstar.session import map_concurrently
-from halfstar.sources.scratch import materialize, materialize_with_totals
+from halfstar.sources.scratch import materialize, materialize_with_totals, tidy
 from halfstar.sources.tables import stack
 
+logger = logging.getLogger(__name__)
+
 # A sum of squares below this is rounding noise, and gives a vector no direction.
 MIN_SQUARE = 1e-12
 
 NEIGHBORS_SCHEMA = "id BIGINT, neighbor_id BIGINT, similarity DOUBLE, n_shared BIGINT, rank INT"
-_SUMS_SCHEMA = (
-    "id BIGINT, neighbor_id BIGINT, n_shared BIGINT, dot DOUBLE, own DOUBLE, other DOUBLE"
+SUMS_SCHEMA = (
+    "id BIGINT, neighbor_id BIGINT, n_shared BIGINT, dot DOUBLE, own DOUBLE, other DOUBLE, "
+    "floor DOUBLE"
 )
+# A candidate must beat its query's floor. This one, below every cosine, lets all of them pass.
+NO_FLOOR = -2.0
 _MAX_TASKS = 50_000
 _WAVE_GROWTH = 6
 
@@ -70,12 +75,18 @@ def pack(vectors: DataFrame, *keys: str) -> DataFrame:
     return vectors.groupBy("id", *keys).agg(entries)
 
 
+def pack_shards(vectors: DataFrame, shards: int) -> DataFrame:
+    """One row per vector and ``shard`` of the features, with its ``entries`` and no ``floor``."""
+    sharded = spread(vectors.withColumn("shard", _hashed("feature", shards)), "id", "shard")
+    return pack(sharded, "shard").withColumn("floor", F.lit(NO_FLOOR))
+
+
 def shared_sums(vectors: DataFrame, sizes: TileSizes = TileSizes()) -> DataFrame:
     """For each overlapping pair with ``id < neighbor_id``, the sums over its shared features.
 
     These are the count ``n_shared``, the products ``dot`` and the squares ``own`` and ``other``.
     """
-    return _Tiling(vectors, vectors, sizes).sums(ascending_only=True)
+    return _Tiling.of(vectors, vectors, sizes).sums(ascending_only=True)
 
 
 def similarities(vectors: DataFrame, sizes: TileSizes = TileSizes()) -> DataFrame:
@@ -90,6 +101,14 @@ def cosines(sums: DataFrame) -> DataFrame:
     return directed.select("id", "neighbor_id", cosine.alias("similarity"), "n_shared")
 
 
+def shrunken_products(sums: DataFrame, shrinkage: float) -> DataFrame:
+    """Turn the sums of unit vectors into ``similarity``, trusting few shared features less."""
+    trust = F.col("n_shared") / (F.col("n_shared") + shrinkage)
+    similarity = comparable(F.col("dot") * trust).alias("similarity")
+    return sums.select("id", "neighbor_id", similarity, "n_shared")
+
+
+@tidy
 def nearest_neighbors(
     queries: DataFrame, candidates: DataFrame, k: int, sizes: TileSizes = TileSizes()
 ) -> DataFrame:
@@ -97,44 +116,51 @@ def nearest_neighbors(
 
     Negative similarities count, a vector is not its own neighbour, and ties go to the smaller id.
 
-    Candidates are searched in growing waves of ascending ids. A query that holds ``k`` neighbours
-    of similarity 1 is settled, since no larger id can displace them. In sparse data most queries
-    settle early, because a single shared feature already gives a similarity of 1 or -1.
+    Candidates are searched in growing waves of ascending ids. A query takes its k-th similarity
+    into the next wave as a floor, so that tiles pass on only candidates that would enter its list.
+    At a floor of 1 it is settled. In sparse data many queries settle early, because a single shared
+    feature already gives a similarity of 1 or -1.
     """
-    tiling = _Tiling(queries, candidates, sizes)
-    ends = _wave_ends(candidates, tiling.candidate_ids, sizes.first_wave * k)
-    if not ends:
+    _require_positive(k)
+    tiling = _Tiling.of(queries, candidates, sizes)
+    ranks = []
+    while 2 * (size := sizes.first_wave * k * _WAVE_GROWTH ** len(ranks)) < tiling.candidates.ids:
+        ranks.append(size)
+    if not ranks:
         return materialize(tiling.nearest(k))
 
     # A query without direction has no neighbours, so it would stay unsettled through every wave.
     squares = queries.groupBy("id").agg(F.expr("sum(z * z) AS square"))
-    directed = materialize(squares.where(F.col("square") >= MIN_SQUARE).select("id"))
-    queries = look_up(queries, directed, "id", how="semi")
+    directed = tiling.queries.rows.join(squares.where(F.col("square") >= MIN_SQUARE), "id", "semi")
+    pending, packed = map_concurrently(
+        queries.sparkSession, _Side.stored, [directed, tiling.candidates.rows]
+    )
 
     finished: list[DataFrame] = []
     carried: list[DataFrame] = []
-    for end in [*ends, None]:
-        in_wave = F.lit(True) if end is None else F.col("id") <= end
-        found = _Tiling(queries, candidates.where(in_wave), sizes).nearest(k)
+    waves = _waves(packed.rows, ranks)
+    for wave in waves:
+        logger.info("Comparing %d queries with %d candidates.", pending.ids, wave.ids)
+        found = _Tiling(pending, wave, tiling.shards, sizes).nearest(k)
         best = materialize(best_per_query(stack([found, *carried]), k) if carried else found)
-        if end is None:
-            finished.append(best)
-            break
-        settled = best.where((F.col("rank") == k) & (F.col("similarity") == 1)).select("id")
+        if wave is waves[-1]:
+            return materialize(stack([*finished, best]))
+        floors = best.where(F.col("rank") == k).select("id", F.col("similarity").alias("floor"))
+        settled = floors.where("floor = 1")
         finished.append(best.join(settled, "id", "semi"))
         carried = [best.join(settled, "id", "anti")]
-        candidates = candidates.where(~in_wave)
-        queries, pending = materialize_with_totals(look_up(queries, settled, "id", how="anti"))
-        if not pending["rows"]:
+        raised = pending.rows.drop("floor").join(floors, "id", "left").fillna({"floor": NO_FLOOR})
+        pending = _Side.stored(raised.where("floor < 1"))
+        if not pending.ids:
             break
     return materialize(stack(finished))
 
 
 def nearest_unit_vectors(
-    queries: DataFrame, candidates: DataFrame, k: int, sizes: TileSizes = TileSizes()
+    queries: DataFrame, candidates: DataFrame, k: int, shrinkage: float = 0
 ) -> DataFrame:
-    """Like :func:`nearest_neighbors`, by the cosine of whole vectors that have length 1."""
-    return _Tiling(queries, candidates, sizes).nearest(k, unit_length=True)
+    """Like :func:`nearest_neighbors`, by the :func:`shrunken_products` of vectors of length 1."""
+    return _Tiling.of(queries, candidates, TileSizes()).nearest(k, shrinkage)
 
 
 def best_per_query(pairs: DataFrame, k: int) -> DataFrame:
@@ -142,65 +168,84 @@ def best_per_query(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, k, "id", F.desc("similarity"), "neighbor_id")
 
 
-class _Tiling:
-    """A division of one comparison into tiles, chosen from the measured shape of its two sides."""
+class _Side(NamedTuple):
+    """Packed vectors, as rows of ``id``, ``shard``, ``entries`` and ``floor``, and their size."""
 
-    def __init__(self, queries: DataFrame, candidates: DataFrame, sizes: TileSizes) -> None:
-        spark = queries.sparkSession
-        sides = [queries] if queries is candidates else [queries, candidates]
-        shapes = map_concurrently(spark, _measure, sides)
-        self.queries, self.candidates = queries, candidates
-        self.candidate_ids = shapes[-1].ids
-        self.shards = _pieces(max(shape.features for shape in shapes), sizes.features)
+    rows: DataFrame
+    entries: int
+    ids: int
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "_Side":
+        rows, totals = materialize_with_totals(rows, entries=F.sum(F.size("entries")))
+        return cls(rows, totals["entries"] or 0, totals["rows"])
 
-        def blocks(shape: _Shape) -> int:
-            by_entries = _pieces(shape.entries, sizes.entries * self.shards)
-            return max(by_entries, _pieces(shape.ids, sizes.ids))
 
-        self.candidate_blocks = blocks(shapes[-1])
-        cores = spark.sparkContext.defaultParallelism
-        to_fill_cluster = _pieces(cores, self.candidate_blocks * self.shards)
-        self.query_blocks = max(blocks(shapes[0]), min(to_fill_cluster, _pieces(shapes[0].ids, 64)))
+class _Tiling:
+    """A division of one comparison into tiles, chosen from the measured shape of its two sides."""
+
+    def __init__(self, queries: _Side, candidates: _Side, shards: int, sizes: TileSizes) -> None:
+        def blocks(side: _Side) -> int:
+            return max(_pieces(side.entries, sizes.entries * shards), _pieces(side.ids, sizes.ids))
+
+        self.queries, self.candidates, self.shards = queries, candidates, shards
+        self.candidate_blocks = blocks(candidates)
+        cores = queries.rows.sparkSession.sparkContext.defaultParallelism
+        to_fill_cluster = _pieces(cores, self.candidate_blocks * shards)
+        self.query_blocks = max(blocks(queries), min(to_fill_cluster, _pieces(queries.ids, 64)))
+
+    @classmethod
+    def of(cls, queries: DataFrame, candidates: DataFrame, sizes: TileSizes) -> "_Tiling":
+        tables = [queries] if queries is candidates else [queries, candidates]
+        shapes = map_concurrently(queries.sparkSession, _measure, tables)
+        shards = _pieces(max(shape.features for shape in shapes), sizes.features)
+        sides = [
+            _Side(pack_shards(vectors, shards), shape.entries, shape.ids)
+            for vectors, shape in zip(tables, shapes)
+        ]
+        return cls(sides[0], sides[-1], shards, sizes)
 
     def sums(self, ascending_only: bool = False) -> DataFrame:
-        sums = self._per_tile(kernels.pair_sums(ascending_only), _SUMS_SCHEMA)
+        sums = self._per_tile(kernels.pair_sums(ascending_only), SUMS_SCHEMA).drop("floor")
         if self.shards == 1:
             return sums
         totals = [F.sum(name).alias(name) for name in ("n_shared", "dot", "own", "other")]
         return sums.groupBy("id", "neighbor_id").agg(*totals)
 
-    def nearest(self, k: int, unit_length: bool = False) -> DataFrame:
-        if k < 1:
-            raise ValueError(f"The number of neighbours must be positive, not {k}.")
+    def nearest(self, k: int, shrinkage: float | None = None) -> DataFrame:
+        """By cosine over shared features, or given a ``shrinkage``, by product of unit vectors."""
+        _require_positive(k)
         if self.shards == 1:
-            kernel = kernels.nearest(k, None if unit_length else MIN_SQUARE, COMPARED_DECIMALS)
+            min_square = MIN_SQUARE if shrinkage is None else None
+            kernel = kernels.nearest(k, min_square, COMPARED_DECIMALS, shrinkage or 0)
             best = self._per_tile(kernel, NEIGHBORS_SCHEMA)
             return best if self.candidate_blocks == 1 else best_per_query(best, k)
-        if unit_length:
-            product = comparable("dot").alias("similarity")
-            return best_per_query(self.sums().select("id", "neighbor_id", product, "n_shared"), k)
-        return best_per_query(cosines(self.sums()), k)
+        if shrinkage is None:
+            return best_per_query(cosines(self.sums()), k)
+        return best_per_query(shrunken_products(self.sums(), shrinkage), k)
 
     def _per_tile(self, kernel: Callable, schema: str) -> DataFrame:
-        queries = self._copies(
-            self.queries, _hashed("id", self.query_blocks), _every(self.candidate_blocks)
-        )
-        candidates = self._copies(
-            self.candidates, _every(self.query_blocks), _hashed("id", self.candidate_blocks)
-        )
-        both = queries.withColumn("is_query", F.lit(True)).unionByName(
-            candidates.withColumn("is_query", F.lit(False))
-        )
+        if self.queries is self.candidates:
+            both = self.queries.rows.withColumn("is_query", F.explode(F.lit([True, False])))
+        else:
+            both = self.queries.rows.withColumn("is_query", F.lit(True)).unionByName(
+                self.candidates.rows.withColumn("is_query", F.lit(False))
+            )
+        # A query goes to each tile of its block's row, and a candidate to each of its column.
+        is_query, rows, columns = F.col("is_query"), self.query_blocks, self.candidate_blocks
+        across = F.explode(F.sequence(F.lit(0), F.when(is_query, columns).otherwise(rows) - 1))
+        row = F.when(is_query, _hashed("id", rows)).otherwise(F.col("across"))
+        column = F.when(is_query, F.col("across")).otherwise(_hashed("id", columns))
+        tile = ((F.col("shard") * rows + row) * columns + column).cast("int").alias("tile")
+        tiles = both.withColumn("across", across).select(tile, "is_query", "id", "entries", "floor")
         # Tiles are heavy for their size in bytes, so each gets its own task and none are merged.
-        tasks = min(self.shards * self.query_blocks * self.candidate_blocks, _MAX_TASKS)
-        return both.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(kernel, schema)
+        tasks = min(self.shards * rows * columns, _MAX_TASKS)
+        return tiles.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(kernel, schema)
 
-    def _copies(self, vectors: DataFrame, row: Column, column: Column) -> DataFrame:
-        sharded = vectors.withColumn("shard", _hashed("feature", self.shards))
-        packed = pack(spread(sharded, "id", "shard"), "shard")
-        tile = f"int((shard * {self.query_blocks} + row) * {self.candidate_blocks} + col) AS tile"
-        placed = packed.withColumn("row", row).withColumn("col", column)
-        return placed.selectExpr(tile, "id", "entries")
+
+def _require_positive(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"The number of neighbours must be positive, not {k}.")
 
 
 def _measure(vectors: DataFrame) -> _Shape:
@@ -208,27 +253,19 @@ def _measure(vectors: DataFrame) -> _Shape:
     return _Shape(*vectors.agg(*counts).first())
 
 
-def _wave_ends(candidates: DataFrame, ids: int, first_wave: int) -> list[int]:
-    """The largest candidate id of each wave but the last."""
-    ranks = []
-    while 2 * (size := first_wave * _WAVE_GROWTH ** len(ranks)) < ids:
-        ranks.append(f"least(n, {size})")
-    if not ranks:
-        return []
-    distinct, span = materialize_with_totals(
-        candidates.select("id").distinct(), low=F.min("id"), high=F.max("id")
-    )
-    targets = [Target(rank, (span["low"], span["high"])) for rank in ranks]
-    return order_statistics(distinct, "id", targets)[0].values
+def _waves(packed: DataFrame, ranks: list[int]) -> list[_Side]:
+    """Cut stored vectors after the ids of the given ``ranks``."""
+    span = tuple(packed.agg(F.min("id"), F.max("id")).first())
+    targets = [Target(f"least(n, {rank})", span) for rank in ranks]
+    ends = order_statistics(packed, "id", targets)[0].values
+    wave = sum((F.col("id") > end).cast("int") for end in ends)
+    shapes = packed.groupBy(wave).agg(F.sum(F.size("entries")), F.count("*")).collect()
+    return [_Side(packed.where(wave == number), *shape) for number, *shape in sorted(shapes)]
 
 
 def _hashed(key: str, pieces: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(pieces))
 
 
-def _every(pieces: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))
-
-
 def _pieces(total: int, size: int) -> int:
     return max(1, math.ceil(total / size))

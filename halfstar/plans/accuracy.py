@@ -10,15 +10,17 @@ from halfstar.jobs import report, train
 from halfstar.models.additive import fit_effects
 from halfstar.models.effects import TWO_FACTORS
 from halfstar.plans.inputs import DataFolder
-from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.scratch import scratch_folder, tidy
 
 
+@tidy
 def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of predicting the training mean for every tuning rating."""
     data = DataFolder(spark, data_dir)
     return errors.mean_baseline(data.ratings(), data.ratings("tuning_ratings"))
 
 
+@tidy
 def sweep_two_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning error of the movie and user model at each penalty from 4 to 6."""
     data = DataFolder(spark, data_dir)
@@ -26,59 +28,79 @@ def sweep_two_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.drop("n_missing")
 
 
+@tidy
 def sweep_five_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning error of the five-effect model at each penalty from 4 to 6."""
     data = DataFolder(spark, data_dir)
     return tuning.sweep_penalty(data.model_input(), data.model_input("tuning_ratings"))
 
 
-def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def cross_validate_lambda(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Four folds' error curves over the penalties 0 to 7, and the mean of their best penalties."""
     data = DataFolder(spark, data_dir)
-    return train.cross_validate(data.ratings(), data.movies(), scratch_folder(spark, "folds"))
+    output_dir = output_dir or scratch_folder(spark, "folds")
+    return train.cross_validate(data.ratings(), data.movies(), output_dir)
 
 
+@tidy
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning error of the five-effect model when each factor in turn is left out."""
     data = DataFolder(spark, data_dir)
     return tuning.ablation(data.model_input(), data.model_input("tuning_ratings"))
 
 
-def refit_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def refit_and_validate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The holdout error of the tuned model, refitted on training and tuning ratings and saved."""
     sets = DataFolder(spark, data_dir).train_test_validation()
-    return train.tune_and_save(*sets, scratch_folder(spark, "refitted"))
+    output_dir = output_dir or scratch_folder(spark, "refitted")
+    return train.tune_and_save(*sets, output_dir)
 
 
+@tidy
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four ever richer models and the validated last one, with each step's improvement."""
     sets = DataFolder(spark, data_dir).train_test_validation()
     return select_model(*sets).leaderboard.drop("n_fit", "n_eval")
 
 
-def archive_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def archive_to_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The leaderboard of the whole batch job on the archive's raw lines."""
     paths = DataFolder(spark, data_dir).archive_paths()
-    return train.train_from_archive(spark, *paths, scratch_folder(spark, "training"))
+    output_dir = output_dir or scratch_folder(spark, "training")
+    return train.train_from_archive(spark, *paths, output_dir)
 
 
-def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def full_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The results of every model in the whole analysis of the archive."""
     paths = DataFolder(spark, data_dir).archive_paths()
-    return report.full_report(spark, *paths, scratch_folder(spark, "report"))
+    output_dir = output_dir or scratch_folder(spark, "report")
+    return report.full_report(spark, *paths, output_dir)
 
 
+@tidy
 def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's error under a movie and user model fitted on the ratings before it."""
     return quarterly_backtest(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning error with and without shrinkage, by the movie's or user's training ratings."""
     data = DataFolder(spark, data_dir)
     return errors.error_by_support(data.ratings(), data.ratings("tuning_ratings"))
 
 
+@tidy
 def check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's strict holdout error, and the rows it cannot score, by factor."""
     data = DataFolder(spark, data_dir)
@@ -86,16 +108,19 @@ def check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.check_predictions(model, data.model_input("holdout_ratings"))
 
 
+@tidy
 def error_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's holdout bias and error per genre string."""
     return errors.error_by_group(_scored_holdout(spark, data_dir), "genres")
 
 
+@tidy
 def like_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the final model tells whether a holdout score is above 3.5."""
     return errors.like_confusion(_scored_holdout(spark, data_dir))
 
 
+@tidy
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's holdout RMSE with a 95% resampling interval."""
     return rmse_interval(_scored_holdout(spark, data_dir))

@@ -8,25 +8,30 @@ from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS
 from halfstar.models.inspection import extremes, movie_effects
 from halfstar.models.joint import fit_jointly
 from halfstar.plans.inputs import DataFolder
+from halfstar.sources.scratch import tidy
 from halfstar.sources.schemas import RATING_COLUMNS
 
 
+@tidy
 def movie_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, a bias per movie and then a bias per user, without shrinkage."""
     model = fit_effects(DataFolder(spark, data_dir).ratings(), TWO_FACTORS, penalty=0.0)
     return model.effects("id", "bigint").withColumn("effect", comparable("effect"))
 
 
+@tidy
 def reg_movie_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, and movie and user biases shrunk towards zero."""
     return fit_effects(DataFolder(spark, data_dir).ratings(), TWO_FACTORS).effects("id", "bigint")
 
 
+@tidy
 def five_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved final model: shrunken effects of movie, user, genres, movie age and week."""
     return AdditiveEffectsModel.load(DataFolder(spark, data_dir).saved_model()).effects()
 
 
+@tidy
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout ratings with the saved model's prediction and each effect's part in it."""
     data = DataFolder(spark, data_dir)
@@ -35,29 +40,34 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*RATING_COLUMNS, *model.effect_columns, "prediction")
 
 
+@tidy
 def label_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated movie's title, number of ratings, and bias before and after shrinkage."""
     data = DataFolder(spark, data_dir)
     return movie_effects(data.ratings(), data.movies())
 
 
+@tidy
 def movie_effect_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and worst movies by raw bias, which mostly shows how few ratings they have."""
     return extremes(label_movie_effects(spark, data_dir), "raw_effect")
 
 
+@tidy
 def regularized_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and worst movies once small samples are discounted."""
     return extremes(label_movie_effects(spark, data_dir), "reg_effect")
 
 
+@tidy
 def joint_two_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movie and user effects that together minimize the penalized squared error."""
     fit = fit_jointly(DataFolder(spark, data_dir).ratings(), TWO_FACTORS, tolerance=0.001)
-    return fit.model.effects("id", "bigint").where("factor != 'mean'")
+    return fit.converged_model().effects("id", "bigint").where("factor != 'mean'")
 
 
+@tidy
 def joint_five_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five effects that together minimize the penalized squared error."""
     fit = fit_jointly(DataFolder(spark, data_dir).model_input(), FIVE_FACTORS, tolerance=0.01)
-    return fit.model.effects().where("factor != 'mean'")
+    return fit.converged_model().effects().where("factor != 'mean'")

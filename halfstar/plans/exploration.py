@@ -6,9 +6,10 @@ from halfstar.jobs.explore import explore
 from halfstar.operators import loess, sketches, summaries
 from halfstar.operators.histogram import activity_histograms
 from halfstar.plans.inputs import DataFolder
-from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.scratch import scratch_folder, tidy
 
 
+@tidy
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users, movies and mean score of the training, tuning and holdout ratings."""
     data = DataFolder(spark, data_dir)
@@ -16,70 +17,83 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.profile({name: data.raw(name) for name in names})
 
 
+@tidy
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and movies: overall, per week and per genre string."""
     return sketches.distinct_profile(DataFolder(spark, data_dir).model_input())
 
 
+@tidy
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How active and how generous each user is."""
     return summaries.user_stats(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How popular and how well liked each movie is."""
     return summaries.movie_stats(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each score is given."""
     return summaries.score_distribution(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per user and per movie, in 30 logarithmic bins each."""
     return activity_histograms(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean of the ratings of every genre string, popular or not."""
     data = DataFolder(spark, data_dir)
     return summaries.mean_by_genres(data.ratings(), data.movies()).dropna(subset="genres")
 
 
+@tidy
 def popular_genre_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The much-rated genre strings, ranked by mean score."""
     data = DataFolder(spark, data_dir)
     return summaries.rank_genres(summaries.popular_genres(data.ratings(), data.movies()))
 
 
+@tidy
 def popular_genre_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of the much-rated genre strings."""
     data = DataFolder(spark, data_dir)
     return summaries.popular_genre_rows(data.ratings(), data.movies())
 
 
+@tidy
 def mean_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score per nearest week of submission."""
     return summaries.mean_by_week(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def mean_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score per age of the movie."""
     data = DataFolder(spark, data_dir)
     return summaries.mean_by_period(data.ratings(), data.movies())
 
 
+@tidy
 def loess_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed course of the weekly mean score."""
     return loess.week_trend(mean_by_week(spark, data_dir))
 
 
+@tidy
 def loess_period_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed course of the mean score over the age of the movie."""
     return loess.period_trend(mean_by_period(spark, data_dir))
 
 
+@tidy
 def loess_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed course of the weekly mean score of each much-rated genre string."""
     data = DataFolder(spark, data_dir)
@@ -87,7 +101,11 @@ def loess_genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return loess.week_trend(weekly, by=["genres"])
 
 
-def exploratory_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def exploratory_report_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A summary of the eight chart tables, which are written on the way."""
     data = DataFolder(spark, data_dir)
-    return explore(data.ratings(), data.movies(), scratch_folder(spark, "exploration"))
+    output_dir = output_dir or scratch_folder(spark, "exploration")
+    return explore(data.ratings(), data.movies(), output_dir)

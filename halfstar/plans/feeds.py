@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.refresh import RefreshableModel
 from halfstar.plans.inputs import DataFolder
 from halfstar.sources.rating_store import RatingStore
-from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.scratch import scratch_folder, tidy
 from halfstar.sources.tables import table_path
 from halfstar.streaming.feed import read_feed
 from halfstar.streaming.ingest import CurrentRatings
@@ -13,24 +13,28 @@ from halfstar.streaming.scoring import ErrorMonitor, EventPredictions
 from halfstar.streaming.summaries import MovieEffects, WeeklyMeans
 
 
+@tidy
 def stream_weekly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score per week, with late events counted and repeated ones counted once."""
     job = WeeklyMeans(spark, scratch_folder(spark, "weekly-means"))
     return job.catch_up(_feed(spark, data_dir))
 
 
+@tidy
 def stream_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's shrunken bias over the events so far."""
     job = MovieEffects(spark, scratch_folder(spark, "movie-effects"))
     return job.catch_up(_feed(spark, data_dir))
 
 
+@tidy
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie."""
     job = CurrentRatings(spark, scratch_folder(spark, "current-ratings"))
     return job.catch_up(_feed(spark, data_dir))
 
 
+@tidy
 def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved final model's prediction for each event, also where it lacks a level."""
     data = DataFolder(spark, data_dir)
@@ -39,6 +43,7 @@ def stream_score_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_feed(spark, data_dir))
 
 
+@tidy
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved final model's error and unseen users and movies per day."""
     data = DataFolder(spark, data_dir)
@@ -46,6 +51,7 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_feed(spark, data_dir))
 
 
+@tidy
 def merge_feed_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the ratings with the feed merged in, one current rating per pair."""
     data = DataFolder(spark, data_dir)
@@ -54,6 +60,7 @@ def merge_feed_into_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.merge(data.raw("rating_feed")).drop("event_id")
 
 
+@tidy
 def refresh_effects_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved movie and user model's effects before and after the feed is added."""
     data = DataFolder(spark, data_dir)

@@ -10,14 +10,16 @@ from halfstar.operators import matrix
 from halfstar.operators.sketches import activity_percentiles
 from halfstar.plans.inputs import DataFolder
 from halfstar.sources.schemas import ID_COLUMNS
-from halfstar.sources.scratch import materialize, scratch_folder
+from halfstar.sources.scratch import materialize, scratch_folder, tidy
 
 
+@tidy
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix as a table of cells with dense row and column numbers."""
     return matrix.indexed_cells(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def center_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's deviation from its user's mean."""
     cells = materialize(DataFolder(spark, data_dir).cells())
@@ -25,38 +27,48 @@ def center_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return centered.withColumn("centered", comparable(F.col("z"))).drop("z")
 
 
+@tidy
 def activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 90th percentile of the cells per user and per movie."""
     thresholds = matrix.activity_thresholds(DataFolder(spark, data_dir).cells())
     return thresholds.withColumnRenamed("threshold", "p90")
 
 
+@tidy
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the cells per user and per movie."""
     return activity_percentiles(DataFolder(spark, data_dir).cells())
 
 
+@tidy
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the most active tenth of users have with the most rated tenth of movies."""
     return DataFolder(spark, data_dir).core()
 
 
+@tidy
 def iterated_dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest part of the matrix with at least 26 cells per user and 3 per movie."""
     return matrix.iterated_core(DataFolder(spark, data_dir).cells())
 
 
+@tidy
 def evaluation_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense core with its users in four folds, and 25 cells of each test user hidden."""
     return matrix.assign_roles(DataFolder(spark, data_dir).core())
 
 
-def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def pca_explained_variance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The components that capture 90% of what the movie and user model leaves in the dense core."""
     ratings = DataFolder(spark, data_dir).ratings()
-    return residual_components(ratings, scratch_folder(spark, "components"))
+    output_dir = output_dir or scratch_folder(spark, "components")
+    return residual_components(ratings, output_dir)
 
 
+@tidy
 def svd_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout pairs of the dense core, predicted by its rank-10 approximation."""
     data = DataFolder(spark, data_dir)
@@ -64,8 +76,11 @@ def svd_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputed_svd(data.core()).predict(pairs)
 
 
-def matrix_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def matrix_factorization(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The warm holdout ratings, predicted from saved user and movie vectors."""
     data = DataFolder(spark, data_dir)
-    output_dir = scratch_folder(spark, "factorization")
+    output_dir = output_dir or scratch_folder(spark, "factorization")
     return factorize_and_score(data.ratings(), data.ratings("holdout_ratings"), output_dir)

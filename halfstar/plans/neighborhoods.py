@@ -20,72 +20,91 @@ from halfstar.jobs.collaborative import (
 )
 from halfstar.models.additive import fit_effects
 from halfstar.models.effects import TWO_FACTORS
-from halfstar.models.neighborhood import USER_NEIGHBORS, ItemKNN, ItemKNNModel, Profiles, UserKNN
+from halfstar.models.neighborhood import (
+    USER_NEIGHBORS,
+    ItemKNN,
+    ItemKNNModel,
+    Profiles,
+    SparseUserKNN,
+    UserKNN,
+)
 from halfstar.models.persistence import model_path
 from halfstar.operators.approximate_similarity import approximate_neighbors, sampled_similarities
+from halfstar.operators.matrix import mean_cells
 from halfstar.operators.similarity import similarities
 from halfstar.plans.inputs import DataFolder
 from halfstar.session import concurrently
-from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.scratch import scratch_folder, tidy
 
 _MOVIE_PAIR = {"id": "movie_a", "neighbor_id": "movie_b"}
 
 
+@tidy
 def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newcomer's 80 most similar core users."""
     return DataFolder(spark, data_dir).newcomers().predictor(UserKNN()).neighbors
 
 
+@tidy
 def approx_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 80 like-minded core users for each core user, found without comparing all pairs."""
     users = Profiles.of(DataFolder(spark, data_dir).core()).user_vectors()
     return approximate_neighbors(users, USER_NEIGHBORS).withColumnRenamed("id", "user_id")
 
 
+@tidy
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every two core movies over the users who rated both."""
     movies = Profiles.of(DataFolder(spark, data_dir).core()).movie_vectors()
     return similarities(movies).withColumnsRenamed(_MOVIE_PAIR)
 
 
+@tidy
 def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine of every two core movies, from a sample of their users where they share many."""
     movies = Profiles.of(DataFolder(spark, data_dir).core()).movie_vectors()
     return sampled_similarities(movies).withColumnsRenamed(_MOVIE_PAIR)
 
 
-def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def item_neighbors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved item-based model: each core movie's 700 most similar movies."""
-    path = model_path(scratch_folder(spark, "item-neighbors"))
-    ItemKNN().fit(DataFolder(spark, data_dir).core()).save(path)
-    return ItemKNNModel.load(path).neighbors
+    output_dir = output_dir or scratch_folder(spark, "item-neighbors")
+    ItemKNN().fit(DataFolder(spark, data_dir).core()).save_in(output_dir)
+    return ItemKNNModel.load(model_path(output_dir)).neighbors
 
 
+@tidy
 def ubcf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newcomers' unrated core movies, predicted from their most similar users."""
     return DataFolder(spark, data_dir).newcomers().predictor(UserKNN()).predict_unrated()
 
 
+@tidy
 def ibcf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newcomers' unrated core movies, predicted from their own ratings of similar movies."""
     return DataFolder(spark, data_dir).newcomers().predictor(ItemKNN()).predict_unrated()
 
 
+@tidy
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of both methods on the newcomers' holdout ratings."""
     return accuracy(*_newcomers_and_hidden(DataFolder(spark, data_dir))).drop("size")
 
 
+@tidy
 def ubcf_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-based error on the newcomers' holdout ratings, with 50 to 80 neighbours."""
     return _sweep(DataFolder(spark, data_dir), "ubcf")
 
 
+@tidy
 def ibcf_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based error on the newcomers' holdout ratings, with 350 to 700 neighbours."""
     return _sweep(DataFolder(spark, data_dir), "ibcf")
 
 
+@tidy
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbourhood and additive models, scored on the very same hidden cells."""
     data = DataFolder(spark, data_dir)
@@ -98,35 +117,50 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_baselines(audience, hidden, additive)
 
 
-def neighborhood_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def neighborhood_model_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The errors of both methods on cells hidden from a quarter of the core users."""
     ratings = DataFolder(spark, data_dir).ratings()
-    return evaluate_neighborhoods(ratings, scratch_folder(spark, "neighborhoods")).drop("is_best")
+    output_dir = output_dir or scratch_folder(spark, "neighborhoods")
+    return evaluate_neighborhoods(ratings, output_dir).drop("is_best")
 
 
-def neighborhood_size_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def neighborhood_size_tuning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The errors on hidden core cells at each neighbourhood size, with the best sizes marked."""
     ratings = DataFolder(spark, data_dir).ratings()
-    curves = tune_neighborhoods(ratings, scratch_folder(spark, "neighborhoods"))
+    output_dir = output_dir or scratch_folder(spark, "neighborhoods")
+    curves = tune_neighborhoods(ratings, output_dir)
     return curves.drop("core_users", "core_movies", "mse", "mae")
 
 
-def neighborhood_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def neighborhood_cross_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The errors of both methods with each of the four folds of core users tested in turn."""
     ratings = DataFolder(spark, data_dir).ratings()
-    return cross_validate_neighborhoods(ratings, scratch_folder(spark, "neighborhoods"))
+    output_dir = output_dir or scratch_folder(spark, "neighborhoods")
+    return cross_validate_neighborhoods(ratings, output_dir)
 
 
+@tidy
 def ubcf_full_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warm holdout ratings, predicted from 80 exact user neighbours in the whole matrix."""
+    """The warm holdout ratings, predicted from 80 like-minded users in the whole matrix."""
     data = DataFolder(spark, data_dir)
-    return validate_on_whole_matrix(UserKNN(), data.ratings(), data.ratings("holdout_ratings"))
+    cells = mean_cells(data.ratings())
+    return validate_on_whole_matrix(SparseUserKNN(), cells, data.ratings("holdout_ratings"))
 
 
+@tidy
 def ibcf_full_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warm holdout ratings, predicted from 700 exact movie neighbours in the whole matrix."""
     data = DataFolder(spark, data_dir)
-    return validate_on_whole_matrix(ItemKNN(), data.ratings(), data.ratings("holdout_ratings"))
+    return validate_on_whole_matrix(ItemKNN(), data.cells(), data.ratings("holdout_ratings"))
 
 
 def _newcomers_and_hidden(data: DataFolder) -> tuple[Audience, DataFrame]:

@@ -6,45 +6,55 @@ from halfstar.jobs.prepare import prepare_archive
 from halfstar.operators import features, quality
 from halfstar.plans.inputs import DataFolder
 from halfstar.sources.archive import divide_rating_lines, parse_rating_lines
-from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.scratch import scratch_folder, tidy
 
 
+@tidy
 def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's unreadable rating lines, each with the first test it fails."""
     lines = DataFolder(spark, data_dir).raw("rating_lines")
     return divide_rating_lines(parse_rating_lines(lines)).rejected
 
 
-def prepare_dev_and_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def prepare_dev_and_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The archive as stored model input, with a tenth held out for validation."""
     paths = DataFolder(spark, data_dir).archive_paths()
-    return prepare_archive(spark, *paths, scratch_folder(spark, "prepared")).ratings
+    output_dir = output_dir or scratch_folder(spark, "prepared")
+    return prepare_archive(spark, *paths, output_dir).ratings
 
 
+@tidy
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating row, valid or not, with its movie's title and genres."""
     data = DataFolder(spark, data_dir)
     return features.enrich(data.raw(), data.movies())
 
 
+@tidy
 def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating row, valid or not, with its movie's year and age and its nearest week."""
     data = DataFolder(spark, data_dir)
     return features.with_features(data.raw(), data.movies())
 
 
+@tidy
 def encode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense codes for users, movies and genre strings, in sorted order."""
     data = DataFolder(spark, data_dir)
     return features.encode_levels(data.ratings(), data.movies())
 
 
+@tidy
 def check_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated movies that have no release year, with the rating rows this affects."""
     data = DataFolder(spark, data_dir)
     return quality.check_titles(data.raw(), data.movies())
 
 
+@tidy
 def ratings_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rating rows have a bad score, time or movie, or repeat another row."""
     data = DataFolder(spark, data_dir)

@@ -4,27 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.evaluation.recommendations import list_quality
+from halfstar.jobs.latent import factorize_and_recommend
 from halfstar.models.additive import fit_effects
 from halfstar.models.inspection import recommend
 from halfstar.models.neighborhood import METHODS
 from halfstar.operators.recommend import best_predictions, most_popular_unrated
 from halfstar.plans.inputs import DataFolder
 from halfstar.session import map_concurrently
-from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.scratch import scratch_folder, tidy
 from halfstar.sources.tables import stack, write_table
 
 
-def recommend_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def recommend_above_threshold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stored lists of up to ten unrated movies per user that the final model puts above 3.5."""
     lists = _additive_lists(DataFolder(spark, data_dir))
-    return write_table(lists, scratch_folder(spark, "recommendations"), "lists")
+    output_dir = output_dir or scratch_folder(spark, "recommendations")
+    return write_table(lists, output_dir, "lists")
 
 
+@tidy
+def personalized_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stored lists of up to ten unrated movies that suit each user's learned taste."""
+    data = DataFolder(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "personalized")
+    return factorize_and_recommend(data.ratings(), data.ratings("holdout_ratings"), output_dir)
+
+
+@tidy
 def popular_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten most widely rated movies they have not rated."""
     return most_popular_unrated(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def neighborhood_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per neighbourhood method, each newcomer's ten best predictions above 3.5."""
     audience = DataFolder(spark, data_dir).newcomers()
@@ -36,6 +53,7 @@ def neighborhood_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return stack(map_concurrently(spark, lists, METHODS))
 
 
+@tidy
 def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many movies on the additive and on the popular lists users went on to like."""
     data = DataFolder(spark, data_dir)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from halfstar.jobs.prepare import write_splits
 from halfstar.operators import splits
 from halfstar.plans.inputs import DataFolder
-from halfstar.sources.scratch import scratch_folder
+from halfstar.sources.scratch import scratch_folder, tidy
 
 
+@tidy
 def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile strata of the score, and the rows that the two standard draws take from each."""
     return splits.stratum_sizes(
@@ -18,34 +19,41 @@ def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings with a repeatable tenth of each stratum picked."""
     return splits.stratified_sample(DataFolder(spark, data_dir).ratings())
 
 
-def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
+@tidy
+def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ratings, stored as train, test and validation sets that hold out nothing unseen."""
     labelled = splits.three_way_split(DataFolder(spark, data_dir).ratings())
-    return write_splits(labelled, scratch_folder(spark, "splits"))
+    output_dir = output_dir or scratch_folder(spark, "splits")
+    return write_splits(labelled, output_dir)
 
 
+@tidy
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings in four stratified folds, marked by whether they can be scored."""
     return splits.stratified_folds(DataFolder(spark, data_dir).ratings())
 
 
+@tidy
 def cold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning ratings whose user or movie the training ratings lack."""
     data = DataFolder(spark, data_dir)
     return splits.cold_rows(data.ratings("tuning_ratings"), data.ratings())
 
 
+@tidy
 def warm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuning ratings whose user and movie both occur in the training ratings."""
     data = DataFolder(spark, data_dir)
     return splits.warm_rows(data.ratings("tuning_ratings"), data.ratings())
 
 
+@tidy
 def repair_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and tuning ratings together, with the cold tuning rows moved into training."""
     data = DataFolder(spark, data_dir)

@@ -17,13 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128MB",
+    # Enough for the movie effects of a whole cross-validation grid.
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
     # The few sets of a split are written side by side, without sorting the rows by set first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # The streams remember every event id, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Totals observed during a write arrive through this queue, which drops events when it is full.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     # A job runs many similar stages, which can then share their generated code.

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,6 +57,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def collected(rows: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Compute a result that has one row per parameter value; return it as a table and as rows."""
+    found = rows.collect()
+    return literal_table(rows.sparkSession, found, rows.schema.toNullable().toDDL()), found
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables with the same columns to each other, keeping repeated rows."""
     return reduce(DataFrame.unionByName, tables)

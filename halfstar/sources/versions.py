@@ -53,9 +53,13 @@ class SnapshotTable:
         self._folder = VersionedFolder(spark, path)
         self._schema = schema
 
-    def publish(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content."""
-        with self._folder.new_version() as version:
+    def label(self) -> str | None:
+        """The label of the latest content; None if nothing has been published yet."""
+        return next(map(kind_of, reversed(self._folder.versions())), None)
+
+    def publish(self, rows: DataFrame, label: str = "full") -> None:
+        """Make ``rows`` the table's content, in the same step as its ``label``."""
+        with self._folder.new_version(label) as version:
             rows.write.mode("append").parquet(version)
         self._folder.retire(self._folder.versions()[: -1 - SNAPSHOTS_KEPT])
 
@@ -67,6 +71,11 @@ class SnapshotTable:
         return spark.read.schema(self._schema).parquet(versions[-1])
 
 
+def kind_of(version: str) -> str:
+    """The kind that a version's folder was created with."""
+    return version.rsplit("/", 1)[-1].split("-", 1)[1]
+
+
 def _version_number(folder: str) -> int:
     name = folder.rsplit("/", 1)[-1]
     return int(name.removeprefix("v").split("-")[0])

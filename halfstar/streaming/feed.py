@@ -1,5 +1,6 @@
 """Reading the rating feed as a stream, and what all streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,19 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from halfstar.functions.scores import is_on_scale
 from halfstar.sources import schemas
 
-# A backlog is worked off in micro-batches of at most this much input, which bounds every task.
+# A backlog is worked off in micro-batches of at most this much input, or of one file.
 BYTES_PER_BATCH = 2 * 1024**3
 
+# The streams remember every event id, so their state belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
     """A reader for arriving files. A micro-batch always takes at least one of them."""
@@ -27,7 +38,7 @@ def counted_events(feed: DataFrame) -> DataFrame:
     """The events whose score is on the scale, each ``event_id`` once.
 
     A copy may be delivered after any delay, so there is no watermark, and the state holds one id
-    per event. :func:`halfstar.session.build_session` keeps that state on disk.
+    per event. :class:`StreamJob` keeps that state on disk.
     """
     return feed.where(is_on_scale()).dropDuplicates(["event_id"])
 
@@ -63,4 +74,13 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = self._writer(stream).option("checkpointLocation", self.checkpoint_path)
-        return writer.trigger(**trigger).start()
+        # A query copies the session's settings as it starts. Those the caller has chosen stand.
+        with _starting:
+            unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+            try:
+                for key in unset:
+                    self.spark.conf.set(key, STATE_SETTINGS[key])
+                return writer.trigger(**trigger).start()
+            finally:
+                for key in unset:
+                    self.spark.conf.unset(key)

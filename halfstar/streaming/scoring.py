@@ -1,31 +1,40 @@
 """Applying a saved additive model to the live feed. The feed never changes the model."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from halfstar.functions.metrics import error, rmse
+from halfstar.functions.metrics import error
 from halfstar.functions.times import utc_date
 from halfstar.models.additive import AdditiveEffectsModel
 from halfstar.operators.features import with_features
+from halfstar.operators.joins import look_up
+from halfstar.sources import filesystem
+from halfstar.sources.scratch import materialize, tidy
+from halfstar.sources.tables import literal_table
+from halfstar.sources.versions import COMMIT_MARKER, SnapshotTable, VersionedFolder
 from halfstar.streaming.feed import StreamJob, counted_events
-from halfstar.streaming.summaries import SummaryJob
 
 
 def score_events(events: DataFrame, model: AdditiveEffectsModel, movies: DataFrame) -> DataFrame:
-    """Predict every event. Levels the model lacks add nothing and are counted in ``n_unseen``."""
-    scored = model.with_cold_start("zero").transform(with_features(events, movies))
+    """Predict a stored batch. Levels the model lacks add nothing and are counted in ``n_unseen``.
+
+    The user effects are first narrowed to the batch's users, so that a small batch does not
+    shuffle the effects of all users.
+    """
+    users = materialize(events.select("user_id").distinct())
+    own_effects = look_up(model.tables["user_id"], users, "user_id", how="semi", salt=False)
+    narrowed = model.with_cold_start("zero")
+    narrowed.tables = {**model.tables, "user_id": materialize(own_effects)}
+    scored = narrowed.transform(with_features(events, movies))
     unseen = [F.isnull(effect).cast("int") for effect in model.effect_columns]
     return scored.withColumn("n_unseen", sum(unseen, F.lit(0)))
 
 
-class EventPredictions(StreamJob):
-    """Appends a prediction for each event, exactly once."""
-
-    schema = (
-        "event_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, prediction DOUBLE, "
-        "n_unseen INT"
-    )
+class ScoringJob(StreamJob):
+    """Scores each micro-batch as a batch job, in which a hot user or movie can be salted."""
 
     def __init__(
         self, spark: SparkSession, output_dir: str, model_path: str, movies: DataFrame
@@ -34,35 +43,72 @@ class EventPredictions(StreamJob):
         self.model = AdditiveEffectsModel.load(model_path)
         self.movies = movies
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.table_path)
+    @abstractmethod
+    def _record(self, scored: DataFrame, batch: str) -> None:
+        """Add the scored events of the named micro-batch, unless an earlier attempt has."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        scored = score_events(counted_events(stream), self.model, self.movies)
-        rows = scored.select("event_id", "user_id", "movie_id", "rating", "prediction", "n_unseen")
-        return rows.writeStream.format("parquet").option("path", self.table_path)
+        @tidy
+        def process(events: DataFrame, number: int) -> None:
+            scored = score_events(materialize(events), self.model, self.movies)
+            self._record(scored, f"batch-{number}")
 
+        return counted_events(stream).writeStream.foreachBatch(process)
 
-class ErrorMonitor(SummaryJob):
-    """The error and the unseen users and movies per day of receipt, to tell when to refit."""
+
+class EventPredictions(ScoringJob):
+    """Appends a prediction for each event, exactly once."""
 
     schema = (
-        "day DATE, n BIGINT, n_cold BIGINT, mean_rating DOUBLE, mean_prediction DOUBLE, rmse DOUBLE"
+        "event_id BIGINT, user_id BIGINT, movie_id BIGINT, rating DOUBLE, prediction DOUBLE, "
+        "n_unseen INT"
     )
 
+    def read(self) -> DataFrame:
+        markers = filesystem.matching(self.spark, f"{self.table_path}/batch-*/*/{COMMIT_MARKER}")
+        if not markers:
+            return literal_table(self.spark, [], self.schema)
+        folders = [marker.removesuffix(COMMIT_MARKER) for marker in markers]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _record(self, scored: DataFrame, batch: str) -> None:
+        folder = VersionedFolder(self.spark, f"{self.table_path}/{batch}")
+        rows = scored.select("event_id", "user_id", "movie_id", "rating", "prediction", "n_unseen")
+        if not folder.versions():
+            with folder.new_version() as version:
+                rows.write.mode("append").parquet(version)
+
+
+class ErrorMonitor(ScoringJob):
+    """The error and the unseen users and movies per day of receipt, to tell when to refit."""
+
     def __init__(
         self, spark: SparkSession, output_dir: str, model_path: str, movies: DataFrame
     ) -> None:
-        super().__init__(spark, output_dir)
-        self.model = AdditiveEffectsModel.load(model_path)
-        self.movies = movies
+        super().__init__(spark, output_dir, model_path, movies)
+        sums = "n BIGINT, n_cold BIGINT, ratings DOUBLE, predictions DOUBLE, squares DOUBLE"
+        self._totals = SnapshotTable(spark, self.table_path, f"day DATE, {sums}")
+
+    def read(self) -> DataFrame:
+        return self._totals.read().selectExpr(
+            "day",
+            "n",
+            "n_cold",
+            "ratings / n AS mean_rating",
+            "predictions / n AS mean_prediction",
+            "sqrt(squares / n) AS rmse",
+        )
 
-    def _summarize(self, events: DataFrame) -> DataFrame:
-        scored = score_events(events, self.model, self.movies)
-        return scored.groupBy(utc_date("received_at").alias("day")).agg(
-            F.count("*").alias("n"),
-            F.count_if(F.isnull("user_effect") | F.isnull("movie_effect")).alias("n_cold"),
-            F.avg("rating").alias("mean_rating"),
-            F.avg("prediction").alias("mean_prediction"),
-            rmse(error()).alias("rmse"),
+    def _record(self, scored: DataFrame, batch: str) -> None:
+        if self._totals.label() == batch:
+            return
+        added = scored.select(
+            utc_date("received_at").alias("day"),
+            F.lit(1).alias("n"),
+            (F.isnull("user_effect") | F.isnull("movie_effect")).cast("int").alias("n_cold"),
+            F.col("rating").alias("ratings"),
+            F.col("prediction").alias("predictions"),
+            (error() ** 2).alias("squares"),
         )
+        sums = [F.sum(name).alias(name) for name in added.columns[1:]]
+        self._totals.publish(added.unionByName(self._totals.read()).groupBy("day").agg(*sums), batch)
