@@ -207,7 +207,7 @@ def _batched(pieces: Iterable[Columns]) -> Batches:
     rows = 0
     for piece in pieces:
         waiting.append(piece)
-        rows += len(piece["id"])
+        rows += len(next(iter(piece.values())))
         if rows >= ROWS_PER_BATCH:
             yield _joined(waiting)
             waiting, rows = [], 0

@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from halfstar.models.factorization import MatrixFactorizationModel
 from halfstar.operators import recommend
-from tests.support import assert_same_rows, frame, rating_frame
+from halfstar.plans.recommendations import personalized_recommendations
+from tests.support import assert_same_rows, defined, frame, rating_frame
 
 
 def best_lists(spark, effects: dict, scores: dict, rated: list[tuple], **options):
@@ -37,3 +39,22 @@ def test_scores_that_tie_only_after_rounding_go_to_the_smaller_id(spark):
     scores = {1: 4.0, 2: 4.0 + 1e-10, 3: 4.0 + 3e-10}
     lists = best_lists(spark, {1: 0.0, 2: 3e-10}, scores, [], length=1)
     assert_same_rows(lists.select("user_id", "movie_id"), [(1, 1), (2, 3)])
+
+
+def test_personal_lists_equal_the_saved_models_best_predictions(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(recommend, "BLOCK_NUMBERS", 3000)
+    lists = personalized_recommendations(spark, small_dir, str(tmp_path)).toPandas()
+    ratings = defined(small_dir, "valid_ratings")
+    assert lists.user_id.nunique() >= 0.9 * ratings.user_id.nunique()
+
+    users, movies = sorted(set(ratings.user_id))[::10], set(ratings.movie_id)
+    unrated = {(u, m) for u in users for m in movies} - set(zip(ratings.user_id, ratings.movie_id))
+    model = MatrixFactorizationModel.load(f"{tmp_path}/model")
+    scored = model.transform(frame(spark, "user_id BIGINT, movie_id BIGINT", unrated))
+    liked = scored.toArrow().to_pandas().round(9).query("prediction > 3.5")
+    liked = liked.sort_values(["prediction", "movie_id"], ascending=[False, True])
+    best = liked.assign(rank=liked.groupby("user_id").cumcount() + 1).query("rank <= 10")
+    found = lists[lists.user_id.isin(users)]
+    assert_same_rows(found.itertuples(index=False), best[found.columns].itertuples(index=False))
