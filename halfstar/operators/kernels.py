@@ -28,6 +28,14 @@ def pair_sums(ascending_only: bool) -> Callable[[Batches], Batches]:
     return run
 
 
+def bucket_sums(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For a tile of one ``bucket``: its :func:`pair_sums` in both directions, with that bucket."""
+    batches = list(tile)
+    bucket = batches[0]["bucket"][0]
+    for sums in _batched(_sums_per_query(batches, np.not_equal)):
+        yield sums.append_column("bucket", pa.repeat(bucket, sums.num_rows))
+
+
 def nearest(
     k: int, min_square: float | None, decimals: int, shrinkage: float = 0
 ) -> Callable[[Batches], Batches]:

@@ -83,13 +83,27 @@ def test_approximate_user_neighbors_hold_most_of_the_similarity(spark, medium_di
     assert found_share(lists, core.index.tolist(), core.to_numpy(), 80) >= 0.8
 
 
-def test_a_search_that_fails_its_audit_ends_exact(spark, monkeypatch):
-    monkeypatch.setattr(approximate_similarity, "SEARCH_EFFORTS", [(1, 1)])
+def test_a_search_that_fails_its_audit_is_widened_until_it_passes(spark, monkeypatch):
     monkeypatch.setattr(approximate_similarity, "PROBING_ENTRIES_PER_TASK", 30)
-    lists = approximate_neighbors(vectors_of(spark, MATRIX), 3, min_quality=0.99).collect()
+    lists = approximate_neighbors(vectors_of(spark, MATRIX), 3, min_quality=1 - 1e-7).collect()
     assert found_share(lists, list(range(len(MATRIX))), MATRIX, 3) == pytest.approx(1)
 
 
+def test_very_long_vectors_start_no_search_of_all_pairs(spark, monkeypatch):
+    exact_search, searched = approximate_similarity.nearest_unit_vectors, []
+
+    def counted_search(queries, *arguments):
+        searched.append(queries.select("id").distinct().count())
+        return exact_search(queries, *arguments)
+
+    monkeypatch.setattr(approximate_similarity, "nearest_unit_vectors", counted_search)
+    monkeypatch.setattr(approximate_similarity, "SHARD_ENTRIES", 5)
+    monkeypatch.setattr(approximate_similarity, "AUDITED_VECTORS", 20)
+    lists = approximate_neighbors(vectors_of(spark, MATRIX), 3).collect()
+    assert searched == [20]
+    assert found_share(lists, list(range(len(MATRIX))), MATRIX, 3) >= 0.8
+
+
 def test_pairs_with_plenty_in_common_are_sampled_and_the_others_exact(spark):
     matrix = random_matrix(6, 12_000, 0.9)
     matrix[1] = matrix[1] + matrix[0]
@@ -109,3 +123,12 @@ def test_every_pair_of_core_movies_gets_a_row(spark, small_dir):
     assert found.where("movie_a < movie_b").distinct().count() == movies * (movies - 1) // 2
     exact = defined(small_dir, "item_similarity").drop(columns="n_shared")
     assert_same_rows(found.dropna(), exact.itertuples(index=False))
+
+
+def test_core_movies_with_many_shared_users_are_sampled_closely(spark, large_dir):
+    found = neighborhoods.approx_item_similarity(spark, large_dir).toArrow().to_pandas()
+    exact = defined(large_dir, "item_similarity").query("n_shared >= 20")
+    pairs = exact.merge(found, on=["movie_a", "movie_b"], suffixes=("", "_found"))
+    errors = (pairs.similarity_found - pairs.similarity).abs()
+    assert (errors > 1e-6).any() and errors[pairs.n_shared < 150].max() < 1e-6
+    assert (errors <= 2 / np.sqrt(pairs.n_shared.clip(upper=100)))[errors > 1e-6].mean() >= 0.9
