@@ -6,21 +6,25 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from halfstar.models.additive import fit_effects
+from halfstar.models.effects import TWO_FACTORS
 from halfstar.models.refresh import RefreshableModel
 from halfstar.plans import feeds
 from halfstar.plans.definitions import definition
 from halfstar.plans.inputs import DataFolder
+from halfstar.sources import filesystem
 from halfstar.sources.archive import read_catalogue
 from halfstar.sources.rating_store import RatingStore
 from halfstar.sources.schemas import FEED
 from halfstar.sources.tables import table_path
-from halfstar.streaming.feed import read_feed
+from halfstar.streaming.feed import STATE_SETTINGS, read_feed
 from halfstar.streaming.ingest import CurrentRatings, LineIngest, read_line_stream
-from halfstar.streaming.scoring import ErrorMonitor, EventPredictions
+from halfstar.streaming.scoring import ErrorMonitor, EventPredictions, score_events
 from halfstar.streaming.summaries import MovieEffects, WeeklyMeans
 from tests import folders
-from tests.support import assert_same_rows, database, frame, rating_frame
+from tests.support import NO_BROADCAST, assert_same_rows, database, frame, rating_frame, settings
 
 RECEIVED = datetime(2009, 1, 1, tzinfo=UTC)
 
@@ -39,6 +43,19 @@ def model_and_movies(spark, awkward_dir):
     return data.saved_model(), data.movies()
 
 
+@pytest.fixture
+def large_store(spark, tmp_path) -> RatingStore:
+    """A store whose 20,000 ratings of 3 dwarf a delivery of a few events."""
+    store = RatingStore(spark, str(tmp_path), buckets=2, max_deltas=2)
+    columns = "id AS user_id", "id AS movie_id", "3D AS rating", "id AS epoch_s"
+    store.upsert(spark.range(20_000).selectExpr(*columns))
+    return store
+
+
+def version_kinds(folder) -> list[str]:
+    return [version.name.split("-")[1] for version in sorted(folder.iterdir())]
+
+
 def expected(data_dir: str, name: str) -> list[tuple]:
     return database(data_dir).sql(definition(name)).fetchall()
 
@@ -149,13 +166,55 @@ def test_merge_decides_each_pair_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(again, [(movie, rating, "kept") for movie, rating, _ in merged])
 
 
-def test_folding_deltas_together_changes_nothing(spark, awkward_dir, deliveries, tmp_path):
-    store = RatingStore(spark, str(tmp_path), max_deltas=2)
+def test_rewriting_outgrown_buckets_changes_nothing(spark, awkward_dir, deliveries, tmp_path):
+    store = RatingStore(spark, str(tmp_path), buckets=2)
     for events in deliveries + deliveries[::-1]:
         store.upsert(frame(spark, FEED, events))
     assert_same_rows(store.read(), expected(awkward_dir, "stream_latest_ratings"))
-    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.iterdir())]
-    assert kinds == ["full", "delta", "delta", "full", "delta"]
+    assert "base" in version_kinds(tmp_path)[1:]
+
+
+def test_small_deliveries_are_folded_and_rewrite_no_stored_file(spark, large_store, tmp_path):
+    written = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    for number in range(3):
+        large_store.merge(frame(spark, FEED, [(number, 7, 7, float(number), 10**9, RECEIVED)]))
+
+    assert version_kinds(tmp_path) == ["base", "delta", "delta", "delta", "fold"]
+    assert written == {file: file.stat().st_mtime_ns for file in written}
+    assert_same_rows(large_store.read().groupBy("rating").count(), [(2.0, 1), (3.0, 19_999)])
+    assert len(RatingStore(spark, str(tmp_path)).superseded()) == 3
+
+
+def test_a_merge_that_stops_midway_leaves_the_earlier_table(spark, large_store, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("made up for the test")
+
+    delivery = frame(spark, FEED, [(1, 7, 7, 5.0, 10**9, RECEIVED)])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(filesystem, "create_empty", stop)
+        large_store.merge(delivery)
+    assert_same_rows(large_store.read().groupBy("rating").count(), [(3.0, 20_000)])
+    assert large_store.merge(delivery).where("action = 'updated'").count() == 1
+
+
+def test_a_stream_keeps_its_state_on_disk_in_a_plain_session(spark, deliveries, tmp_path):
+    folders.write_rows(tmp_path / "inbox/0.parquet", deliveries[0], FEED)
+    WeeklyMeans(spark, f"{tmp_path}/out").catch_up(read_feed(spark, f"{tmp_path}/inbox"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
+def test_the_events_of_a_hot_user_are_scored_by_several_tasks(spark, awkward_dir):
+    data = DataFolder(spark, awkward_dir)
+    model = fit_effects(data.ratings(), TWO_FACTORS)
+    events = spark.range(0, 12_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 1, id + 1) AS user_id", "id % 400 AS movie_id", "3D AS rating", "id AS epoch_s"
+    )
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scored = score_events(events, model, data.movies())
+        placed = scored.select("user_id", "prediction", F.spark_partition_id().alias("task")).toPandas()
+    hot = placed[placed.user_id == 1]
+    assert len(hot) == 4000 and hot.task.value_counts().max() <= 2000
 
 
 def test_refreshing_in_steps_equals_a_full_refit(spark, awkward_dir, deliveries, tmp_path):

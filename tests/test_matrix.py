@@ -94,19 +94,40 @@ def test_one_user_or_no_variance_give_no_components(spark, users):
     assert principal_components(cells).explained.isEmpty()
 
 
-def test_matrices_too_wide_to_collect_give_the_same_factors(spark, monkeypatch):
-    monkeypatch.setattr(low_rank, "FIRST_WIDTH", 3)
-    monkeypatch.setattr(low_rank, "PRODUCTS_PER_FETCH", 100)
+@pytest.fixture(scope="module")
+def nearly_rank_four(spark):
     draw = np.random.default_rng(4)
     matrix = draw.normal(size=(30, 4)) @ draw.normal(size=(4, 20)) + draw.normal(0, 1e-3, (30, 20))
-    everything = frame(spark, CELLS, [(*pair, value) for pair, value in np.ndenumerate(matrix)])
-    cells = everything.where("user_id > 0 OR movie_id > 2")
-
-    collected, iterated = (principal_components(cells, 0.95, limit) for limit in (20, 19))
-    assert collected.explained.count() == 4
-    assert_same_rows(iterated.explained, collected.explained)
-    collected, iterated = (imputed_svd(cells, 3, limit).predict(everything) for limit in (20, 19))
-    assert_same_rows(iterated, collected, tolerance=1e-5)
+    return frame(spark, CELLS, [(*pair, value) for pair, value in np.ndenumerate(matrix)])
+
+
+def test_directions_too_large_to_broadcast_give_the_same_factors(nearly_rank_four, monkeypatch):
+    cells = nearly_rank_four.where("user_id > 0 OR movie_id > 2")
+
+    def results() -> list[list]:
+        explained, factors = principal_components(cells, 0.95)
+        rebuilt = [found.predict(nearly_rank_four) for found in (factors, imputed_svd(cells, 3))]
+        return [table.collect() for table in (explained, *rebuilt)]
+
+    broadcast = results()
+    assert len(broadcast[0]) == 4
+    monkeypatch.setattr(low_rank, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(low_rank, "PRODUCTS_PER_FETCH", 100)
+    for joined, expected in zip(results(), broadcast):
+        assert_same_rows(joined, expected)
+
+
+def test_an_unconverged_decomposition_raises(nearly_rank_four, monkeypatch):
+    monkeypatch.setattr(low_rank, "SPARE_DIRECTIONS", 0)
+    monkeypatch.setattr(low_rank, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        imputed_svd(nearly_rank_four, 3)
+
+
+def test_a_catalogue_too_large_to_collect_is_refused(nearly_rank_four, monkeypatch):
+    monkeypatch.setattr(low_rank, "COLLECTED_BYTES", 8 * 20 * 19)
+    with pytest.raises(MemoryError, match="20 movies"):
+        principal_components(nearly_rank_four)
 
 
 def test_factorization_beats_the_additive_model_on_held_out_ratings(spark, medium_dir, tmp_path):

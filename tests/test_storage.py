@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from halfstar.plans import neighborhoods
 from halfstar.sources import scratch, versions
 from halfstar.sources.filesystem import OwnFolders
 from halfstar.sources.tables import write_table
@@ -39,6 +40,14 @@ def test_only_own_intermediate_tables_are_released(spark, tmp_path):
     assert [folder.exists() for folder in folders] == [False, True]
 
 
+def test_a_query_leaves_only_the_tables_that_its_result_reads(spark, small_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/table-*"))
+    result = neighborhoods.user_neighbors(spark, small_dir)
+    assert set(shared.glob("*/table-*")) - before == {folder_of(result)}
+    assert not result.isEmpty()
+
+
 def test_an_existing_folder_cannot_be_claimed_or_removed(spark, tmp_path):
     own = OwnFolders()
     with pytest.raises(FileExistsError):
