@@ -6,8 +6,11 @@ import pytest
 from halfstar.cli import parse_arguments
 from halfstar.jobs.explore import CHARTS
 from halfstar.models.additive import AdditiveEffectsModel
+from halfstar.models.factorization import MatrixFactorizationModel
+from halfstar.models.neighborhood import ItemKNNModel
 from halfstar.plans.definitions import definition, expand
 from halfstar.plans.inputs import DataFolder
+from halfstar.session import map_concurrently
 from tests.support import assert_same_rows, database
 
 ARCHIVE_CATALOGUE = """
@@ -104,6 +107,24 @@ def test_a_named_query_is_written_to_its_own_folder(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/mean_by_week"), expected)
 
 
+def test_what_a_named_query_saves_stays_in_the_output_folder(spark, small_dir, tmp_path):
+    models = {
+        "refit_and_validate": AdditiveEffectsModel,
+        "item_neighbors": ItemKNNModel,
+        "matrix_factorization": MatrixFactorizationModel,
+    }
+
+    def query(name: str) -> None:
+        run(spark, "query", name, "--data", small_dir, "--output", tmp_path / name)
+
+    map_concurrently(spark, query, [*models, "pca_explained_variance"])
+    for name, model_class in models.items():
+        tables = model_class.load(f"{tmp_path}/{name}/model").tables
+        assert tables and not any(table.isEmpty() for table in tables.values())
+    for table in "loadings", "scores":
+        assert len(duckdb.read_parquet(f"{tmp_path}/pca_explained_variance/{table}/*.parquet")) > 0
+
+
 @pytest.mark.parametrize("command", ["merge", "refresh"])
 def test_applying_a_delivery_again_changes_nothing(spark, small_dir, tmp_path, command):
     events = f"{small_dir}/rating_feed.parquet"

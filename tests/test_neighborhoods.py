@@ -9,7 +9,7 @@ from halfstar.models.neighborhood import ItemKNN, ItemKNNModel, UserKNN
 from halfstar.plans import neighborhoods
 from halfstar.plans.definitions import expand
 from halfstar.sources.tables import read_valid_ratings
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, defined, frame
 
 CELLS = "user_id BIGINT, movie_id BIGINT, value DOUBLE"
 TRAINING = {
@@ -101,3 +101,17 @@ def test_cross_validation_tests_each_fold_against_the_others(spark, small_dir, t
         assert (roles.role == "train").equals(roles.fold != fold) and "unknown" in set(roles.role)
         expected = connection.sql(expand(ERRORS_GIVEN_ROLES)).filter("size IN (80, 700)").fetchall()
         assert_same_rows(errors.where(f"fold = {fold}"), [(fold, *row[:-1]) for row in expected])
+
+
+def test_users_of_the_whole_matrix_predict_better_than_the_means(spark, large_dir, record_property):
+    rows = neighborhoods.ubcf_full_validation(spark, large_dir).toArrow().to_pandas()
+    scored, training = rows.dropna(subset="prediction"), defined(large_dir, "valid_ratings")
+    predictions = {
+        "neighbors": scored.prediction,
+        "user_mean": scored.user_id.map(training.groupby("user_id").rating.mean()),
+        "overall_mean": training.rating.mean(),
+    }
+    rmse = {name: ((value - scored.rating) ** 2).mean() ** 0.5 for name, value in predictions.items()}
+    record_property("figures", {"rows": len(rows), "scored": len(scored), **rmse})
+    assert len(scored) >= 0.6 * len(rows)
+    assert rmse["neighbors"] < min(rmse["user_mean"], rmse["overall_mean"])
