@@ -111,7 +111,8 @@ def _signatures(items: DataFrame, threshold_percent: int) -> DataFrame:
 
     smallest = F.pow(2, F.length(F.bin(F.size("shingles"))) - 1).cast("int")
     length = may_lack(2 * smallest - 1) + EVIDENCE
-    hashes = F.array_sort(F.array_distinct(F.transform("shingles", lambda s: F.xxhash64(s))))
+    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
+    hashes = F.array_sort(F.array_distinct(hashes))
     signed = items.withColumn("signature", F.slice(hashes, 1, length))
     return signed.select(
         "item",
@@ -146,10 +147,13 @@ def _starts(words: Column, shingle_words: int) -> Column:
 
 
 def _shingles(words: Column, shingle_words: int) -> Column:
-    """The distinct shingles, each an array of words; null without words."""
+    """The distinct shingles, each its words joined by spaces; null without words.
+
+    Spark's set functions hash strings, but would compare arrays of words pair by pair.
+    """
 
     def cut(bound: Column) -> Column:
         starts = _starts(bound, shingle_words)
-        return F.transform(starts, lambda start: F.slice(bound, start, shingle_words))
+        return F.transform(starts, lambda at: F.array_join(F.slice(bound, at, shingle_words), " "))
 
     return F.array_distinct(bind(words, cut))
