@@ -39,6 +39,7 @@ def revealing_terms(
     min_support: int = 3,
     context_chars: int = 100,
     generalise: Callable[[Column], Column] = stem,
+    max_chance: float = 0.01,
 ) -> DataFrame:
     """The terms that disclose too much of some entity: ``term``, ``disclosure``, ``replacement``.
 
@@ -50,6 +51,8 @@ def revealing_terms(
         min_support: The distinct texts in which the two must co-occur. One meeting is chance.
         generalise: Gives a broader term, or null. That is the replacement if it discloses less than
             ``max_disclosure`` of every entity itself; otherwise the term is removed.
+        max_chance: The meetings count only if that many texts, drawn at random, would all mention
+            the entity with at most this probability. Any word meets an entity that is everywhere.
     """
 
     def with_broader(terms: Column) -> Column:
@@ -69,7 +72,7 @@ def revealing_terms(
         .withColumn("term", F.explode(with_broader(F.col("context"))))
         .groupBy("entity", "prior", "term")
         .agg(*tallies)
-        .where(supported)
+        .where(supported & (F.pow("prior", evidence) <= max_chance))
         .withColumn("hash", F.xxhash64("term"))
     )
 
