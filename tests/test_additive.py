@@ -178,6 +178,8 @@ def test_a_joint_fit_says_when_it_stopped_too_early(spark, caplog):
     fit = fit_jointly(train, TWO_FACTORS, tolerance=1e-9, max_iterations=1)
     assert (fit.iterations, fit.converged) == (1, False) and "had not converged" in caplog.text
     assert fit.objective == pytest.approx(optimality(fit.model, train).objective)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit.converged_model()
 
 
 def test_a_joint_fit_of_equal_ratings_has_no_effects(spark):
