@@ -148,11 +148,10 @@ def cross_validate_penalty(
     averages = [F.avg(F.when(counts, F.col("rating"))) for counts in counts_in]
     n, *means = folded.agg(F.count("*"), *averages).first()
     mu = F.element_at(F.lit(means).cast("array<double>"), F.col("fold"))
-    centered = {"rating": F.col("rating") - mu}
 
     grid = penalty_grid(factors, penalties)
-    fitted = fit_variants(training.withColumns(centered), grid, by="fold", mean=0.0)
-    errors = error_curves(fitted, folded.where("is_scored").withColumns(centered), {"sweep": grid})
+    fitted = fit_variants(training, grid, by="fold", mean=mu)
+    errors = error_curves(fitted, folded.where("is_scored"), {"sweep": grid})
 
     # A fold without scored rows still gets its rows.
     points = literal_table(

@@ -58,7 +58,7 @@ class FittedVariants:
         slots: Per variant and factor, the position of the variant's effect in that array.
     """
 
-    mean: float | None
+    mean: float | Column | None
     n: int
     by: tuple[str, ...]
     tables: dict[str, DataFrame]
@@ -100,14 +100,15 @@ def fit_variants(
     ratings: DataFrame,
     variants: Sequence[Variant],
     by: str | None = None,
-    mean: float | None = None,
+    mean: float | Column | None = None,
 ) -> FittedVariants:
     """Fit all ``variants`` to ``ratings``. They must agree on the order of shared factors.
 
     Args:
         by: An array column, such as fold numbers. Separate effects are fitted for each value, from
             the rows that list it. In the result, the column holds that one value.
-        mean: The level the effects deviate from; by default the mean of ``ratings``.
+        mean: The level the effects deviate from; by default the mean of ``ratings``. It may be an
+            expression of the one value of ``by``.
     """
     order = _fitting_order(variants)
     # Once users and movies are fitted, several coarse factors need no pass over the ratings each.
@@ -140,7 +141,7 @@ class _Fitting:
         ratings: DataFrame,
         variants: Sequence[Variant],
         by: str | None,
-        mean: float | None,
+        mean: float | Column | None,
         first: Sequence[str],
     ) -> None:
         self.ratings, self.by = ratings, [by] if by else []
@@ -227,8 +228,8 @@ class _Fitting:
         return {v: f"deviation - ({self._effects_sql(v, factors)})" for v in self.fitted.slots}
 
     def _explained(self, ratings: DataFrame) -> DataFrame:
-        rows = ratings.withColumn("deviation", F.col("rating") - self._mean)
-        return self._attached(rows, list(self.fitted.tables))
+        rows = self._attached(ratings, list(self.fitted.tables))
+        return rows.withColumn("deviation", F.col("rating") - self._mean)
 
     def _attached(self, rows: DataFrame, factors: Sequence[str]) -> DataFrame:
         """Repeat each row for the fits that it lists, and join their effects of ``factors``."""
