@@ -10,6 +10,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from pathlib import PurePosixPath
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from halfstar.sources.filesystem import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
 _own_folders = OwnFolders()
@@ -104,6 +106,22 @@ def tidy[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Argu
     return run
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each query as soon as that has ended.
+
+    They otherwise stay until a garbage collection, so that a long chain of steps needs the disk of
+    all of them at once. The setting is the session's, so use this only around steps that store
+    their results and do not run beside other work.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Free all scratch storage of this process. Results that were not written out are gone."""
     with _lock:

@@ -1,3 +1,4 @@
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -40,6 +41,24 @@ def test_only_own_intermediate_tables_are_released(spark, tmp_path):
     assert [folder.exists() for folder in folders] == [False, True]
 
 
+def test_short_lived_shuffles_are_gone_once_their_table_is_stored(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    ordinary = spark.range(100).repartition(2)
+    ordinary.collect()
+    before = shuffle_files()
+    with scratch.short_lived_shuffles(spark):
+        stored = scratch.materialize(spark.range(100).repartition(3))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+
+    assert before and not shuffle_files() - before
+    assert stored.count() == 100 and spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_query_leaves_only_the_tables_that_its_result_reads(spark, small_dir):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/table-*"))
