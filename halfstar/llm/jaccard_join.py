@@ -36,7 +36,13 @@ from halfstar.llm.shingle_sets import (
     whole_sets,
 )
 from halfstar.operators.joins import look_up
-from halfstar.sources.scratch import materialize, materialize_with_totals, stored_rows, tidy
+from halfstar.sources.scratch import (
+    materialize,
+    materialize_with_totals,
+    short_lived_shuffles,
+    stored_rows,
+    tidy,
+)
 
 # The sieve looks at this many times the share of tokens that a linked set can have to itself.
 SIEVE_MARGIN = 1.5
@@ -72,9 +78,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent.")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    members, linkable = _sieve(texts, shingle_words, percent)
-    groups = _form_groups(texts, members, linkable, shingle_words, percent)
-    roots = connected_components(_find_links(groups, percent))
+    with short_lived_shuffles(docs.sparkSession):
+        members, linkable = _sieve(texts, shingle_words, percent)
+        groups = _form_groups(texts, members, linkable, shingle_words, percent)
+        roots = connected_components(_find_links(groups, percent))
 
     roots = roots.select(F.col("node").alias("set_id"), "root")
     rooted = look_up(members, roots, "set_id").withColumn("root", F.coalesce("root", "set_id"))
