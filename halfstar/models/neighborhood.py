@@ -10,6 +10,7 @@ The models are fitted on cells, the rows of :func:`halfstar.operators.matrix.rat
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -80,7 +81,7 @@ class Predictor(ABC):
         sizes = sizes or [self.k]
         if max(sizes) > self.k:
             raise ValueError(f"The model has only {self.k} neighbours, not {max(sizes)}.")
-        return self._combine(self._votes_for(spread(pairs.select(*ID_COLUMNS), *ID_COLUMNS)), sizes)
+        return self._combine(self._votes_for(pairs.select(*ID_COLUMNS)), sizes)
 
     @abstractmethod
     def _all_votes(self) -> DataFrame:
@@ -120,11 +121,12 @@ class _UserBasedPredictor(Predictor):
     training: Profiles
 
     def _all_votes(self) -> DataFrame:
-        voters = spread(self._voters(), "user_id")
-        return look_up(voters, self._opinions(), "neighbor_id", how="inner")
+        voters = self._voters()
+        by_user = spread(voters, "user_id")
+        return look_up(by_user, self._opinions(), "neighbor_id", how="inner", origin=voters)
 
     def _votes_for(self, pairs: DataFrame) -> DataFrame:
-        asked = look_up(pairs, self._voters(), "user_id", how="inner")
+        asked = look_up(spread(pairs, *ID_COLUMNS), self._voters(), "user_id", how="inner", origin=pairs)
         return look_up(asked, self._opinions(), "neighbor_id", "movie_id", how="inner", salt=False)
 
     def _opinions(self) -> DataFrame:
@@ -145,11 +147,12 @@ class _ItemBasedPredictor(Predictor):
     def _votes_for(self, pairs: DataFrame) -> DataFrame:
         # A pair starts from the shorter list: the user's cells or the movie's neighbours.
         prolific = self.known.means.where(F.col("n_cells") > self.k).select("user_id")
-        short, long = (look_up(pairs, prolific, "user_id", how=how) for how in ("anti", "semi"))
+        asked, join = spread(pairs, *ID_COLUMNS), partial(look_up, origin=pairs)
+        short, long = (join(asked, prolific, "user_id", how=how) for how in ("anti", "semi"))
         opinions, voters = self._opinions(), self._voters()
-        from_cells = look_up(short, opinions, "user_id", how="inner")
+        from_cells = join(short, opinions, "user_id", how="inner")
         from_cells = look_up(from_cells, voters, "movie_id", "neighbor_id", how="inner", salt=False)
-        listed = look_up(long, voters, "movie_id", how="inner")
+        listed = join(long, voters, "movie_id", how="inner")
         from_lists = look_up(listed, opinions, "user_id", "neighbor_id", how="inner", salt=False)
         return from_cells.unionByName(from_lists)
 

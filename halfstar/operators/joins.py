@@ -35,14 +35,23 @@ class Lookup(NamedTuple):
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", salt: bool = True
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "left",
+    salt: bool = True,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to one per-key table; see :func:`look_up_all`."""
-    return look_up_all(rows, [Lookup(table, keys)], how, salt)
+    return look_up_all(rows, [Lookup(table, keys)], how, salt, origin)
 
 
 def look_up_all(
-    rows: DataFrame, lookups: Sequence[Lookup], how: str = "left", salt: bool = True
+    rows: DataFrame,
+    lookups: Sequence[Lookup],
+    how: str = "left",
+    salt: bool = True,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to each table on keys that ``rows`` has. A null key matches a null key.
 
@@ -55,12 +64,13 @@ def look_up_all(
         how: 'left', 'inner', 'semi' or 'anti'.
         salt: Finding hot keys takes a sampling pass over ``rows``. Switch it off where they are
             the unstored output of a large join. Adaptive execution then splits hot partitions.
+        origin: A stored table that ``rows`` are taken from, to be sampled in their place.
     """
     small, large = [], []
     for lookup in lookups:
         (small if lookup.fits_broadcast() else large).append(lookup)
     key_sets = [lookup.keys for lookup in large]
-    hot_keys = find_hot_keys(rows, key_sets) if salt else [None] * len(large)
+    hot_keys = find_hot_keys(rows, key_sets, origin) if salt else [None] * len(large)
     for (table, keys, _), hot in zip(large, hot_keys):
         if table_bytes(table) <= broadcast_threshold(table):
             table = table.hint("merge")  # Spark would go by the bytes alone and broadcast it.

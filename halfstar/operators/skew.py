@@ -46,12 +46,20 @@ class HotKeys:
         return F.when(self.key_hash.isin(*self.salts), counts[self.key_hash]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[HotKeys | None]:
-    """Find the hot keys, if any, of several sets of key columns in one pass over a sample."""
+def find_hot_keys(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], origin: DataFrame | None = None
+) -> list[HotKeys | None]:
+    """Find the hot keys, if any, of several sets of key columns in one pass over a sample.
+
+    Args:
+        origin: A stored table that ``rows`` are taken from. It is sampled in their place, so that
+            the shuffles and joins between the two do not run twice.
+    """
+    origin = rows if origin is None else origin
     # A micro-batch is already bounded by its trigger, and a small input cannot overload a task.
     if not key_sets or rows.isStreaming:
         return [None] * len(key_sets)
-    size = largest_input_bytes(rows)
+    size = largest_input_bytes(origin)
     if size is not None and size <= max(broadcast_threshold(rows), 0):
         return [None] * len(key_sets)
 
@@ -62,7 +70,7 @@ def find_hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Ho
     halves = 2 * _shuffle_partitions(rows)
     most = min(halves, MAX_HOT_KEYS)
     share = min(1.0, most * PROBED_BYTES_PER_KEY / size) if size else PROBED_SHARE
-    probe = rows.sample(share, seed=0).select(*hashes).toDF(*names)
+    probe = origin.sample(share, seed=0).select(*hashes).toDF(*names)
     sketches = [F.expr(f"approx_top_k({name}, {most}, {1000 + 10 * most})") for name in names]
     total, *frequent = probe.agg(F.count("*"), *sketches).first()
 

@@ -64,6 +64,13 @@ def test_a_hot_key_in_a_single_file_is_spread_by_the_other_id(spark, table):
         assert largest_share_of_a_hot_key(look_up(whole, table, "key")) <= 0.5
 
 
+def test_hot_keys_come_from_the_origin_without_computing_the_rows(spark, rows, table):
+    failing = rows.where(F.raise_error(F.concat(F.lit("computed "), "key")).isNull())
+    with settings(spark, AS_IF_LARGE):
+        assert "_salt" in physical_plan(look_up(failing, table, "key", origin=rows))
+        assert largest_share_of_a_hot_key(look_up(rows, table, "key", origin=rows)) <= 0.5
+
+
 def test_clustering_spreads_hot_keys_and_gathers_the_others(spark, rows):
     with settings(spark, AS_IF_LARGE):
         assert largest_share_of_a_hot_key(cluster_by(rows, "key")) <= 0.5
