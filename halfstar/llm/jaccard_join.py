@@ -19,12 +19,9 @@ Grouping affects only the cost. Every step that discards a pair rests on an uppe
 import math
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Batches
 from halfstar.llm.components import connected_components
 from halfstar.llm.shingle_sets import (
     choose_probes,
@@ -35,6 +32,7 @@ from halfstar.llm.shingle_sets import (
     split_pieces,
     whole_sets,
 )
+from halfstar.llm.sparse_join import join_sparse, sift
 from halfstar.operators.joins import look_up
 from halfstar.sources.scratch import (
     materialize,
@@ -53,9 +51,6 @@ N_MIN_HASHES = 8
 GROUP_TOKENS = 1 << 15
 MIN_SET_WEIGHT = 256
 
-# The bitmap of the texts that pass the sieve has 32 bits for each, up to 128 MB.
-MAX_BITMAP_BITS = 1 << 30
-
 _CONTENTS = "nodes ARRAY<BIGINT>, sets ARRAY<ARRAY<BIGINT>>, union ARRAY<BIGINT>"
 
 
@@ -107,10 +102,10 @@ def without_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame
     crowded = materialize(crowded.where(~F.col("is_first") | (F.col("count") > 1)).drop("count"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.struct("*").alias("whole"))
     rows = rows.select(key, "whole")
-    kept = rows.join(crowded, "key", "left_anti")
+    kept = join_sparse(rows, crowded, "key", "anti")
     repeated = materialize(crowded.where("is_first"))
     if stored_rows(repeated):
-        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+        kept = kept.unionByName(join_sparse(rows, repeated, "key", "semi").dropDuplicates(["key"]))
     return kept.select("whole.*")
 
 
@@ -191,23 +186,10 @@ def _form_groups(
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, n_wanted: int, shingle_words: int) -> DataFrame:
     """The whole sets of the ``wanted`` texts and of a few more, without shuffling any text."""
-    n_bits = min(64 * (n_wanted // 2 + 1), MAX_BITMAP_BITS)
-    bit = F.pmod("text_id", F.lit(n_bits))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    filled = wanted.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(mask).alias("bits"))
-    filled, words = filled.toArrow(), np.zeros(n_bits // 64, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    bitmap = texts.sparkSession.sparkContext.broadcast(words)
-
-    def marked(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bits = batch["text_id"].to_numpy() % n_bits
-        return batch.filter(bitmap.value[bits >> 6] >> (bits & 63) & 1 == 1)
-
-    def build(batches: Batches) -> Batches:
-        return whole_sets(shingle_words, N_MIN_HASHES, map(marked, batches))
-
-    schema = "set_id BIGINT, tokens ARRAY<BIGINT>, min_hashes ARRAY<BIGINT>"
-    return texts.select("text_id", "text").mapInArrow(build, schema)
+    return sift(texts.select("text_id", "text"), wanted, "text_id", n_wanted).possible.mapInArrow(
+        partial(whole_sets, shingle_words, N_MIN_HASHES),
+        "set_id BIGINT, tokens ARRAY<BIGINT>, min_hashes ARRAY<BIGINT>",
+    )
 
 
 def _choose_anchors(sets: DataFrame) -> DataFrame:

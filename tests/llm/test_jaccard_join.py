@@ -70,10 +70,13 @@ def test_the_groups_of_a_large_family_are_not_compared_with_each_other(spark, mo
     assert n_groups >= 90 and n_pairs <= 5 * n_groups
 
 
-def test_one_row_of_each_component_stays(spark):
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST])
+def test_one_row_of_each_component_stays(spark, limits):
     text = prose(100, seed=0)
     rows = [(None, text), (5, edited(text, [0])), (5, edited(text, [0])), (5, "other"), (6, text)]
     docs = documents(spark, [*rows, (7, None), (7, None), (8, "")])
-    kept = without_near_duplicates(docs, near_duplicates(docs))
+    components = near_duplicates(docs)
+    with settings(spark, limits):
+        kept = without_near_duplicates(docs, components)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], rows[3], (7, None), (7, None), (8, "")])
