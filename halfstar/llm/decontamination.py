@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import bind, document_key, whole_text
+from halfstar.llm.sparse_join import join_sparse
 from halfstar.sources.scratch import materialize, stored_rows, tidy
 
 LETTERS_OR_DIGITS = r"[\p{L}\p{M}\p{N}]+"
@@ -68,7 +69,7 @@ def find_contamination(
         .agg(F.collect_list("item").alias("items"))
     )
 
-    suspects = texts.join(candidates, "doc").select(
+    suspects = join_sparse(texts, candidates, "doc").select(
         "doc", _words().alias("words"), F.explode("items").alias("item")
     )
     shared = F.array_intersect("shingles", _shingles(F.col("words"), shingle_words))
@@ -97,7 +98,7 @@ def without_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_contamination` has ``found`` no item."""
     tainted = materialize(found.select("doc").distinct())
     whole_rows = docs.select(document_key().alias("doc"), F.struct("*").alias("whole"))
-    return whole_rows.join(tainted, "doc", "left_anti").select("whole.*")
+    return join_sparse(whole_rows, tainted, "doc", "anti").select("whole.*")
 
 
 def _signatures(items: DataFrame, threshold_percent: int) -> DataFrame:
