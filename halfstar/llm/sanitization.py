@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import bind, document_key, scan, whole_text
 from halfstar.llm.identifiers import KINDS, digits_of, identifiers, matches, tagged
+from halfstar.llm.sparse_join import join_sparse
 from halfstar.sources.scratch import materialize, stored_rows, tidy
 
 TERM = r"\p{L}+"
@@ -137,7 +138,7 @@ def sanitize(docs: DataFrame, revealing: DataFrame) -> DataFrame:
             ),
         ),
     )
-    edited = texts.join(by_document, "doc", "left").withColumn("edits", bind(edits, _untangled))
+    edited = join_sparse(texts, by_document, "doc", "left").withColumn("edits", bind(edits, _untangled))
     spans = F.transform(
         "edits", lambda edit: F.struct(*(edit[name].alias(name) for name in ("kind", "start", "end")))
     )
