@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.expressions import whole_text
 from halfstar.llm.flow import Arc, min_cost_flow
 from halfstar.llm.ordering import with_offset
+from halfstar.llm.sparse_join import join_sparse
 from halfstar.operators.joins import look_up
 from halfstar.sources.scratch import materialize, tidy
 from halfstar.sources.tables import literal_table
@@ -217,7 +218,7 @@ def _gathered(rows: DataFrame, homes: DataFrame) -> DataFrame:
         "alone": alone,
         "tie": F.when(F.col("one_block"), 0).otherwise(F.col("tie")),
     }
-    return rows.join(homes, "text_id", "left").withColumns(moved).select(*rows.columns)
+    return join_sparse(rows, homes, "text_id", "left").withColumns(moved).select(*rows.columns)
 
 
 def _routes(blocks: DataFrame, transfers: list[Transfer]) -> DataFrame:

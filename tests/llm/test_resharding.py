@@ -52,10 +52,12 @@ def test_only_the_shards_that_change_are_rewritten(spark, tmp_path):
     assert sorted(row.doc_id for row in written) == list(range(20))
 
 
-def test_copies_are_gathered_unless_they_would_overfill_a_shard(spark, tmp_path):
+@pytest.mark.parametrize("limits", [{}, NO_BROADCAST])
+def test_copies_are_gathered_unless_they_would_overfill_a_shard(spark, tmp_path, limits):
     texts = [prose(20, seed) for seed in range(1500)] + ["twins"] * 3 + [prose(20, seed=-1)] * 750
     rows = [(i, text, None, f"source {i % 3}") for i, text in enumerate(texts)]
-    plan = plan_resharding(documents(spark, rows), "source", [1] * 8, gather_copies=True)
+    with settings(spark, limits):
+        plan = plan_resharding(documents(spark, rows), "source", [1] * 8, gather_copies=True)
     written = rewrite_shards(plan, f"{tmp_path}/new", range(8)).collect()
 
     sizes = loads(written).values()
