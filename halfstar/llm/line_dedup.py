@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import ascii_lower, document_key, whole_text
+from halfstar.llm.sparse_join import join_sparse
 from halfstar.sources.scratch import materialize, release, release_folder, scratch_folder
 from halfstar.sources.tables import stack
 
@@ -151,7 +152,7 @@ def dedup_lines(
     )
     release(lines, shared)
 
-    marked = docs.select(document_key().alias("doc"), "text").join(drops, "doc", "left")
+    marked = join_sparse(docs.select(document_key().alias("doc"), "text"), drops, "doc", "left")
     marked = marked.select("doc.doc_id", "dropped", _lines().alias("lines"))
     surviving = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept = F.coalesce(F.transform(surviving, lambda line_no: F.col("lines")[line_no]), "lines")
