@@ -42,18 +42,23 @@ def revealing_terms(
     generalise: Callable[[Column], Column] = stem,
     max_chance: float = 0.01,
 ) -> DataFrame:
-    """The terms that disclose too much of some entity: ``term``, ``disclosure``, ``replacement``.
+    """The terms that disclose too much of an entity: ``term``, ``disclosure``, ``replacement``, ``doc``.
 
     A term is a run of letters, in lower case. It co-occurs with an entity within ``context_chars``
     of a mention. Each distinct context counts once, so that copies add no evidence, against every
     document that holds the term away from the entity.
 
+    Every entity is scored, even if it is mentioned once. ``doc`` is the key of a document to mask
+    the term in, or null for all documents.
+
     Args:
-        min_support: The distinct texts in which the two must co-occur. One meeting is chance.
+        min_support: The distinct texts in which the two must co-occur for the term to be masked
+            everywhere. Fewer meetings may be chance, so it is then masked only where they meet.
         generalise: Gives a broader term, or null. That is the replacement if it discloses less than
             ``max_disclosure`` of every entity itself; otherwise the term is removed.
-        max_chance: The meetings count only if that many texts, drawn at random, would all mention
-            the entity with at most this probability. Any word meets an entity that is everywhere.
+        max_chance: Any word meets an entity that is everywhere. So the meetings with an entity of
+            ``min_support`` texts or more count only if that many texts, drawn at random, would all
+            mention it with at most this probability.
     """
 
     def with_broader(terms: Column) -> Column:
@@ -66,14 +71,15 @@ def revealing_terms(
         F.count_distinct("context_id").alias("n_contexts"),
     ]
     supported, evidence = F.col("n_texts") >= min_support, F.least("n_texts", "n_contexts")
-    entities = mentions.groupBy("entity").agg(*tallies).where(supported)
-    entities = materialize(entities.select("entity", (evidence / (docs.count() + 1)).alias("prior")))
+    prior = (evidence / (docs.count() + 1)).alias("prior")
+    entities = mentions.groupBy("entity").agg(*tallies)
+    entities = materialize(entities.select("entity", prior, (~supported).alias("is_rare")))
+    meetings = mentions.withColumn("term", F.explode(with_broader(F.col("context"))))
     pairs = materialize(
-        mentions.join(entities, "entity")
-        .withColumn("term", F.explode(with_broader(F.col("context"))))
-        .groupBy("entity", "prior", "term")
+        meetings.join(entities, "entity")
+        .groupBy(*entities.columns, "term")
         .agg(*tallies)
-        .where(supported & (F.pow("prior", evidence) <= max_chance))
+        .where(F.col("is_rare") | (F.pow("prior", evidence) <= max_chance))
         .withColumn("hash", F.xxhash64("term"))
     )
 
@@ -84,17 +90,23 @@ def revealing_terms(
     disclosure = 1 - F.log(evidence / (evidence + elsewhere)) / F.log("prior")
     risky = materialize(
         pairs.join(frequencies, "hash")
-        .groupBy("term")
-        .agg(F.max(disclosure).alias("disclosure"))
+        .select("entity", "term", disclosure.alias("disclosure"), supported.alias("everywhere"))
         .where(F.col("disclosure") >= max_disclosure)
     )
+    local = risky.where("NOT everywhere").join(meetings.select("entity", "term", "doc"), ["entity", "term"])
+    masked = (
+        local.unionByName(risky.where("everywhere"), allowMissingColumns=True)
+        .where(F.col("term").rlike(f"^{TERM}$"))
+        .groupBy("term", "doc")
+        .agg(F.max("disclosure").alias("disclosure"))
+    )
 
-    unsafe = risky.select(F.col("term").alias("broader"), F.lit(REMOVED).alias("removal"))
+    unsafe = risky.select(F.col("term").alias("broader"), F.lit(REMOVED).alias("removal")).distinct()
+    replacement = F.coalesce("removal", "broader", F.lit(REMOVED)).alias("replacement")
     return materialize(
-        risky.where(F.col("term").rlike(f"^{TERM}$"))
-        .withColumn("broader", generalise(F.col("term")))
+        masked.withColumn("broader", generalise(F.col("term")))
         .join(unsafe, "broader", "left")
-        .select(*risky.columns, F.coalesce("removal", "broader", F.lit(REMOVED)).alias("replacement"))
+        .select("term", "disclosure", replacement, "doc")
     )
 
 
@@ -102,6 +114,8 @@ def revealing_terms(
 def sanitize(docs: DataFrame, revealing: DataFrame) -> DataFrame:
     """Replace each identifier by its kind, and each of the :func:`revealing_terms` as they say.
 
+    A term without a ``doc`` is replaced in every document.
+
     Returns one row per input row: ``doc_id``, the sanitized ``text``, and the ``spans`` of the
     original that were replaced. A span has a ``kind`` (email, ip, card, phone or term), a ``start``
     and an exclusive ``end`` in code points. Spans are ordered by start and then by kind as listed.
@@ -112,11 +126,15 @@ def sanitize(docs: DataFrame, revealing: DataFrame) -> DataFrame:
     """
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
     text, replacements = F.col("text"), F.col("replacements")
-    revealing = revealing.withColumn("hash", F.xxhash64("term"))
+    if "doc" not in revealing.columns:
+        revealing = revealing.withColumn("doc", F.lit(None).cast(texts.schema["doc"].dataType))
+    general = revealing.where(F.isnull("doc")).drop("doc").withColumn("hash", F.xxhash64("term"))
     hashes = texts.select("doc", F.explode(_terms(text)).alias("term"))
     by_document = materialize(
-        _among(hashes.select("doc", F.xxhash64("term").alias("hash")), revealing)
-        .join(revealing, "hash")
+        _among(hashes.select("doc", F.xxhash64("term").alias("hash")), general)
+        .join(general, "hash")
+        .drop("hash")
+        .unionByName(revealing.where(F.isnotnull("doc")))
         .groupBy("doc")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("replacements"))
     )
@@ -153,9 +171,9 @@ def _mentions(docs: DataFrame, context_chars: int) -> DataFrame:
     """One row per identifier found: its ``entity``, and the whole terms of its ``context``."""
     found = docs.select(
         F.monotonically_increasing_id().alias("row"),
-        F.xxhash64("text").alias("text_id"),
+        document_key().alias("doc"),
         whole_text().alias("text"),
-    ).select("row", "text_id", F.inline(identifiers(F.col("text"))))
+    ).select("row", "doc", F.inline(identifiers(F.col("text"))))
     kind, value, reach = F.col("kind"), F.col("match.value"), F.lit(context_chars + 1)
     canonical = F.when(kind.isin("card", "phone"), digits_of(value)).otherwise(F.lower(value))
 
@@ -166,7 +184,8 @@ def _mentions(docs: DataFrame, context_chars: int) -> DataFrame:
     after = without_cut_term(F.left("match.after", reach), rf"{TERM}\z")
     return found.select(
         "row",
-        "text_id",
+        "doc",
+        F.col("doc.content").alias("text_id"),
         F.xxhash64(kind, canonical).alias("entity"),
         _terms(F.concat_ws(" ", before, after)).alias("context"),
     ).withColumn("context_id", F.xxhash64("context"))

@@ -78,11 +78,26 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
         found = {row[0]: row[1:] for row in as_tuples(sanitize(docs, revealing))}
 
     nearly_all = 1 - math.log(30 / 31) / math.log(30 / 152)
-    assert_same_rows(revealing, [("marigold", 1.0, "mar*"), ("quillfeather", nearly_all, "[REMOVED]")])
+    general = revealing.where("doc IS NULL").drop("doc")
+    assert_same_rows(general, [("marigold", 1.0, "mar*"), ("quillfeather", nearly_all, "[REMOVED]")])
     assert found[0] == ("Ask for [REMOVED], é the market.", [("term", 8, 20)])
     assert found[1][0] == f"{prose(30, 0)} the [REMOVED] mar* [EMAIL]"
     assert all(found[31 + i] == (text, []) for i, text in enumerate(others))
-    assert found[len(texts) - 1][0] == "a solitary mention of [IP]"
+    assert found[len(texts) - 1][0] == "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [IP]"
+
+
+def test_entities_seen_once_or_twice_are_protected(spark):
+    texts = ["the Quillfeather kim@example.org", "the marigold 192.0.2.7", "marigold market 192.0.2.7"]
+    docs = documents(spark, enumerate(texts + ["the market"] * 20))
+    expected = ["the [REMOVED] [EMAIL]", "the mar* [IP]", "mar* market [IP]"] + ["the market"] * 20
+    assert_same_rows(sanitize(docs, revealing_terms(docs)).drop("spans"), enumerate(expected))
+
+
+def test_a_single_meeting_masks_the_term_only_beside_the_entity(spark):
+    texts = ["the Quillfeather kim@example.org", "the Quillfeather"] + ["the market"] * 200
+    docs = documents(spark, enumerate(texts))
+    found = sanitize(docs, revealing_terms(docs, max_disclosure=0.8))
+    assert_same_rows(found.drop("spans"), enumerate(["the [REMOVED] [EMAIL]", *texts[1:]]))
 
 
 def test_a_term_inside_an_identifier_has_no_span(spark):
