@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import comparable
 from halfstar.models.persistence import TableModel
-from halfstar.operators.approximate_similarity import bucketed_neighbors
 from halfstar.operators.joins import look_up
 from halfstar.operators.matrix import center, user_means
-from halfstar.operators.similarity import as_vectors, nearest_neighbors
+from halfstar.operators.similarity import as_vectors, nearest_neighbors, positive_neighbors
 from halfstar.operators.skew import cluster_by, spread
 from halfstar.sources.schemas import ID_COLUMNS
 from halfstar.sources.scratch import materialize, tidy
@@ -33,10 +32,8 @@ from halfstar.sources.scratch import materialize, tidy
 USER_NEIGHBORS = 80
 ITEM_NEIGHBORS = 700
 
-# For sparse users: the shared movies at which a similarity counts half, and the share of the best
-# possible neighbours' similarity that the search must find.
+# For sparse users: the shared movies at which a similarity counts half.
 SPARSE_SHRINKAGE = 25
-SPARSE_SEARCH_QUALITY = 0.6
 
 
 class Profiles(NamedTuple):
@@ -203,17 +200,11 @@ class UserKNNModel(NeighborhoodModel):
 
 
 class SparseUserKNNModel(NeighborhoodModel):
-    """Predicts from like-minded users that a bucket search finds; see :class:`SparseUserKNN`."""
+    """Predicts from the most like-minded of all training users; see :class:`SparseUserKNN`."""
 
     def for_users(self, known: Profiles) -> Predictor:
         training, k = self.training, self.getK()
-        found = bucketed_neighbors(
-            training.user_vectors(),
-            k,
-            SPARSE_SEARCH_QUALITY,
-            SPARSE_SHRINKAGE,
-            queries=known.user_vectors(),
-        )
+        found = positive_neighbors(known.user_vectors(), training.user_vectors(), k, SPARSE_SHRINKAGE)
         return _SparseUserPredictor(known, found.withColumnRenamed("id", "user_id"), k, training)
 
 
@@ -259,7 +250,8 @@ class SparseUserKNN(UserKNN):
 
     Over shared cells alone, one movie in common would make a perfect neighbour. Here similarity is
     the cosine of whole vectors, shrunk when few movies are shared (Herlocker et al., 1999), and only
-    positive neighbours count. Each user is compared with a bounded number of others.
+    positive neighbours count. The search is exact, so its work grows with the users served times
+    the training users.
     """
 
     def fit_profiles(self, training: Profiles) -> SparseUserKNNModel:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import COMPARED_DECIMALS, comparable
 from halfstar.operators import kernels
+from halfstar.operators.joins import look_up
 from halfstar.operators.quantiles import Target, order_statistics
 from halfstar.operators.ranking import top_per_group
 from halfstar.operators.skew import spread
@@ -64,6 +65,25 @@ class _Shape(NamedTuple):
     features: int
 
 
+class Units(NamedTuple):
+    """The vectors that have a direction: their entries at length 1, and their ids."""
+
+    entries: DataFrame
+    ids: DataFrame
+    n_ids: int
+    longest: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "Units":
+        vectors = vectors.where("z != 0")
+        lengths = vectors.groupBy("id").agg(F.expr("sum(z * z) AS square"), F.count("*").alias("n"))
+        directed = lengths.where(F.col("square") >= MIN_SQUARE)
+        ids, totals = materialize_with_totals(directed, longest=F.max("n"))
+        scaled = look_up(vectors, ids, "id", how="inner")
+        entries = materialize(scaled.selectExpr("id", "feature", "z / sqrt(square) AS z", "n"))
+        return cls(entries, ids, totals["rows"], totals["longest"] or 0)
+
+
 def as_vectors(cells: DataFrame, id_col: str, feature_col: str) -> DataFrame:
     """View a table with a ``z`` column as one vector per ``id_col`` over ``feature_col``."""
     return cells.select(F.col(id_col).alias("id"), F.col(feature_col).alias("feature"), "z")
@@ -163,6 +183,20 @@ def nearest_unit_vectors(
     return _Tiling.of(queries, candidates, TileSizes()).nearest(k, shrinkage)
 
 
+@tidy
+def positive_neighbors(
+    queries: DataFrame, candidates: DataFrame, k: int, shrinkage: float
+) -> DataFrame:
+    """Store each query's ``k`` best candidates of positive similarity, with their rank.
+
+    Similarity is the cosine of whole vectors times n / (n + ``shrinkage``), where both have n
+    features that are not zero. Every candidate that shares a feature with the query is compared.
+    """
+    asking, offered = map_concurrently(queries.sparkSession, Units.of, [queries, candidates])
+    found = nearest_unit_vectors(asking.entries, offered.entries, k, shrinkage)
+    return materialize(found.where("similarity > 0"))
+
+
 def best_per_query(pairs: DataFrame, k: int) -> DataFrame:
     """Each id's ``k`` most similar partners, ranked from 1 with ties going to the smaller id."""
     return top_per_group(pairs, k, "id", F.desc("similarity"), "neighbor_id")

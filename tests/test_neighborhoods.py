@@ -1,11 +1,12 @@
 import logging
 
 import duckdb
+import numpy as np
 import pytest
 
 from halfstar.evaluation.neighborhoods import Audience
 from halfstar.jobs.collaborative import cross_validate_neighborhoods, tune_neighborhoods
-from halfstar.models.neighborhood import ItemKNN, ItemKNNModel, UserKNN
+from halfstar.models.neighborhood import ItemKNN, ItemKNNModel, Profiles, SparseUserKNN, UserKNN
 from halfstar.plans import neighborhoods
 from halfstar.plans.definitions import expand
 from halfstar.sources.tables import read_valid_ratings
@@ -103,6 +104,28 @@ def test_cross_validation_tests_each_fold_against_the_others(spark, small_dir, t
         assert_same_rows(errors.where(f"fold = {fold}"), [(fold, *row[:-1]) for row in expected])
 
 
+def test_sparse_users_get_exactly_their_best_neighbors(spark):
+    draw, k = np.random.default_rng(0), 5
+    rated = draw.random((300, 60)) < draw.uniform(0.1, 0.6, (300, 1))
+    rated[:, 0] = True
+    values = np.where(rated, draw.integers(1, 11, rated.shape) / 2, np.nan)
+    z = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+    units = z / np.maximum(np.linalg.norm(z, axis=1, keepdims=True), 1e-6)
+    shared = (z != 0).astype(int) @ (z != 0).T
+    exact = (units @ units.T * shared / (shared + 25) * (1 - np.eye(len(z)))).round(9)
+    expected = [
+        (user, int(other), rank, float(row[other]))
+        for user, row in enumerate(exact)
+        for rank, other in enumerate(np.argsort(-row, kind="stable")[:k], 1)
+        if row[other] > 0
+    ]
+
+    cells = [(int(user), int(movie), float(values[user, movie])) for user, movie in np.argwhere(rated)]
+    users = Profiles.of(frame(spark, CELLS, cells))
+    found = SparseUserKNN(k).fit_profiles(users).for_users(users).neighbors
+    assert_same_rows(found.select("user_id", "neighbor_id", "rank", "similarity"), expected)
+
+
 def test_users_of_the_whole_matrix_predict_better_than_the_means(spark, large_dir, record_property):
     rows = neighborhoods.ubcf_full_validation(spark, large_dir).toArrow().to_pandas()
     scored, training = rows.dropna(subset="prediction"), defined(large_dir, "valid_ratings")
