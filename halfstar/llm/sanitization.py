@@ -38,15 +38,14 @@ def revealing_terms(
     docs: DataFrame,
     max_disclosure: float = 0.95,
     min_support: int = 3,
-    context_chars: int = 100,
     generalise: Callable[[Column], Column] = stem,
     max_chance: float = 0.01,
 ) -> DataFrame:
     """The terms that disclose too much of an entity: ``term``, ``disclosure``, ``replacement``, ``doc``.
 
-    A term is a run of letters, in lower case. It co-occurs with an entity within ``context_chars``
-    of a mention. Each distinct context counts once, so that copies add no evidence, against every
-    document that holds the term away from the entity.
+    A term is a run of letters, in lower case. It co-occurs with an entity in every document that
+    holds both, however far apart. Each distinct sequence of terms counts once, so that copies add no
+    evidence, against every document that holds the term without the entity.
 
     Every entity is scored, even if it is mentioned once. ``doc`` is the key of a document to mask
     the term in, or null for all documents.
@@ -64,36 +63,53 @@ def revealing_terms(
     def with_broader(terms: Column) -> Column:
         return bind(terms, lambda own: F.array_union(own, F.array_compact(F.transform(own, generalise))))
 
-    mentions = materialize(_mentions(docs, context_chars))
+    def hashed_terms(rows: DataFrame, terms: Column, *kept: str) -> DataFrame:
+        exploded = rows.select(*kept, F.explode(with_broader(terms)).alias("term"))
+        return exploded.withColumn("hash", F.xxhash64("term"))
+
+    hosts = materialize(_hosts(docs))
     tallies = [
-        F.count_distinct("row").alias("n_rows"),
-        F.count_distinct("text_id").alias("n_texts"),
-        F.count_distinct("context_id").alias("n_contexts"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct("doc.content").alias("n_texts"),
+        F.count_distinct("context_id").alias("evidence"),
     ]
-    supported, evidence = F.col("n_texts") >= min_support, F.least("n_texts", "n_contexts")
-    prior = (evidence / (docs.count() + 1)).alias("prior")
-    entities = mentions.groupBy("entity").agg(*tallies)
-    entities = materialize(entities.select("entity", prior, (~supported).alias("is_rare")))
-    meetings = mentions.withColumn("term", F.explode(with_broader(F.col("context"))))
-    pairs = materialize(
-        meetings.join(entities, "entity")
-        .groupBy(*entities.columns, "term")
-        .agg(*tallies)
-        .where(F.col("is_rare") | (F.pow("prior", evidence) <= max_chance))
-        .withColumn("hash", F.xxhash64("term"))
+    supported, evidence = F.col("n_texts") >= min_support, F.col("evidence")
+    n_docs = docs.count()
+    prior = evidence / (n_docs + 1)
+    # A term with more holders stays below the limit even if it is in all the entity's documents.
+    max_holders = F.col("n_rows") + F.ceil(evidence * (F.pow(prior, max_disclosure - 1.0) - 1))
+    # One that every document holds tells nothing, whatever the smoothed prior makes of it.
+    max_holders = F.least(max_holders, F.lit(n_docs - 1))
+    mentions = hosts.select("row", "doc", "context_id", F.explode("entities").alias("entity"))
+    # Entities of exactly the same rows, as in a directory, score alike. One stands for them all.
+    entities = (
+        mentions.groupBy("entity")
+        .agg(*tallies, F.bit_xor(F.xxhash64("row")).alias("rows_id"))
+        .groupBy("rows_id", "n_rows", "n_texts", "evidence")
+        .agg(F.min("entity").alias("entity"))
+        .withColumns({"prior": prior, "is_rare": ~supported, "max_holders": max_holders})
+        .select("entity", "prior", "is_rare", "max_holders")
     )
+    mentions = materialize(mentions.join(materialize(entities), "entity"))
 
-    hashes = docs.select(F.explode(with_broader(_terms(whole_text()))).alias("term"))
-    hashes = hashes.select(F.xxhash64("term").alias("hash"))
-    frequencies = _among(hashes, pairs).groupBy("hash").agg(F.count("*").alias("n_holders"))
-    elsewhere = F.greatest(F.col("n_holders") - F.col("n_rows"), F.lit(0))
+    limits = mentions.groupBy("row").agg(F.max("max_holders").alias("max_holders"))
+    held = materialize(hashed_terms(hosts.join(limits, "row"), F.col("terms"), *limits.columns))
+    hashes = hashed_terms(docs, _terms(whole_text())).select("hash")
+    frequencies = _among(hashes, held).groupBy("hash").agg(F.count("*").alias("n_holders"))
+    in_reach = F.col("n_holders") <= F.col("max_holders")
+    suspects = held.join(materialize(frequencies), "hash").where(in_reach).drop("hash", "max_holders")
+    meetings = materialize(suspects.join(mentions, "row").where(in_reach))
+
+    elsewhere = F.col("n_holders") - F.col("n_rows")
     disclosure = 1 - F.log(evidence / (evidence + elsewhere)) / F.log("prior")
     risky = materialize(
-        pairs.join(frequencies, "hash")
+        meetings.groupBy("entity", "prior", "is_rare", "term", "n_holders")
+        .agg(*tallies)
+        .where(F.col("is_rare") | (F.pow("prior", evidence) <= max_chance))
         .select("entity", "term", disclosure.alias("disclosure"), supported.alias("everywhere"))
         .where(F.col("disclosure") >= max_disclosure)
     )
-    local = risky.where("NOT everywhere").join(meetings.select("entity", "term", "doc"), ["entity", "term"])
+    local = meetings.select("entity", "term", "doc").join(risky.where("NOT everywhere"), ["entity", "term"])
     masked = (
         local.unionByName(risky.where("everywhere"), allowMissingColumns=True)
         .where(F.col("term").rlike(f"^{TERM}$"))
@@ -167,28 +183,27 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
-def _mentions(docs: DataFrame, context_chars: int) -> DataFrame:
-    """One row per identifier found: its ``entity``, and the whole terms of its ``context``."""
-    found = docs.select(
+def _hosts(docs: DataFrame) -> DataFrame:
+    """The rows that mention an identifier, with their distinct ``entities`` and ``terms``."""
+
+    def entity(found: Column) -> Column:
+        kind, value = found["kind"], found["match"]["value"]
+        canonical = F.when(kind.isin("card", "phone"), digits_of(value)).otherwise(F.lower(value))
+        return F.xxhash64(kind, canonical)
+
+    texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
         document_key().alias("doc"),
         whole_text().alias("text"),
-    ).select("row", "doc", F.inline(identifiers(F.col("text"))))
-    kind, value, reach = F.col("kind"), F.col("match.value"), F.lit(context_chars + 1)
-    canonical = F.when(kind.isin("card", "phone"), digits_of(value)).otherwise(F.lower(value))
-
-    def without_cut_term(side: Column, cut_term: str) -> Column:
-        return F.when(F.length(side) < reach, side).otherwise(F.regexp_replace(side, cut_term, ""))
-
-    before = without_cut_term(F.right("match.before", reach), rf"\A{TERM}")
-    after = without_cut_term(F.left("match.after", reach), rf"{TERM}\z")
-    return found.select(
-        "row",
-        "doc",
-        F.col("doc.content").alias("text_id"),
-        F.xxhash64(kind, canonical).alias("entity"),
-        _terms(F.concat_ws(" ", before, after)).alias("context"),
-    ).withColumn("context_id", F.xxhash64("context"))
+    )
+    entities = F.array_distinct(F.transform(identifiers(F.col("text")), entity))
+    # A plain filter would search each text twice.
+    if_any = F.explode(F.filter(F.array(entities), lambda found: F.size(found) > 0))
+    return (
+        texts.withColumn("entities", if_any)
+        .select("row", "doc", "entities", _terms(F.col("text")).alias("terms"))
+        .withColumn("context_id", F.xxhash64("terms"))
+    )
 
 
 def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:

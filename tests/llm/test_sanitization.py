@@ -79,7 +79,9 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
 
     nearly_all = 1 - math.log(30 / 31) / math.log(30 / 152)
     general = revealing.where("doc IS NULL").drop("doc")
-    assert_same_rows(general, [("marigold", 1.0, "mar*"), ("quillfeather", nearly_all, "[REMOVED]")])
+    beside = [("marigold", 1.0, "mar*"), ("quillfeather", nearly_all, "[REMOVED]")]
+    within = [(part, 1.0, "[REMOVED]") for part in ("kim", "example", "org")]
+    assert_same_rows(general, beside + within)
     assert found[0] == ("Ask for [REMOVED], é the market.", [("term", 8, 20)])
     assert found[1][0] == f"{prose(30, 0)} the [REMOVED] mar* [EMAIL]"
     assert all(found[31 + i] == (text, []) for i, text in enumerate(others))
@@ -100,6 +102,15 @@ def test_a_single_meeting_masks_the_term_only_beside_the_entity(spark):
     assert_same_rows(found.drop("spans"), enumerate(["the [REMOVED] [EMAIL]", *texts[1:]]))
 
 
+def test_a_term_far_from_the_entity_gives_it_away_too(spark):
+    body = "the market " * 40
+    letters = [f"Quillfeather {body}{word} kim@example.org" for word in ("opens", "closes", "moves")]
+    others = [f"{body}opens closes moves"] * 30
+    docs = documents(spark, enumerate(letters + others))
+    expected = [masked(text).replace("Quillfeather", "[REMOVED]") for text in letters] + others
+    assert_same_rows(sanitize(docs, revealing_terms(docs)).drop("spans"), enumerate(expected))
+
+
 def test_a_term_inside_an_identifier_has_no_span(spark):
     revealing = frame(spark, "term STRING, replacement STRING", [("kim", "someone")])
     found = sanitize(documents(spark, [(1, "Kim: kim@example.org")]), revealing)
