@@ -4,6 +4,7 @@ A short item inside a long document has almost no Jaccard similarity with it, so
 instead how many of the item's smallest shingle hashes, its MinHash signature, the document
 contains. Items are partitioned by size, and each partition gets the signature length that its
 largest items need. A document probes only partitions whose items it is long enough to contain.
+Items shorter than a shingle are searched with windows of their own ``width``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import bind, document_key, whole_text
 from halfstar.llm.sparse_join import join_sparse
-from halfstar.sources.scratch import materialize, stored_rows, tidy
+from halfstar.sources.scratch import materialize, materialize_with_totals, stored_rows, tidy
 
 LETTERS_OR_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 
@@ -42,16 +43,21 @@ def find_contamination(
     Returns ``doc_id``, ``item_id``, the item's ``n_shingles``, ``n_shared``, ``containment`` and
     the document's key ``doc``.
 
-    A text with fewer words than a shingle is one shingle, so such an item is found only in a
-    document of just those words. A text that is null or has no word matches nothing, and a long
-    one is searched whole. Null ids are carried through, and rows that repeat an id and a text are
-    reported once. Other columns are ignored, and either table may be empty.
+    An item with fewer words than a shingle is one shingle, and is found in every document that has
+    those words in a row, however common they are. A text that is null or has no word matches
+    nothing, and a long one is searched whole. Null ids are carried through, and rows that repeat an
+    id and a text are reported once. Other columns are ignored, and either table may be empty.
     """
-    items = items.select("item_id", _shingles(_words(), shingle_words).alias("shingles"))
-    items = materialize(
+    items = items.select(
+        "item_id",
+        F.least(F.size(_words()), F.lit(shingle_words)).alias("width"),
+        _shingles(_words(), F.lit(shingle_words)).alias("shingles"),
+    )
+    items, totals = materialize_with_totals(
         items.distinct()
         .where(F.size("shingles") > 0)
-        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("item", F.monotonically_increasing_id()),
+        widths=F.collect_set("width"),
     )
     signatures = materialize(_signatures(items, threshold_percent))
     if stored_rows(signatures) <= BROADCAST_HASHES:
@@ -59,7 +65,7 @@ def find_contamination(
 
     texts = docs.select(document_key().alias("doc"), "text")
     candidates = materialize(
-        _probes(texts, shingle_words)
+        _probes(texts, sorted(totals["widths"] or [shingle_words]))
         .join(signatures, "hash")
         .where(F.col("doc_size") >= F.col("smallest_host"))
         .groupBy("doc", "item", "needed")
@@ -72,7 +78,7 @@ def find_contamination(
     suspects = join_sparse(texts, candidates, "doc").select(
         "doc", _words().alias("words"), F.explode("items").alias("item")
     )
-    shared = F.array_intersect("shingles", _shingles(F.col("words"), shingle_words))
+    shared = F.array_intersect("shingles", _shingles(F.col("words"), F.col("width")))
     measured = materialize(
         suspects.join(items, "item")
         .select(
@@ -123,17 +129,17 @@ def _signatures(items: DataFrame, threshold_percent: int) -> DataFrame:
     )
 
 
-def _probes(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The hash of every shingle of every text, streamed through generated code."""
-    words = F.col("words")
-    starts = _starts(words, shingle_words)
+def _probes(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The hash of every shingle of each width of every text, streamed through generated code."""
+    words, width = F.col("words"), F.col("width")
     return (
         texts.select("doc", _words().alias("words"))
-        .select("doc", "words", F.explode(starts).alias("start"))
+        .select("doc", "words", F.explode(F.lit(widths)).alias("width"))
+        .select("doc", "words", "width", F.explode(_starts(words, width)).alias("start"))
         .select(
             "doc",
             F.size(words).alias("doc_size"),
-            F.xxhash64(F.slice(words, "start", shingle_words)).alias("hash"),
+            F.xxhash64(F.slice(words, "start", width)).alias("hash"),
         )
     )
 
@@ -142,19 +148,19 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(LETTERS_OR_DIGITS), 0)
 
 
-def _starts(words: Column, shingle_words: int) -> Column:
-    last = F.greatest(F.size(words) - shingle_words + 1, F.lit(1))
+def _starts(words: Column, width: Column) -> Column:
+    last = F.greatest(F.size(words) - width + 1, F.lit(1))
     return F.when(F.size(words) > 0, F.sequence(F.lit(1), last))
 
 
-def _shingles(words: Column, shingle_words: int) -> Column:
+def _shingles(words: Column, width: Column) -> Column:
     """The distinct shingles, each its words joined by spaces; null without words.
 
     Spark's set functions hash strings, but would compare arrays of words pair by pair.
     """
 
     def cut(bound: Column) -> Column:
-        starts = _starts(bound, shingle_words)
-        return F.transform(starts, lambda at: F.array_join(F.slice(bound, at, shingle_words), " "))
+        starts = _starts(bound, width)
+        return F.transform(starts, lambda at: F.array_join(F.slice(bound, at, width), " "))
 
     return F.array_distinct(bind(words, cut))

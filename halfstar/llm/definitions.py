@@ -66,10 +66,13 @@ WITH texts AS (
 words AS (
     SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM texts),
+item_words AS (SELECT *, least(len(words), 5) AS width FROM words WHERE item_id IS NOT NULL),
+sized AS (
+    SELECT * FROM item_words
+    UNION ALL SELECT * FROM words, (SELECT DISTINCT width FROM item_words) WHERE item_id IS NULL),
 shingles AS (
-    SELECT DISTINCT doc_id, item_id, array_to_string(words[start:start + 4], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS start FROM words)
-    WHERE len(words) > 0),
+    SELECT DISTINCT doc_id, item_id, array_to_string(words[start:start + width - 1], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start FROM sized WHERE width > 0)),
 items AS (
     SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS n_shingles
     FROM shingles WHERE item_id IS NOT NULL)

@@ -1,11 +1,12 @@
 import random
 import re
 
+import pandas as pd
 import pytest
 
-from halfstar.llm import decontamination
+from halfstar.llm import decontamination, definitions, queries
 from halfstar.llm.decontamination import find_contamination, without_contaminated
-from tests.llm.corpora import documents, edited, odd_rows, prose, words_of
+from tests.llm.corpora import corpus_database, documents, edited, odd_rows, prose, words_of
 from tests.support import NO_BROADCAST, assert_same_rows, frame, settings
 
 ITEMS = [(n, prose(n, seed=100 + n)) for n in (5, 6, 9, 14, 19, 20, 35, 36, 67, 68, 150)]
@@ -16,9 +17,13 @@ def benchmark(spark, items):
     return frame(spark, "item_id BIGINT, text STRING", items)
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+
+
+def windows(text: str | None) -> set[tuple]:
+    return set().union(*(shingles(text, width) for width in range(1, 6)))
 
 
 def planted_rows() -> list[tuple]:
@@ -38,11 +43,11 @@ def test_the_search_finds_exactly_the_pairs_of_a_full_comparison(spark, monkeypa
     rows, items = [*planted_rows(), *odd_rows()], [*ITEMS, *ODD_ITEMS]
     expected = {
         (doc_id, item_id, len(wanted), len(wanted & held), len(wanted & held) / len(wanted))
-        for doc_id, held in [(row[0], shingles(row[1])) for row in rows]
+        for doc_id, held in [(row[0], windows(row[1])) for row in rows]
         for item_id, wanted in [(item_id, shingles(text)) for item_id, text in items]
         if wanted and 100 * len(wanted & held) >= 80 * len(wanted)
     }
-    assert {(0, 202), (2, None), (9100, 14)} <= {row[:2] for row in expected}
+    assert {(0, 202), (1, 202), (2, None), (9100, 14)} <= {row[:2] for row in expected}
     assert any(row[-1] < 0.82 for row in expected)
 
     with settings(spark, NO_BROADCAST):
@@ -50,6 +55,18 @@ def test_the_search_finds_exactly_the_pairs_of_a_full_comparison(spark, monkeypa
         assert_same_rows(found.drop("doc"), expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark, tmp_path):
+    items = ["owl", "red fox", "a grey heron", "the last brown hare"]
+    texts = ["Owl, red fox and a grey heron met the last brown hare", "fox red owls grey heron", "a red fox"]
+    pd.DataFrame({"item_id": [1, 2, 3, 4], "text": items}).to_parquet(tmp_path / "benchmark.parquet")
+    pd.DataFrame({"doc_id": [0, 1, 2], "text": texts}).to_parquet(tmp_path / "documents.parquet")
+
+    expected = [(*pair, 1, 1, 1.0) for pair in [(0, 1), (0, 2), (0, 3), (0, 4), (2, 2)]]
+    assert_same_rows(queries.decontamination(spark, str(tmp_path)), expected)
+    defined = corpus_database(str(tmp_path)).sql(definitions.CONTAINED_ITEMS_SQL)
+    assert_same_rows(defined.fetchall(), expected)
+
+
 @pytest.mark.parametrize("items", [ITEMS, []])
 def test_clean_rows_stay_even_if_they_share_an_id_with_a_tainted_one(spark, items):
     tainted = [(9007, ITEMS[4][1], None, None), (None, ITEMS[5][1], None, None)]
