@@ -4,8 +4,8 @@ A *window* is a byte together with the four before it, as one integer with the n
 The model predicts a window's newest byte bit by bit (Mahoney, "Adaptive Weighing of Context Models
 for Lossless Data Compression", 2005):
 
-1. Each context hashes some of the earlier bytes, and the bits seen so far, to a counter of zeros
-   and ones.
+1. Each context counts the zeros and ones that followed some of the earlier bytes and the bits seen
+   so far. Short contexts hash to a counter. Long ones, which grow with the corpus, are kept exactly.
 2. A mixer adds up the counters' log-odds. A gate picks its weights by the place of the bit and by
    how much the two longest contexts have seen.
 3. An adaptive map corrects the mixed log-odds, by their value and the bits seen so far.
@@ -19,17 +19,21 @@ from halfstar.llm.batches import GOLDEN
 
 HISTORY_BYTES = 4
 
-# For each context, a mask of the earlier bytes it sees and the log2 of its counters: orders 0 to 2,
-# one that skips the previous byte, and orders 3 and 4.
-CONTEXTS = (
+# For each short context, a mask of the earlier bytes it sees and the log2 of its counters: orders 0
+# to 2, and one that skips the previous byte.
+SHORT_CONTEXTS = (
     (0x00000000, 12),
     (0x000000FF, 17),
     (0x0000FFFF, 19),
     (0x00FFFF00, 19),
-    (0x00FFFFFF, 21),
-    (0xFFFFFFFF, 22),
 )
-N_COUNTERS = sum(1 << bits for _, bits in CONTEXTS)
+N_COUNTERS = sum(1 << bits for _, bits in SHORT_CONTEXTS)
+
+# The masks of orders 3 and 4. Windows with the same context of order 3 are a *family*. It has at
+# most 65,536 members, and their counts are all that the long contexts need to predict any of them.
+LONG_CONTEXTS = (0x00FFFFFF, 0xFFFFFFFF)
+FAMILY_MASK = LONG_CONTEXTS[0] << 8
+N_CONTEXTS = len(SHORT_CONTEXTS) + len(LONG_CONTEXTS)
 
 PRIOR_COUNT = 0.2
 EVIDENCE_LEVELS = (0.5, 3.5, 31.5)
@@ -38,12 +42,12 @@ MAP_RANGE = 12
 MAP_KNOTS = 2 * MAP_RANGE + 2
 
 # The parameters are one vector: the mixer's weights by gate, then the knots of the adaptive map.
-N_WEIGHTS = N_GATES * len(CONTEXTS)
+N_WEIGHTS = N_GATES * N_CONTEXTS
 N_PARAMETERS = N_WEIGHTS + 256 * MAP_KNOTS
 
 
 class Bits(NamedTuple):
-    """The eight decisions of each window: their outcome, place, prefix and counter per context."""
+    """The eight decisions of each window: their outcome, place, prefix and short contexts' slots."""
 
     outcome: np.ndarray
     place: np.ndarray
@@ -57,8 +61,8 @@ def bits_of(windows: np.ndarray) -> Bits:
     marked = (windows & np.uint64(0xFF) | np.uint64(0x100))[:, None]
     later = np.arange(7, -1, -1, dtype=np.uint64)
     prefix = marked >> (later + np.uint64(1))
-    slots, first = np.empty((len(CONTEXTS), prefix.size), np.int32), 0
-    for row, (mask, bits) in zip(slots, CONTEXTS):
+    slots, first = np.empty((len(SHORT_CONTEXTS), prefix.size), np.int32), 0
+    for row, (mask, bits) in zip(slots, SHORT_CONTEXTS):
         context = (windows & np.uint64(mask << 8))[:, None] | prefix
         row[:] = ((context * GOLDEN) >> np.uint64(64 - bits)).ravel()
         row += first
@@ -68,19 +72,65 @@ def bits_of(windows: np.ndarray) -> Bits:
     return Bits(outcome, place, prefix.ravel().astype(np.int32), slots)
 
 
+class _LongContext(NamedTuple):
+    """The windows as one context sees them: sorted ``keys``, and the total count ``below`` each."""
+
+    mask: int
+    keys: np.ndarray
+    below: np.ndarray
+
+    @classmethod
+    def of(cls, context: int, windows: np.ndarray, counts: np.ndarray) -> "_LongContext":
+        mask = context << 8 | 0xFF
+        keys, places = np.unique(windows & mask, return_inverse=True)
+        return cls(mask, keys, np.append(0.0, np.cumsum(np.bincount(places, counts))))
+
+    def agreeing(self, windows: np.ndarray, n_bits: np.ndarray) -> np.ndarray:
+        """How often each window's context was followed by the first ``n_bits`` of its newest byte."""
+        spans = 256 >> n_bits
+        first = (windows & self.mask)[:, None] & -spans
+        start, end = (self.below.take(self.keys.searchsorted(key)) for key in (first, first + spans))
+        return end - start
+
+
+class Counters(NamedTuple):
+    """What the ``short`` contexts have seen of all windows, and the ``long`` of some whole families."""
+
+    short: np.ndarray
+    long: list[_LongContext]
+
+    @classmethod
+    def of(cls, short: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> "Counters":
+        return cls(short, [_LongContext.of(context, windows, counts) for context in LONG_CONTEXTS])
+
+    def has_family(self, windows: np.ndarray) -> np.ndarray:
+        """Whether each window's family is among those counted here."""
+        return self.long[0].agreeing(windows, np.arange(1)).ravel() > 0
+
+    def read(self, windows: np.ndarray, bits: Bits) -> tuple[np.ndarray, np.ndarray]:
+        """The zeros and the ones that each context has seen at each of the windows' ``bits``."""
+        seen = self.short.take(bits.slots, axis=0)
+        zeros, ones, is_one = [*seen[..., 0]], [*seen[..., 1]], bits.outcome > 0
+        for context in self.long:
+            agreeing = context.agreeing(windows, np.arange(9))
+            same, other = agreeing[:, 1:].ravel(), -np.diff(agreeing).ravel()
+            zeros.append(np.where(is_one, other, same))
+            ones.append(np.where(is_one, same, other))
+        return np.array(zeros, np.float32), np.array(ones, np.float32)
+
+
 def initial_parameters() -> np.ndarray:
     """Weights that favour the longer contexts and add up to 1, and a map that changes nothing."""
-    weights = 2.0 ** np.arange(len(CONTEXTS))
+    weights = 2.0 ** np.arange(N_CONTEXTS)
     parameters = np.zeros(N_PARAMETERS, np.float32)
     parameters[:N_WEIGHTS] = np.tile(weights / weights.sum(), N_GATES)
     return parameters
 
 
-def cost_in_bits(windows: np.ndarray, counters: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+def cost_in_bits(windows: np.ndarray, counters: Counters, parameters: np.ndarray) -> np.ndarray:
     """Minus the log2 probability of each window's newest byte."""
     bits = bits_of(windows)
-    seen = counters.take(bits.slots, axis=0)
-    log_odds, _, _ = _predict(bits, seen[..., 0], seen[..., 1], parameters)
+    log_odds, _, _ = _predict(bits, *counters.read(windows, bits), parameters)
     nats = np.logaddexp(np.float32(0), (1 - 2 * bits.outcome) * log_odds)
     return nats.reshape(-1, 8).sum(axis=1) / np.float32(np.log(2))
 
@@ -88,7 +138,7 @@ def cost_in_bits(windows: np.ndarray, counters: np.ndarray, parameters: np.ndarr
 def learn_online(
     windows: np.ndarray,
     counts: np.ndarray,
-    counters: np.ndarray,
+    counters: Counters,
     parameters: np.ndarray,
     rate: float,
     windows_per_step: int = 128,
@@ -102,8 +152,8 @@ def learn_online(
     for start in range(0, len(windows), windows_per_step):
         step = slice(start, start + windows_per_step)
         bits = bits_of(windows[step])
-        seen = counters.take(bits.slots, axis=0)
-        zeros, ones = seen[..., 0] - (1 - bits.outcome), seen[..., 1] - bits.outcome
+        zeros, ones = counters.read(windows[step], bits)
+        zeros, ones = zeros - (1 - bits.outcome), ones - bits.outcome
         log_odds, used, slopes = _predict(bits, zeros, ones, parameters)
         error = (bits.outcome - (1 + np.tanh(log_odds / 2)) / 2) * np.repeat(counts[step], 8)
         pulls = np.concatenate(slopes) * error
@@ -123,7 +173,7 @@ def _predict(
         gate = gate * (len(EVIDENCE_LEVELS) + 1)
         for level in EVIDENCE_LEVELS:
             gate += evidence > level
-    weights = gate * len(CONTEXTS) + np.arange(len(CONTEXTS), dtype=np.int32)[:, None]
+    weights = gate * N_CONTEXTS + np.arange(N_CONTEXTS, dtype=np.int32)[:, None]
     mixed = (parameters.take(weights) * opinions).sum(axis=0)
 
     fraction, lower = np.modf(np.clip(mixed, -MAP_RANGE, MAP_RANGE) + MAP_RANGE)

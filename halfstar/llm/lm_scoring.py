@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import (
@@ -31,8 +31,10 @@ from halfstar.llm.batches import (
     tally,
 )
 from halfstar.llm.context_mixing import (
+    FAMILY_MASK,
     HISTORY_BYTES,
     N_COUNTERS,
+    Counters,
     bits_of,
     cost_in_bits,
     initial_parameters,
@@ -46,6 +48,9 @@ END = b"\n"
 COMMON_WORDS = 1 << 17
 COMMON_WORD_BYTES = 64
 
+# Likewise the most used families of windows, 67 MB at most.
+COMMON_WINDOWS = 1 << 21
+
 WINDOWS_PER_LEARNER = 1 << 15
 CACHE_BITS = 22
 
@@ -59,7 +64,8 @@ class LanguageModel:
         n_ends: The number of training texts.
         n_tokens: All training tokens, ends included.
         n_types: The distinct ones.
-        counters: The zeros and ones that each hashed context has seen, 60 MB at any corpus size.
+        counters: What the short contexts have seen, and the exact counts of the common families.
+        rare_windows: Every other training ``window`` with its count ``n``; None if there is none.
         parameters: The gated weights and the adaptive map.
     """
 
@@ -68,6 +74,7 @@ class LanguageModel:
     n_tokens: int
     n_types: int
     counters: Broadcast
+    rare_windows: DataFrame | None
     parameters: np.ndarray
 
 
@@ -75,7 +82,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, passes: int = 2, rate: float = 0.04) -> LanguageModel:
     """Learn from the ``text`` of every row of ``docs``, repeated rows included.
 
-    Learners go through equal shares of the windows side by side, and their parameters are averaged
+    Learners go through shares of whole families side by side, and their parameters are averaged
     after each of the ``passes``. Without any row, the model gives every byte eight bits.
     """
     texts = docs.select("text")
@@ -86,16 +93,17 @@ def train_language_model(docs: DataFrame, passes: int = 2, rate: float = 0.04) -
         _summed(texts.mapInArrow(_count_windows, "window BIGINT, n BIGINT"), "window"),
         n=F.sum(F.when(F.col("window").bitwiseAND(0xFF) == END[0], F.col("n"))),
     )
-    n_learners = max(1, math.ceil(stored_rows(windows) / WINDOWS_PER_LEARNER))
-    shares = windows.withColumn("learner", F.pmod(F.xxhash64("window"), F.lit(n_learners)))
-    counters = docs.sparkSession.sparkContext.broadcast(_fill_counters(shares))
+    shares = _in_shares(windows, stored_rows(windows))
+    common, rare_windows = _split_windows(windows)
+    counters = _counters_of(_fill_counters(shares), common.toArrow())
+    counters = docs.sparkSession.sparkContext.broadcast(counters)
 
     parameters = initial_parameters()
     for done in range(passes):
         parameters = _learn_together(shares, counters, parameters, rate / (done + 1))
     n_ends = ends["n"] or 0
     n_tokens, n_types = (totals["words"] or 0) + n_ends, totals["rows"] + (n_ends > 0)
-    return LanguageModel(vocabulary, n_ends, n_tokens, n_types, counters, parameters)
+    return LanguageModel(vocabulary, n_ends, n_tokens, n_types, counters, rare_windows, parameters)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -110,9 +118,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_words(model.vocabulary))
     scored = docs.select("doc_id", "text").mapInArrow(
-        partial(_score, common, model.counters, model.parameters),
+        partial(_score, common, model.counters, model.parameters, model.rare_windows is None),
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes BIGINT, bits DOUBLE, "
-        "n_words BIGINT, common_logs DOUBLE, rare ARRAY<STRING>",
+        "n_words BIGINT, common_logs DOUBLE, rare ARRAY<STRING>, deferred ARRAY<BIGINT>",
     )
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
@@ -121,6 +129,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     )
+    if model.rare_windows is not None:
+        scored = scored.join(_deferred_bits(scored, model), "row", "left")
+        scored = scored.withColumn("bits", F.col("bits") + F.coalesce("deferred_bits", F.lit(0.0)))
 
     n_tokens = F.col("n_words") + 1
     n_unknown = F.size("rare") - F.coalesce("n_rare", F.lit(0)) + int(model.n_ends == 0)
@@ -142,11 +153,62 @@ def _summed(partial_counts: DataFrame, key: str) -> DataFrame:
 def _common_words(vocabulary: DataFrame) -> pa.Table:
     """As many of the top frequency classes, four to each doubling, as fit into ``COMMON_WORDS``."""
     short = vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    frequency_class = F.floor(4 * F.log2("n"))
-    sizes = sorted(short.groupBy(frequency_class).count().collect(), reverse=True)
+    return short.where(_most_frequent(short, "n", COMMON_WORDS)).toArrow().combine_chunks()
+
+
+def _most_frequent(rows: DataFrame, frequency: str, limit: int) -> Column:
+    frequency_class = F.floor(4 * F.log2(frequency))
+    sizes = sorted(rows.groupBy(frequency_class).count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
-    fitting = [number for (number, _), total in zip(sizes, totals) if total <= COMMON_WORDS]
-    return short.where(frequency_class.isin(fitting)).toArrow().combine_chunks()
+    return frequency_class.isin([number for (number, _), total in zip(sizes, totals) if total <= limit])
+
+
+def _family() -> Column:
+    return F.col("window").bitwiseAND(FAMILY_MASK)
+
+
+def _in_shares(windows: DataFrame, n_windows: int) -> DataFrame:
+    n_learners = max(1, math.ceil(n_windows / WINDOWS_PER_LEARNER))
+    return windows.withColumn("learner", F.pmod(F.xxhash64(_family()), F.lit(n_learners)))
+
+
+def _split_windows(windows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The most used families that fit into ``COMMON_WINDOWS``, and the others if there are any."""
+    if stored_rows(windows) <= COMMON_WINDOWS:
+        return windows, None
+    rated = materialize(windows.withColumn("use", F.avg("n").over(Window.partitionBy(_family()))))
+    is_common = _most_frequent(rated, "use", COMMON_WINDOWS)
+    return rated.where(is_common).drop("use"), materialize(rated.where(~is_common).drop("use"))
+
+
+def _counters_of(short: np.ndarray, families: pa.Table) -> Counters:
+    return Counters.of(short, families["window"].to_numpy(), families["n"].to_numpy())
+
+
+def _deferred_bits(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    """For each ``row``, the cost of the windows whose families the scoring tasks did not hold."""
+    counters, parameters = model.counters, model.parameters
+
+    def price(share: pa.Table) -> pa.Table:
+        windows = share["window"].to_numpy()[share["n"].to_numpy() == 0]
+        costs = _costs(windows, _counters_of(counters.value.short, share), parameters)
+        return pa.table({"window": windows, "cost": costs})
+
+    deferred = scored.select("row", F.explode("deferred").alias("window"))
+    # A window to be priced meets its family as a row that adds nothing to the counts.
+    asked = materialize(deferred.select("window").distinct().withColumn("n", F.lit(0).cast("long")))
+    n_windows = stored_rows(asked) + stored_rows(model.rare_windows)
+    shares = _in_shares(asked.unionByName(model.rare_windows), n_windows)
+    costs = shares.groupBy("learner").applyInArrow(price, "window BIGINT, cost FLOAT")
+    return deferred.join(costs, "window").groupBy("row").agg(F.sum("cost").alias("deferred_bits"))
+
+
+def _costs(windows: np.ndarray, counters: Counters, parameters: np.ndarray) -> np.ndarray:
+    costs = np.empty(len(windows), np.float32)
+    for start in range(0, len(windows), 4096):
+        chunk = slice(start, start + 4096)
+        costs[chunk] = cost_in_bits(windows[chunk], counters, parameters)
+    return costs
 
 
 def _fill_counters(shares: DataFrame) -> np.ndarray:
@@ -170,7 +232,8 @@ def _learn_together(
     def learn(share: pa.Table) -> pa.Table:
         windows, counts = share["window"].to_numpy(), share["n"].to_numpy()
         order = np.argsort(scramble(windows.view(np.uint64)))
-        learned = learn_online(windows[order], counts[order], counters.value, parameters, rate)
+        own = _counters_of(counters.value.short, share)
+        learned = learn_online(windows[order], counts[order], own, parameters, rate)
         return pa.table({"index": np.arange(len(learned)), "value": learned})
 
     learned = shares.groupBy("learner").applyInArrow(learn, "index BIGINT, value FLOAT")
@@ -212,10 +275,13 @@ def _count_windows(batches: Batches) -> Batches:
 
 
 class _CostCache:
-    """The costs of the windows a task has met, in a direct-mapped table of fixed size."""
+    """The costs of the windows a task has met, in a direct-mapped table of fixed size.
+
+    Unless the counters are ``complete``, a window whose family they lack costs NaN.
+    """
 
-    def __init__(self, counters: np.ndarray, parameters: np.ndarray) -> None:
-        self._evaluate = partial(cost_in_bits, counters=counters, parameters=parameters)
+    def __init__(self, counters: Counters, parameters: np.ndarray, complete: bool) -> None:
+        self._counters, self._parameters, self._complete = counters, parameters, complete
         self._keys = np.zeros(1 << CACHE_BITS, np.int64)
         self._costs = np.zeros(1 << CACHE_BITS, np.float32)
 
@@ -225,24 +291,37 @@ class _CostCache:
         missed = np.flatnonzero(self._keys.take(slots) != ~windows)
         if len(missed):
             new = pc.dictionary_encode(pa.array(windows[missed]))
-            chunks = np.array_split(new.dictionary.to_numpy(), len(new.dictionary) // 4096 + 1)
-            fresh = np.concatenate([self._evaluate(chunk) for chunk in chunks])
-            costs[missed] = fresh[new.indices.to_numpy()]
+            costs[missed] = self._evaluate(new.dictionary.to_numpy())[new.indices.to_numpy()]
             self._keys[slots[missed]], self._costs[slots[missed]] = ~windows[missed], costs[missed]
         return costs
 
+    def _evaluate(self, windows: np.ndarray) -> np.ndarray:
+        # In sorted order, successive searches of the counters touch the same memory.
+        held = np.argsort(windows)
+        if not self._complete:
+            held = held[self._counters.has_family(windows[held])]
+        costs = np.full(len(windows), np.nan, np.float32)
+        costs[held] = _costs(windows[held], self._counters, self._parameters)
+        return costs
+
 
 def _score(
-    common: Broadcast, counters: Broadcast, parameters: np.ndarray, batches: Batches
+    common: Broadcast, counters: Broadcast, parameters: np.ndarray, complete: bool, batches: Batches
 ) -> Batches:
-    cache = _CostCache(counters.value, parameters)
+    cache = _CostCache(counters.value, parameters, complete)
     logs = np.append(np.log10(common.value["n"].to_numpy() + 1), 0.0)
     for piece in in_pieces(batches):
         words, n_rows = _words(piece), piece.num_rows
         n_bytes, bits = np.zeros(n_rows, np.int64), np.zeros(n_rows)
+        deferred, n_deferred = [], np.zeros(n_rows, np.int64)
         for windows, texts in _windows(words):
+            costs = cache.costs(windows)
+            unpriced = np.flatnonzero(np.isnan(costs))
+            costs[unpriced] = 0
+            deferred.append(windows[unpriced])
+            n_deferred += np.bincount(texts[unpriced], minlength=n_rows)
             n_bytes += np.bincount(texts, minlength=n_rows)
-            bits += np.bincount(texts, cache.costs(windows), n_rows)
+            bits += np.bincount(texts, costs, n_rows)
 
         texts, tokens = owners(words), words.flatten()
         found = pc.index_in(tokens, common.value["word"]).fill_null(-1).to_numpy()
@@ -256,5 +335,6 @@ def _score(
                 "n_words": np.diff(words.offsets).astype(np.int64),
                 "common_logs": common_logs,
                 "rare": pa.ListArray.from_arrays(offsets_of(n_rare), tokens.filter(found < 0)),
+                "deferred": pa.ListArray.from_arrays(offsets_of(n_deferred), np.concatenate(deferred)),
             }
         )

@@ -65,6 +65,25 @@ def test_learning_helps_on_held_out_prose_and_exposes_scrambled_text(model):
     assert learned < 2 < 5 < bits_per_byte(scrambled, model.parameters)
 
 
+def test_unseen_long_contexts_read_no_counts_of_others(model):
+    parameters = np.zeros(context_mixing.N_PARAMETERS, np.float32)
+    parameters[: context_mixing.N_WEIGHTS] = np.tile([0, 0, 0, 0, 1, 1], context_mixing.N_GATES)
+    unseen = np.array([int.from_bytes(b"%05d" % number) for number in range(20_000)])
+    costs = context_mixing.cost_in_bits(unseen, model.counters.value, parameters)
+    assert np.abs(costs - 8).max() < 1e-4
+
+
+@pytest.mark.parametrize("common_windows", [0, 1000])
+def test_windows_beyond_the_broadcast_score_the_same(spark, model, monkeypatch, common_windows):
+    monkeypatch.setattr(lm_scoring, "COMMON_WINDOWS", common_windows)
+    split = train_language_model(documents(spark, TRAINING))
+    assert model.rare_windows is None and split.rare_windows is not None
+
+    monkeypatch.setattr(lm_scoring, "WINDOWS_PER_LEARNER", 200)
+    docs = documents(spark, [*TRAINING, *odd_rows()])
+    assert_same_rows(score_documents(docs, split), score_documents(docs, model), tolerance=1e-5)
+
+
 def test_a_model_of_nothing_spends_eight_bits_on_a_byte(spark):
     model = train_language_model(documents(spark, []))
     scored = score_documents(documents(spark, [(1, "two words")]), model)
