@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import comparable
 from halfstar.models.persistence import TableModel
+from halfstar.operators.block_search import find_similar
 from halfstar.operators.joins import look_up
 from halfstar.operators.matrix import center, user_means
-from halfstar.operators.similarity import as_vectors, nearest_neighbors, positive_neighbors
+from halfstar.operators.measures import SharedCosine, ShrunkenCosine
+from halfstar.operators.similarity import as_vectors, nearest_neighbors
 from halfstar.operators.skew import cluster_by, spread
 from halfstar.sources.schemas import ID_COLUMNS
 from halfstar.sources.scratch import materialize, tidy
@@ -195,7 +197,7 @@ class UserKNNModel(NeighborhoodModel):
 
     def for_users(self, known: Profiles) -> Predictor:
         training, k = self.training, self.getK()
-        neighbors = nearest_neighbors(known.user_vectors(), training.user_vectors(), k)
+        neighbors = find_similar(known.user_vectors(), training.user_vectors(), SharedCosine(), k)
         return _UserBasedPredictor(known, neighbors.withColumnRenamed("id", "user_id"), k, training)
 
 
@@ -203,8 +205,8 @@ class SparseUserKNNModel(NeighborhoodModel):
     """Predicts from the most like-minded of all training users; see :class:`SparseUserKNN`."""
 
     def for_users(self, known: Profiles) -> Predictor:
-        training, k = self.training, self.getK()
-        found = positive_neighbors(known.user_vectors(), training.user_vectors(), k, SPARSE_SHRINKAGE)
+        training, k, measure = self.training, self.getK(), ShrunkenCosine(SPARSE_SHRINKAGE)
+        found = find_similar(known.user_vectors(), training.user_vectors(), measure, k)
         return _SparseUserPredictor(known, found.withColumnRenamed("id", "user_id"), k, training)
 
 
@@ -250,8 +252,7 @@ class SparseUserKNN(UserKNN):
 
     Over shared cells alone, one movie in common would make a perfect neighbour. Here similarity is
     the cosine of whole vectors, shrunk when few movies are shared (Herlocker et al., 1999), and only
-    positive neighbours count. The search is exact, so its work grows with the users served times
-    the training users.
+    positive neighbours count. The search is exact.
     """
 
     def fit_profiles(self, training: Profiles) -> SparseUserKNNModel:

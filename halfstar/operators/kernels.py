@@ -23,7 +23,7 @@ def pair_sums(ascending_only: bool) -> Callable[[Batches], Batches]:
     """For one tile: the sums over the shared features of each pair that has any."""
 
     def run(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(_sums_per_query(tile, np.greater if ascending_only else np.not_equal))
+        return batched(_sums_per_query(tile, np.greater if ascending_only else np.not_equal))
 
     return run
 
@@ -32,7 +32,7 @@ def bucket_sums(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a tile of one ``bucket``: its :func:`pair_sums` in both directions, with that bucket."""
     batches = list(tile)
     bucket = batches[0]["bucket"][0]
-    for sums in _batched(_sums_per_query(batches, np.not_equal)):
+    for sums in batched(_sums_per_query(batches, np.not_equal)):
         yield sums.append_column("bucket", pa.repeat(bucket, sums.num_rows))
 
 
@@ -68,7 +68,7 @@ def nearest(
         }
 
     def run(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(map(best, _sums_per_query(tile, np.not_equal)))
+        return batched(map(best, _sums_per_query(tile, np.not_equal)))
 
     return run
 
@@ -79,7 +79,7 @@ def project(basis) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         known_features, matrix, offset = basis.value
         for batch in batches:
-            ids, bounds, features, z = _unpack(pa.Table.from_batches([batch]))
+            ids, bounds, features, z = unpack(pa.Table.from_batches([batch]))
             rows = np.searchsorted(known_features, features)
             scores = [offset + z[a:b] @ matrix[rows[a:b]] for a, b in zip(bounds, bounds[1:])]
             yield pa.record_batch({"id": ids, "scores": _as_lists(np.array(scores))})
@@ -97,7 +97,7 @@ def project_back(basis) -> Callable[[Batches], Batches]:
         known_features, matrix, offset = basis.value
         total = np.zeros((len(matrix) + 1, matrix.shape[1]))
         for batch in batches:
-            _, bounds, features, z = _unpack(pa.Table.from_batches([batch]))
+            _, bounds, features, z = unpack(pa.Table.from_batches([batch]))
             rows = np.searchsorted(known_features, features)
             for column, start, sums in zip(matrix.T, offset, total.T):
                 scores = start + np.add.reduceat(z * column[rows], bounds[:-1])
@@ -138,7 +138,7 @@ def best_products(movies, k: int, threshold: float, decimals: int) -> Callable[[
         for users in batches:
             if len(ids):
                 vectors = _as_matrix(movies.value["vector"].combine_chunks()).T.copy()
-                yield from _batched(lists(ids, vectors, users))
+                yield from batched(lists(ids, vectors, users))
 
     return run
 
@@ -163,9 +163,9 @@ def _sums_per_query(tile: Batches, is_partner: np.ufunc) -> Iterator[Columns]:
     """For each query of a tile, its sums with the overlapping candidates, in order of their ids."""
     vectors = pa.Table.from_batches(tile)
     is_query = vectors["is_query"].to_numpy()
-    query_ids, query_bounds, query_features, query_z = _unpack(vectors.filter(is_query))
+    query_ids, query_bounds, query_features, query_z = unpack(vectors.filter(is_query))
     floors = vectors["floor"].to_numpy()[is_query]
-    ids, bounds, features, z = _unpack(vectors.filter(~is_query).sort_by("id"))
+    ids, bounds, features, z = unpack(vectors.filter(~is_query).sort_by("id"))
 
     # An inverted index: the candidates' entries by feature, and each query entry's run within it.
     by_feature = np.argsort(features)
@@ -193,7 +193,7 @@ def _sums_per_query(tile: Batches, is_partner: np.ufunc) -> Iterator[Columns]:
             }
 
 
-def _unpack(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def unpack(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids, the bounds of each vector's entries, and all features and values end to end."""
     entries = vectors["entries"].combine_chunks()
     bounds = np.concatenate([[0], np.cumsum(entries.value_lengths().to_numpy())])
@@ -210,7 +210,8 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, matrix.ravel())
 
 
-def _batched(pieces: Iterable[Columns]) -> Batches:
+def batched(pieces: Iterable[Columns]) -> Batches:
+    """Join small pieces with the same columns into batches of about ``ROWS_PER_BATCH``."""
     waiting: list[Columns] = []
     rows = 0
     for piece in pieces:

@@ -30,6 +30,8 @@ logger = logging.getLogger(__name__)
 
 # A sum of squares below this is rounding noise, and gives a vector no direction.
 MIN_SQUARE = 1e-12
+# Nor does a deviation of that order make a vector lean either way.
+LEANS = "abs(z) >= 1e-9"
 
 NEIGHBORS_SCHEMA = "id BIGINT, neighbor_id BIGINT, similarity DOUBLE, n_shared BIGINT, rank INT"
 SUMS_SCHEMA = (
@@ -38,7 +40,7 @@ SUMS_SCHEMA = (
 )
 # A candidate must beat its query's floor. This one, below every cosine, lets all of them pass.
 NO_FLOOR = -2.0
-_MAX_TASKS = 50_000
+MAX_TASKS = 50_000
 _WAVE_GROWTH = 6
 
 
@@ -59,11 +61,18 @@ class TileSizes:
     first_wave: int = 40
 
 
-class _Shape(NamedTuple):
+class Shape(NamedTuple):
+    """The entries of a table of vectors, and roughly how many ids and features it has."""
+
     entries: int
     ids: int
     features: int
 
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "Shape":
+        counts = F.count("*"), F.approx_count_distinct("id"), F.approx_count_distinct("feature")
+        return cls(*vectors.agg(*counts).first())
+
 
 class Units(NamedTuple):
     """The vectors that have a direction: their entries at length 1, and their ids."""
@@ -75,7 +84,7 @@ class Units(NamedTuple):
 
     @classmethod
     def of(cls, vectors: DataFrame) -> "Units":
-        vectors = vectors.where("z != 0")
+        vectors = vectors.where(LEANS)
         lengths = vectors.groupBy("id").agg(F.expr("sum(z * z) AS square"), F.count("*").alias("n"))
         directed = lengths.where(F.col("square") >= MIN_SQUARE)
         ids, totals = materialize_with_totals(directed, longest=F.max("n"))
@@ -109,6 +118,11 @@ def shared_sums(vectors: DataFrame, sizes: TileSizes = TileSizes()) -> DataFrame
     return _Tiling.of(vectors, vectors, sizes).sums(ascending_only=True)
 
 
+def sums_between(queries: DataFrame, candidates: DataFrame, sizes: TileSizes) -> DataFrame:
+    """The :func:`shared_sums` of each query with each overlapping candidate of another id."""
+    return _Tiling.of(queries, candidates, sizes).sums()
+
+
 def similarities(vectors: DataFrame, sizes: TileSizes = TileSizes()) -> DataFrame:
     """The cosine over shared features of each pair, with ``id < neighbor_id``, that has one."""
     return cosines(shared_sums(vectors, sizes))
@@ -183,20 +197,6 @@ def nearest_unit_vectors(
     return _Tiling.of(queries, candidates, TileSizes()).nearest(k, shrinkage)
 
 
-@tidy
-def positive_neighbors(
-    queries: DataFrame, candidates: DataFrame, k: int, shrinkage: float
-) -> DataFrame:
-    """Store each query's ``k`` best candidates of positive similarity, with their rank.
-
-    Similarity is the cosine of whole vectors times n / (n + ``shrinkage``), where both have n
-    features that are not zero. Every candidate that shares a feature with the query is compared.
-    """
-    asking, offered = map_concurrently(queries.sparkSession, Units.of, [queries, candidates])
-    found = nearest_unit_vectors(asking.entries, offered.entries, k, shrinkage)
-    return materialize(found.where("similarity > 0"))
-
-
 def best_per_query(pairs: DataFrame, k: int) -> DataFrame:
     """Each id's ``k`` most similar partners, ranked from 1 with ties going to the smaller id."""
     return top_per_group(pairs, k, "id", F.desc("similarity"), "neighbor_id")
@@ -231,7 +231,7 @@ class _Tiling:
     @classmethod
     def of(cls, queries: DataFrame, candidates: DataFrame, sizes: TileSizes) -> "_Tiling":
         tables = [queries] if queries is candidates else [queries, candidates]
-        shapes = map_concurrently(queries.sparkSession, _measure, tables)
+        shapes = map_concurrently(queries.sparkSession, Shape.of, tables)
         shards = _pieces(max(shape.features for shape in shapes), sizes.features)
         sides = [
             _Side(pack_shards(vectors, shards), shape.entries, shape.ids)
@@ -273,7 +273,7 @@ class _Tiling:
         tile = ((F.col("shard") * rows + row) * columns + column).cast("int").alias("tile")
         tiles = both.withColumn("across", across).select(tile, "is_query", "id", "entries", "floor")
         # Tiles are heavy for their size in bytes, so each gets its own task and none are merged.
-        tasks = min(self.shards * rows * columns, _MAX_TASKS)
+        tasks = min(self.shards * rows * columns, MAX_TASKS)
         return tiles.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(kernel, schema)
 
 
@@ -282,11 +282,6 @@ def _require_positive(k: int) -> None:
         raise ValueError(f"The number of neighbours must be positive, not {k}.")
 
 
-def _measure(vectors: DataFrame) -> _Shape:
-    counts = F.count("*"), F.approx_count_distinct("id"), F.approx_count_distinct("feature")
-    return _Shape(*vectors.agg(*counts).first())
-
-
 def _waves(packed: DataFrame, ranks: list[int]) -> list[_Side]:
     """Cut stored vectors after the ids of the given ``ranks``."""
     span = tuple(packed.agg(F.min("id"), F.max("id")).first())

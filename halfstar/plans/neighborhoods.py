@@ -21,6 +21,7 @@ from halfstar.jobs.collaborative import (
 from halfstar.models.additive import fit_effects
 from halfstar.models.effects import TWO_FACTORS
 from halfstar.models.neighborhood import (
+    SPARSE_SHRINKAGE,
     USER_NEIGHBORS,
     ItemKNN,
     ItemKNNModel,
@@ -29,16 +30,47 @@ from halfstar.models.neighborhood import (
     UserKNN,
 )
 from halfstar.models.persistence import model_path
+from halfstar.models.user_index import UserIndexModel
 from halfstar.operators.approximate_similarity import approximate_neighbors, sampled_similarities
-from halfstar.operators.matrix import mean_cells
+from halfstar.operators.block_index import build_index
+from halfstar.operators.block_search import all_similar
+from halfstar.operators.joins import look_up
+from halfstar.operators.matrix import mean_cells, rating_cells
+from halfstar.operators.measures import SharedCosine, ShrunkenCosine
 from halfstar.operators.similarity import similarities
 from halfstar.plans.inputs import DataFolder
 from halfstar.session import concurrently
-from halfstar.sources.scratch import scratch_folder, tidy
+from halfstar.sources.scratch import materialize, scratch_folder, tidy
+
+SOULMATES = SharedCosine(at_least=0.8, min_shared=10)
 
 _MOVIE_PAIR = {"id": "movie_a", "neighbor_id": "movie_b"}
 
 
+@tidy
+def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newcomer's soulmates among all users: a cosine of 0.8 or more over ten or more movies."""
+    data = DataFolder(spark, data_dir)
+    training, known = Audience.of(data.cells(), rating_cells(data.ratings("newcomer_ratings")))
+    found = all_similar(build_index(training.user_vectors(), SOULMATES), known.user_vectors())
+    return found.pairs.withColumnRenamed("id", "user_id")
+
+
+@tidy
+def whole_matrix_neighbors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each held-out user's 80 most like-minded users, from a saved index of the whole matrix."""
+    data = DataFolder(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "user-index")
+    users = Profiles.of(mean_cells(data.ratings())).user_vectors()
+    index = build_index(users, ShrunkenCosine(SPARSE_SHRINKAGE))
+    UserIndexModel.of(index, USER_NEIGHBORS).save_in(output_dir)
+    served = materialize(data.ratings("holdout_ratings").selectExpr("user_id AS id").distinct())
+    model = UserIndexModel.load(model_path(output_dir))
+    return model.transform(look_up(users, served, "id", how="semi")).withColumnRenamed("id", "user_id")
+
+
 @tidy
 def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newcomer's 80 most similar core users."""

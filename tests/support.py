@@ -2,6 +2,7 @@
 
 import math
 import re
+import threading
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -73,6 +74,34 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark) -> Iterator[list[int]]:
+    """Make Spark forget the first map output of each new shuffle once that shuffle is complete."""
+    context = spark.sparkContext._jsc.sc()
+    tracker = context.env().mapOutputTracker()
+    executor = context.env().blockManager().blockManagerId()
+    first = context.newShuffleId() + 1
+    lost: list[int] = []
+    stop = threading.Event()
+
+    def lose() -> None:
+        while not stop.wait(0.005):
+            upcoming = max(lost, default=first - 1) + 1
+            for shuffle in range(upcoming, upcoming + 4):
+                status = tracker.shuffleStatuses().get(shuffle)
+                if status.isDefined() and status.get().findMissingPartitions().isEmpty():
+                    tracker.unregisterMapOutput(shuffle, 0, executor)
+                    lost.append(shuffle)
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield lost
+    finally:
+        stop.set()
+        saboteur.join()
+
+
 def physical_plan(result: DataFrame) -> str:
     """The operators that Spark plans for the result, as text."""
     return result._jdf.queryExecution().sparkPlan().toString()

@@ -126,7 +126,7 @@ def test_sparse_users_get_exactly_their_best_neighbors(spark):
     assert_same_rows(found.select("user_id", "neighbor_id", "rank", "similarity"), expected)
 
 
-def test_users_of_the_whole_matrix_predict_better_than_the_means(spark, large_dir, record_property):
+def test_users_of_the_whole_matrix_predict_better_than_the_means(spark, large_dir):
     rows = neighborhoods.ubcf_full_validation(spark, large_dir).toArrow().to_pandas()
     scored, training = rows.dropna(subset="prediction"), defined(large_dir, "valid_ratings")
     predictions = {
@@ -135,6 +135,5 @@ def test_users_of_the_whole_matrix_predict_better_than_the_means(spark, large_di
         "overall_mean": training.rating.mean(),
     }
     rmse = {name: ((value - scored.rating) ** 2).mean() ** 0.5 for name, value in predictions.items()}
-    record_property("figures", {"rows": len(rows), "scored": len(scored), **rmse})
     assert len(scored) >= 0.6 * len(rows)
     assert rmse["neighbors"] < min(rmse["user_mean"], rmse["overall_mean"])

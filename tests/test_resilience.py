@@ -1,41 +1,9 @@
 """Results stay the same when shuffle output is lost midway, as it is with a lost executor."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import pytest
 
 from halfstar.plans.catalog import named_queries
-from tests.support import NO_BROADCAST, assert_same_rows, settings
-
-
-@contextmanager
-def losing_shuffle_output(spark) -> Iterator[list[int]]:
-    """Make Spark forget the first map output of each new shuffle once that shuffle is complete."""
-    context = spark.sparkContext._jsc.sc()
-    tracker = context.env().mapOutputTracker()
-    executor = context.env().blockManager().blockManagerId()
-    first = context.newShuffleId() + 1
-    lost: list[int] = []
-    stop = threading.Event()
-
-    def lose() -> None:
-        while not stop.wait(0.005):
-            upcoming = max(lost, default=first - 1) + 1
-            for shuffle in range(upcoming, upcoming + 4):
-                status = tracker.shuffleStatuses().get(shuffle)
-                if status.isDefined() and status.get().findMissingPartitions().isEmpty():
-                    tracker.unregisterMapOutput(shuffle, 0, executor)
-                    lost.append(shuffle)
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    try:
-        yield lost
-    finally:
-        stop.set()
-        saboteur.join()
+from tests.support import NO_BROADCAST, assert_same_rows, losing_shuffle_output, settings
 
 
 @pytest.mark.parametrize("name", ["stratified_folds", "rating_matrix", "reg_movie_user_effects"])
