@@ -38,7 +38,7 @@ def shared_cosines(matrix: np.ndarray) -> dict[tuple[int, int], tuple[float, int
 
 
 def found_share(lists, ids: list[int], matrix: np.ndarray, k: int) -> float:
-    """Check neighbour lists against all whole cosines; return their share of the best total."""
+    """Check neighbour lists against all whole cosines; return their recall."""
     filled = np.nan_to_num(matrix)
     lengths = np.linalg.norm(filled, axis=1, keepdims=True)
     units = filled / np.where(lengths < 1e-6, np.inf, lengths)
@@ -51,7 +51,9 @@ def found_share(lists, ids: list[int], matrix: np.ndarray, k: int) -> float:
         assert values == pytest.approx([cosines[place[key], place[n]] for n in neighbors], abs=2e-9)
         ranking = [(-value, neighbor) for value, neighbor in zip(values, neighbors)]
         assert ranking == sorted(ranking)
-    return sum(sum(row[2]) for row in lists) / np.sort(cosines)[:, -k:].sum()
+    best = np.sort(cosines)[:, -k:]
+    hits = sum(np.sum(np.array(values) >= best[place[key], 0] - 2e-9) for key, _, values in lists)
+    return hits / np.sum(best > 5e-10)
 
 
 # Feature 0 is in every vector and the others get ever rarer. The last vector has no direction.
@@ -77,15 +79,15 @@ def test_similarities_do_not_depend_on_the_tiling(spark, tiling):
     assert_same_rows(similarities(vectors_of(spark, MATRIX), TILINGS[tiling]), expected)
 
 
-def test_approximate_user_neighbors_hold_most_of_the_similarity(spark, medium_dir):
+def test_approximate_user_neighbors_are_nine_in_ten_of_the_true_ones(spark, medium_dir):
     core = defined(medium_dir, "centred_core").pivot_table("z", "user_id", "movie_id")
     lists = neighborhoods.approx_user_neighbors(spark, medium_dir).collect()
-    assert found_share(lists, core.index.tolist(), core.to_numpy(), 80) >= 0.8
+    assert found_share(lists, core.index.tolist(), core.to_numpy(), 80) >= 0.9
 
 
 def test_a_search_that_fails_its_audit_is_widened_until_it_passes(spark, monkeypatch):
     monkeypatch.setattr(approximate_similarity, "PROBING_ENTRIES_PER_TASK", 30)
-    lists = approximate_neighbors(vectors_of(spark, MATRIX), 3, min_quality=1 - 1e-7).collect()
+    lists = approximate_neighbors(vectors_of(spark, MATRIX), 3, min_recall=1.0).collect()
     assert found_share(lists, list(range(len(MATRIX))), MATRIX, 3) == pytest.approx(1)
 
 
