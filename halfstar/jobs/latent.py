@@ -9,7 +9,7 @@ from halfstar.functions.metrics import error
 from halfstar.models.additive import fit_effects
 from halfstar.models.decomposition import EXPLAINED_SHARE, principal_components
 from halfstar.models.effects import TWO_FACTORS
-from halfstar.models.factorization import MatrixFactorization
+from halfstar.models.factorization import MatrixFactorization, MatrixFactorizationModel
 from halfstar.operators.joins import look_up
 from halfstar.operators.matrix import dense_core, mean_cells
 from halfstar.session import concurrently
@@ -53,3 +53,14 @@ def factorize_and_recommend(ratings: DataFrame, holdout: DataFrame, output_dir:
     n, mean = followed.agg(F.count("*"), F.avg("rating")).first()
     logger.info("%d held-out ratings are of recommended movies; their mean score is %s.", n, mean)
     return lists
+
+
+def fold_in_users(model_dir: str, ratings: DataFrame, output_dir: str) -> MatrixFactorizationModel:
+    """Learn new users' tastes from their first ``ratings`` and the model saved at ``model_dir``.
+
+    Writes their offsets and vectors as ``new_users``, and returns a model that serves them. The
+    saved model is only read.
+    """
+    served = MatrixFactorizationModel.load(model_dir).fold_in(ratings)
+    served.tables["user"] = write_table(served.tables["user"], output_dir, "new_users")
+    return served

@@ -47,6 +47,22 @@ class _FactorizationParams(HasMaxIter, HasRegParam, HasSeed):
     def getRank(self) -> int:
         return self.getOrDefault(self.rank)
 
+    def _solve(self, ratings: DataFrame, key: str) -> DataFrame:
+        """Store the best offset and vector per ``key``, given the other side's on each rating."""
+        rank = self.getRank()
+        inputs = ["1D", *(f"vector[{i}]" for i in range(rank))]
+        gram = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(inputs, 2))
+        moments = ", ".join(f"sum({a} * (target - offset))" for a in inputs)
+        equations = ratings.groupBy(F.col(key).alias("id")).agg(
+            F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments")
+        )
+        solver = kernels.solve_ridge([DEFAULT_PENALTY] + [self.getRegParam()] * rank)
+        return materialize(
+            equations.mapInArrow(solver, "id BIGINT, weights ARRAY<DOUBLE>").selectExpr(
+                f"id AS {key}", "weights[0] AS offset", f"slice(weights, 2, {rank}) AS vector"
+            )
+        )
+
 
 class MatrixFactorization(
     Estimator, _FactorizationParams, DefaultParamsReadable, DefaultParamsWritable
@@ -89,22 +105,6 @@ class MatrixFactorization(
         release(ratings)
         return self._copyValues(MatrixFactorizationModel(tables, mean=start.mean))
 
-    def _solve(self, ratings: DataFrame, key: str) -> DataFrame:
-        """Store the best offset and vector per ``key``, given the other side's on each rating."""
-        rank = self.getRank()
-        inputs = ["1D", *(f"vector[{i}]" for i in range(rank))]
-        gram = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(inputs, 2))
-        moments = ", ".join(f"sum({a} * (target - offset))" for a in inputs)
-        equations = ratings.groupBy(F.col(key).alias("id")).agg(
-            F.expr(f"array({gram}) AS gram"), F.expr(f"array({moments}) AS moments")
-        )
-        solver = kernels.solve_ridge([DEFAULT_PENALTY] + [self.getRegParam()] * rank)
-        return materialize(
-            equations.mapInArrow(solver, "id BIGINT, weights ARRAY<DOUBLE>").selectExpr(
-                f"id AS {key}", "weights[0] AS offset", f"slice(weights, 2, {rank}) AS vector"
-            )
-        )
-
 
 class MatrixFactorizationModel(TableModel, _FactorizationParams):
     """Holds a 'user' and a 'movie' table of id, ``offset`` and ``vector``.
@@ -112,6 +112,18 @@ class MatrixFactorizationModel(TableModel, _FactorizationParams):
     ``transform`` adds ``prediction``, which is null for an unseen user or movie.
     """
 
+    def fold_in(self, ratings: DataFrame) -> "MatrixFactorizationModel":
+        """A model of the same movies for the users of ``ratings``, without any retraining.
+
+        Each user's offset and vector are those that training would give them against the fixed
+        movies, from their own rows alone. Rows of unknown movies are passed over.
+        """
+        target = (F.col("rating") - F.lit(self.constants["mean"])).alias("target")
+        movies = self.tables["movie"]
+        known = look_up(ratings.select(*ID_COLUMNS, target), movies, "movie_id", how="inner")
+        tables = {"user": self._solve(known, "user_id"), "movie": movies}
+        return self._copyValues(MatrixFactorizationModel(tables, **self.constants))
+
     def recommend(self, ratings: DataFrame) -> DataFrame:
         """For each user, up to ten movies not in ``ratings`` that they are predicted to like."""
 

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.evaluation.recommendations import list_quality
-from halfstar.jobs.latent import factorize_and_recommend
+from halfstar.jobs.latent import factorize_and_recommend, fold_in_users
 from halfstar.models.additive import fit_effects
+from halfstar.models.factorization import MatrixFactorization
 from halfstar.models.inspection import recommend
 from halfstar.models.neighborhood import METHODS
+from halfstar.models.persistence import model_path
+from halfstar.operators.content import recommend_by_genres
 from halfstar.operators.recommend import best_predictions, most_popular_unrated
 from halfstar.plans.inputs import DataFolder
 from halfstar.session import map_concurrently
@@ -35,6 +38,26 @@ def personalized_recommendations(
     return factorize_and_recommend(data.ratings(), data.ratings("holdout_ratings"), output_dir)
 
 
+@tidy
+def fold_in_newcomers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The newcomers' holdout ratings, predicted from tastes that were fitted to the saved model."""
+    data = DataFolder(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "newcomers")
+    MatrixFactorization().fit(data.ratings()).save_in(output_dir)
+    served = fold_in_users(model_path(output_dir), data.ratings("newcomer_ratings"), output_dir)
+    return served.transform(data.ratings("holdout_ratings")).dropna(subset="prediction")
+
+
+@tidy
+def genre_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stored lists of up to ten unrated movies whose genres resemble those of the movies liked."""
+    data = DataFolder(spark, data_dir)
+    output_dir = output_dir or scratch_folder(spark, "by-genres")
+    return write_table(recommend_by_genres(data.ratings(), data.movies()), output_dir, "recommendations")
+
+
 @tidy
 def popular_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the ten most widely rated movies they have not rated."""
