@@ -19,10 +19,14 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def in_pieces(batches: Batches) -> Batches:
     """Cut batches into pieces of about ``PIECE_BYTES`` of ``text``, without cutting a row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE_BYTES, prepend=-1))
-        for start, length in zip(starts, np.diff(starts, append=batch.num_rows)):
-            yield batch.slice(start, length)
+        for rows in cut_by_size(pc.binary_length(batch["text"]).fill_null(0), PIECE_BYTES):
+            yield batch[rows]
+
+
+def cut_by_size(sizes: pa.Array, limit: int) -> Iterator[slice]:
+    """Runs of consecutive rows whose ``sizes`` add up to about ``limit``."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy()) // limit, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:

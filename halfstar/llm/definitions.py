@@ -1,7 +1,7 @@
 """What the corpus queries return, stated in plain DuckDB SQL where SQL can state it.
 
-The statements take the direct route over views named ``documents`` and ``benchmark``, and so are an
-independent check of the Spark plans.
+The statements take the direct route over views named ``documents``, ``benchmark`` and, for
+embeddings with labels, ``labelled``. So they are an independent check of the Spark plans.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -80,3 +80,23 @@ SELECT doc_id, items.item_id, n_shingles, count(*) AS n_shared, count(*) / n_shi
 FROM shingles JOIN items USING (shingle) WHERE doc_id IS NOT NULL
 GROUP BY doc_id, items.item_id, n_shingles HAVING 100 * count(*) >= 80 * n_shingles
 """
+
+HARD_NEGATIVES_SQL = """
+WITH pool AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS vector
+    FROM labelled
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike, coalesce(list_sum(
+        list_transform(list_zip(a.vector, b.vector), lambda xy: xy[1] * xy[2])), 0)::BIGINT AS score
+    FROM pool a JOIN pool b ON a.vec_id <> b.vec_id WHERE a.vec_id % 100 = 0),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, positive_id,
+    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+QUALIFY rank <= 10
+"""

@@ -1,6 +1,6 @@
 """The corpus operators at their standard settings, as named queries over a data folder.
 
-Each takes a session and a folder with ``documents.parquet``, and reports on every document.
+Each takes a session and a folder with ``documents.parquet`` or ``embeddings.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +10,18 @@ from halfstar.llm.compression_bands import judge_quality
 from halfstar.llm.curriculum import Mix, cycled_schedules, plan_mix
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.expressions import whole_text
+from halfstar.llm.hard_negatives import mine_hard_negatives
 from halfstar.llm.identifiers import KINDS
 from halfstar.llm.jaccard_join import near_duplicates
 from halfstar.llm.language_id import fit_languages, identify_languages
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.lm_scoring import score_documents, train_language_model
+from halfstar.llm.multi_index import build_multi_index, search
 from halfstar.llm.resharding import plan_resharding, rewrite_shards, stored_size
 from halfstar.llm.sanitization import revealing_terms, sanitize
-from halfstar.sources.scratch import scratch_folder, tidy
+from halfstar.llm.token_alignment import COUNTS, align_tokens, count_links, with_link_support
+from halfstar.llm.tokenizer_files import read_tokenizer
+from halfstar.sources.scratch import materialize, scratch_folder, tidy
 from halfstar.sources.tables import table_path
 
 # Overall weights of 5, 2 and 1: the first fades, the second holds and the third comes in late.
@@ -35,6 +39,16 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "benchmark"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors of a data folder: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def standard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives, with one id in a hundred as the anchors."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
 @tidy
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus by ``SCHEDULES``, with no document used more than twice."""
@@ -144,6 +158,24 @@ def pii_sanitization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual its links are."""
+    a, b = (read_tokenizer(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read_documents(spark, data_dir), a, b, fields=["groups"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    supported = with_link_support(aligned, count_links(aligned))
+    return supported.select("doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+@tidy
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all vectors, for one id in twenty as the queries."""
+    embeddings = read_embeddings(spark, data_dir)
+    return search(build_multi_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of a document's id puts it in a fold. A null id is in none."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % of == fold, F.lit(False))

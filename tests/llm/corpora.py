@@ -74,3 +74,27 @@ def corpus_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in "documents", "benchmark":
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
+
+
+def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of an id, a vector and a label in several partitions, with clashing extra columns."""
+    table = frame(spark, "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT", rows)
+    clashing = "vector row norm block cell window score rank is_anchor".split()
+    return table.repartition(3).withColumns(dict.fromkeys(clashing, F.lit("extra")))
+
+
+def odd_vectors() -> list[tuple]:
+    """Nulls in each column, vectors that are empty, zero, short or not finite, and a repeated row."""
+    return [
+        (9000, None, 1),
+        (9100, [1.0, None], 1),
+        (9200, [float("nan"), 1.0], 2),
+        (9300, [1.0, float("-inf")], 1),
+        (9400, [], 1),
+        (9500, [0.0, -0.0], 2),
+        (9600, [0.5], None),
+        (9700, [-0.75, 0.5, 0.25], 0),
+        (9701, [0.25, 0.5], 2),
+        (9701, [0.25, 0.5], 2),
+        (None, [1.0, 1.0], 1),
+    ]

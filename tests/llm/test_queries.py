@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from halfstar.llm import definitions, queries
-from tests.llm.corpora import corpus_database, documents
+from tests.llm.corpora import corpus_database, documents, embeddings
 from tests.support import assert_plan_scales, assert_same_rows, frame, physical_plan, sql_types
 
 ALL_QUERIES = [
@@ -21,6 +21,8 @@ ALL_QUERIES = [
     queries.decontamination,
     queries.language_id,
     queries.pii_sanitization,
+    queries.token_alignment,
+    queries.nearest_neighbors,
 ]
 
 
@@ -79,6 +81,7 @@ def test_every_query_copes_with_an_empty_corpus(spark, tmp_path):
         return len(result.collect())
 
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    embeddings(spark, []).write.parquet(f"{tmp_path}/embeddings.parquet")
     frame(spark, "item_id BIGINT, text STRING", []).write.parquet(f"{tmp_path}/benchmark.parquet")
     with ThreadPoolExecutor(5) as pool:
         assert list(pool.map(rows_of, ALL_QUERIES)) == [0] * len(ALL_QUERIES)
