@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.jobs import collaborative, explore, prepare, report, train
+from halfstar.jobs import collaborative, explore, latent, prepare, report, train
 from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.models.refresh import RefreshableModel
 from halfstar.operators.sampling import DEFAULT_SEED
@@ -19,7 +19,7 @@ from halfstar.sources import schemas
 from halfstar.sources.archive import read_catalogue
 from halfstar.sources.rating_store import RatingStore
 from halfstar.sources.scratch import clear_scratch
-from halfstar.sources.tables import literal_table, write_table
+from halfstar.sources.tables import write_table
 from halfstar.streaming.feed import StreamJob, read_feed
 from halfstar.streaming.ingest import CurrentRatings, LineIngest, read_line_stream
 from halfstar.streaming.scoring import ErrorMonitor, EventPredictions
@@ -36,7 +36,7 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder with ratings.parquet, movies.parquet and so on"},
     "--events": {"required": True, "help": "Parquet files of rating events"},
     "--inbox": {"required": True, "help": "folder in which the files of the stream arrive"},
-    "--model": {"required": True, "help": "a model saved by the fit or the train command"},
+    "--model": {"required": True, "help": "the model folder that a command or query saved"},
     "--output": {"required": True, "help": "folder for the results"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random draws"},
     "--penalty": {"type": float, "default": DEFAULT_PENALTY, "help": "shrinkage of the effects"},
@@ -145,11 +145,11 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.merge(_delivery(spark, args)).groupBy("action").count()
 
 
-@_command("superseded", "--output")
-def _superseded(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the versions of the current ratings that are no longer read and may be deleted."""
-    folders = zip(RatingStore(spark, args.output).superseded())
-    return write_table(literal_table(spark, folders, "folder STRING"), args.output, "superseded")
+@_command("fold-in", "--model", "--data", "--output")
+def _fold_in(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn and store the newcomers' tastes from a saved factorization, without retraining it."""
+    ratings = DataFolder(spark, args.data).ratings("newcomer_ratings")
+    return latent.fold_in_users(args.model, ratings, args.output).tables["user"]
 
 
 @_command("refresh", "--data", "--events", "--output", "--penalty")

@@ -9,12 +9,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
-def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The bytes of each file that matches a glob pattern."""
-    filesystem, path = _resolve(spark, pattern)
-    return {file.getPath().toString(): file.getLen() for file in filesystem.globStatus(path) or []}
-
-
 def create_empty(spark: SparkSession, location: str) -> None:
     """Create an empty file and its folders; fails if the file already exists."""
     filesystem, path = _resolve(spark, location)

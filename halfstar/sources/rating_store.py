@@ -1,29 +1,19 @@
 """A stored table that holds each user's current rating of each movie."""
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from pathlib import PurePosixPath
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.scores import is_on_scale
 from halfstar.functions.times import known_time
 from halfstar.operators.joins import look_up
-from halfstar.sources import filesystem, schemas
+from halfstar.sources import schemas
 from halfstar.sources.schemas import ID_COLUMNS, RATING_COLUMNS
 from halfstar.sources.scratch import materialize, materialize_with_totals, tidy
 from halfstar.sources.tables import literal_table
-from halfstar.sources.versions import VersionedFolder, kind_of
+from halfstar.sources.versions import VersionedFolder
 
 SCHEMA = f"{schemas.RATINGS}, event_id BIGINT"
 
-# A bucket is rewritten once its deltas have this share of its base's bytes. Until then, more than
-# MAX_DELTAS of them are only folded into each other.
-REWRITE_SHARE = 0.5
-MAX_DELTAS = 16
-
 
 def latest_per_pair(rows: DataFrame) -> DataFrame:
     """Keep each pair's winning row: the latest known time, then the greatest event, then score.
@@ -38,38 +28,18 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
     return winners.select(*rows.columns)
 
 
-class _Part(NamedTuple):
-    """The files that one version holds for one bucket.
-
-    A 'base' supersedes all earlier parts of its bucket, a 'fold' the earlier ones other than the
-    base, and a 'delta' none.
-    """
-
-    folder: str
-    kind: str
-    n_bytes: int
-
-
 class RatingStore:
-    """Current ratings, in buckets by a hash of the pair. Each has a base and the deltas since.
+    """Current ratings, kept as one Parquet folder per delivery and read by :func:`latest_per_pair`.
 
-    A delivery adds a delta and leaves all stored files alone. A bucket is rewritten only when its
-    deltas have grown large beside its base, so the bytes written follow the deliveries and not the
-    table. Because the winner of a pair is a maximum, writing the same rows twice or in another
-    order changes nothing. Rows whose score is not on the scale are ignored.
-
-    Args:
-        buckets: For a new store; by default, the session's shuffle partitions.
+    Nothing is ever rewritten or deleted. Because the winner of a pair is a maximum, storing the same
+    rows twice or in another order changes nothing, and a folder that was not finished is not read.
+    Rows whose score is not on the scale are ignored. To shed history, upsert the content into a new
+    store.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, buckets: int | None = None, max_deltas: int = MAX_DELTAS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._max_deltas = max_deltas
-        self._listings: dict[str, dict[str, _Part]] = {}
 
     def exists(self) -> bool:
         """Whether anything has been stored here."""
@@ -77,7 +47,7 @@ class RatingStore:
 
     def read(self) -> DataFrame:
         """One row per pair, with the ``event_id`` it came from, if any."""
-        return self._current([part for parts in self._live_parts() for part in parts])
+        return latest_per_pair(self._stored())
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ratings or events, without reading what is stored."""
@@ -89,8 +59,7 @@ class RatingStore:
 
         The action is 'inserted' for a new pair, 'updated' if an event won, and otherwise 'kept'.
         """
-        delivered = materialize(_winners(events))
-        stored = self._files(part for parts in self._live_parts() for part in parts)
+        delivered, stored = materialize(_winners(events)), self._stored()
         touched = look_up(stored, delivered, *ID_COLUMNS, how="semi", salt=False)
         touched = materialize(touched.withColumn("is_stored", F.lit(True)))
         winners = latest_per_pair(touched.unionByName(delivered, allowMissingColumns=True))
@@ -102,80 +71,16 @@ class RatingStore:
         )
         if totals["rows"]:
             self._append(changes.drop("action"))
-        kept = look_up(self.read(), changes, *ID_COLUMNS, how="anti", salt=False)
-        return kept.withColumn("action", F.lit("kept")).unionByName(changes)
-
-    def superseded(self) -> list[str]:
-        """The versions that no new reader opens, and that can be deleted once earlier ones are done.
-
-        A store removes such versions by itself only if it wrote them.
-        """
-        live = {part.folder.rsplit("/", 1)[0] for parts in self._live_parts() for part in parts}
-        return [version for version in self._folder.versions()[:-1] if version not in live]
+        return latest_per_pair(stored.withColumn("action", F.lit("kept")).unionByName(changes))
 
-    def _append(self, rows: DataFrame) -> None:
-        # What this write supersedes stays until the next, for readers who have already opened it.
-        self._folder.retire(self.superseded())
-        self._write(rows, "delta" if self.exists() else "base")
-
-        outgrown, scattered = [], []
-        for parts in self._live_parts():
-            deltas = [part for part in parts if part.kind != "base"]
-            delta_bytes = sum(part.n_bytes for part in deltas)
-            if delta_bytes > REWRITE_SHARE * (sum(part.n_bytes for part in parts) - delta_bytes):
-                outgrown += parts
-            elif len(deltas) > self._max_deltas:
-                scattered += deltas
-        if outgrown:
-            self._write(latest_per_pair(self._files(outgrown)), "base")
-        if scattered:
-            self._write(latest_per_pair(self._files(scattered)), "fold")
-
-    def _current(self, parts: list[_Part]) -> DataFrame:
-        """Only the pairs that have a delta are compared; the rest of the bases passes through."""
-        bases = self._files(part for part in parts if part.kind == "base")
-        if all(part.kind == "base" for part in parts):
-            return bases
-        deltas = self._files(part for part in parts if part.kind != "base")
-        touched, untouched = (
-            look_up(bases, deltas.select(*ID_COLUMNS), *ID_COLUMNS, how=how, salt=False)
-            for how in ("semi", "anti")
-        )
-        return untouched.unionByName(latest_per_pair(touched.unionByName(deltas)))
-
-    def _live_parts(self) -> list[list[_Part]]:
-        """For each bucket, its base and what has been written since."""
-        self._listings = {v: self._listings.get(v) or self._list(v) for v in self._folder.versions()}
-        live: dict[str, list[_Part]] = defaultdict(list)
-        for listing in self._listings.values():
-            for bucket, part in listing.items():
-                if part.kind == "base":
-                    live[bucket].clear()
-                elif part.kind == "fold":
-                    live[bucket] = [earlier for earlier in live[bucket] if earlier.kind == "base"]
-                live[bucket].append(part)
-        return list(live.values())
-
-    def _list(self, version: str) -> dict[str, _Part]:
-        sizes: Counter[str] = Counter()
-        for file, size in filesystem.file_sizes(self._spark, f"{version}/bucket=*/*.parquet").items():
-            sizes[PurePosixPath(file).parent.name] += size
-        kind = kind_of(version).split("-of-")[0]
-        return {bucket: _Part(f"{version}/{bucket}", kind, size) for bucket, size in sizes.items()}
-
-    def _files(self, parts: Iterable[_Part]) -> DataFrame:
-        if folders := [part.folder for part in parts]:
+    def _stored(self) -> DataFrame:
+        if folders := self._folder.versions():
             return self._spark.read.schema(SCHEMA).parquet(*folders)
         return literal_table(self._spark, [], SCHEMA)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        # Every version's name records the number of buckets, which the first one fixed.
-        versions = self._folder.versions()
-        buckets = int(versions[-1].rsplit("-of-", 1)[1]) if versions else self._buckets
-        bucket = F.pmod(F.xxhash64(*ID_COLUMNS), F.lit(buckets))
-        files = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        with self._folder.new_version(f"{kind}-of-{buckets}") as version:
-            files.write.mode("append").partitionBy("bucket").parquet(version)
+    def _append(self, rows: DataFrame) -> None:
+        with self._folder.new_version("delivery") as folder:
+            rows.write.mode("append").parquet(folder)
 
 
 def _winners(rows: DataFrame) -> DataFrame:

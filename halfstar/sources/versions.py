@@ -55,7 +55,7 @@ class SnapshotTable:
 
     def label(self) -> str | None:
         """The label of the latest content; None if nothing has been published yet."""
-        return next(map(kind_of, reversed(self._folder.versions())), None)
+        return next(map(_kind_of, reversed(self._folder.versions())), None)
 
     def publish(self, rows: DataFrame, label: str = "full") -> None:
         """Make ``rows`` the table's content, in the same step as its ``label``."""
@@ -71,8 +71,7 @@ class SnapshotTable:
         return spark.read.schema(self._schema).parquet(versions[-1])
 
 
-def kind_of(version: str) -> str:
-    """The kind that a version's folder was created with."""
+def _kind_of(version: str) -> str:
     return version.rsplit("/", 1)[-1].split("-", 1)[1]
 
 

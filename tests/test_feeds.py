@@ -46,16 +46,12 @@ def model_and_movies(spark, awkward_dir):
 @pytest.fixture
 def large_store(spark, tmp_path) -> RatingStore:
     """A store whose 20,000 ratings of 3 dwarf a delivery of a few events."""
-    store = RatingStore(spark, str(tmp_path), buckets=2, max_deltas=2)
+    store = RatingStore(spark, str(tmp_path))
     columns = "id AS user_id", "id AS movie_id", "3D AS rating", "id AS epoch_s"
     store.upsert(spark.range(20_000).selectExpr(*columns))
     return store
 
 
-def version_kinds(folder) -> list[str]:
-    return [version.name.split("-")[1] for version in sorted(folder.iterdir())]
-
-
 def expected(data_dir: str, name: str) -> list[tuple]:
     return database(data_dir).sql(definition(name)).fetchall()
 
@@ -166,23 +162,21 @@ def test_merge_decides_each_pair_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(again, [(movie, rating, "kept") for movie, rating, _ in merged])
 
 
-def test_rewriting_outgrown_buckets_changes_nothing(spark, awkward_dir, deliveries, tmp_path):
-    store = RatingStore(spark, str(tmp_path), buckets=2)
+def test_replaying_deliveries_in_another_order_changes_nothing(spark, awkward_dir, deliveries, tmp_path):
+    store = RatingStore(spark, str(tmp_path))
     for events in deliveries + deliveries[::-1]:
         store.upsert(frame(spark, FEED, events))
     assert_same_rows(store.read(), expected(awkward_dir, "stream_latest_ratings"))
-    assert "base" in version_kinds(tmp_path)[1:]
 
 
-def test_small_deliveries_are_folded_and_rewrite_no_stored_file(spark, large_store, tmp_path):
+def test_deliveries_add_only_their_changes_and_rewrite_no_stored_file(spark, large_store, tmp_path):
     written = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
-    for number in range(3):
+    for number in 0, 1, 2, 1:
         large_store.merge(frame(spark, FEED, [(number, 7, 7, float(number), 10**9, RECEIVED)]))
 
-    assert version_kinds(tmp_path) == ["base", "delta", "delta", "delta", "fold"]
+    assert len(list(tmp_path.iterdir())) == 4 and spark.read.parquet(f"{tmp_path}/*").count() == 20_003
     assert written == {file: file.stat().st_mtime_ns for file in written}
     assert_same_rows(large_store.read().groupBy("rating").count(), [(2.0, 1), (3.0, 19_999)])
-    assert len(RatingStore(spark, str(tmp_path)).superseded()) == 3
 
 
 def test_a_merge_that_stops_midway_leaves_the_earlier_table(spark, large_store, monkeypatch):
