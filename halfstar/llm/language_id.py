@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Batches
+from halfstar.operators.joins import look_up
 from halfstar.operators.ranking import top_per_group
 from halfstar.sources.scratch import materialize, stored_rows, tidy
 
@@ -25,6 +26,7 @@ N_FEATURES = 1 << 16
 # A centroid takes 256 KB, so a model is never larger than 512 MB.
 MAX_CENTROIDS = 2048
 
+BINS_PER_DOUBLING = 16
 CLUSTERING_STEPS = 8
 MIN_CLUSTER_SHARE = 0.05
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -59,8 +61,7 @@ def fit_languages(
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", F.xxhash64("text").alias("ticket"), "text")
-    drawn = top_per_group(labelled.drop("text").distinct(), texts_per_language, "lang", "ticket")
-    last_drawn = materialize(drawn.groupBy("lang").agg(F.max("ticket").alias("last")))
+    last_drawn = _last_tickets(labelled.drop("text"), texts_per_language)
     if stored_rows(last_drawn) * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"The languages would need more than {MAX_CENTROIDS} centroids.")
     sample = (
@@ -128,6 +129,22 @@ def identify_languages(
     return docs.withColumn(name, verdicts("text"))
 
 
+def _last_tickets(tickets: DataFrame, n: int) -> DataFrame:
+    """Each language's nth smallest distinct ``ticket`` as ``last``, or its largest if it has fewer.
+
+    Tickets are counted in bins of logarithmic width, so the bin of the nth holds a small fraction of
+    n at any size of the corpus. Only that bin is ranked.
+    """
+    above_least = F.greatest(F.col("ticket") + 2.0**63, F.lit(1.0))
+    binned = materialize(tickets.distinct()).withColumn("bin", F.floor(BINS_PER_DOUBLING * F.log2(above_least)))
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("bin")) - F.col("count")
+    bins = binned.groupBy("lang", "bin").count().withColumn("before", before).where(F.col("before") < n)
+    last_bins = materialize(bins.groupBy("lang").agg(F.max("bin").alias("bin"), F.max("before").alias("before")))
+    ranked = top_per_group(look_up(binned, last_bins, "lang", "bin", how="inner"), n, "lang", "ticket")
+    drawn = ranked.where(F.col("before") + F.col("rank") <= n)
+    return materialize(drawn.groupBy("lang").agg(F.max("ticket").alias("last")))
+
+
 class _Grams:
     """Counts hashed n-grams of lower-case letters, reading all between two letters as one space."""
 

@@ -1,9 +1,11 @@
+import random
+
 import pytest
 
-from halfstar.llm.language_id import fit_languages, identify_languages
+from halfstar.llm.language_id import _last_tickets, fit_languages, identify_languages
 from halfstar.llm.queries import language_id, read_documents
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 # Made-up languages. The last is written in two scripts.
 SYLLABLES = [
@@ -62,3 +64,17 @@ def test_held_out_documents_are_identified_and_good_ones_accepted(spark, medium_
         .first()
     )
     assert accuracy >= 0.97 and wrongly_rejected == 0
+
+
+def test_the_sample_ends_where_sorting_all_tickets_would_end_it(spark):
+    draw = random.Random(0)
+    tickets = {lang: [draw.randrange(-(2**63), 2**63) for _ in range(n)] for lang, n in [("a", 5000), ("b", 7)]}
+    tickets["c"] = [-(2**63), *range(300), 2**63 - 1]
+    rows = [(lang, ticket) for lang, own in tickets.items() for ticket in own * 2]
+    found = _last_tickets(frame(spark, "lang STRING, ticket BIGINT", rows), 200)
+    assert_same_rows(found, [(lang, max(sorted(own)[:200])) for lang, own in tickets.items()])
+
+
+def test_equal_cosines_go_to_the_first_language(spark):
+    twins = fit_languages(documents(spark, [(1, "ab", "y"), (2, "ab", "X"), (3, "ab", "z")]))
+    assert_same_rows(verdicts(spark, twins, [(1, "ab")]), [(1, "X", False)])
