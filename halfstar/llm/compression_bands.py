@@ -16,16 +16,21 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Batches, in_pieces, owners, split_words
+from halfstar.llm.batches import GOLDEN, Batches, in_pieces, owners, split_words
 from halfstar.llm.expressions import whole_text
 from halfstar.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
 ZSTD_LEVEL = 3
 BANDS_PER_DOUBLING = 2
+N_BANDS = 32 * BANDS_PER_DOUBLING
+
+# Ratios are counted in steps of a thousandth of that of ordinary prose, which varies by about 15%.
+STEPS = 1000
+PROSE_SPREAD = 0.15
 
 _MEASURES = (
-    "fingerprint BIGINT, n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
+    "min_hash BIGINT, n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
     "n_repeat_words BIGINT, n_bytes BIGINT, packed BIGINT, packed_chunks ARRAY<INT>"
 )
 
@@ -37,30 +42,37 @@ class QualityRules:
     Attributes:
         min_words: Fewer words fail the base rules.
         max_repeat_percent: So do more of them in three-word windows that the text repeats.
-        low: A ratio below this multiple of the typical one for its length is repetitive.
-        high: A ratio above this multiple is incompressible.
+        reach_down: A band ends this many interquartile ranges below the lower quartile of the ratios
+            at its length. Text below that is repetitive.
+        reach_up: Likewise above the upper quartile, beyond which text is incompressible.
+        chunk_reach: The same for chunks, on both sides.
+        min_spread: The least interquartile range, as a share of the ratio of prose.
         chunk_bytes: The size of a chunk. The last one is taken from the end, so it may overlap.
         max_odd_chunk_percent: The share of a document's chunks that may lie outside their band.
-        min_band_texts: A length band needs this many distinct texts to set its own typical ratio.
-        max_drift: How far that ratio may lie from the one of ordinary prose, as a factor. It keeps
-            a band that is full of junk from making junk typical.
+        borrowed_texts: Each length also counts the ratios of the others, as if they were up to this
+            many texts, and half as many of ordinary prose. So a rare length has sound limits too.
+        max_drift: How far a limit may lie from the ratio of ordinary prose, as a factor. It keeps a
+            length that is full of junk from making junk typical.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    low: float = 0.65
-    high: float = 1.3
+    reach_down: float = 1.5
+    reach_up: float = 3.0
+    chunk_reach: float = 3.0
+    min_spread: float = 0.03
     chunk_bytes: int = 1024
     max_odd_chunk_percent: int = 34
-    min_band_texts: int = 20
-    max_drift: float = 1.4
+    borrowed_texts: int = 20
+    max_drift: float = 1.8
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure every text, and judge it against the compression band of its length.
 
-    A band is centred on the median ratio of all distinct texts of about that length which pass the
-    base rules, so it follows the corpus's languages and scripts.
+    A band is set by the quartiles of all texts of about that length which pass the base rules, so it
+    follows the corpus. Copies and near copies count once. Scripts that compress very differently
+    from most of a corpus should be judged on their own.
 
     Returns one row per input row: ``doc_id``; ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words``; ``base_failed``; ``kept``; the ``reason`` if it is not;
@@ -70,7 +82,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     whole. Null and repeated ids are carried through, and copies get the same verdict. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("fingerprint"), whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_MEASURES}"
     n_words, ratio = F.col("n_words"), F.col("ratio")
     measured = materialize(texts.mapInArrow(partial(_measure, rules.chunk_bytes), schema))
@@ -81,20 +93,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
             "ratio": F.try_divide("packed", "n_bytes"),
         }
     )
-    medians = _median_ratios(measured.where(~F.col("base_failed")), rules.min_band_texts)
-
-    def typical(n_bytes: Column) -> Column:
-        prose = _prose_ratio(n_bytes)
-        drift = F.coalesce(F.get(medians, _band(n_bytes)), F.lit(1.0))
-        return prose * F.least(F.greatest(drift, F.lit(1 / rules.max_drift)), F.lit(rules.max_drift))
+    low, high, smallest_chunk, largest_chunk = _fit_limits(measured.where(~F.col("base_failed")), rules)
 
-    whole, chunk = typical(F.col("n_bytes")), typical(F.lit(rules.chunk_bytes)) * rules.chunk_bytes
-    odd = F.filter("packed_chunks", lambda size: ~size.between(rules.low * chunk, rules.high * chunk))
+    relative = ratio / _prose_ratio(F.col("n_bytes"))
+    odd = F.filter("packed_chunks", lambda size: ~size.between(smallest_chunk, largest_chunk))
     n_chunks, n_odd = F.size("packed_chunks").cast("long"), F.size(odd).cast("long")
     reason = (
         F.when(F.col("base_failed"), "base")
-        .when(ratio < rules.low * whole, "repetitive")
-        .when(ratio > rules.high * whole, "incompressible")
+        .when(relative < low, "repetitive")
+        .when(relative > high, "incompressible")
         .when(100 * n_odd > rules.max_odd_chunk_percent * n_chunks, "odd chunks")
     )
     return measured.select(
@@ -113,29 +120,58 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
+def band_limits(counts: np.ndarray, down: float, up: float, rules: QualityRules) -> np.ndarray:
+    """The lowest and the highest relative ratio of each band, from its ``counts`` by ratio step."""
+    ratios, bands = np.arange(counts.shape[1]) / STEPS, np.arange(len(counts))
+    nearness = 0.5 ** np.abs(bands[:, None] - bands) * (bands[:, None] != bands)
+    borrowed = nearness @ counts
+    borrowed *= rules.borrowed_texts / np.maximum(borrowed.sum(axis=1, keepdims=True), rules.borrowed_texts)
+    prose = np.abs(ratios - 1) <= PROSE_SPREAD
+    below = (counts + borrowed + prose * rules.borrowed_texts / 2 / prose.sum()).cumsum(axis=1)
+    lower, upper = (ratios[np.argmax(below >= share * below[:, -1:], axis=1)] for share in (0.25, 0.75))
+    spread = np.maximum(upper - lower, rules.min_spread)
+    return np.clip([lower - down * spread, upper + up * spread], 1 / rules.max_drift, rules.max_drift)
+
+
 def _prose_ratio(n_bytes: Column) -> Column:
     """About what Zstandard makes of alphabetic prose: 0.7 of 256 bytes, 0.45 of 6 KB."""
     return 0.38 + 5.0 / F.sqrt(F.greatest(n_bytes, F.lit(1)))
 
 
-def _band(n_bytes: Column) -> Column:
-    return (BANDS_PER_DOUBLING * F.log2(F.greatest(n_bytes, F.lit(1)))).cast("int")
+def _fit_limits(measured: DataFrame, rules: QualityRules) -> list[Column]:
+    """A row's lowest and highest ratio, relative to prose, and the limits of a packed chunk's size.
 
+    Only histograms are collected, of at most ``N_BANDS`` + 1 by 2 * ``STEPS`` + 1 cells.
+    """
+
+    def step(packed: Column, n_bytes: Column) -> Column:
+        return F.least(F.round(STEPS * packed / n_bytes / _prose_ratio(n_bytes)), F.lit(2 * STEPS)).cast("int")
 
-def _median_ratios(measured: DataFrame, min_band_texts: int) -> Column:
-    """An array by band of the median ratio, as a multiple of that of prose; null if too few."""
-    n_bytes = F.col("n_bytes")
-    relative = F.round(F.col("ratio") / _prose_ratio(n_bytes), 3).alias("relative")
-    # Rounding leaves a few thousand distinct values for the exact median to keep count of.
-    bands = (
-        measured.select("fingerprint", _band(n_bytes).alias("band"), relative)
-        .distinct()
-        .groupBy("band")
-        .agg(F.when(F.count("*") >= min_band_texts, F.median("relative")))
+    n_bytes, chunk = F.col("n_bytes"), F.lit(rules.chunk_bytes)
+    band = (BANDS_PER_DOUBLING * F.log2(F.greatest(n_bytes, F.lit(1)))).cast("int")
+    sizes = F.struct("n_bytes", "packed", "packed_chunks")
+    distinct = measured.where(n_bytes > 0).groupBy("min_hash").agg(F.min_by(sizes, F.xxhash64(sizes)).alias("one"))
+    cells = F.array_append(
+        F.transform("packed_chunks", lambda size: F.array(F.lit(N_BANDS), step(size, chunk))),
+        F.array(band, step(F.col("packed"), n_bytes)),
     )
-    medians = dict(bands.collect())
-    by_band = [medians.get(band) for band in range(max(medians, default=0) + 1)]
-    return F.lit(by_band).cast("array<double>")
+    counts = np.zeros((N_BANDS + 1, 2 * STEPS + 1))
+    for cell, n in distinct.select("one.*").select(F.explode(cells)).groupBy("col").count().collect():
+        counts[*cell] = n
+    of_texts = band_limits(counts[:-1], rules.reach_down, rules.reach_up, rules).tolist()
+    of_chunks = band_limits(counts[-1:], rules.chunk_reach, rules.chunk_reach, rules).tolist()
+    prose_chunk = _prose_ratio(chunk) * chunk
+    return [F.lit(limits)[band] for limits in of_texts] + [limit * prose_chunk for (limit,) in of_chunks]
+
+
+def _min_hash(raw: bytes) -> int:
+    """The smallest hash of 32 consecutive bytes, which a text shares with most of its near copies."""
+    words = np.ndarray(len(raw) + 25, "<u8", raw + bytes(32), strides=(1,)).copy()
+    hashes = np.zeros(max(len(raw) - 31, 1), np.uint64)
+    for offset in range(0, 32, 8):
+        hashes += words[offset : offset + len(hashes)]
+        hashes *= GOLDEN
+    return hashes.view(np.int64).min()
 
 
 def _measure(chunk_bytes: int, batches: Batches) -> Batches:
@@ -156,7 +192,7 @@ def _measure(chunk_bytes: int, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": piece["doc_id"],
-                "fingerprint": piece["fingerprint"],
+                "min_hash": counts(map(_min_hash, raws)),
                 "n_words": counts(np.diff(words.offsets)),
                 "word_chars": counts(np.bincount(texts, pc.utf8_length(tokens), len(raws))),
                 "n_symbols": counts(len(raw) - len(raw.translate(None, SYMBOLS)) for raw in raws),

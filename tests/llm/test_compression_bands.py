@@ -1,7 +1,11 @@
+import math
 import random
 import string
 from collections import Counter
 
+import numpy as np
+import zstandard
+
 from halfstar.llm.compression_bands import judge_quality
 from halfstar.llm.queries import quality_rules
 from tests.llm.corpora import documents, odd_rows, prose, words_of
@@ -59,3 +63,33 @@ def test_documents_labelled_good_are_kept(spark, medium_dir):
     good = spark.read.parquet(f"{medium_dir}/labels.parquet").where("quality = 1")
     judged = quality_rules(spark, medium_dir).join(good, "doc_id").where("NOT base_failed")
     assert judged.selectExpr("avg(int(kept))").first()[0] >= 0.99
+
+
+def test_most_documents_labelled_bad_are_rejected_although_they_pass_the_base_rules(spark, large_dir):
+    judged = quality_rules(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
+    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    assert kept[0] <= 0.3 and kept[1] >= 0.97
+
+
+def test_verdicts_on_whole_texts_equal_those_of_plainly_weighted_quartiles(spark):
+    syllables = "th he in er an re on at en ing tion ou st ble ly wh sh ea or es qu ck mp vi".split()
+    kinds = [24] * 30 + [3, 5, 8, 10, 12, 14, 16, 18]
+    texts = [
+        prose(n, 100 * n + i, " ".join(syllables[:kind])) for n in (55, 80, 120) for i, kind in enumerate(kinds)
+    ]
+    texts += [f"{prose(60, n, ' '.join(syllables))} {noise(n, n)}" for n in range(1, 40, 4)]
+    compress = zstandard.ZstdCompressor(level=3, write_content_size=False).compress
+    ratios = [len(compress(text.encode())) / len(text) / (0.38 + 5 / len(text) ** 0.5) for text in texts]
+    bands, ordinary = np.array([int(2 * math.log2(len(text))) for text in texts]), np.arange(851, 1151) / 1000
+
+    def reason(ratio: float, band: int) -> str | None:
+        borrowed = np.where(bands == band, 0, 0.5 ** abs(bands - band))
+        weights = [*((bands == band) + borrowed * min(1, 20 / borrowed.sum())), *[10 / len(ordinary)] * len(ordinary)]
+        values = [*np.round(ratios, 3), *ordinary]
+        lower, upper = np.quantile(values, [0.25, 0.75], weights=weights, method="inverted_cdf")
+        spread = max(upper - lower, 0.03)
+        return "repetitive" if ratio < lower - 1.5 * spread else "incompressible" if ratio > upper + 3 * spread else None
+
+    expected = list(enumerate(map(reason, ratios, bands)))
+    assert max(map(len, texts)) < 1024 and {None, "repetitive"} <= {verdict for _, verdict in expected}
+    assert_same_rows(judge_quality(documents(spark, enumerate(texts))).select("doc_id", "reason"), expected)
