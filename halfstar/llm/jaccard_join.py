@@ -10,7 +10,8 @@ threshold are opened (Li, Yu and Koudas, "LES3: Learning-based Exact Set Similar
    in groups of bounded size. Those that links there connect to their anchor are a family. It is
    one component however many groups it fills, so these are never compared with each other.
 3. The matrix of tokens by groups is probed with each member's rarest tokens, which tells the
-   groups of other families that can qualify for it.
+   groups of other families that can qualify for it. Their sizes must allow a link as well, which
+   keeps the pages of one template apart.
 4. Each query is bounded against those groups' unions, and compared with the members if it passes.
 
 Grouping affects only the cost. Every step that discards a pair rests on an upper bound.
@@ -238,21 +239,39 @@ def _contenders(groups: DataFrame, percent: int) -> DataFrame:
         .join(groups.select("group", "family", "nodes", "sets"), "group")
         .mapInArrow(
             partial(choose_probes, percent),
-            f"group BIGINT, family BIGINT, probes ARRAY<BIGINT>, {_CONTENTS}",
+            "group BIGINT, family BIGINT, smallest BIGINT, largest_match BIGINT, "
+            f"probes ARRAY<BIGINT>, {_CONTENTS}",
         )
     )
 
 
 def _qualifying_pairs(contenders: DataFrame) -> DataFrame:
-    """Groups of different families with a probe in common. The smaller one is the ``asker``."""
+    """Groups of different families with a probe in common and sizes that allow a link.
+
+    The smaller one is the ``asker``.
+    """
     sized = F.struct(F.size("nodes").alias("size"), "group")
-    probes = contenders.select(F.explode("probes").alias("token"), "family", sized.alias("one"))
+    # Each must hold a set no larger than the other's largest match, so one could match its own size.
+    is_open = F.col("smallest") <= F.col("largest_match")
+    fits = F.expr("smallest <= other_match AND other_smallest <= largest_match")
+    probes = contenders.select(
+        F.explode("probes").alias("token"), "family", "smallest", "largest_match", sized.alias("one")
+    )
+    others = probes.toDF("token", "other_family", "other_smallest", "other_match", "other")
     # Going by way of the families keeps the groups of a large one from meeting each other.
-    others = probes.toDF("token", "other_family", "other")
+    families = probes.groupBy("token", F.col("family").alias("other_family")).agg(
+        F.min("smallest").alias("other_smallest"),
+        F.max("largest_match").alias("other_match"),
+        F.every(is_open).alias("all_open"),
+    )
+    family, other_family = F.col("family"), F.col("other_family")
     return (
-        probes.join(others.drop("other").distinct(), "token")
-        .where(F.col("family") < F.col("other_family"))
+        probes.where(is_open)
+        .join(families, "token")
+        .where(fits & F.when(F.col("all_open"), family < other_family).otherwise(family != other_family))
+        .drop("other_smallest", "other_match")
         .join(others, ["token", "other_family"])
+        .where(fits)
         .select(F.least("one", "other")["group"], F.greatest("one", "other")["group"])
         .toDF("asker", "group")
         .distinct()

@@ -144,6 +144,9 @@ def choose_probes(percent: int, batches: Batches) -> Batches:
     ``shared`` lists the group's tokens that those hold too, in one order for all groups. If a
     member needs an overlap of k, the first token that it has in common with a match is not among
     the last k - 1 of its shared ones. So two groups with a link have a probe in common.
+
+    A link needs (100 + percent) * overlap >= percent * (size + other size), and a member overlaps
+    only in its shared tokens. That gives the group's ``largest_match``, beside its ``smallest`` set.
     """
     for batch in batches:
         contenders = []
@@ -151,13 +154,18 @@ def choose_probes(percent: int, batches: Batches) -> Batches:
             sets = batch["sets"][row].values
             ranks = pc.index_in(sets.flatten(), shared.values).fill_null(-1).to_numpy()
             chosen, viable = np.zeros(len(shared), bool), []
+            sizes, matches = [], []
             for member, own in enumerate(np.split(ranks, np.cumsum(np.diff(sets.offsets))[:-1])):
-                spare = np.count_nonzero(own >= 0) - _least_overlap(len(own), percent)
+                n_shared = np.count_nonzero(own >= 0)
+                spare = n_shared - _least_overlap(len(own), percent)
                 if spare >= 0:
                     chosen[np.sort(own[own >= 0])[: spare + 1]] = True
                     viable.append(member)
+                    sizes.append(len(own))
+                    matches.append((100 + percent) * n_shared // percent - len(own))
             if viable:
                 key = {name: batch[name][row].as_py() for name in ("group", "family")}
+                key |= {"smallest": min(sizes), "largest_match": max(matches)}
                 nodes = batch["nodes"][row].values.to_numpy()[viable]
                 probes = {"probes": shared.values.to_numpy()[chosen]}
                 contenders.append(key | probes | _contents(nodes, _as_arrays(sets.take(viable))))

@@ -52,15 +52,31 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, group_tokens):
         assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), brute_force(rows))
 
 
-def test_the_groups_of_a_large_family_are_not_compared_with_each_other(spark, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch) -> list[int]:
+    """Receives the number of groups, which are made small, and of the pairs of them that are opened."""
+
     def counted(groups, percent):
         pairs = jaccard_join._qualifying_pairs(jaccard_join._contenders(groups, percent))
-        sizes.extend([groups.count(), pairs.count()])
+        found.extend([groups.count(), pairs.count()])
         return find_links(groups, percent)
 
-    sizes, find_links = [], jaccard_join._find_links
+    found, find_links = [], jaccard_join._find_links
     monkeypatch.setattr(jaccard_join, "_find_links", counted)
     monkeypatch.setattr(jaccard_join, "GROUP_TOKENS", 2560)
+    return found
+
+
+def test_the_pages_of_one_template_open_no_pairs_of_groups(spark, sizes):
+    rows = [(i, f"{numbered(0, 170)} {numbered(0, 30, f'page{i}-')}") for i in range(1000)]
+    found = near_duplicates(documents(spark, rows))
+
+    assert found.where("doc_id != component_id").isEmpty()
+    n_groups, n_pairs = sizes
+    assert n_groups >= 90 and n_pairs == 0
+
+
+def test_the_groups_of_a_large_family_are_not_compared_with_each_other(spark, sizes):
     original = prose(200, seed=0)
     rows = [(i, edited(original, [i % 200], f"x{i}")) for i in range(1000)]
     found = near_duplicates(documents(spark, rows))
