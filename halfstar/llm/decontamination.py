@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import bind, document_key, whole_text
 from halfstar.llm.sparse_join import join_sparse
+from halfstar.operators.joins import look_up
 from halfstar.sources.scratch import materialize, materialize_with_totals, stored_rows, tidy
 
 LETTERS_OR_DIGITS = r"[\p{L}\p{M}\p{N}]+"
@@ -58,37 +59,41 @@ def find_contamination(
         .where(F.size("shingles") > 0)
         .withColumn("item", F.monotonically_increasing_id()),
         widths=F.collect_set("width"),
+        shingles=F.sum(F.size("shingles")),
     )
     signatures = materialize(_signatures(items, threshold_percent))
     if stored_rows(signatures) <= BROADCAST_HASHES:
         signatures = F.broadcast(signatures)
 
     texts = docs.select(document_key().alias("doc"), "text")
+    widths = sorted(totals["widths"] or [shingle_words])
     candidates = materialize(
-        _probes(texts, sorted(totals["widths"] or [shingle_words]))
+        _probes(texts, widths)
+        .drop("shingle")
         .join(signatures, "hash")
         .where(F.col("doc_size") >= F.col("smallest_host"))
         .groupBy("doc", "item", "needed")
         .agg(F.count_distinct("hash").alias("matched"))
         .where(F.col("matched") >= F.col("needed"))
-        .groupBy("doc")
-        .agg(F.collect_list("item").alias("items"))
+        .select("doc", "item")
     )
 
-    suspects = join_sparse(texts, candidates, "doc").select(
-        "doc", _words().alias("words"), F.explode("items").alias("item")
+    # A suspect is cut into shingles once, however many items it may contain.
+    held = _probes(join_sparse(texts, materialize(candidates.select("doc").distinct()), "doc", "semi"), widths)
+    if (totals["shingles"] or 0) <= BROADCAST_HASHES:
+        known = items.select(F.explode("shingles")).select(F.xxhash64(F.split("col", " ")).alias("hash"))
+        held = held.join(F.broadcast(known), "hash", "semi")
+    wanted = look_up(candidates, items, "item", how="inner").select(
+        "doc",
+        "item",
+        "item_id",
+        F.size("shingles").cast("long").alias("n_shingles"),
+        F.explode("shingles").alias("shingle"),
     )
-    shared = F.array_intersect("shingles", _shingles(F.col("words"), F.col("width")))
     measured = materialize(
-        suspects.join(items, "item")
-        .select(
-            "doc",
-            "item",
-            "item_id",
-            F.size("shingles").cast("long").alias("n_shingles"),
-            F.size(shared).cast("long").alias("n_shared"),
-        )
-        .distinct()
+        wanted.join(held, ["doc", "shingle"], "semi")
+        .groupBy("doc", "item", "item_id", "n_shingles")
+        .agg(F.count("*").alias("n_shared"))
     )
     return measured.where(100 * F.col("n_shared") >= threshold_percent * F.col("n_shingles")).select(
         "doc.doc_id",
@@ -100,9 +105,13 @@ def find_contamination(
     )
 
 
-def without_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_contamination` has ``found`` no item."""
-    tainted = materialize(found.select("doc").distinct())
+def without_contaminated(docs: DataFrame, found: DataFrame, min_shingles: int = 4) -> DataFrame:
+    """The rows of ``docs`` in which :func:`find_contamination` has ``found`` no distinctive item.
+
+    An item of fewer than ``min_shingles``, by default one of under eight words, turns up in clean
+    text by chance, and so is no reason to drop a document.
+    """
+    tainted = materialize(found.where(F.col("n_shingles") >= min_shingles).select("doc").distinct())
     whole_rows = docs.select(document_key().alias("doc"), F.struct("*").alias("whole"))
     return join_sparse(whole_rows, tainted, "doc", "anti").select("whole.*")
 
@@ -130,7 +139,7 @@ def _signatures(items: DataFrame, threshold_percent: int) -> DataFrame:
 
 
 def _probes(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """The hash of every shingle of each width of every text, streamed through generated code."""
+    """Every shingle of each width of every text and its hash, streamed through generated code."""
     words, width = F.col("words"), F.col("width")
     return (
         texts.select("doc", _words().alias("words"))
@@ -140,6 +149,7 @@ def _probes(texts: DataFrame, widths: list[int]) -> DataFrame:
             "doc",
             F.size(words).alias("doc_size"),
             F.xxhash64(F.slice(words, "start", width)).alias("hash"),
+            F.array_join(F.slice(words, "start", width), " ").alias("shingle"),
         )
     )
 

@@ -74,3 +74,17 @@ def test_clean_rows_stay_even_if_they_share_an_id_with_a_tainted_one(spark, item
     kept = without_contaminated(docs, find_contamination(docs, benchmark(spark, items)))
     assert kept.columns == docs.columns
     assert_same_rows(kept.select(docs.columns[:4]), odd_rows() + ([] if items else tainted))
+
+
+def test_a_leaked_copy_of_a_whole_benchmark_is_found_item_by_item(spark):
+    items = [(n, prose(20, seed=n)) for n in range(2000)]
+    page = documents(spark, [(1, "\n".join(text for _, text in items))])
+    found = find_contamination(page, benchmark(spark, items))
+    assert_same_rows(found.select("item_id", "containment"), [(n, 1.0) for n, _ in items])
+
+
+def test_a_common_word_in_the_benchmark_is_reported_but_drops_nothing(spark):
+    docs = documents(spark, [(1, "in the woods"), (2, f"in {ITEMS[4][1]}")])
+    found = find_contamination(docs, benchmark(spark, [(0, "In."), ITEMS[4]]))
+    assert found.where("item_id = 0").count() == 2
+    assert_same_rows(without_contaminated(docs, found).select("doc_id"), [(1,)])
