@@ -19,13 +19,13 @@ from halfstar.llm.identifiers import KINDS, digits_of, identifiers, matches, tag
 from halfstar.llm.sparse_join import join_sparse
 from halfstar.sources.scratch import materialize, stored_rows, tidy
 
-TERM = r"\p{L}+"
+TERM = r"[\p{L}\p{Nd}]+"
 REMOVED = "[REMOVED]"
 STEM_LETTERS = 3
 
-# This many 64-bit hashes of terms make a hash table of about 50 MB. Beyond that, the hashes of the
-# documents' terms are shuffled to them instead.
-BROADCAST_TERMS = 1_000_000
+# An identifier's neighbours are the nearest terms on each side, within so many characters.
+NEAR_TERMS = 5
+NEAR_CHARACTERS = 200
 
 
 def stem(term: Column) -> Column:
@@ -43,16 +43,18 @@ def revealing_terms(
 ) -> DataFrame:
     """The terms that disclose too much of an entity: ``term``, ``disclosure``, ``replacement``, ``doc``.
 
-    A term is a run of letters, in lower case. It co-occurs with an entity in every document that
-    holds both, however far apart. Each distinct sequence of terms counts once, so that copies add no
-    evidence, against every document that holds the term without the entity.
+    A term is a run of letters and digits, in lower case. It co-occurs with an entity in every document
+    that holds both. Each distinct sequence of terms counts once, so that copies add no evidence,
+    against every document that holds the term without the entity.
 
     Every entity is scored, even if it is mentioned once. ``doc`` is the key of a document to mask
     the term in, or null for all documents.
 
     Args:
         min_support: The distinct texts in which the two must co-occur for the term to be masked
-            everywhere. Fewer meetings may be chance, so it is then masked only where they meet.
+            everywhere, however far apart they stand. Fewer meetings may be chance, as every text has
+            words of its own. They count for the term only where it is among the ``NEAR_TERMS`` beside
+            an identifier, and it is masked only in the documents of the entity.
         generalise: Gives a broader term, or null. That is the replacement if it discloses less than
             ``max_disclosure`` of every entity itself; otherwise the term is removed.
         max_chance: Any word meets an entity that is everywhere. So the meetings with an entity of
@@ -63,10 +65,6 @@ def revealing_terms(
     def with_broader(terms: Column) -> Column:
         return bind(terms, lambda own: F.array_union(own, F.array_compact(F.transform(own, generalise))))
 
-    def hashed_terms(rows: DataFrame, terms: Column, *kept: str) -> DataFrame:
-        exploded = rows.select(*kept, F.explode(with_broader(terms)).alias("term"))
-        return exploded.withColumn("hash", F.xxhash64("term"))
-
     hosts = materialize(_hosts(docs))
     tallies = [
         F.count("*").alias("n_rows"),
@@ -93,18 +91,23 @@ def revealing_terms(
     mentions = materialize(mentions.join(materialize(entities), "entity"))
 
     limits = mentions.groupBy("row").agg(F.max("max_holders").alias("max_holders"))
-    held = materialize(hashed_terms(hosts.join(limits, "row"), F.col("terms"), *limits.columns))
-    hashes = hashed_terms(docs, _terms(whole_text())).select("hash")
-    frequencies = _among(hashes, held).groupBy("hash").agg(F.count("*").alias("n_holders"))
+    own, beside = with_broader(F.col("terms")), with_broader(F.col("near"))
+    far_then_near = F.posexplode(F.array(F.array_except(own, beside), F.array_intersect(own, beside)))
+    held = hosts.join(limits, "row").select(*limits.columns, far_then_near)
+    held = held.selectExpr(*limits.columns, "pos = 1 AS is_near", "explode(col) AS term")
+    held = held.withColumn("hash", F.xxhash64("term"))
+    hashes = docs.select(F.explode(with_broader(_terms(whole_text())))).select(F.xxhash64("col").alias("hash"))
+    frequencies = hashes.groupBy("hash").agg(F.count("*").alias("n_holders"))
     in_reach = F.col("n_holders") <= F.col("max_holders")
     suspects = held.join(materialize(frequencies), "hash").where(in_reach).drop("hash", "max_holders")
     meetings = materialize(suspects.join(mentions, "row").where(in_reach))
 
     elsewhere = F.col("n_holders") - F.col("n_rows")
-    disclosure = 1 - F.log(evidence / (evidence + elsewhere)) / F.log("prior")
+    telling = F.when(supported, evidence).otherwise(F.col("near_evidence"))
+    disclosure = 1 - F.log(telling / (evidence + elsewhere)) / F.log("prior")
     risky = materialize(
         meetings.groupBy("entity", "prior", "is_rare", "term", "n_holders")
-        .agg(*tallies)
+        .agg(*tallies, F.count_distinct(F.when(F.col("is_near"), F.col("context_id"))).alias("near_evidence"))
         .where(F.col("is_rare") | (F.pow("prior", evidence) <= max_chance))
         .select("entity", "term", disclosure.alias("disclosure"), supported.alias("everywhere"))
         .where(F.col("disclosure") >= max_disclosure)
@@ -141,78 +144,84 @@ def sanitize(docs: DataFrame, revealing: DataFrame) -> DataFrame:
     carried through. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
-    text, replacements = F.col("text"), F.col("replacements")
-    if "doc" not in revealing.columns:
-        revealing = revealing.withColumn("doc", F.lit(None).cast(texts.schema["doc"].dataType))
-    general = revealing.where(F.isnull("doc")).drop("doc").withColumn("hash", F.xxhash64("term"))
-    hashes = texts.select("doc", F.explode(_terms(text)).alias("term"))
-    by_document = materialize(
-        _among(hashes.select("doc", F.xxhash64("term").alias("hash")), general)
-        .join(general, "hash")
-        .drop("hash")
-        .unionByName(revealing.where(F.isnotnull("doc")))
+    text = F.col("text")
+
+    def edit(found: Column, replacement: Column) -> Column:
+        place = (found["match"][name].alias(name) for name in ("end", "first_byte", "end_byte"))
+        order = (found[name].alias(name) for name in ("start", "rank", "kind"))
+        return F.struct(*order, *place, replacement.alias("replacement"))
+
+    replacements = _by_document(texts, revealing)
+    suspects = join_sparse(texts, materialize(replacements.select("doc").distinct()), "doc", "semi")
+    words = suspects.select("doc", F.explode(tagged(matches(text, TERM), "term", len(KINDS))).alias("found"))
+    words = words.select("doc", F.lower("found.match.value").alias("term"), edit(F.col("found"), F.lit("")).alias("edit"))
+    term_edits = materialize(
+        words.join(replacements, ["doc", "term"])
         .groupBy("doc")
-        .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("replacements"))
+        .agg(F.collect_set(F.col("edit").withField("replacement", F.col("replacement"))).alias("term_edits"))
     )
 
-    def replacement_of(match: Column) -> Column:
-        return replacements[F.lower(match["value"])]
-
-    terms = F.filter(matches(text, TERM), lambda match: replacement_of(match).isNotNull())
-    terms = tagged(F.when(replacements.isNotNull(), terms), "term", len(KINDS))
-    edits = F.transform(
-        F.sort_array(F.concat(identifiers(text), terms)),
-        lambda found: found["match"]
-        .dropFields("value", "before", "after")
-        .withField("kind", found["kind"])
-        .withField(
-            "replacement",
-            F.when(found["kind"] == "term", replacement_of(found["match"])).otherwise(
-                F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]"))
-            ),
-        ),
-    )
-    edited = join_sparse(texts, by_document, "doc", "left").withColumn("edits", bind(edits, _untangled))
+    by_kind = F.transform(identifiers(text), lambda one: edit(one, F.printf(F.lit("[%S]"), one["kind"])))
+    edits = F.sort_array(F.concat(by_kind, F.coalesce("term_edits", F.array())))
+    edited = join_sparse(texts, term_edits, "doc", "left").withColumn("edits", bind(edits, _untangled))
     spans = F.transform(
         "edits", lambda edit: F.struct(*(edit[name].alias(name) for name in ("kind", "start", "end")))
     )
     return edited.select("doc.doc_id", _applied(text, F.col("edits")).alias("text"), spans.alias("spans"))
 
 
+def _by_document(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Store the ``replacement`` of each ``term`` that has to go from a ``doc``."""
+    if "doc" not in revealing.columns:
+        revealing = revealing.withColumn("doc", F.lit(None).cast(texts.schema["doc"].dataType))
+    found = revealing.where(F.isnotnull("doc")).select("doc", "term", "replacement")
+    general = materialize(revealing.where(F.isnull("doc")).select("term", "replacement"))
+    if stored_rows(general):
+        terms = texts.select("doc", F.explode(_terms(F.col("text"))).alias("term"))
+        found = found.unionByName(join_sparse(terms, general, "term"))
+    return materialize(found.distinct())
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
 def _hosts(docs: DataFrame) -> DataFrame:
-    """The rows that mention an identifier, with their distinct ``entities`` and ``terms``."""
+    """The rows that mention an identifier, with their ``entities``, ``terms`` and ``near`` terms."""
 
     def entity(found: Column) -> Column:
         kind, value = found["kind"], found["match"]["value"]
         canonical = F.when(kind.isin("card", "phone"), digits_of(value)).otherwise(F.lower(value))
         return F.xxhash64(kind, canonical)
 
+    def neighbours(found: Column) -> Column:
+        match, reach = found["match"], F.lit(NEAR_CHARACTERS)
+        before, within, after = (
+            F.regexp_extract_all(F.lower(part), F.lit(TERM), 0)
+            for part in (F.right(match["before"], reach), match["value"], F.left(match["after"], reach))
+        )
+        return F.concat(F.slice(F.reverse(before), 1, NEAR_TERMS), within, F.slice(after, 1, NEAR_TERMS))
+
     texts = docs.select(
         F.monotonically_increasing_id().alias("row"),
         document_key().alias("doc"),
         whole_text().alias("text"),
     )
-    entities = F.array_distinct(F.transform(identifiers(F.col("text")), entity))
     # A plain filter would search each text twice.
-    if_any = F.explode(F.filter(F.array(entities), lambda found: F.size(found) > 0))
+    if_any = F.explode(F.filter(F.array(identifiers(F.col("text"))), lambda found: F.size(found) > 0))
     return (
-        texts.withColumn("entities", if_any)
-        .select("row", "doc", "entities", _terms(F.col("text")).alias("terms"))
+        texts.withColumn("found", if_any)
+        .select(
+            "row",
+            "doc",
+            F.array_distinct(F.transform("found", entity)).alias("entities"),
+            F.array_distinct(F.flatten(F.transform("found", neighbours))).alias("near"),
+            _terms(F.col("text")).alias("terms"),
+        )
         .withColumn("context_id", F.xxhash64("terms"))
     )
 
 
-def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``hash`` is among those ``wanted``."""
-    hashes = materialize(wanted.select("hash").distinct())
-    small = stored_rows(hashes) <= BROADCAST_TERMS
-    return rows.join(F.broadcast(hashes) if small else hashes, "hash", "left_semi")
-
-
 def _untangled(edits: Column) -> Column:
     """Note on each edit how far those before it have ``covered`` the text; drop covered terms."""
     reached = F.concat(F.array(F.lit(0)), scan(edits["end_byte"], F.greatest))

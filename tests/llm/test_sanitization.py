@@ -111,6 +111,37 @@ def test_a_term_far_from_the_entity_gives_it_away_too(spark):
     assert_same_rows(sanitize(docs, revealing_terms(docs)).drop("spans"), enumerate(expected))
 
 
+def test_only_the_neighbours_of_a_lone_identifier_go_from_a_long_text_of_rare_words(spark):
+    words = [f"key{i}" for i in range(200_000)]
+    docs = documents(spark, enumerate([" ".join([*words[:100], "192.0.2.7", *words[100:]]), "the", "market"]))
+    text, spans = sanitize(docs, revealing_terms(docs)).where("doc_id = 0").drop("doc_id").first()
+    assert text.split() == [*words[:95], *["[REMOVED]"] * 5, "[IP]", *["[REMOVED]"] * 5, *words[105:]]
+    assert len(spans) == 11
+
+
+def test_disclosures_equal_a_direct_count(spark):
+    draw, vocabulary = random.Random(1), [f"w{i}" for i in range(150)]
+    owners = [1, 2, 2, 3, 3, 3, 4, 4, 4, 4, 4, 4] + [None] * 20
+    words = [draw.sample(vocabulary, 9) + draw.sample([f"x{owner}", f"y{owner}"], 1) for owner in owners]
+    texts = [f"{f'{owner}@e.x' if owner else ''} {' '.join(own)}" for owner, own in zip(owners, words)]
+
+    expected = {}
+    for entity in 1, 2, 3, 4:
+        hosts = [i for i, owner in enumerate(owners) if owner == entity]
+        prior = len(hosts) / (len(texts) + 1)
+        for term in {word for i in hosts for word in words[i]}:
+            met = [i for i in hosts if term in words[i]]
+            telling = len(met) if len(met) >= 3 else sum(term in words[i][:5] for i in met)
+            if telling and (len(hosts) < 3 or prior ** len(met) <= 0.01):
+                disclosure = 1 - math.log(telling / sum(term in own for own in words)) / math.log(prior)
+                for doc_id in [None] if len(met) >= 3 else met:
+                    expected[term, doc_id] = max(disclosure, expected.get((term, doc_id), 0))
+
+    found = revealing_terms(documents(spark, enumerate(texts)), max_disclosure=0.6).where("length(term) > 1")
+    rows = [(*key, disclosure) for key, disclosure in expected.items() if disclosure >= 0.6]
+    assert_same_rows(found.select("term", "doc.doc_id", "disclosure"), rows)
+
+
 def test_a_term_inside_an_identifier_has_no_span(spark):
     revealing = frame(spark, "term STRING, replacement STRING", [("kim", "someone")])
     found = sanitize(documents(spark, [(1, "Kim: kim@example.org")]), revealing)
