@@ -1,8 +1,10 @@
 """From raw documents to training shards.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return rows of ``documents``; the last adds each row's ``shard`` and ``slot``. Extra
-columns are carried along, and an empty table passes through every stage.
+but the last return rows of ``documents``; the last adds each row's ``position`` in training, its
+``shard`` and its ``slot``, in place of any columns so named. All other extra columns are carried
+along, whatever their names. Every stage reads texts whole, however long, and never cuts one. An
+empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,9 @@ from halfstar.llm.curriculum import in_training_order
 from halfstar.llm.decontamination import find_contamination, without_contaminated
 from halfstar.llm.jaccard_join import near_duplicates, without_near_duplicates
 from halfstar.llm.language_id import fit_languages, identify_languages
-from halfstar.llm.queries import read_benchmark, read_documents, standard_mix, standard_shards
-from halfstar.llm.resharding import stored_order
+from halfstar.llm.ordering import with_stored_position
+from halfstar.llm.queries import N_SHARDS, new_shard_folder, read_benchmark, read_documents, standard_mix
+from halfstar.llm.resharding import plan_resharding, write_in_order
 from halfstar.sources.scratch import materialize, release, tidy
 
 
@@ -38,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @tidy
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null, empty and repeated rows stay."""
+    """Drop the documents that contain a distinctive benchmark item. Null, empty and repeated rows stay."""
     return without_contaminated(docs, find_contamination(docs, read_benchmark(spark, sf_dir)))
 
 
@@ -51,9 +54,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return in_training_order(docs, standard_mix(docs))
 
 
+@tidy
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, null and repeated ones too, to shards of equal size in training order."""
-    return standard_shards(docs, stored_order(docs), gather_copies=False)
+    """Write every row, null and repeated ones too, to shards of equal size in training order.
+
+    A row's ``position`` is its place in the sorted table that the mix wrote. The old shards are
+    stripes of the positions and the slots follow them, so every shard runs through the whole
+    curriculum, and readers that take one shard each stay in step.
+    """
+    placed = with_stored_position(docs, "position")
+    plan = plan_resharding(placed, F.pmod(F.xxhash64("position"), F.lit(N_SHARDS)), [1] * N_SHARDS)
+    return write_in_order(plan.rows, "position", new_shard_folder(spark))
 
 
 STAGES = [

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import look_up
 from halfstar.sources.scratch import materialize
 
 # A slice is a run of at most 2 ** SLICE_BITS consecutive rows of the sorted table.
@@ -53,3 +55,25 @@ def with_offset(
     """Add where each row starts, from 0, if a group's rows lie end to end in ``order``."""
     summed = with_preceding(rows, name, F.sum, amount.cast("long"), by, order)
     return summed.withColumn(name, F.coalesce(name, F.lit(0)))
+
+
+def with_stored_position(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted Parquet table from 0, in place of any column called ``name``.
+
+    Spark writes its nth partition to files named ``part-n``, and those follow each other by that
+    number, whatever its digits. Only the files are sorted, not the rows. A table that is not read
+    straight from files is stored first, in the order of its partitions.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+        located = rows.select(F.struct("*").alias("whole"), origin["file_path"], origin["row_index"])
+    except AnalysisException:
+        return with_stored_position(materialize(rows), name)
+    located = located.toDF("whole", "file", "index")
+    part = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    files = located.groupBy("file").agg((F.max("index") + 1).alias("n")).withColumn("part", part)
+    firsts = with_offset(materialize(files), "first", F.col("n"), [], ["part", "file"])
+    firsts = materialize(firsts.select(F.xxhash64("file").alias("file"), "first").hint("rebalance"))
+    placed = look_up(located.withColumn("file", F.xxhash64("file")), firsts, "file", salt=False)
+    own = [F.col("whole")[column].alias(column) for column in rows.columns if column.lower() != name.lower()]
+    return placed.select(*own, (F.col("first") + F.col("index")).alias(name))

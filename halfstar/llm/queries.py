@@ -1,6 +1,6 @@
 """The corpus operators at their standard settings, as named queries over a data folder.
 
-Each takes a session and a folder with ``documents.parquet`` or ``embeddings.parquet``.
+Each takes a session and a folder with the Parquet tables that it reads, and reports on all their rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,8 @@ from halfstar.llm.language_id import fit_languages, identify_languages
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.lm_scoring import score_documents, train_language_model
 from halfstar.llm.multi_index import build_multi_index, search
-from halfstar.llm.resharding import plan_resharding, rewrite_shards, stored_size
+from halfstar.llm.quotations import build_conversations
+from halfstar.llm.resharding import plan_resharding, rewrite_shards, stored_size, write_in_order
 from halfstar.llm.sanitization import revealing_terms, sanitize
 from halfstar.llm.token_alignment import COUNTS, align_tokens, count_links, with_link_support
 from halfstar.llm.tokenizer_files import read_tokenizer
@@ -55,12 +56,9 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cycled_schedules(docs, SCHEDULES), volume=1.5, max_epochs=2)
 
 
-@tidy
-def standard_shards(docs: DataFrame, order: Column | str, gather_copies: bool) -> DataFrame:
-    """Turn a corpus of one shard per source into ``N_SHARDS`` of equal size, and write them all."""
-    plan = plan_resharding(docs, "source", [1] * N_SHARDS, order, gather_copies)
-    folder = f"{scratch_folder(docs.sparkSession, 'corpus')}/shards"
-    return rewrite_shards(plan, folder, range(N_SHARDS))
+def new_shard_folder(spark: SparkSession) -> str:
+    """A place for shards in the shared folder."""
+    return f"{scratch_folder(spark, 'corpus')}/shards"
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,18 +101,24 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_documents(spark, data_dir))
 
 
+def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of the conversations in ``messages``: ``message_id``, ``sent_at``, ``role``, ``text``."""
+    return build_conversations(spark.read.parquet(table_path(data_dir, "messages")))
+
+
+@tidy
 def resharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document lies in the standard shards, with a checksum of what was written."""
-    written = standard_shards(read_documents(spark, data_dir), "doc_id", gather_copies=True)
-    return written.select(
+    """Where each document lies once a shard per source has become ``N_SHARDS`` of equal size."""
+    plan = plan_resharding(read_documents(spark, data_dir), "source", [1] * N_SHARDS)
+    manifest = rewrite_shards(plan, new_shard_folder(spark)).select(
         "doc_id",
         stored_size().alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
     )
+    manifest = write_in_order(materialize(manifest), "doc_id", new_shard_folder(spark))
+    return manifest.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +158,7 @@ def pii_sanitization(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
         F.sha2("text", 256).alias("sanitized_sha256"),
     )
 

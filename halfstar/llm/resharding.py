@@ -1,26 +1,24 @@
 """Moving a sharded corpus to a new number or size of shards, with the fewest bytes moved.
 
 Only the old shards' sizes are collected. A minimum-cost flow says how many bytes go from each old
-shard to each new one. Spark lays each old shard's blocks end to end and cuts them at those amounts,
-which leaves a route per transfer. The texts are then shuffled once, into the files of the shards
-that change.
+shard to each new one. Spark lays each old shard's documents end to end and cuts them at those
+amounts, which makes each transfer one block. The routes of the blocks are broadcast, so a task
+writes the rows that it reads straight to their new shards, and no text is shuffled.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.expressions import whole_text
 from halfstar.llm.flow import Arc, min_cost_flow
 from halfstar.llm.ordering import with_offset
-from halfstar.llm.sparse_join import join_sparse
 from halfstar.operators.joins import look_up
 from halfstar.sources.scratch import materialize, tidy
 from halfstar.sources.tables import literal_table
@@ -29,9 +27,6 @@ from halfstar.sources.tables import literal_table
 # bounds the flow network and the tables that are broadcast.
 MAX_SHARDS = 200_000
 
-# Equal texts move as one block while they fill at most this share of the smallest shard.
-MAX_BLOCK_SHARE = 0.02
-
 
 class Transfer(NamedTuple):
     """Bytes of an ``old`` shard that end up in a new ``shard``, which ``stays`` their home or not."""
@@ -47,12 +42,13 @@ class Resharding:
     """A planned change of shards.
 
     Attributes:
-        transfers: The solved flow. Blocks are not cut, so each is met to within one block.
-        rows: Each input row as the struct ``whole``, with its ``order`` and its new ``shard``.
+        transfers: The solved flow. Documents are not cut, so each is met to within one of them.
+        routed: Each input row as the struct ``whole``, with its new ``shard`` and whether its old
+            one ``gives`` anything away.
     """
 
     transfers: list[Transfer]
-    rows: DataFrame
+    routed: DataFrame
 
     @property
     def moved_bytes(self) -> int:
@@ -60,10 +56,9 @@ class Resharding:
         return sum(transfer.n_bytes for transfer in self.transfers if not transfer.stays)
 
     @property
-    def affected(self) -> set[int]:
-        """The new shards that gain or lose something. The files of all others stay valid."""
-        giving = {transfer.old for transfer in self.transfers if not transfer.stays}
-        return {transfer.shard for transfer in self.transfers if transfer.old in giving}
+    def rows(self) -> DataFrame:
+        """The input rows with their new ``shard``, in place of any column so named."""
+        return _unpacked(self.routed, "shard")
 
 
 def stored_size() -> Column:
@@ -71,17 +66,6 @@ def stored_size() -> Column:
     return F.octet_length(whole_text()).cast("long") + 1
 
 
-def stored_order(docs: DataFrame) -> Column:
-    """The order in which the rows lie in their files, or else in their partitions."""
-    try:
-        file = docs.metadataColumn("_metadata")
-        order = F.struct(file["file_path"], file["row_index"])
-        docs.select(order)
-    except AnalysisException:
-        return F.monotonically_increasing_id()
-    return order
-
-
 def solve_transfers(sizes: dict[str | None, int], capacities: Sequence[float]) -> list[Transfer]:
     """Fill new shards in proportion to their ``capacities``, moving the fewest bytes.
 
@@ -118,68 +102,60 @@ def solve_transfers(sizes: dict[str | None, int], capacities: Sequence[float]) -
 
 
 @tidy
-def plan_resharding(
-    docs: DataFrame,
-    old_shard: str,
-    capacities: Sequence[float],
-    order: Column | str = "doc_id",
-    gather_copies: bool = False,
-) -> Resharding:
+def plan_resharding(docs: DataFrame, old_shard: Column | str, capacities: Sequence[float]) -> Resharding:
     """Assign every row of ``docs`` to one of ``len(capacities)`` shards.
 
     Args:
-        docs: ``doc_id``, ``text`` and the column ``old_shard``. All columns are carried along.
+        docs: ``doc_id``, ``text`` and what ``old_shard`` needs. All columns are carried along.
         capacities: The new shards' sizes relative to each other, all above 0.
-        order: The order of the rows within a new shard.
-        gather_copies: First bring equal texts to the old shard that has most of them, so that
-            they share a new shard. A group too large to keep the sizes even is still split.
 
-    A null or empty text takes one byte, and a long one is never cut. Null is an old shard like any
-    other. Null and repeated ids are kept, and an empty table gives an empty plan.
+    The equal texts of an old shard lie side by side, so they are parted only where a transfer ends
+    among them. A null or empty text takes one byte, and a long one is never cut. Null is an old shard
+    like any other. Null and repeated ids are kept, and an empty table gives an empty plan.
     """
     if not 0 < len(capacities) <= MAX_SHARDS or min(capacities) <= 0:
         raise ValueError(f"Give 1 to {MAX_SHARDS} capacities, all above 0.")
     rows = docs.select(
         F.struct("*").alias("whole"),
-        (F.col(order) if isinstance(order, str) else order).alias("order"),
-        F.col(old_shard).cast("string").alias("old"),
-        F.xxhash64("text").alias("text_id"),
+        (F.col(old_shard) if isinstance(old_shard, str) else old_shard).cast("string").alias("old"),
+        F.struct(F.xxhash64("text"), F.xxhash64("doc_id")).alias("key"),
         stored_size().alias("size"),
-    ).withColumns({"alone": F.lit(True), "tie": F.xxhash64("whole.doc_id", "order")})
-    outline = materialize(rows.drop("whole", "order"))
-    if gather_copies:
-        homes = _homes_of_copies(outline, min(capacities) / sum(capacities))
-        rows, outline = _gathered(rows, homes), _gathered(outline, homes)
-
-    # Copies come first, in the part of an old shard that stays, where they are least often cut.
-    block = F.struct("alone", "text_id", "tie")
-    blocks = materialize(outline.groupBy("old", block.alias("block")).agg(F.sum("size").alias("size")))
-    sizes = dict(blocks.groupBy("old").agg(F.sum("size")).limit(MAX_SHARDS + 1).collect())
+    )
+    outline = materialize(rows.groupBy("old", "key").agg(F.sum("size").alias("size")))
+    sizes = dict(outline.groupBy("old").agg(F.sum("size")).limit(MAX_SHARDS + 1).collect())
     if len(sizes) > MAX_SHARDS:
-        raise ValueError(f"{old_shard} has more than {MAX_SHARDS} values.")
+        raise ValueError(f"There are more than {MAX_SHARDS} old shards.")
     transfers = solve_transfers(sizes, capacities)
 
-    begun = F.filter("routes", lambda route: route["first"] <= block)
-    routed = _with_broadcast(rows, _routes(blocks, transfers))
+    begun = F.filter("routes", lambda route: route["first"] <= F.col("key"))
     shard = F.element_at(begun, -1)["shard"].alias("shard")
-    return Resharding(transfers, routed.select("whole", "order", shard))
+    routed = _with_broadcast(rows, _routes(outline, transfers))
+    return Resharding(transfers, routed.select("whole", shard, "gives"))
+
+
+def rewrite_shards(plan: Resharding, folder: str) -> DataFrame:
+    """Write the rows of the old shards that give something away to ``shard=N`` in a new ``folder``.
+
+    The files of every other old shard stay valid as a part of its new one. Returns all the rows with
+    their ``shard``, each read from where it now lies.
+    """
+    changed = plan.routed.where("gives").drop("gives")
+    changed.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
+    written = changed.sparkSession.read.schema(changed.schema).parquet(folder)
+    return _unpacked(written.unionByName(plan.routed.where("NOT gives").drop("gives")), "shard")
 
 
 @tidy
-def rewrite_shards(plan: Resharding, folder: str, shards: Collection[int] | None = None) -> DataFrame:
-    """Write ``shards``, by default the affected ones, to ``shard=N`` in a new ``folder``.
+def write_in_order(rows: DataFrame, order: str, folder: str) -> DataFrame:
+    """Write ``rows`` to ``shard=N`` in a new ``folder``, sorted by ``order`` within each ``shard``.
 
     A shard is written as many range-sorted files, so no task holds a whole one. Returns what was
-    written: the input's columns, with ``shard`` and the ``slot`` from 0 in place of any so named.
+    written, ending in ``shard`` and a gapless ``slot`` from 0, in place of any column so named.
     """
-    wanted = plan.affected if shards is None else set(shards)
-    rows = plan.rows
-    if any(transfer.shard not in wanted for transfer in plan.transfers):
-        rows = rows.where(F.col("shard").isin(*wanted))
     files = (
-        rows.repartitionByRange("shard", "order")
-        .sortWithinPartitions("shard", "order")
-        .select("whole", F.monotonically_increasing_id().alias("place"), "shard")
+        rows.repartitionByRange("shard", order)
+        .sortWithinPartitions("shard", order)
+        .select(F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("place"), "shard")
     )
     files.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
     written = rows.sparkSession.read.schema(files.schema).parquet(folder)
@@ -189,52 +165,30 @@ def rewrite_shards(plan: Resharding, folder: str, shards: Collection[int] | None
     parts = written.groupBy("shard", "part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
     shifts = materialize(parts.select("shard", "part", (before - F.col("first")).alias("shift")))
-    own = [name for name in files.schema["whole"].dataType.names if name.lower() not in ("shard", "slot")]
-    return look_up(written, shifts, "shard", "part").select(
-        *(F.col("whole")[name].alias(name) for name in own),
-        "shard",
-        (F.col("place") + F.col("shift")).alias("slot"),
-    )
-
-
-def _homes_of_copies(outline: DataFrame, smallest_share: float) -> DataFrame:
-    """For each repeated text that fits a shard, its ``home`` and whether it is ``one_block``."""
-    room = smallest_share * (outline.agg(F.sum("size")).first()[0] or 0)
-    size = F.col("size")
-    return materialize(
-        outline.groupBy("text_id", "old")
-        .agg(F.count("*").alias("n"), F.sum(size).alias("size"))
-        .groupBy("text_id")
-        .agg(F.max(F.struct("n", "old")).alias("home"), F.sum("n").alias("n"), F.sum(size).alias("size"))
-        .where((F.col("n") > 1) & (size <= room))
-        .select("text_id", F.col("home.old").alias("home"), (size <= MAX_BLOCK_SHARE * room).alias("one_block"))
-    )
+    slotted = look_up(written, shifts, "shard", "part").withColumn("slot", F.col("place") + F.col("shift"))
+    return _unpacked(slotted, "shard", "slot")
 
 
-def _gathered(rows: DataFrame, homes: DataFrame) -> DataFrame:
-    alone = F.col("one_block").isNull()
-    moved = {
-        "old": F.when(alone, F.col("old")).otherwise(F.col("home")),
-        "alone": alone,
-        "tie": F.when(F.col("one_block"), 0).otherwise(F.col("tie")),
-    }
-    return join_sparse(rows, homes, "text_id", "left").withColumns(moved).select(*rows.columns)
+def _unpacked(rows: DataFrame, *added: str) -> DataFrame:
+    own = [name for name in rows.schema["whole"].dataType.names if name.lower() not in added]
+    return rows.select(*(F.col("whole")[name].alias(name) for name in own), *added)
 
 
-def _routes(blocks: DataFrame, transfers: list[Transfer]) -> DataFrame:
-    """For each old shard, the ``first`` block of each of its transfers and where they go."""
+def _routes(outline: DataFrame, transfers: list[Transfer]) -> DataFrame:
+    """For each old shard, the ``first`` key of each of its blocks and where they go."""
     ends = []
     for old, own in groupby(transfers, lambda transfer: transfer.old):
-        _, shards, amounts, _ = zip(*own)
-        ends.append((old, shards, list(accumulate(amounts))))
-    ends = literal_table(blocks.sparkSession, ends, "old STRING, shards ARRAY<INT>, ends ARRAY<BIGINT>")
+        _, shards, amounts, stay = zip(*own)
+        ends.append((old, not all(stay), shards, list(accumulate(amounts))))
+    schema = "old STRING, gives BOOLEAN, shards ARRAY<INT>, ends ARRAY<BIGINT>"
+    ends = literal_table(outline.sparkSession, ends, schema)
     middle = F.col("before") + F.col("size") / 2
     shard = F.col("shards")[F.size(F.filter("ends", lambda end: end <= middle))]
     return materialize(
-        _with_broadcast(with_offset(blocks, "before", F.col("size"), ["old"], ["block"]), ends)
-        .groupBy("old", shard.alias("shard"))
-        .agg(F.min("block").alias("first"))
-        .groupBy("old")
+        _with_broadcast(with_offset(outline, "before", F.col("size"), ["old"], ["key"]), ends)
+        .groupBy("old", "gives", shard.alias("shard"))
+        .agg(F.min("key").alias("first"))
+        .groupBy("old", "gives")
         .agg(F.sort_array(F.collect_list(F.struct("first", "shard"))).alias("routes"))
     )
 

@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from halfstar.llm.queries import N_SHARDS, SCHEDULES
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import frame
 
@@ -35,6 +37,28 @@ def test_each_stage_drops_its_own_cases_from_what_the_last_one_kept(spark, data_
     assert ids["source_mixing"] == ids["resharding"] == sorted([*clean, 9007, 9007] * 2 + [9005])
 
 
+def test_the_shards_keep_the_curriculum_together_and_each_on_its_own(spark, data_dir):
+    sources = ["a"] * 2500 + ["b"] * 1000 + ["c"] * 500
+    rows = [(i, prose(20, seed=1000 + i), "en", source) for i, source in enumerate(sources)]
+    documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
+    run = corpus_pipeline.run(spark, data_dir).toPandas().sort_values("position")
+
+    moments = (np.arange(400) + 0.5).reshape(4, 100) / 400
+    demand = np.array([np.interp(moments, [0, 0.5, 1], weights).sum(axis=1) for weights in SCHEDULES]).T
+    ends = demand.sum(axis=1).cumsum()[:-1] / demand.sum()
+
+    def shares(sources) -> np.ndarray:
+        quarters = np.split(sources.to_numpy(), (ends * len(sources)).astype(int))
+        return np.array([[np.mean(quarter == source) for source in "abc"] for quarter in quarters])
+
+    scheduled = demand / demand.sum(axis=1, keepdims=True)
+    assert list(run.position) == list(range(6000)) and run.shard.nunique() == N_SHARDS
+    assert shares(run.source) == pytest.approx(scheduled, abs=0.005)
+    for _, shard in run.groupby("shard"):
+        assert list(shard.slot) == list(range(len(shard)))
+        assert shares(shard.source) == pytest.approx(scheduled, abs=0.2)
+
+
 def test_an_empty_corpus_passes_through(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     shards = corpus_pipeline.run(spark, data_dir)

@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
 from halfstar.llm.curriculum import cycled_schedules, in_training_order, plan_mix
@@ -42,6 +43,15 @@ def test_each_stretch_of_training_follows_the_schedules(spark):
     assert quarters == pytest.approx([25, 75, 125, 175], abs=1)
 
 
+def test_moments_are_where_a_stepwise_sum_of_the_schedule_reaches_each_document(spark):
+    schedule = [3, 0, 0, 1, 6]
+    mix = plan_mix(documents(spark, corpus({"web": 50})), frame(spark, SCHEDULES, [("web", schedule)]), 1.5)
+    steps = (np.arange(100_000) + 0.5) / 100_000
+    demand = np.interp(steps, np.linspace(0, 1, len(schedule)), schedule).cumsum()
+    expected = steps[(750 * demand / demand[-1]).searchsorted(np.arange(5, 750, 10))]
+    assert [row.moment for row in mix.placements.orderBy("position").collect()] == pytest.approx(expected, abs=1e-4)
+
+
 def test_odd_rows_are_placed_end_to_end_and_reruns_agree(spark):
     rows = [*corpus({"web": 40, "news": 10}), *odd_rows()]
     docs = documents(spark, rows)

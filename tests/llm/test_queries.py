@@ -17,6 +17,7 @@ ALL_QUERIES = [
     queries.source_mixing,
     queries.jaccard_join,
     queries.quality_rules,
+    queries.conversations,
     queries.resharding,
     queries.decontamination,
     queries.language_id,
@@ -82,6 +83,8 @@ def test_every_query_copes_with_an_empty_corpus(spark, tmp_path):
 
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     embeddings(spark, []).write.parquet(f"{tmp_path}/embeddings.parquet")
+    messages = frame(spark, "message_id STRING, sent_at BIGINT, role STRING, text STRING", [])
+    messages.write.parquet(f"{tmp_path}/messages.parquet")
     frame(spark, "item_id BIGINT, text STRING", []).write.parquet(f"{tmp_path}/benchmark.parquet")
     with ThreadPoolExecutor(5) as pool:
         assert list(pool.map(rows_of, ALL_QUERIES)) == [0] * len(ALL_QUERIES)

@@ -1,14 +1,18 @@
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from halfstar.llm.flow import Arc, min_cost_flow
-from halfstar.llm.resharding import plan_resharding, rewrite_shards, solve_transfers, stored_order
+from halfstar.llm.ordering import with_stored_position
+from halfstar.llm.resharding import plan_resharding, rewrite_shards, solve_transfers, write_in_order
+from halfstar.sources.scratch import materialize
 from tests.llm.corpora import documents, odd_rows, prose
-from tests.support import NO_BROADCAST, assert_same_rows, settings
+from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, settings
 
 
 def loads(rows) -> Counter:
@@ -41,37 +45,39 @@ def test_transfers_fill_every_shard_and_move_the_fewest_bytes(sizes, capacities)
     assert sum(t.n_bytes for t in transfers if t.stays) == most_staying
 
 
-def test_only_the_shards_that_change_are_rewritten(spark, tmp_path):
+def test_only_the_shards_that_give_are_rewritten_and_no_text_is_shuffled(spark, tmp_path):
     sources = ["a"] * 20 + ["b"] * 10 + ["c"] * 10
     docs = documents(spark, [(i, f"{i:09d}", None, source) for i, source in enumerate(sources)])
-    plan = plan_resharding(docs, "source", [1, 1, 1, 1])
-    written = rewrite_shards(plan, f"{tmp_path}/new").collect()
+    plan = plan_resharding(materialize(docs), "source", [1, 1, 1, 1])
+    placed = rewrite_shards(plan, f"{tmp_path}/new").collect()
 
-    assert plan.moved_bytes == 100 and loads(written) == {0: 100, 3: 100}
+    assert plan.moved_bytes == 100 and loads(placed) == dict.fromkeys(range(4), 100)
     assert sorted(path.name for path in tmp_path.glob("new/shard=*")) == ["shard=0", "shard=3"]
-    assert sorted(row.doc_id for row in written) == list(range(20))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/new").select("whole.doc_id"), zip(range(20)))
+    assert not re.search("Exchange|SortMergeJoin|ShuffledHashJoin", physical_plan(plan.rows))
 
 
-@pytest.mark.parametrize("limits", [{}, NO_BROADCAST])
-def test_copies_are_gathered_unless_they_would_overfill_a_shard(spark, tmp_path, limits):
-    texts = [prose(20, seed) for seed in range(1500)] + ["twins"] * 3 + [prose(20, seed=-1)] * 750
-    rows = [(i, text, None, f"source {i % 3}") for i, text in enumerate(texts)]
-    with settings(spark, limits):
-        plan = plan_resharding(documents(spark, rows), "source", [1] * 8, gather_copies=True)
-    written = rewrite_shards(plan, f"{tmp_path}/new", range(8)).collect()
+def test_the_bytes_that_really_move_are_those_planned_even_among_copies(spark, tmp_path):
+    texts = [prose(20, seed // 2) for seed in range(1500)] + [prose(20, seed=-1)] * 750
+    rows = [(i, text, None, f"source {i // 2 % 7 % 3}") for i, text in enumerate(texts)]
+    with settings(spark, NO_BROADCAST):
+        plan = plan_resharding(documents(spark, rows), "source", [1] * 8)
+    placed, longest = rewrite_shards(plan, f"{tmp_path}/new").collect(), max(map(len, texts)) + 1
 
-    sizes = loads(written).values()
-    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 3 * max(map(len, texts))
-    assert len({row.shard for row in written if row.text == "twins"}) == 1
+    moved = {old: loads(row for row in placed if row.source == old) for old in {row[3] for row in rows}}
+    assert sum(map(len, moved.values())) == len(plan.transfers)
+    assert all(abs(moved[old][shard] - n_bytes) <= longest for old, shard, n_bytes, _ in plan.transfers)
+    sizes = loads(placed).values()
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 3 * longest
+    parts = {(row.source, row.text, row.shard) for row in placed}
+    assert len(parts) - len({part[:2] for part in parts}) <= len(plan.transfers) - len(moved)
 
 
 def test_odd_rows_come_back_whole_with_gapless_slots_in_stored_order(spark, tmp_path):
     rows = [*odd_rows(), *((i, prose(300, seed=i), "en", "web") for i in range(200, 0, -1))]
-    documents(spark, rows).orderBy("doc_id").write.parquet(f"{tmp_path}/old")
-    docs = spark.read.parquet(f"{tmp_path}/old")
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        plan = plan_resharding(docs, "source", [2, 1], stored_order(docs))
-        written = rewrite_shards(plan, f"{tmp_path}/new", range(2))
+        docs = with_stored_position(documents(spark, rows).orderBy("doc_id"), "position")
+        written = write_in_order(plan_resharding(docs, "source", [2, 1]).rows, "position", f"{tmp_path}/new")
 
     assert_same_rows(written.select("doc_id", "text", "lang", "source"), rows)
     shards = defaultdict(list)
@@ -82,6 +88,13 @@ def test_odd_rows_come_back_whole_with_gapless_slots_in_stored_order(spark, tmp_
         assert own == sorted(own, key=lambda row: row.doc_id or -1)
 
 
+def test_files_follow_each_other_by_number_and_not_by_name(spark, tmp_path):
+    for part in 3, 20_000, 100_000:
+        pd.DataFrame({"value": [part, part + 1]}).to_parquet(tmp_path / f"part-{part:05d}-a.parquet")
+    numbered = with_stored_position(spark.read.parquet(str(tmp_path)), "position")
+    assert_same_rows(numbered, zip([3, 4, 20_000, 20_001, 100_000, 100_001], range(6)))
+
+
 def test_capacities_must_be_positive(spark):
     with pytest.raises(ValueError):
         plan_resharding(documents(spark, []), "source", [1, 0])
