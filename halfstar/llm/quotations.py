@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import Batches, in_pieces
 from halfstar.llm.ordering import with_preceding
-from halfstar.operators.joins import look_up
+from halfstar.operators.joins import Lookup, look_up_all
 from halfstar.operators.ranking import with_position
 from halfstar.sources.scratch import materialize, materialize_with_totals, release, tidy
 
@@ -61,15 +61,19 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         _parse_messages, f"{known.schema.toDDL()}, {_PARSED}"
     )
     parsed = materialize(parsed.withColumn("row", F.monotonically_increasing_id()))
-    numbered = with_position(parsed, "place", "sent_at", "message_id", "row")
+    # Rows are numbered and linked without their texts, which are joined in once at the end.
+    order = ["sent_at", "message_id", "row"]
+    numbered = materialize(with_position(parsed.select(order), "place", *order).drop("sent_at"))
+    passages = materialize(parsed.select("row", "written", "quoted").join(numbered, "row"))
 
-    parents = materialize(_choose_parents(numbered))
+    parents = materialize(_choose_parents(passages))
     turns = with_preceding(_find_roots(parents), "turn", F.sum, F.lit(1), ["root"], ["place"])
-    turns = materialize(turns)
-    for link, name in ("root", "conversation_id"), ("parent", "parent_id"):
-        ids = numbered.select(F.col("place").alias(link), F.col("message_id").alias(name))
-        turns = materialize(look_up(turns, ids, link))
-    return turns.join(numbered, "place").select(
+    turns = materialize(turns.join(numbered.drop("message_id"), "place"))
+    ids = [
+        Lookup(numbered.select(F.col("place").alias(link), F.col("message_id").alias(name)), [link])
+        for link, name in [("root", "conversation_id"), ("parent", "parent_id")]
+    ]
+    return look_up_all(turns, ids).join(parsed, "row").select(
         "conversation_id",
         F.coalesce("turn", F.lit(0)).alias("turn"),
         "message_id",
@@ -185,15 +189,15 @@ def _find_roots(parents: DataFrame) -> DataFrame:
         ahead = reach.select(
             F.col("place").alias("root"), F.struct("root", "depth", "open_ended").alias("ahead")
         )
+        jumped = reach.where(open_ended).join(ahead, "root").select(
+            "place",
+            "parent",
+            "ahead.root",
+            (F.col("depth") + F.col("ahead.depth")).alias("depth"),
+            "ahead.open_ended",
+        )
         further, totals = materialize_with_totals(
-            reach.join(ahead, "root").select(
-                "place",
-                "parent",
-                "ahead.root",
-                (F.col("depth") + F.col("ahead.depth")).alias("depth"),
-                "ahead.open_ended",
-            ),
-            unfinished=F.count_if(open_ended),
+            jumped.unionByName(reach.where(~open_ended)), unfinished=F.count_if(open_ended)
         )
         release(reach)
         reach = further
