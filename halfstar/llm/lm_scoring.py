@@ -114,7 +114,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     - ``base_score``, their log10 probability by add-one unigram counts.
 
     A null or empty text is just the end token, and a long one is scored whole. Every row is scored
-    on its own, whether its id is null or repeated. Other columns are ignored.
+    on its own, whether its id is null or repeated. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     common = docs.sparkSession.sparkContext.broadcast(_common_words(model.vocabulary))
     scored = docs.select("doc_id", "text").mapInArrow(

@@ -46,6 +46,31 @@ def test_scores_equal_a_direct_pass_over_each_text(spark, model, monkeypatch):
     assert_same_rows(score_documents(documents(spark, rows), model), expected, tolerance=1e-5)
 
 
+def test_a_score_equals_mixing_plain_counts_bit_by_bit(spark, model):
+    def decisions(text: str | None):
+        for window in map(int, windows_of(text)):
+            for place in range(8):
+                prefix = (window & 0xFF | 0x100) >> (8 - place)
+                short = [
+                    (window & mask << 8 | prefix) * 0x9E3779B97F4A7C15 % 2**64 >> (64 - bits)
+                    for mask, bits in context_mixing.SHORT_CONTEXTS
+                ]
+                long = [window & mask << 8 | prefix for mask in context_mixing.LONG_CONTEXTS]
+                yield place, prefix, list(enumerate(short + long)), window >> (7 - place) & 1
+
+    seen = Counter((key, bit) for _, text in TRAINING for *_, keys, bit in decisions(text) for key in keys)
+    text, expected = f"{prose(25, seed=77)} Zq9", 0.0
+    weights, knots = np.split(model.parameters.astype(float), [context_mixing.N_WEIGHTS])
+    for place, prefix, keys, bit in decisions(text):
+        opinions = [math.log((seen[key, 1] + 0.2) / (seen[key, 0] + 0.2)) for key in keys]
+        levels = [sum(seen[key, 0] + seen[key, 1] >= n for n in (1, 4, 32)) for key in keys[-2:]]
+        mixed = weights.reshape(8, 4, 4, 6)[place, *levels] @ opinions
+        refined = mixed + np.interp(np.clip(mixed, -12, 12), range(-12, 14), knots.reshape(256, 26)[prefix])
+        expected -= math.log10(1 + math.exp(-refined if bit else refined))
+
+    assert score_documents(documents(spark, [(1, text)]), model).first().score == pytest.approx(expected, rel=1e-4)
+
+
 @pytest.mark.parametrize("history", [b"\n\n\n\n", b"tion", b"\xff\x00qz"])
 def test_the_next_byte_has_a_probability_distribution(model, history):
     windows = (int.from_bytes(history) << 8) + np.arange(256)

@@ -72,7 +72,7 @@ def test_personal_data_is_counted_and_digested(spark, tmp_path):
     spans = "email:2:17,phone:18:31,card:19:31,ip:33:42"
     found = queries.pii_sanitization(spark, str(tmp_path)).drop("sanitized_sha256")
     assert "Python" not in physical_plan(found) and "Arrow" not in physical_plan(found)
-    assert_same_rows(found, [(1, 1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)])
+    assert_same_rows(found, [(1, 1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans, 4)])
 
 
 def test_every_query_copes_with_an_empty_corpus(spark, tmp_path):
