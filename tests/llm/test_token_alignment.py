@@ -9,7 +9,6 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-import pytest
 import sentencepiece
 import tokenizers
 from hypothesis import given, settings
