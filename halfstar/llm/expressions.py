@@ -65,3 +65,19 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
 def running_sums(values: Column) -> Column:
     """The sum of each element of an array and all before it."""
     return scan(values, lambda before, own: before + own)
+
+
+def sorted_lookup(keys: Column, values: Column, key: Column) -> Column:
+    """The value at the place of ``key`` among sorted ``keys``, or null. Both must be plain columns.
+
+    This is a binary search, where a Spark map would be scanned key by key.
+    """
+
+    def step(place: Column, power: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(keys, further) <= key, further).otherwise(place)
+
+    powers = F.sequence(F.log2(F.size(keys) + 1).cast("int"), F.lit(0))
+    return F.aggregate(
+        powers, F.lit(-1), step, lambda place: F.when(F.get(keys, place) == key, F.get(values, place))
+    )

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.expressions import bind, document_key, scan, whole_text
+from halfstar.llm.expressions import bind, document_key, scan, sorted_lookup, whole_text
 from halfstar.llm.identifiers import KINDS, digits_of, identifiers, matches, tagged
 from halfstar.llm.sparse_join import join_sparse
 from halfstar.sources.scratch import materialize, stored_rows, tidy
@@ -151,19 +151,15 @@ def sanitize(docs: DataFrame, revealing: DataFrame) -> DataFrame:
         order = (found[name].alias(name) for name in ("start", "rank", "kind"))
         return F.struct(*order, *place, replacement.alias("replacement"))
 
-    replacements = _by_document(texts, revealing)
-    suspects = join_sparse(texts, materialize(replacements.select("doc").distinct()), "doc", "semi")
-    words = suspects.select("doc", F.explode(tagged(matches(text, TERM), "term", len(KINDS))).alias("found"))
-    words = words.select("doc", F.lower("found.match.value").alias("term"), edit(F.col("found"), F.lit("")).alias("edit"))
-    term_edits = materialize(
-        words.join(replacements, ["doc", "term"])
-        .groupBy("doc")
-        .agg(F.collect_set(F.col("edit").withField("replacement", F.col("replacement"))).alias("term_edits"))
-    )
+    def term_edit(found: Column) -> Column:
+        term = F.lower(found["match"]["value"])
+        return edit(found, sorted_lookup(F.col("terms"), F.col("replacements"), term))
 
+    words = tagged(F.when(F.isnotnull("terms"), matches(text, TERM)), "term", len(KINDS))
+    by_term = F.filter(F.transform(words, term_edit), lambda one: one["replacement"].isNotNull())
     by_kind = F.transform(identifiers(text), lambda one: edit(one, F.printf(F.lit("[%S]"), one["kind"])))
-    edits = F.sort_array(F.concat(by_kind, F.coalesce("term_edits", F.array())))
-    edited = join_sparse(texts, term_edits, "doc", "left").withColumn("edits", bind(edits, _untangled))
+    edits = bind(F.sort_array(F.concat(by_kind, by_term)), _untangled)
+    edited = join_sparse(texts, _by_document(texts, revealing), "doc", "left").withColumn("edits", edits)
     spans = F.transform(
         "edits", lambda edit: F.struct(*(edit[name].alias(name) for name in ("kind", "start", "end")))
     )
@@ -171,7 +167,7 @@ def sanitize(docs: DataFrame, revealing: DataFrame) -> DataFrame:
 
 
 def _by_document(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Store the ``replacement`` of each ``term`` that has to go from a ``doc``."""
+    """Store the sorted ``terms`` that have to go from each ``doc``, and their ``replacements``."""
     if "doc" not in revealing.columns:
         revealing = revealing.withColumn("doc", F.lit(None).cast(texts.schema["doc"].dataType))
     found = revealing.where(F.isnotnull("doc")).select("doc", "term", "replacement")
@@ -179,7 +175,8 @@ def _by_document(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     if stored_rows(general):
         terms = texts.select("doc", F.explode(_terms(F.col("text"))).alias("term"))
         found = found.unionByName(join_sparse(terms, general, "term"))
-    return materialize(found.distinct())
+    pairs = found.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("term", "replacement"))).alias("pairs"))
+    return materialize(pairs.selectExpr("doc", "pairs.term AS terms", "pairs.replacement AS replacements"))
 
 
 def _terms(text: Column) -> Column:
