@@ -44,6 +44,13 @@ MAP_KNOTS = 2 * MAP_RANGE + 2
 # The parameters are one vector: the mixer's weights by gate, then the knots of the adaptive map.
 N_WEIGHTS = N_GATES * N_CONTEXTS
 N_PARAMETERS = N_WEIGHTS + 256 * MAP_KNOTS
+DERIVATIVES_SHAPE = (1 + N_CONTEXTS, N_PARAMETERS)
+
+# The curvature that a parameter has before any evidence, and the share of it that outlasts a step.
+DAMPING = 10.0
+MEMORY = 0.7
+# The map corrects the same errors as the mixer, so it takes only part of its step.
+MAP_RATE = 0.5
 
 
 class Bits(NamedTuple):
@@ -135,32 +142,50 @@ def cost_in_bits(windows: np.ndarray, counters: Counters, parameters: np.ndarray
     return nats.reshape(-1, 8).sum(axis=1) / np.float32(np.log(2))
 
 
-def learn_online(
-    windows: np.ndarray,
-    counts: np.ndarray,
-    counters: Counters,
-    parameters: np.ndarray,
-    rate: float,
-    windows_per_step: int = 128,
+def loss_derivatives(
+    windows: np.ndarray, counts: np.ndarray, counters: Counters, parameters: np.ndarray
 ) -> np.ndarray:
-    """Predict the windows in turn, and after each few take an AdaGrad step on their log loss.
+    """How the log loss of the windows, each taken ``counts`` times, depends on each parameter.
+
+    Row 0 is the slope downhill. The rows below are the curvature: of a weight, with each weight of
+    its gate; of a knot, with itself, in row 1. All are sums, so those of disjoint windows add up.
 
     The counters already hold these windows. Each bit is taken out of them before it is predicted,
     or the mixer would learn to trust a context that has seen nothing but the answer.
     """
-    parameters, squares = parameters.copy(), np.ones(N_PARAMETERS)
-    for start in range(0, len(windows), windows_per_step):
-        step = slice(start, start + windows_per_step)
-        bits = bits_of(windows[step])
-        zeros, ones = counters.read(windows[step], bits)
-        zeros, ones = zeros - (1 - bits.outcome), ones - bits.outcome
-        log_odds, used, slopes = _predict(bits, zeros, ones, parameters)
-        error = (bits.outcome - (1 + np.tanh(log_odds / 2)) / 2) * np.repeat(counts[step], 8)
-        pulls = np.concatenate(slopes) * error
-        gradient = np.bincount(np.concatenate(used).ravel(), pulls.ravel(), N_PARAMETERS)
-        squares += gradient**2
-        parameters += rate * gradient / np.sqrt(squares)
-    return parameters
+    bits, n = bits_of(windows), np.repeat(counts, 8).astype(np.float64)
+    zeros, ones = counters.read(windows, bits)
+    zeros, ones = zeros - (1 - bits.outcome), ones - bits.outcome
+    log_odds, (weights, knots), (opinions, shares) = _predict(bits, zeros, ones, parameters)
+    probability = (1 + np.tanh(log_odds.astype(np.float64) / 2)) / 2
+    error = bits.outcome - probability
+    # A confident mistake has a slope but hardly any curvature, and would throw the step far off.
+    bend = n * np.maximum(probability * (1 - probability), error**2)
+
+    def totals(used: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(used.ravel(), amounts.ravel(), N_PARAMETERS)
+
+    slope = totals(weights, opinions * (n * error)) + totals(knots, shares * (n * error))
+    curvature = [totals(weights, opinions * (opinion * bend)) for opinion in opinions]
+    curvature[0] += totals(knots, shares * bend)
+    return np.array([slope, *curvature])
+
+
+class OnlineNewton:
+    """Parameters that take a damped Newton step after each batch, by the curvature of those so far."""
+
+    def __init__(self) -> None:
+        self.parameters = initial_parameters()
+        self._curvature = np.zeros((N_CONTEXTS, N_PARAMETERS))
+
+    def step(self, derivatives: np.ndarray) -> None:
+        """Learn from the :func:`loss_derivatives` of one batch at the current ``parameters``."""
+        self._curvature = MEMORY * self._curvature + derivatives[1:]
+        weight_slopes, knot_slopes = np.split(derivatives[0], [N_WEIGHTS])
+        by_gate = self._curvature[:, :N_WEIGHTS].T.reshape(N_GATES, N_CONTEXTS, N_CONTEXTS)
+        weights = np.linalg.solve(by_gate + DAMPING * np.eye(N_CONTEXTS), weight_slopes.reshape(N_GATES, -1, 1))
+        knots = MAP_RATE * knot_slopes / (self._curvature[0, N_WEIGHTS:] + DAMPING)
+        self.parameters = self.parameters + np.append(weights, knots).astype(np.float32)
 
 
 def _predict(

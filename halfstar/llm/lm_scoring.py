@@ -31,14 +31,15 @@ from halfstar.llm.batches import (
     tally,
 )
 from halfstar.llm.context_mixing import (
+    DERIVATIVES_SHAPE,
     FAMILY_MASK,
     HISTORY_BYTES,
     N_COUNTERS,
     Counters,
+    OnlineNewton,
     bits_of,
     cost_in_bits,
-    initial_parameters,
-    learn_online,
+    loss_derivatives,
 )
 from halfstar.sources.scratch import materialize, materialize_with_totals, stored_rows, tidy
 
@@ -51,7 +52,8 @@ COMMON_WORD_BYTES = 64
 # Likewise the most used families of windows, 67 MB at most.
 COMMON_WINDOWS = 1 << 21
 
-WINDOWS_PER_LEARNER = 1 << 15
+WINDOWS_PER_SHARE = 1 << 15
+WINDOWS_PER_CHUNK = 4096
 CACHE_BITS = 22
 
 
@@ -79,11 +81,12 @@ class LanguageModel:
 
 
 @tidy
-def train_language_model(docs: DataFrame, passes: int = 2, rate: float = 0.04) -> LanguageModel:
+def train_language_model(docs: DataFrame, passes: int = 2, batches: int = 4) -> LanguageModel:
     """Learn from the ``text`` of every row of ``docs``, repeated rows included.
 
-    Learners go through shares of whole families side by side, and their parameters are averaged
-    after each of the ``passes``. Without any row, the model gives every byte eight bits.
+    The mixer learns online. In each of the ``passes`` it predicts the windows in ``batches`` and takes
+    a step after each. Tasks only add up a batch's derivatives, so the steps are the same however
+    many share the work. Without any row, the model gives every byte eight bits.
     """
     texts = docs.select("text")
     vocabulary, totals = materialize_with_totals(
@@ -98,12 +101,14 @@ def train_language_model(docs: DataFrame, passes: int = 2, rate: float = 0.04) -
     counters = _counters_of(_fill_counters(shares), common.toArrow())
     counters = docs.sparkSession.sparkContext.broadcast(counters)
 
-    parameters = initial_parameters()
-    for done in range(passes):
-        parameters = _learn_together(shares, counters, parameters, rate / (done + 1))
+    learner = OnlineNewton()
+    for step in range(passes * batches):
+        batch = windows.where(F.pmod(F.hash(_family()), F.lit(batches)) == step % batches)
+        batch = _in_shares(batch, stored_rows(windows) // batches)
+        learner.step(_summed_derivatives(batch, counters, learner.parameters))
     n_ends = ends["n"] or 0
     n_tokens, n_types = (totals["words"] or 0) + n_ends, totals["rows"] + (n_ends > 0)
-    return LanguageModel(vocabulary, n_ends, n_tokens, n_types, counters, rare_windows, parameters)
+    return LanguageModel(vocabulary, n_ends, n_tokens, n_types, counters, rare_windows, learner.parameters)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -169,8 +174,8 @@ def _family() -> Column:
 
 
 def _in_shares(windows: DataFrame, n_windows: int) -> DataFrame:
-    n_learners = max(1, math.ceil(n_windows / WINDOWS_PER_LEARNER))
-    return windows.withColumn("learner", F.pmod(F.xxhash64(_family()), F.lit(n_learners)))
+    n_shares = max(1, math.ceil(n_windows / WINDOWS_PER_SHARE))
+    return windows.withColumn("share", F.pmod(F.xxhash64(_family()), F.lit(n_shares)))
 
 
 def _split_windows(windows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -200,18 +205,21 @@ def _deferred_bits(scored: DataFrame, model: LanguageModel) -> DataFrame:
     asked = materialize(deferred.select("window").distinct().withColumn("n", F.lit(0).cast("long")))
     n_windows = stored_rows(asked) + stored_rows(model.rare_windows)
     shares = _in_shares(asked.unionByName(model.rare_windows), n_windows)
-    costs = shares.groupBy("learner").applyInArrow(price, "window BIGINT, cost FLOAT")
+    costs = shares.groupBy("share").applyInArrow(price, "window BIGINT, cost FLOAT")
     return deferred.join(costs, "window").groupBy("row").agg(F.sum("cost").alias("deferred_bits"))
 
 
 def _costs(windows: np.ndarray, counters: Counters, parameters: np.ndarray) -> np.ndarray:
     costs = np.empty(len(windows), np.float32)
-    for start in range(0, len(windows), 4096):
-        chunk = slice(start, start + 4096)
+    for chunk in _chunks(len(windows)):
         costs[chunk] = cost_in_bits(windows[chunk], counters, parameters)
     return costs
 
 
+def _chunks(n_windows: int) -> Iterator[slice]:
+    return (slice(start, start + WINDOWS_PER_CHUNK) for start in range(0, n_windows, WINDOWS_PER_CHUNK))
+
+
 def _fill_counters(shares: DataFrame) -> np.ndarray:
     def count_bits(share: pa.Table) -> pa.Table:
         bits = bits_of(share["window"].to_numpy())
@@ -220,28 +228,25 @@ def _fill_counters(shares: DataFrame) -> np.ndarray:
         groups = pa.table({"cell": cells.ravel(), "n": counts}).group_by("cell", use_threads=False)
         return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
 
-    cells = shares.groupBy("learner").applyInArrow(count_bits, "cell INT, n BIGINT")
+    cells = shares.groupBy("share").applyInArrow(count_bits, "cell INT, n BIGINT")
     filled = _summed(cells, "cell").select("cell", F.col("n").cast("float")).toArrow()
     counters = np.zeros(2 * N_COUNTERS, np.float32)
     counters[filled["cell"].to_numpy()] = filled["n"].to_numpy()
     return counters.reshape(-1, 2)
 
 
-def _learn_together(
-    shares: DataFrame, counters: Broadcast, parameters: np.ndarray, rate: float
-) -> np.ndarray:
-    def learn(share: pa.Table) -> pa.Table:
+def _summed_derivatives(shares: DataFrame, counters: Broadcast, parameters: np.ndarray) -> np.ndarray:
+    def derive(share: pa.Table) -> pa.Table:
         windows, counts = share["window"].to_numpy(), share["n"].to_numpy()
-        order = np.argsort(scramble(windows.view(np.uint64)))
         own = _counters_of(counters.value.short, share)
-        learned = learn_online(windows[order], counts[order], own, parameters, rate)
-        return pa.table({"index": np.arange(len(learned)), "value": learned})
-
-    learned = shares.groupBy("learner").applyInArrow(learn, "index BIGINT, value FLOAT")
-    means = learned.groupBy("index").agg(F.avg("value").alias("value")).toArrow()
-    averaged = parameters.copy()
-    averaged[means["index"].to_numpy()] = means["value"].to_numpy()
-    return averaged
+        sums = sum(loss_derivatives(windows[part], counts[part], own, parameters) for part in _chunks(len(windows)))
+        cells = np.flatnonzero(sums)
+        return pa.table({"cell": cells, "n": sums.take(cells)})
+
+    totals = _summed(shares.groupBy("share").applyInArrow(derive, "cell BIGINT, n DOUBLE"), "cell").toArrow()
+    derivatives = np.zeros(DERIVATIVES_SHAPE)
+    derivatives.put(totals["cell"].to_numpy(), totals["n"].to_numpy())
+    return derivatives
 
 
 def _words(piece: pa.RecordBatch) -> pa.ListArray:

@@ -90,6 +90,33 @@ def test_learning_helps_on_held_out_prose_and_exposes_scrambled_text(model):
     assert learned < 2 < 5 < bits_per_byte(scrambled, model.parameters)
 
 
+def test_learning_is_the_same_however_many_tasks_share_it(spark, model, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "WINDOWS_PER_SHARE", 30)
+    shared = train_language_model(documents(spark, TRAINING).repartition(7))
+    assert np.abs(model.parameters - context_mixing.initial_parameters()).max() > 0.1
+    assert np.abs(shared.parameters - model.parameters).max() < 1e-5
+
+
+def test_slopes_equal_finite_differences_of_the_leave_one_out_loss():
+    def counters(windows: np.ndarray, counts: np.ndarray) -> context_mixing.Counters:
+        short = np.zeros((context_mixing.N_COUNTERS, 2), np.float32)
+        bits = context_mixing.bits_of(windows)
+        np.add.at(short, (bits.slots, bits.outcome.astype(int)), np.tile(np.repeat(counts, 8), (len(bits.slots), 1)))
+        return context_mixing.Counters.of(short, windows, counts)
+
+    windows, counts = np.unique(windows_of("then the other then"), return_counts=True)
+    others = [counters(windows, counts - (windows == window)) for window in windows]
+
+    def loss(parameters: np.ndarray) -> float:
+        costs = [context_mixing.cost_in_bits(windows[[i]], rest, parameters)[0] for i, rest in enumerate(others)]
+        return counts @ np.array(costs, float) * math.log(2)
+
+    start = context_mixing.initial_parameters().astype(float)
+    slopes = context_mixing.loss_derivatives(windows, counts, counters(windows, counts), start)[0]
+    for nudge in np.random.default_rng(0).normal(scale=1e-5, size=(3, len(start))):
+        assert slopes @ nudge == pytest.approx((loss(start - nudge) - loss(start + nudge)) / 2, rel=1e-3)
+
+
 def test_unseen_long_contexts_read_no_counts_of_others(model):
     parameters = np.zeros(context_mixing.N_PARAMETERS, np.float32)
     parameters[: context_mixing.N_WEIGHTS] = np.tile([0, 0, 0, 0, 1, 1], context_mixing.N_GATES)
@@ -104,7 +131,7 @@ def test_windows_beyond_the_broadcast_score_the_same(spark, model, monkeypatch,
     split = train_language_model(documents(spark, TRAINING))
     assert model.rare_windows is None and split.rare_windows is not None
 
-    monkeypatch.setattr(lm_scoring, "WINDOWS_PER_LEARNER", 200)
+    monkeypatch.setattr(lm_scoring, "WINDOWS_PER_SHARE", 200)
     docs = documents(spark, [*TRAINING, *odd_rows()])
     assert_same_rows(score_documents(docs, split), score_documents(docs, model), tolerance=1e-5)
 
