@@ -1,5 +1,8 @@
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from halfstar.llm.language_id import _last_tickets, fit_languages, identify_languages
@@ -28,6 +31,52 @@ def verdicts(spark, model, rows):
     return judged.select("doc_id", "language.lang", "language.rejected")
 
 
+def gram_counts(text: str) -> np.ndarray:
+    """The text's n-grams of one to three characters, counted and hashed one by one."""
+    words = "".join(char if char.isalpha() else " " for char in text.lower()).split()
+    spaced, counts = f" {' '.join(words)} ", np.zeros(1 << 16)
+    grams = Counter(spaced[start : start + n] for n in (1, 2, 3) for start in range(len(spaced) - n + 1))
+    for gram, count in grams.items():
+        code = 0
+        for char in gram:
+            code = (code + ord(char)) * 0x9E3779B1 % 2**32
+        counts[code >> 16] += count
+    return counts
+
+
+def unit(vector: np.ndarray) -> np.ndarray:
+    return vector / np.linalg.norm(vector)
+
+
+def test_a_single_centroid_is_the_mean_direction_of_its_tf_idf_vectors(spark):
+    rows = [(None, prose(40, i, parts), lang) for lang, parts in SYLLABLES for i in range(6)]
+    fitted = fit_languages(documents(spark, rows), centroids_per_language=1)
+
+    counts = np.array([gram_counts(text) for _, text, _ in rows])
+    idf = 1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0)))
+    assert fitted.languages == ["de", "en", "sr"]
+    np.testing.assert_allclose(fitted.idf, idf, atol=1e-5)
+    for language, centroid in zip(fitted.languages, fitted.centroids.T):
+        own = [unit(grams * idf) for grams, (_, _, lang) in zip(counts, rows) if lang == language]
+        np.testing.assert_allclose(centroid, unit(sum(own)), atol=1e-5)
+
+
+def test_verdicts_equal_comparing_dense_vectors_with_every_centroid(spark, model):
+    alphabets = [parts for _, parts in SYLLABLES] + ["th sch ić ја", "κα λη th", "q x z 7 -"]
+    texts = [prose(n, n, parts).title() for parts in alphabets for n in (3, 30, 700)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        counts = gram_counts(text)
+        cosines = unit(counts * model.idf) @ model.centroids
+        nearest, score, n = cosines.argmax(), float(cosines.max()), counts.sum()
+        distance = max(0.0, 1 - score / math.sqrt(n / (n + model.noise[nearest])))
+        expected.append((doc_id, model.languages[nearest], score, distance, distance > 0.5))
+
+    judged = identify_languages(documents(spark, enumerate(texts)), model)
+    assert {rejected for *_, rejected in expected} == {True, False}
+    assert_same_rows(judged.select("doc_id", "language.*"), expected, tolerance=1e-4)
+
+
 def test_unseen_texts_of_any_length_and_script_get_their_language(spark, model):
     cases = [(lang, prose(n, 500 + n, parts).upper()) for lang, parts in SYLLABLES for n in (4, 60, 9000)]
     found = verdicts(spark, model, [(i, text) for i, (_, text) in enumerate(cases)])
