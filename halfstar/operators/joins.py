@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.skew import find_hot_keys
 from halfstar.sources.schemas import NEVER_NULL_KEYS
-from halfstar.sources.sizes import broadcast_threshold, table_bytes, table_rows
+from halfstar.sources.sizes import broadcast_threshold, input_sizes, table_rows
 
 # Parquet can pack millions of rows into a small file, so a row counts as at least this many bytes.
 MIN_ROW_BYTES = 8
@@ -31,7 +31,7 @@ class Lookup(NamedTuple):
         limit = broadcast_threshold(self.table)
         if self.size is not None:
             return self.size <= limit
-        return table_bytes(self.table) <= limit and table_rows(self.table) * MIN_ROW_BYTES <= limit
+        return _has_small_files(self.table) and table_rows(self.table) * MIN_ROW_BYTES <= limit
 
 
 def look_up(
@@ -58,7 +58,8 @@ def look_up_all(
     A table is broadcast if its size is within the session's broadcast threshold. Otherwise both
     sides are shuffled, and each hot key of ``rows`` is salted over as many partitions as its
     share calls for. Shuffled joins go first, while the rows are still narrow. The tables should
-    be stored ones, or projections of them, so that their size is measured and not guessed.
+    be stored ones, or projections of them, so that their size is measured and not guessed. Whether
+    to broadcast a table that reads no file is left to Spark.
 
     Args:
         how: 'left', 'inner', 'semi' or 'anti'.
@@ -72,7 +73,7 @@ def look_up_all(
     key_sets = [lookup.keys for lookup in large]
     hot_keys = find_hot_keys(rows, key_sets, origin) if salt else [None] * len(large)
     for (table, keys, _), hot in zip(large, hot_keys):
-        if table_bytes(table) <= broadcast_threshold(table):
+        if _has_small_files(table):
             table = table.hint("merge")  # Spark would go by the bytes alone and broadcast it.
         if hot:
             rows = rows.withColumn("_salt", hot.row_salt())
@@ -83,6 +84,10 @@ def look_up_all(
     return rows
 
 
+def _has_small_files(table: DataFrame) -> bool:
+    return 0 < sum(input_sizes(table)) <= broadcast_threshold(table)
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     matches = [_matches(key, other) for key, other in renamed.items()]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources.schemas import NEVER_NULL_KEYS
-from halfstar.sources.sizes import broadcast_threshold, largest_input_bytes
+from halfstar.sources.sizes import broadcast_threshold, input_sizes
 
 MAX_HOT_KEYS = 10_000
 MIN_PARTITION_BYTES = 1024**2
@@ -59,7 +59,7 @@ def find_hot_keys(
     # A micro-batch is already bounded by its trigger, and a small input cannot overload a task.
     if not key_sets or rows.isStreaming:
         return [None] * len(key_sets)
-    size = largest_input_bytes(origin)
+    size = max(input_sizes(origin), default=None)
     if size is not None and size <= max(broadcast_threshold(rows), 0):
         return [None] * len(key_sets)
 
@@ -100,7 +100,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Even a small input gets a partition per core, where adaptive execution would merge them.
     """
-    partitions, size = _shuffle_partitions(rows), largest_input_bytes(rows)
+    partitions, size = _shuffle_partitions(rows), max(input_sizes(rows), default=None)
     if size is not None:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = min(partitions, max(cores, size // MIN_PARTITION_BYTES))

@@ -15,6 +15,12 @@ def create_empty(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def folder_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files in a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 class OwnFolders:
     """Folders this process has created. They are the only ones that can be removed."""
 

@@ -14,22 +14,31 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from pathlib import PurePosixPath
-from typing import Any
+from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.filesystem import OwnFolders
+from halfstar.sources.filesystem import OwnFolders, folder_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+
+class StoredTable(NamedTuple):
+    """An intermediate table, as it was measured when it was written."""
+
+    folder: str
+    n_rows: int
+    n_bytes: int
+
+
 _lock = threading.Lock()
 _own_folders = OwnFolders()
 _run_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_row_counts: dict[str, int] = {}
+_stored_tables: dict[str, StoredTable] = {}
 _made_in_call: ContextVar[dict[str, SparkSession]] = ContextVar("made_in_call")
 
 
@@ -57,14 +66,19 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     rows.observe(observation, *named).write.mode("append").parquet(folder)
     stored, found = spark.read.schema(rows.schema).parquet(folder), observation.get
     _table_folders[stored] = folder
-    _row_counts[PurePosixPath(folder).name] = found["rows"]
+    _stored_tables[PurePosixPath(folder).name] = StoredTable(folder, found["rows"], folder_bytes(spark, folder))
     return stored, found
 
 
+def stored_table_of(file: str) -> StoredTable | None:
+    """The intermediate table that a file belongs to, if any."""
+    return _stored_tables.get(PurePosixPath(file).parent.name)
+
+
 def stored_rows(table: DataFrame) -> int | None:
     """The rows of the intermediate table that ``table`` reads; None if it reads anything else."""
-    folders = _folders_read(table)
-    return _row_counts.get(folders.pop()) if len(folders) == 1 else None
+    sources = set(map(stored_table_of, table.inputFiles()))
+    return sources.pop().n_rows if len(sources) == 1 and None not in sources else None
 
 
 def release(*tables: DataFrame) -> None:

@@ -1,13 +1,30 @@
-"""How large a table is, by Spark's plan statistics and by its counted rows."""
+"""How large a table is, by the files that it reads and by its counted rows."""
 
-from pyspark.sql import DataFrame
+import re
+from functools import lru_cache
+from urllib.parse import unquote
 
-from halfstar.sources.scratch import stored_rows
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from halfstar.sources.scratch import stored_rows, stored_table_of
 
-def table_bytes(table: DataFrame) -> int:
-    """The stored size of a table's selected columns. Filters and aggregations do not lower it."""
-    return _bytes(_plan(table))
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
+# The first letters of the units of a size setting. Each is 1,024 times the one before.
+_UNITS = "bkmgtp"
+
+
+def input_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each intermediate table that ``rows`` reads, and of its other files together.
+
+    Filters and projections do not lower them. The list is empty if no file is read.
+    """
+    tables = {file: stored_table_of(file) for file in rows.inputFiles()}
+    sizes = [table.n_bytes for table in set(tables.values()) if table]
+    if others := frozenset(file for file, table in tables.items() if not table):
+        sizes.append(_file_bytes(rows.sparkSession, others))
+    return sizes
 
 
 def table_rows(table: DataFrame) -> int:
@@ -21,19 +38,13 @@ def table_rows(table: DataFrame) -> int:
 
 def broadcast_threshold(rows: DataFrame) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def largest_input_bytes(rows: DataFrame) -> int | None:
-    """The size of the largest table that ``rows`` is computed from; None if it is not known."""
-    sources = _plan(rows).collectLeaves()
-    largest = max(_bytes(sources.apply(i)) for i in range(sources.size()))
-    return largest if largest < rows.sparkSession._jconf.defaultSizeInBytes() else None
-
-
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
+    setting = rows.sparkSession.conf.get(BROADCAST_SETTING).strip().lower()
+    number, unit = re.match(rf"(-?\d+)([{_UNITS}]?)", setting).groups()
+    return int(number) * 1024 ** _UNITS.index(unit or "b")
 
 
-def _bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+@lru_cache(maxsize=32)
+def _file_bytes(spark: SparkSession, uris: frozenset[str]) -> int:
+    """Only the listing is read, not the files. The reader takes patterns, so wildcards are escaped."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return spark.read.format("binaryFile").load(paths).agg(F.sum("length")).first()[0] or 0
