@@ -23,7 +23,7 @@ def pair_sums(ascending_only: bool) -> Callable[[Batches], Batches]:
     """For one tile: the sums over the shared features of each pair that has any."""
 
     def run(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batched(_sums_per_query(tile, np.greater if ascending_only else np.not_equal))
+        return batched(_sums_per_query(tile, ascending_only))
 
     return run
 
@@ -32,7 +32,7 @@ def bucket_sums(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For a tile of one ``bucket``: its :func:`pair_sums` in both directions, with that bucket."""
     batches = list(tile)
     bucket = batches[0]["bucket"][0]
-    for sums in batched(_sums_per_query(batches, np.not_equal)):
+    for sums in batched(_sums_per_query(batches)):
         yield sums.append_column("bucket", pa.repeat(bucket, sums.num_rows))
 
 
@@ -68,7 +68,7 @@ def nearest(
         }
 
     def run(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batched(map(best, _sums_per_query(tile, np.not_equal)))
+        return batched(map(best, _sums_per_query(tile)))
 
     return run
 
@@ -159,7 +159,7 @@ def solve_ridge(penalties: list[float]) -> Callable[[Batches], Batches]:
     return run
 
 
-def _sums_per_query(tile: Batches, is_partner: np.ufunc) -> Iterator[Columns]:
+def _sums_per_query(tile: Batches, ascending_only: bool = False) -> Iterator[Columns]:
     """For each query of a tile, its sums with the overlapping candidates, in order of their ids."""
     vectors = pa.Table.from_batches(tile)
     is_query = vectors["is_query"].to_numpy()
@@ -168,11 +168,17 @@ def _sums_per_query(tile: Batches, is_partner: np.ufunc) -> Iterator[Columns]:
     ids, bounds, features, z = unpack(vectors.filter(~is_query).sort_by("id"))
 
     # An inverted index: the candidates' entries by feature, and each query entry's run within it.
-    by_feature = np.argsort(features)
+    by_feature = np.argsort(features, kind="stable" if ascending_only else None)
     owners = np.repeat(np.arange(len(ids)), np.diff(bounds))[by_feature]
     features, z = features[by_feature], z[by_feature]
     run_starts = np.searchsorted(features, query_features, side="left")
-    run_sizes = np.searchsorted(features, query_features, side="right") - run_starts
+    run_ends = np.searchsorted(features, query_features, side="right")
+    if ascending_only:
+        # A run is in order of the ids, so the query skips those up to its own.
+        places = np.searchsorted(features, features) * len(ids) + owners
+        skipped = np.searchsorted(ids, query_ids, side="right").repeat(np.diff(query_bounds))
+        run_starts = np.minimum(np.searchsorted(places, run_starts * len(ids) + skipped), run_ends)
+    run_sizes = run_ends - run_starts
 
     for query_id, floor, first, last in zip(query_ids, floors, query_bounds, query_bounds[1:]):
         sizes = run_sizes[first:last]
@@ -180,7 +186,7 @@ def _sums_per_query(tile: Batches, is_partner: np.ufunc) -> Iterator[Columns]:
         hits = np.arange(ends[-1]) + np.repeat(run_starts[first:last] - (ends - sizes), sizes)
         owner, own, other = owners[hits], np.repeat(query_z[first:last], sizes), z[hits]
         shared = np.bincount(owner, minlength=len(ids))
-        partners = np.flatnonzero((shared > 0) & is_partner(ids, query_id))
+        partners = np.flatnonzero((shared > 0) & (ids != query_id))
         if len(partners):
             yield {
                 "id": np.full(len(partners), query_id),

@@ -254,9 +254,11 @@ class _Tiling:
             kernel = kernels.nearest(k, min_square, COMPARED_DECIMALS, shrinkage or 0)
             best = self._per_tile(kernel, NEIGHBORS_SCHEMA)
             return best if self.candidate_blocks == 1 else best_per_query(best, k)
-        if shrinkage is None:
-            return best_per_query(cosines(self.sums()), k)
-        return best_per_query(shrunken_products(self.sums(), shrinkage), k)
+        # Within one table, each pair is summed and shuffled once and then serves both its members.
+        is_symmetric = self.queries is self.candidates
+        sums = self.sums(ascending_only=is_symmetric)
+        pairs = cosines(sums) if shrinkage is None else shrunken_products(sums, shrinkage)
+        return best_per_query(_mirrored(pairs) if is_symmetric else pairs, k)
 
     def _per_tile(self, kernel: Callable, schema: str) -> DataFrame:
         if self.queries is self.candidates:
@@ -277,6 +279,11 @@ class _Tiling:
         return tiles.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(kernel, schema)
 
 
+def _mirrored(pairs: DataFrame) -> DataFrame:
+    both_ways = "inline(array(struct(id, neighbor_id), struct(neighbor_id AS id, id AS neighbor_id)))"
+    return pairs.selectExpr(both_ways, "similarity", "n_shared")
+
+
 def _require_positive(k: int) -> None:
     if k < 1:
         raise ValueError(f"The number of neighbours must be positive, not {k}.")

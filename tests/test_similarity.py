@@ -60,17 +60,26 @@ def found_share(lists, ids: list[int], matrix: np.ndarray, k: int) -> float:
 MATRIX = np.vstack([random_matrix(150, 30, 1 / np.arange(1, 31) ** 0.6), np.zeros(30)])
 
 
-@pytest.mark.parametrize("tiling", TILINGS)
-def test_nearest_neighbors_do_not_depend_on_the_tiling(spark, tiling):
+def five_nearest(queries: range) -> list[tuple]:
     cosines, expected = shared_cosines(MATRIX), []
-    for query in range(0, len(MATRIX), 2):
+    for query in queries:
         ranking = sorted((-value, j) for (i, j), (value, _) in cosines.items() if i == query)
         for rank, (_, j) in enumerate(ranking[:5], start=1):
             expected.append((query, j, *cosines[query, j], rank))
+    return expected
 
+
+@pytest.mark.parametrize("tiling", TILINGS)
+def test_nearest_neighbors_do_not_depend_on_the_tiling(spark, tiling):
     vectors = vectors_of(spark, MATRIX)
     found = nearest_neighbors(vectors.where("id % 2 = 0"), vectors, 5, TILINGS[tiling])
-    assert_same_rows(found, expected)
+    assert_same_rows(found, five_nearest(range(0, len(MATRIX), 2)))
+
+
+def test_one_triangle_of_sharded_sums_gives_every_vector_its_neighbors(spark):
+    vectors = vectors_of(spark, MATRIX)
+    found = nearest_neighbors(vectors, vectors, 5, TILINGS["sharded features"])
+    assert_same_rows(found, five_nearest(range(len(MATRIX))))
 
 
 @pytest.mark.parametrize("tiling", ["several blocks", "sharded features"])
