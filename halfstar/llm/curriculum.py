@@ -6,6 +6,7 @@ moment is the share of the source's words that training has asked for by then. I
 demand gives each document the moment at which it is due.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ from halfstar.llm.ordering import with_offset
 from halfstar.operators.joins import look_up
 from halfstar.sources.scratch import materialize, tidy
 
+# A stretch of training with fewer words than this is not worth a partition of its own.
+MIN_RANGE_WORDS = 1 << 20
+
 
 class Mix(NamedTuple):
     """A planned training run.
@@ -106,11 +110,19 @@ def plan_mix(
 def in_training_order(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, each as often as the mix uses it, range-sorted by position.
 
-    Rows that agree in id, text and source stand in for each other.
+    Rows that agree in id, text and source stand in for each other. Positions count words, so equal
+    ranges of them hold equal amounts of text, and no sample is needed to cut them.
     """
-    whole_rows = docs.select(document_key("source").alias("doc"), F.struct("*").alias("whole"))
+    n_positions = (mix.placements.agg(F.max("position")).first()[0] or 0) + 1
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = max(math.ceil(n_positions / partitions), MIN_RANGE_WORDS)
+
+    # With exactly the stored key's type, the join reuses the shuffle that removed the repeats.
+    key = document_key("source").cast(mix.placements.schema["doc"].dataType)
+    whole_rows = docs.select(key.alias("doc"), F.struct("*").alias("whole"))
     placed = whole_rows.dropDuplicates(["doc"]).join(mix.placements, "doc")
-    return placed.repartitionByRange("position").sortWithinPartitions("position").select("whole.*")
+    ranges = placed.repartitionById(math.ceil(n_positions / width), F.expr(f"int(position div {width})"))
+    return ranges.sortWithinPartitions("position").select("whole.*")
 
 
 def _set_targets(

@@ -4,10 +4,11 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from halfstar.llm import curriculum
 from halfstar.llm.curriculum import cycled_schedules, in_training_order, plan_mix
 from halfstar.llm.queries import standard_mix
 from tests.llm.corpora import documents, odd_rows, words_of
-from tests.support import NO_BROADCAST, assert_same_rows, frame, settings
+from tests.support import NO_BROADCAST, assert_same_rows, frame, physical_plan, settings
 
 SCHEDULES = "source STRING, schedule ARRAY<DOUBLE>"
 
@@ -32,12 +33,17 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_above(spark):
     assert_same_rows(totals, [("a", 50, 100.0, 100), ("b", 200, 400.0, 400), (None, 750, 1000.0, 1000)])
 
 
-def test_each_stretch_of_training_follows_the_schedules(spark):
+def test_each_stretch_of_training_follows_the_schedules(spark, monkeypatch):
+    monkeypatch.setattr(curriculum, "MIN_RANGE_WORDS", 1)
     docs = documents(spark, corpus({"early": 400, "late": 400, "muted": 5, "unlisted": 5}))
     schedules = [("early", [4, 0]), ("late", [0, 2, 4]), ("muted", [0])]
     mix = plan_mix(docs, frame(spark, SCHEDULES, schedules), volume=800 / 810)
-    run = [row.source for row in in_training_order(docs, mix).collect()]
+    with settings(spark, NO_BROADCAST):
+        ordered = in_training_order(docs, mix)
+        assert "cast(doc#" not in physical_plan(ordered), "a cast key shuffles the texts once more"
+        run, partitions = zip(*ordered.selectExpr("source", "spark_partition_id()").collect())
 
+    assert Counter(partitions) == dict.fromkeys(range(8), 100)
     assert Counter(run) == {"early": 400, "late": 400}
     quarters = [run[start : start + 200].count("late") for start in range(0, 800, 200)]
     assert quarters == pytest.approx([25, 75, 125, 175], abs=1)
