@@ -6,11 +6,27 @@ from halfstar.llm import queries
 from tests.support import assert_same_rows, losing_shuffle_output, settings
 
 
-@pytest.mark.parametrize("query", [queries.source_mixing, queries.resharding], ids=lambda query: query.__name__)
-def test_recomputed_tasks_place_every_document_as_before(spark, small_dir, query):
+def hard_negatives(spark, data_dir):
+    return queries.standard_negatives(queries.read_embeddings(spark, data_dir))
+
+
+QUERIES = [
+    queries.source_mixing,
+    queries.resharding,
+    queries.jaccard_join,
+    queries.decontamination,
+    queries.language_id,
+    queries.quality_rules,
+    queries.token_alignment,
+    hard_negatives,
+]
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_recomputed_tasks_give_the_same_result(spark, small_dir, query):
     undisturbed = query(spark, small_dir).collect()
     many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, many_tasks), losing_shuffle_output(spark) as lost:
         disturbed = query(spark, small_dir).collect()
-    assert lost
+    assert lost and undisturbed
     assert_same_rows(disturbed, undisturbed)

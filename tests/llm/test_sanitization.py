@@ -7,7 +7,7 @@ import re
 import pytest
 
 from halfstar.llm.sanitization import revealing_terms, sanitize
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import corpus_database, documents, odd_rows, prose
 from tests.support import NO_BROADCAST, assert_same_rows, frame, settings
 
 
@@ -142,6 +142,23 @@ def test_disclosures_equal_a_direct_count(spark):
     assert_same_rows(found.select("term", "doc.doc_id", "disclosure"), rows)
 
 
+def test_planted_people_are_all_masked_and_clean_documents_left_alone(spark, medium_dir):
+    def identifier(n: int) -> str:
+        card = next(filter(passes_luhn, (f"411111111111{n:03}{last}" for last in range(10))))
+        return (f"kim{n}@example.org", f"192.0.2.{n}", card, f"+1 555 010 0{n:03}")[n % 4]
+
+    texts = dict(corpus_database(medium_dir).sql("SELECT doc_id, text FROM documents").fetchall())
+    planted = {doc_id: (f"Quillfeather{n}", identifier(n)) for n, doc_id in enumerate(sorted(texts)[::10])}
+    for doc_id, (name, value) in planted.items():
+        texts[doc_id] = f"{name}: {value}, {texts[doc_id]}"
+    docs = documents(spark, texts.items())
+    found = dict(sanitize(docs, revealing_terms(docs)).drop("spans").collect())
+
+    assert not [part for doc_id, parts in planted.items() for part in parts if part in found[doc_id]]
+    clean = [doc_id for doc_id, text in texts.items() if not plain_spans(text)]
+    assert len(clean) > len(texts) / 2 and all(found[doc_id] == texts[doc_id] for doc_id in clean)
+
+
 def test_a_term_inside_an_identifier_has_no_span(spark):
     revealing = frame(spark, "term STRING, replacement STRING", [("kim", "someone")])
     found = sanitize(documents(spark, [(1, "Kim: kim@example.org")]), revealing)
