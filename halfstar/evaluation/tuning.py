@@ -5,13 +5,14 @@ has another level that a model needs and lacks, such as a new week, that model's
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from statistics import fmean
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import comparable
+from halfstar.models.effect_grids import score_grid
 from halfstar.models.effects import (
     DEFAULT_PENALTY,
     FIVE_FACTORS,
@@ -74,11 +75,33 @@ def error_curves(
             *fitted.by, "model", "step", "reg_param", "n_eval", "measure.n_missing", rmse
         )
     )
-    if missing := max((row.n_missing for row in rows), default=0):
-        logger.warning("Up to %d predictions are missing; those RMSEs are null.", missing)
+    _warn_of_missing(row.n_missing for row in rows)
     return errors
 
 
+def _bundled_curves(
+    rows: DataFrame, curves: Mapping[str, Sequence[Variant]], means: Sequence[float | None]
+) -> DataFrame | None:
+    """The :func:`error_curves` of each ``fold`` by :func:`score_grid`, if that can take the rows."""
+    folds = score_grid(rows, [variant for curve in curves.values() for variant in curve], means)
+    if folds is None:
+        return None
+    _warn_of_missing(score.n_missing for scores in folds for score in scores.values())
+    points = [
+        (fold, model, step, variant.penalty, *scores[variant])
+        for fold, scores in enumerate(folds, start=1)
+        for model, variants in curves.items()
+        for step, variant in enumerate(variants, start=1)
+    ]
+    schema = "fold INT, model STRING, step INT, reg_param DOUBLE, n_eval BIGINT, n_missing BIGINT, rmse DOUBLE"
+    return literal_table(rows.sparkSession, points, schema)
+
+
+def _warn_of_missing(counts: Iterable[int]) -> None:
+    if missing := max(counts, default=0):
+        logger.warning("Up to %d predictions are missing; those RMSEs are null.", missing)
+
+
 def mark_best(errors: DataFrame, by: str, order: str) -> DataFrame:
     """Add ``is_best`` for each curve's smallest non-null RMSE; ties go to the earlier ``order``."""
     ranking = Window.partitionBy(by).orderBy(comparable("rmse").asc_nulls_last(), order)
@@ -150,8 +173,10 @@ def cross_validate_penalty(
     mu = F.element_at(F.lit(means).cast("array<double>"), F.col("fold"))
 
     grid = penalty_grid(factors, penalties)
-    fitted = fit_variants(training, grid, by="fold", mean=mu)
-    errors = error_curves(fitted, folded.where("is_scored"), {"sweep": grid})
+    errors = _bundled_curves(folded.withColumn("held_out_in", held_out_in), {"sweep": grid}, means)
+    if errors is None:
+        fitted = fit_variants(training, grid, by="fold", mean=mu)
+        errors = error_curves(fitted, folded.where("is_scored"), {"sweep": grid})
 
     # A fold without scored rows still gets its rows.
     points = literal_table(
