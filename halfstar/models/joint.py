@@ -19,7 +19,6 @@ from halfstar.functions.metrics import error
 from halfstar.models.additive import AdditiveEffectsModel
 from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.operators.least_squares import conjugate_gradients
-from halfstar.operators.skew import cluster_by
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, release
 
@@ -75,7 +74,8 @@ def fit_jointly(
         raise ValueError("A joint fit needs a positive penalty and at least one iteration.")
     n, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
     problem = _Problem(ratings, factors, penalty, mean)
-    iterates = islice(conjugate_gradients(problem.equations, problem.penalties), max_iterations)
+    solver = conjugate_gradients(problem.equations, problem.penalties, "user_id" if "user_id" in factors else None)
+    iterates = islice(solver, max_iterations)
 
     # The solver's own measure lags by an iteration; it only decides when to check in earnest.
     worth_checking = 2 * tolerance
@@ -89,7 +89,8 @@ def fit_jointly(
             break
         worth_checking = last_correction / 2
 
-    release(problem.equations, *problem.levels.values())
+    solver.close()
+    release(*problem.levels.values())
     fit = JointFit(model, iterations, found.objective, found.within(tolerance))
     logger.log(
         logging.INFO if fit.converged else logging.WARNING,
@@ -145,13 +146,11 @@ class _Problem:
 
         direct = [factor for factor in factors if factor not in self.properties]
         equations = _equations(ratings, direct, 1.0, F.col("rating") - F.lit(mean))
-        if "user_id" in factors:
-            equations = cluster_by(equations, "user_id")
         if self.properties:
             self.penalties["movie_id"] = 0.0
             ties = _equations(self.levels["movie_id"], self._parts("movie_id"), penalty, F.lit(0.0))
             equations = equations.unionByName(ties, allowMissingColumns=True)
-        self.equations = materialize(equations)
+        self.equations = equations
 
     def effect_tables(self, solution: DataFrame) -> dict[str, DataFrame]:
         """Store each factor's effects. The unknown of a movie property is its negated effect."""

@@ -3,18 +3,29 @@
 Each equation says that a sum of unknowns, at most one from each block, should equal a target. Both
 equations and unknowns stay in tables; an iteration is one pass over the equations, of which only a
 few totals are collected.
+
+Where one block, such as the users, has nearly all the unknowns, the equations are bundled by it once.
+The same iterates then need no join and no stored state; see :mod:`halfstar.operators.bundle_kernel`.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.bundle_kernel import STEP_TOTALS, UserEquations, step_totals
+from halfstar.operators.bundles import Bundles, bundle
 from halfstar.operators.joins import Lookup, look_up_all
-from halfstar.sources.scratch import materialize_with_totals, release
+from halfstar.operators.skew import cluster_by
+from halfstar.sources.scratch import materialize, materialize_with_totals, release
 
 _BYTES_PER_UNKNOWN = 16
+# What an unknown outside the bundled block takes in the calling process, as vectors and as a table row.
+_NUMBERS_PER_UNKNOWN = 64
 
 
 class Iterate(NamedTuple):
@@ -30,14 +41,57 @@ class Iterate(NamedTuple):
     last_correction: float
 
 
-def conjugate_gradients(equations: DataFrame, penalties: Mapping[str, float]) -> Iterator[Iterate]:
+def conjugate_gradients(
+    equations: DataFrame, penalties: Mapping[str, float], largest: str | None = None
+) -> Iterator[Iterate]:
     """Yield ever better minimizers of the weighted squared errors plus the penalized squares.
 
     Args:
-        equations: A stored table with ``weight``, ``target`` and one BIGINT column per block, which
+        equations: A table with ``weight``, ``target`` and one BIGINT column per block, which
             holds the key of the equation's unknown, or null if it has none from that block.
         penalties: Per block column, the factor on the squares of its unknowns.
+        largest: The block with the most unknowns, by which the equations are stored.
     """
+    others = [block for block in penalties if block != largest]
+    bundles = bundle(equations, largest, others, _NUMBERS_PER_UNKNOWN) if largest and others else None
+    stored = bundles.table if bundles else materialize(cluster_by(equations, largest) if largest else equations)
+    try:
+        yield from _in_bundles(bundles, penalties, largest) if bundles else _by_joins(stored, penalties)
+    finally:
+        release(stored)
+
+
+def _in_bundles(bundles: Bundles, penalties: Mapping[str, float], user: str) -> Iterator[Iterate]:
+    # Each block has one more place, for equations without an unknown from it. It stays at 0.
+    counts = np.array([len(keys) for keys in bundles.levels.values()])
+    ends = np.cumsum(counts + 1)
+    is_unknown = ~np.isin(np.arange(ends[-1]), ends - 1)
+    names = {"block": np.repeat(list(bundles.levels), counts), "key": np.concatenate([*bundles.levels.values()])}
+    penalty = np.repeat([float(penalties[block]) for block in bundles.levels], counts + 1)
+    users = UserEquations(user, penalties[user], dict(zip(bundles.levels, ends - counts - 1)), ends[-1])
+
+    weights, residual = bundles.total(users.start, None).reshape(2, -1) * is_unknown
+    diagonal = np.where(is_unknown, weights + penalty, 1.0)
+    value, direction = np.zeros(ends[-1]), residual / diagonal
+    user_value, user_residual, user_direction = (np.append(value, multiple) for multiple in (0.0, 1.0, 1.0))
+    while True:
+        shift = np.append(direction, 0.0)
+        sums = bundles.total(users.step, (user_residual, user_direction, shift), maxima=1)
+        of_users, pull = np.split(sums, [len(STEP_TOTALS)])
+        curvature = pull * is_unknown + penalty * direction
+        of_others = step_totals(residual, direction, curvature, diagonal)
+        step, momentum = _step_and_momentum(dict(zip(STEP_TOTALS, of_users + of_others)))
+        value, user_value = value + step * direction, user_value + step * user_direction
+        residual, user_residual = residual - step * curvature, user_residual - step * (user_direction + shift)
+        direction, user_direction = residual / diagonal + momentum * direction, user_residual + momentum * user_direction
+
+        solution = bundles.table.sparkSession.createDataFrame(pa.table({**names, "value": value[is_unknown]}))
+        per_user = bundles.map(partial(users.values, user_value), "key BIGINT, value DOUBLE")
+        solution = solution.unionByName(per_user.withColumn("block", F.lit(user)))
+        yield Iterate(solution, float(max(of_users[0], of_others[0])))
+
+
+def _by_joins(equations: DataFrame, penalties: Mapping[str, float]) -> Iterator[Iterate]:
     blocks = list(penalties)
     penalty = F.get(F.lit([float(value) for value in penalties.values()]), "block")
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")

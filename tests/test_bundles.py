@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from halfstar.evaluation.tuning import cross_validate_penalty
+from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS
+from halfstar.models.joint import fit_jointly
 from halfstar.operators import bundles
 from tests.support import assert_same_rows, frame
 
@@ -42,3 +44,14 @@ def test_cross_validation_stores_no_effects_per_user_unless_one_is_too_large(rat
     monkeypatch.setattr(bundles, "MAX_GROUP_ROWS", 1)
     assert_same_rows(bundled, cross_validate_penalty(ratings, penalties=[0, 2, 5]), 1e-12)
     assert max(stored_sizes) > USERS
+
+
+@pytest.mark.parametrize("factors", [TWO_FACTORS, FIVE_FACTORS])
+def test_a_joint_fit_takes_the_same_steps_without_storing_each(ratings, stored_sizes, monkeypatch, factors):
+    bundled = fit_jointly(ratings, factors, tolerance=1e-9, max_iterations=3)
+    # Only the users' counts and their final effects.
+    assert sum(size > USERS / 2 for size in stored_sizes) == 2
+    monkeypatch.setattr(bundles, "MAX_LEVEL_BYTES", 0)
+    joined = fit_jointly(ratings, factors, tolerance=1e-9, max_iterations=3)
+    for factor in factors:
+        assert_same_rows(bundled.model.tables[factor], joined.model.tables[factor], 1e-10)
