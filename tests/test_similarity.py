@@ -143,3 +143,18 @@ def test_core_movies_with_many_shared_users_are_sampled_closely(spark, large_dir
     errors = (pairs.similarity_found - pairs.similarity).abs()
     assert (errors > 1e-6).any() and errors[pairs.n_shared < 150].max() < 1e-6
     assert (errors <= 2 / np.sqrt(pairs.n_shared.clip(upper=100)))[errors > 1e-6].mean() >= 0.9
+
+
+def test_sampling_does_not_copy_the_whole_table_for_each_sample(spark, monkeypatch):
+    narrow, narrowed = approximate_similarity._entries_needed, []
+
+    def counted_narrow(vectors, *arguments):
+        narrowed.append(vectors.count())
+        return narrow(vectors, *arguments)
+
+    monkeypatch.setattr(approximate_similarity, "_entries_needed", counted_narrow)
+    matrix = random_matrix(3, 800, 1.0)
+    matrix[0, 400:] = matrix[1, :400] = np.nan
+    vectors = vectors_of(spark, matrix)
+    assert sampled_similarities(vectors, enough_shared=30).dropna().count() == 2
+    assert sum(narrowed) < 1.5 * vectors.count()
