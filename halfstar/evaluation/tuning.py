@@ -20,10 +20,11 @@ from halfstar.models.effects import (
     Variant,
     factor_name,
     fit_variants,
+    fitting_order,
 )
 from halfstar.operators.splits import FOLDS
 from halfstar.sources.scratch import tidy
-from halfstar.sources.tables import collected, literal_table
+from halfstar.sources.tables import collected, literal_table, stack
 
 logger = logging.getLogger(__name__)
 
@@ -113,9 +114,17 @@ def compare_variants(
     train: DataFrame, test: DataFrame, curves: Mapping[str, Sequence[Variant]]
 ) -> DataFrame:
     """Fit all curves together and return their :func:`error_curves`, ``n_fit`` and ``is_best``."""
-    fitted = fit_variants(train, [variant for curve in curves.values() for variant in curve])
-    errors = error_curves(fitted, test, curves)
-    return mark_best(errors, "model", "step").withColumn("n_fit", F.lit(fitted.n).cast("bigint"))
+    variants = [variant for curve in curves.values() for variant in curve]
+    n, mean = train.agg(F.count("*"), F.avg("rating")).first()
+    rows = stack(
+        part.select(*fitting_order(variants), "rating", F.lit(fold).alias("held_out_in"))
+        for fold, part in enumerate([train, test])
+    )
+    if (bundled := _bundled_curves(rows, curves, [mean])) is not None:
+        errors = bundled.where("n_eval > 0").drop("fold")
+    else:
+        errors = error_curves(fit_variants(train, variants), test, curves)
+    return mark_best(errors, "model", "step").withColumn("n_fit", F.lit(n).cast("bigint"))
 
 
 def sweep_penalty(

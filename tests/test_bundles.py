@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from halfstar.evaluation.tuning import cross_validate_penalty
-from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS
+from halfstar.evaluation.tuning import compare_variants, cross_validate_penalty, penalty_grid
+from halfstar.models.effects import FIVE_FACTORS, TWO_FACTORS, Variant
 from halfstar.models.joint import fit_jointly
 from halfstar.operators import bundles
 from tests.support import assert_same_rows, frame
@@ -55,3 +55,12 @@ def test_a_joint_fit_takes_the_same_steps_without_storing_each(ratings, stored_s
     joined = fit_jointly(ratings, factors, tolerance=1e-9, max_iterations=3)
     for factor in factors:
         assert_same_rows(bundled.model.tables[factor], joined.model.tables[factor], 1e-10)
+
+
+def test_comparing_models_stores_no_effects_per_user(ratings, stored_sizes, monkeypatch):
+    train, test = ratings.where("fold > 1 AND movie_id > 0 AND NOT week <=> 1"), ratings.where("fold = 1")
+    curves = {"mean": [Variant(())], "two": penalty_grid(TWO_FACTORS, [0, 4]), "five": penalty_grid(FIVE_FACTORS, [4])}
+    bundled = compare_variants(train, test, curves).collect()
+    assert max(stored_sizes) < USERS / 10
+    monkeypatch.setattr(bundles, "MAX_GROUP_ROWS", 1)
+    assert_same_rows(bundled, compare_variants(train, test, curves), 1e-12)
