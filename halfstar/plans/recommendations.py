@@ -11,7 +11,7 @@ from halfstar.models.inspection import recommend
 from halfstar.models.neighborhood import METHODS
 from halfstar.models.persistence import model_path
 from halfstar.operators.content import recommend_by_genres
-from halfstar.operators.recommend import best_predictions, most_popular_unrated
+from halfstar.operators.recommend import LIST_LENGTH, best_predictions, most_popular_unrated
 from halfstar.plans.inputs import DataFolder
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import scratch_folder, tidy
@@ -70,7 +70,7 @@ def neighborhood_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     audience = DataFolder(spark, data_dir).newcomers()
 
     def lists(method: str) -> DataFrame:
-        predictions = audience.predictor(METHODS[method]()).predict_unrated()
+        predictions = audience.predictor(METHODS[method]()).predict_unrated(best=LIST_LENGTH)
         return best_predictions(predictions).select(F.lit(method).alias("method"), "*")
 
     return stack(map_concurrently(spark, lists, METHODS))

@@ -6,6 +6,7 @@ import numpy as np
 
 from halfstar.models.neighborhood import ItemKNN, Profiles
 from halfstar.operators import item_votes
+from halfstar.operators.recommend import best_predictions
 from tests.support import assert_same_rows, frame, physical_plan
 
 
@@ -31,3 +32,14 @@ def test_votes_are_added_up_in_tiles_and_never_joined_on_the_neighbor(spark, mon
     assert_same_rows(unrated, [(u, m, *rest) for u, m, size, *rest in expected if size == 5 and (u, m) not in z])
     steps = (physical_plan(asked) + physical_plan(unrated)).splitlines()
     assert not [step for step in steps if "Join" in step and "neighbor_id" in step]
+
+
+def test_only_predictions_that_can_make_a_list_leave_the_tasks(spark):
+    draws = np.random.default_rng(1).integers(0, [30, 25, 11], (200, 3)).tolist()
+    cells = [(*pair, value) for pair, value in {(u, m): r / 2 for u, m, r in draws}.items()]
+    # All predictions for a user with one cell are tied.
+    users = Profiles.of(frame(spark, "user_id BIGINT, movie_id BIGINT, value DOUBLE", [*cells, (30, 0, 4.0)]))
+    predictor = ItemKNN().fit_profiles(users).for_users(users)
+    everything, shortlist = predictor.predict_unrated(), predictor.predict_unrated(best=3)
+    assert_same_rows(best_predictions(shortlist, 0, 3), best_predictions(everything, 0, 3))
+    assert shortlist.count() < everything.count() / 3
