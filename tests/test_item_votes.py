@@ -3,6 +3,8 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from halfstar.models.neighborhood import ItemKNN, Profiles
 from halfstar.operators import item_votes
@@ -43,3 +45,23 @@ def test_only_predictions_that_can_make_a_list_leave_the_tasks(spark):
     everything, shortlist = predictor.predict_unrated(), predictor.predict_unrated(best=3)
     assert_same_rows(best_predictions(shortlist, 0, 3), best_predictions(everything, 0, 3))
     assert shortlist.count() < everything.count() / 3
+
+
+@pytest.mark.parametrize("request_columns", [{}, {"asked": [7]}])
+def test_a_task_passes_on_totals_before_it_reads_more_users(request_columns):
+    movie = {"id": 7, "entries": [{"feature": 1, "z": -0.5}], "ranks": [1], "user_mean": None}
+    user = {"entries": [{"feature": 1, "z": 2.0}], "ranks": None, "user_mean": 3.0}
+    # The second tile has no lists, and the third no users.
+    tiles = [([movie], range(30)), ([], range(30, 33)), ([movie], []), ([movie], range(33, 40))]
+    rows = [
+        row | request_columns | {"tile": tile}
+        for tile, (lists, ids) in enumerate(tiles)
+        for row in lists + [user | {"id": i} for i in ids]
+    ]
+    unread = pa.Table.from_pylist(rows).to_batches(max_chunksize=4)
+    n_batches = len(unread)
+    totals = item_votes._tally([1], None)(unread.pop(0) for _ in range(n_batches))
+    first = next(totals)
+    assert len(unread) == n_batches - 1
+    found = [tuple(row.values()) for batch in (first, *totals) for row in batch.to_pylist()]
+    assert found == [(i, 7, 3.0, 1, 1, -1.0, 0.5) for i in (*range(30), *range(33, 40))]
