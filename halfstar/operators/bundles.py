@@ -62,12 +62,13 @@ class Bundles(NamedTuple):
 
         In the first ``maxima`` places, the largest number is kept instead.
         """
-        shared = self.table.sparkSession.sparkContext.broadcast(model)
+        # A plain broadcast names the classes in it, which executors would have to import.
+        shared = self.table.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
         def run(batches: Batches) -> Batches:
-            total = None
+            total, received = None, cloudpickle.loads(shared.value)
             for rows in _whole_users(batches):
-                part = step(rows, shared.value)
+                part = step(rows, received)
                 if total is not None:
                     part[:maxima] = np.maximum(part[:maxima], total[:maxima])
                     part[maxima:] += total[maxima:]
