@@ -21,6 +21,7 @@ from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.operators.least_squares import conjugate_gradients
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, release
+from halfstar.sources.tables import stack
 
 logger = logging.getLogger(__name__)
 
@@ -72,22 +73,27 @@ def fit_jointly(
     """Fit all effects together around the fixed mean, until :meth:`Optimality.within` holds."""
     if penalty <= 0 or max_iterations < 1:
         raise ValueError("A joint fit needs a positive penalty and at least one iteration.")
-    n, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
+    n, mean, variance = ratings.agg(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
     problem = _Problem(ratings, factors, penalty, mean)
     solver = conjugate_gradients(problem.equations, problem.penalties, "user_id" if "user_id" in factors else None)
     iterates = islice(solver, max_iterations)
 
     # The solver's own measure lags by an iteration; it only decides when to check in earnest.
     worth_checking = 2 * tolerance
-    for iterations, (solution, last_correction) in enumerate(iterates, start=1):
+    # The objective only falls from that of the bare mean, so no fit with more excess has settled.
+    settled_excess = OBJECTIVE_TOLERANCE * n * (variance or 0.0)
+    for iterations, (solution, last_correction, slopes) in enumerate(iterates, start=1):
         if last_correction > worth_checking and iterations < max_iterations:
             continue
+        worth_checking = last_correction / 2
+        # A check joins every rating to its effects, so one that is bound to fail is not made.
+        if iterations < max_iterations and 0 < settled_excess < problem.least_excess(slopes):
+            continue
         model = AdditiveEffectsModel(problem.effect_tables(solution), mean=mean, n=n)
         model = model.copy({model.factorCols: list(factors), model.regParam: penalty})
         found = optimality(model, ratings)
         if found.within(tolerance):
             break
-        worth_checking = last_correction / 2
 
     solver.close()
     release(*problem.levels.values())
@@ -136,7 +142,7 @@ class _Problem:
         self, ratings: DataFrame, factors: Sequence[str], penalty: float, mean: float | None
     ) -> None:
         self.properties = [f for f in factors if f in MOVIE_PROPERTIES and "movie_id" in factors]
-        self.penalties = dict.fromkeys(factors, penalty)
+        self.penalty, self.penalties = penalty, dict.fromkeys(factors, penalty)
 
         def count_levels(factor: str) -> DataFrame:
             return materialize(ratings.groupBy(*self._parts(factor)).agg(F.count("*").alias("n")))
@@ -168,6 +174,20 @@ class _Problem:
         tables = map_concurrently(solution.sparkSession, effect_table, self.levels)
         return dict(zip(self.levels, tables))
 
+    def least_excess(self, slopes: DataFrame) -> float:
+        """A lower bound on :attr:`Optimality.excess` from the solver's ``slopes``; no rating is read.
+
+        The slope of a property's effect is that of its movies, less that of its own unknown.
+        """
+        shares = [slopes]
+        for factor in self.properties:
+            of_movies = slopes.where(F.col("block") == "movie_id")
+            movies = self.levels["movie_id"].join(of_movies, _key("movie_id") == F.col("key"))
+            as_property = {"block": F.lit(factor), "key": _key(factor), "slope": -F.col("slope")}
+            shares.append(movies.withColumns(as_property).select(*slopes.columns))
+        per_level = stack(shares).groupBy("block", "key").agg(F.sum("slope").alias("slope"))
+        return per_level.agg(F.sum(F.col("slope") ** 2) / self.penalty).first()[0] or 0.0
+
     def _parts(self, factor: str) -> list[str]:
         return [factor, *self.properties] if factor == "movie_id" else [factor]
 

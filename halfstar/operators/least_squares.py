@@ -35,10 +35,13 @@ class Iterate(NamedTuple):
         solution: A row of ``block``, ``key`` and ``value`` per unknown.
         last_correction: The most that re-solving one unknown alone would have changed it, before
             this iteration.
+        slopes: A row of ``block``, ``key`` and ``slope``, half the objective's derivative, per
+            unknown. Those of the largest block may be left out.
     """
 
     solution: DataFrame
     last_correction: float
+    slopes: DataFrame
 
 
 def conjugate_gradients(
@@ -85,10 +88,11 @@ def _in_bundles(bundles: Bundles, penalties: Mapping[str, float], user: str) ->
         residual, user_residual = residual - step * curvature, user_residual - step * (user_direction + shift)
         direction, user_direction = residual / diagonal + momentum * direction, user_residual + momentum * user_direction
 
-        solution = bundles.table.sparkSession.createDataFrame(pa.table({**names, "value": value[is_unknown]}))
+        state = pa.table({**names, "value": value[is_unknown], "slope": -residual[is_unknown]})
+        others = bundles.table.sparkSession.createDataFrame(state)
         per_user = bundles.map(partial(users.values, user_value), "key BIGINT, value DOUBLE")
-        solution = solution.unionByName(per_user.withColumn("block", F.lit(user)))
-        yield Iterate(solution, float(max(of_users[0], of_others[0])))
+        solution = others.drop("slope").unionByName(per_user.withColumn("block", F.lit(user)))
+        yield Iterate(solution, float(max(of_users[0], of_others[0])), others.drop("value"))
 
 
 def _by_joins(equations: DataFrame, penalties: Mapping[str, float]) -> Iterator[Iterate]:
@@ -124,7 +128,8 @@ def _by_joins(equations: DataFrame, penalties: Mapping[str, float]) -> Iterator[
             }
         ).drop("pull")
         block_name = F.get(F.lit(blocks), "block").alias("block")
-        yield Iterate(state.select(block_name, "key", "value"), total["correction"] or 0.0)
+        slopes = state.select(block_name, "key", (-residual).alias("slope"))
+        yield Iterate(state.select(block_name, "key", "value"), total["correction"] or 0.0, slopes)
 
 
 def _step_and_momentum(total: dict) -> tuple[float, float]:
